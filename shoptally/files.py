@@ -31,16 +31,20 @@ class Files:
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft, target = self._path(f"{folder}/_{uuid.uuid4().hex}"), f"{folder}/{name}"
-        stream = self._system.create(draft, False)
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, f"{folder}/{name}")
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
-            raise FileExistsError(f"{target} was created by another writer")
-        if not self._system.rename(draft, self._path(target)):
-            raise OSError(f"could not publish {target}")
+            raise FileExistsError(f"{target} exists already")
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
 
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Create a uniquely named folder, which is removed again when the application ends."""

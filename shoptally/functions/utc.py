@@ -23,6 +23,11 @@ def slot_number(time: Column | str, width: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, _micros(width)), _micros(width))
 
 
+def slot_start(number: Column, width: timedelta) -> Column:
+    """The first instant of the slot with that number."""
+    return F.timestamp_micros(number * _micros(width))
+
+
 def shifted(time: Column | str, by: timedelta) -> Column:
     """``time`` moved by an exact duration. Spark's day intervals follow daylight saving instead."""
     return F.timestamp_micros(F.unix_micros(time) + _micros(by))

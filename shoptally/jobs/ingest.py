@@ -9,7 +9,7 @@ from shoptally.operators.joins import lookup
 from shoptally.scratch import scratch_folder
 from shoptally.sinks.table import Table
 from shoptally.sources.json_lines import RANKING_FIELDS, split_lines
-from shoptally.sources.tables import read_table
+from shoptally.sources.tables import read_archived_lines
 
 EVENT_FIELDS = (*RANKING_FIELDS, "user_id", "session_id", "event_time")
 
@@ -48,5 +48,5 @@ def _append_new(table: Table, rows: DataFrame, identity: str) -> None:
 
 def event_lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived lines and return the event table."""
-    lines = read_table(spark, data_dir, "event_lines").drop("landed_at")
+    lines = read_archived_lines(spark, data_dir).drop("landed_at")
     return ingest_lines(lines, output or scratch_folder(spark, "ingest")).read()

@@ -38,26 +38,26 @@ def merge_weekly_loads(events: DataFrame, output: str) -> Table:
 
     A load is everything received in one UTC week, and must be offered whole. It is recorded in the
     same commit as its counts, so a load offered again is skipped and a stopped run goes on with the
-    first load that is missing. Only the days that a load has events for, late ones included, are
+    first load that is missing. Only the months that a load has events for, late ones included, are
     rewritten.
     """
-    table = Table(events.sparkSession, output, partition_by="event_date")
-    counts = checkpoint(
-        count_funnel(
-            events, utc_date("event_time").alias("event_date"), "category_id", utc_week("received_at").alias("last_load")
-        )
-    )
-    for week in sorted(row.last_load for row in counts.select("last_load").distinct().collect()):
-        table.merge(counts.where(F.col("last_load") == week), _add_up_days, Load(f"week of {week}"))
+    table = Table(events.sparkSession, output, partition_by="month", regroup=False)
+    keys = utc_date("event_time").alias("event_date"), "category_id", utc_week("received_at").alias("last_load")
+    counts = checkpoint(count_funnel(events, *keys).withColumn("month", F.trunc("event_date", "month")))
+    for week, months in sorted(counts.groupBy("last_load").agg(F.collect_set(F.struct("month"))).collect()):
+        load = counts.where(F.col("last_load") == week)
+        table.merge(load, _add_up_days, Load(f"week of {week}"), partitions=[row.month for row in months])
     if not table.exists():
         table.replace(_add_up_days(counts))
     return table
 
 
 def _add_up_days(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("event_date", "category_id").agg(*stage_sums(), F.max("last_load").alias("last_load"))
+    days = counts.groupBy("month", "event_date", "category_id")
+    return days.agg(*stage_sums(), F.max("last_load").alias("last_load"))
 
 
 def daily_counts_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the daily category counts up to date with every weekly load, and return them."""
-    return merge_weekly_loads(read_events(spark, data_dir), output or scratch_folder(spark, "daily-counts")).read()
+    table = merge_weekly_loads(read_events(spark, data_dir), output or scratch_folder(spark, "daily-counts"))
+    return table.read().drop("month")

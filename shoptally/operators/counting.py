@@ -1,6 +1,8 @@
 """Counting events. Every count is combined in the scanning task first, so a hot key shuffles little."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
@@ -30,3 +32,25 @@ def viewed(counts: DataFrame) -> DataFrame:
 def count_area_views(events: DataFrame) -> DataFrame:
     """``view_count`` per cleaned ``area`` and ``product_id``."""
     return count_views(events, clean_area().alias("area"), "product_id")
+
+
+def trailing_views(counts: DataFrame, keys: Sequence[str], period: str, length: int) -> DataFrame:
+    """Turn ``view_count`` per numbered ``period`` into the views of the ``length`` periods ending there.
+
+    Only periods whose span has a view get a row. Counts are shuffled once, as they are. Each then
+    yields the spans that end before its key's next count, so no span has to be added up afterwards.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(period)
+    now, end = F.col(period), F.col("_end")
+    history = {}
+    for back in range(length):
+        history[f"_period_{back}"] = F.lag(now, back).over(in_order)
+        history[f"_views_{back}"] = F.lag("view_count", back).over(in_order)
+    views = sum(
+        F.when(F.col(f"_period_{back}") > end - length, F.col(f"_views_{back}")).otherwise(0) for back in range(length)
+    )
+    return (
+        counts.withColumns({**history, "_last_end": F.least(now + length, F.lead(now).over(in_order)) - 1})
+        .withColumn("_end", F.explode(F.sequence(now, "_last_end")))
+        .select(*keys, end.alias(period), views.alias("view_count"))
+    )

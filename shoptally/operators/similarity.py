@@ -1,83 +1,79 @@
-"""Pairs of sets with a high Jaccard similarity, found by MinHash banding and then checked exactly."""
+"""All pairs of sets with a high Jaccard similarity, by prefix filtering.
 
-from pyspark.sql import DataFrame
+Sort every set's members from rare to common. If two sets must share at least m members, then their
+first w shared ones lie outside the last m - w members of either set (Xiao et al., 2008; Wang, Li and
+Feng, 2012). So only sets that meet in their rarer members are compared, and a member of very many sets,
+such as a crawler, brings none together. Unlike MinHash banding, this misses nothing.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.operators.joins import lookup, tiled_pairs, with_group_totals
+from shoptally.operators.joins import lookup, tiled_pairs
+from shoptally.operators.ordered import OrderedGroups, running_sum
 from shoptally.scratch import checkpoint
 
-_MEMBERS_PER_PIECE = 50_000
-_TAG_MASK = 0xFFFF
+# Larger sets must show more shared members before they are compared: one per this many of their own.
+# That keeps the cost of comparing a pair within a fixed multiple of the cost of finding it.
+_MEMBERS_PER_WITNESS = 8
 
 
-def similar_sets(
-    memberships: DataFrame, threshold: float, min_size: int, bands: int = 80, band_size: int = 3
-) -> DataFrame:
-    """For rows of ``set_id`` and ``member``, pairs ``set_a < set_b`` with their exact ``similarity``.
+def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """For rows of ``set_id`` and ``member``, the pairs ``set_a < set_b`` that reach the ``threshold``.
 
-    Sets below ``min_size`` are ignored and no pair below ``threshold`` is returned. A pair with
-    similarity s that shares several members is found with a chance of about
-    ``1 - (1 - s ** band_size) ** bands``; by default that is 99% at 0.4.
+    Sets below ``min_size`` are ignored.
     """
-    distinct = memberships.select("set_id", "member").distinct()
-    sized = with_group_totals(distinct, ["set_id"], F.count("*").alias("size"))
-    members = checkpoint(sized.where(F.col("size") >= min_size))
-
-    buckets = checkpoint(_buckets(members, bands, band_size))
-    crowded = with_group_totals(buckets, ["bucket"], F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    small, large = F.col("a.size"), F.col("b.size")
-    candidates = (
-        tiled_pairs(crowded.select("bucket", "crowd", "size", "set_id"), ["bucket"], "crowd")
-        .where((F.col("a") < F.col("b")) & (small / large >= threshold))
-        .select(F.col("a.set_id").alias("smaller"), F.col("b.set_id").alias("larger"), (small + large).alias("sizes"))
-        .distinct()
+    members = checkpoint(memberships.select("set_id", "member").distinct())
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
+    described = lookup(lookup(members, sizes, ["set_id"], "inner"), frequencies, ["member"])
+    placed = OrderedGroups(described, ["set_id"], ["frequency", "member"], sized_by=members).with_columns(
+        position=running_sum(F.lit(1))
     )
-    return _measure(candidates, members).where(F.col("similarity") >= threshold)
+    return _measure(_candidates(placed, threshold), members, threshold)
 
 
-def _buckets(members: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """One ``bucket`` per set and band. Sets share it if all the band's minimum hashes agree.
+def _witnesses(size: Column) -> Column:
+    return F.floor(size / _MEMBERS_PER_WITNESS) + 1
 
-    The low bits of every hash tag the member it came from. A band whose minima all come from one
-    member gives no bucket: that says nothing about similarity, and a member of very many sets, such
-    as a crawler, would otherwise put them all in one bucket.
-    """
-    names = [[f"h{band}_{row}" for row in range(band_size)] for band in range(bands)]
-    hashes = [name for band in names for name in band]
-    tagged_minima = (
-        F.expr(f"min(xxhash64({seed}, fingerprint) & ~{_TAG_MASK}L | fingerprint & {_TAG_MASK}) AS {name}")
-        for seed, name in enumerate(hashes)
-    )
-    # Gather each set in pieces first, so that wide signatures are shuffled per piece and not per member.
-    piece = F.pmod("fingerprint", F.ceil(F.col("size") / _MEMBERS_PER_PIECE))
-    signatures = (
-        members.withColumn("fingerprint", F.xxhash64("member"))
-        .withColumn("piece", piece)
-        .repartition("set_id", "piece")
-        .groupBy("set_id", "size", "piece")
-        .agg(*tagged_minima)
-        .groupBy("set_id", "size")
-        .agg(*(F.expr(f"min({name}) AS {name}") for name in hashes))
-    )
-    banded = ", ".join(f"array({', '.join(band)})" for band in names)
-    tags = [F.col("minima")[row].bitwiseAND(_TAG_MASK) for row in range(band_size)]
+
+def _reaches(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they share that many members."""
+    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+
+def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    size, later = F.col("size"), F.col("size") - F.col("position")
+    rarer = placed.where(
+        (F.col("frequency") > 1) & ((later + _witnesses(size)) * threshold.denominator >= size * threshold.numerator)
+    ).select("member", "frequency", "size", "set_id", later.alias("later"))
+
+    small, large = F.col("a.size"), F.col("b.size")
+    witnesses = F.least(_witnesses(small), F.ceil(large * threshold.numerator / threshold.denominator))
+    best_case = F.least(witnesses + F.least("a.later", "b.later"), small)
     return (
-        signatures.selectExpr("set_id", "size", f"explode(array({banded})) AS minima")
-        .where(F.least(*tags) != F.greatest(*tags))
-        .select("set_id", "size", F.xxhash64("minima").alias("bucket"))
+        tiled_pairs(checkpoint(rarer), ["member"], "frequency")
+        .where((F.col("a") < F.col("b")) & _reaches(best_case, small + large, threshold))
+        .groupBy(F.col("a.set_id").alias("smaller"), F.col("b.set_id").alias("larger"))
+        .agg(F.max(small + large).alias("sizes"), (F.count("*") >= F.max(witnesses)).alias("witnessed"))
+        .where("witnessed")
     )
 
 
-def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _measure(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Exact similarities, from looking each member of the smaller set up in the larger one."""
+    shared, sizes = F.col("shared"), F.col("sizes")
     return (
         candidates.join(members.select(F.col("set_id").alias("smaller"), "member"), "smaller")
         .join(members.select(F.col("set_id").alias("larger"), "member"), ["larger", "member"])
         .groupBy("smaller", "larger", "sizes")
-        .agg(F.count("*").alias("common"))
+        .agg(F.count("*").alias("shared"))
+        .where(_reaches(shared, sizes, threshold))
         .select(
             F.least("smaller", "larger").alias("set_a"),
             F.greatest("smaller", "larger").alias("set_b"),
-            (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"),
+            (shared / (sizes - shared)).alias("similarity"),
         )
     )

@@ -9,7 +9,7 @@ from shoptally.operators.counting import count_views
 from shoptally.operators.ranking import top_n
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.sources.json_lines import parse_events
-from shoptally.sources.tables import read_table
+from shoptally.sources.tables import read_archived_lines
 
 
 def legacy_top_categories(events: DataFrame, n: int = 10) -> DataFrame:
@@ -28,9 +28,9 @@ def legacy_top_area_products(events: DataFrame, n: int = 3) -> DataFrame:
 
 def top_categories_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy category ranking of the archived lines."""
-    return legacy_top_categories(parse_events(read_table(spark, data_dir, "event_lines")))
+    return legacy_top_categories(parse_events(read_archived_lines(spark, data_dir)))
 
 
 def area_top_products_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy area ranking of the archived lines."""
-    return legacy_top_area_products(parse_events(read_table(spark, data_dir, "event_lines")))
+    return legacy_top_area_products(parse_events(read_archived_lines(spark, data_dir)))

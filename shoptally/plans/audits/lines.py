@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptally.scratch import scratch_folder
 from shoptally.sinks.table import Table
 from shoptally.sources.json_lines import parse_lines
-from shoptally.sources.tables import read_table
+from shoptally.sources.tables import read_archived_lines
 
 REQUIRED_FIELDS = ("event_type", "address_name")
 
@@ -27,7 +27,7 @@ def flawed_lines(lines: DataFrame) -> DataFrame:
 
 def event_lines_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every flawed line, unchanged and with the reason, to a quarantine table and return it."""
-    flawed = flawed_lines(read_table(spark, data_dir, "event_lines"))
+    flawed = flawed_lines(read_archived_lines(spark, data_dir))
     table = Table(spark, output or scratch_folder(spark, "quarantine"))
     table.replace(flawed.select("line_id", "file_name", "reason", "line_text").hint("rebalance"))
     return table.read()
@@ -55,4 +55,4 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def input_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """``validate_files`` for the archive of landed files."""
-    return validate_files(read_table(spark, data_dir, "event_lines"))
+    return validate_files(read_archived_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.areas import clean_area
 from shoptally.functions.funnel import COUNT_COLUMNS, all_present, best_first, funnel_order
 from shoptally.functions.utc import utc_date, utc_week
-from shoptally.operators.counting import count_funnel, count_views, viewed
+from shoptally.operators.counting import count_funnel, count_views, trailing_views, viewed
 from shoptally.operators.ranking import rank_all, top_n_per_group
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.scratch import checkpoint
@@ -34,14 +34,10 @@ def daily_category_top10(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 def rolling_week_area_top3(spark: SparkSession, data_dir: str, n: int = 3, days: int = 7) -> DataFrame:
     """For every day, each area's most viewed products over the seven days that end with it."""
-    daily = count_views(_dated_events(spark, data_dir), "event_date", clean_area().alias("area"), "product_id")
-    counts = (
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy(F.date_add("event_date", "age").alias("window_end"), "area", "product_id")
-        .agg(F.sum("view_count").alias("view_count"))
-    )
-    leaders = leading_products(counts, "window_end", "area", n=n)
-    return leaders.select("window_end", "area", "rank", "product_id", "view_count")
+    day = F.unix_date("event_date").alias("day")
+    daily = count_views(_dated_events(spark, data_dir), day, clean_area().alias("area"), "product_id")
+    leaders = leading_products(trailing_views(daily, ["product_id", "area"], "day", days), "area", "day", n=n)
+    return leaders.select(F.date_from_unix_date("day").alias("window_end"), "area", "rank", "product_id", "view_count")
 
 
 def weekly_product_climbers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

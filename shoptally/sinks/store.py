@@ -45,15 +45,16 @@ def put_cells(puts: DataFrame) -> DataFrame:
 
 def latest_cells(cells: DataFrame) -> DataFrame:
     """The winning version of every cell. A cell that no put set has a null version and loses."""
-    latest = F.max(F.struct(*_VERSION, "cell_value")).alias("latest")
-    return cells.groupBy(*ADDRESS).agg(latest).select(*ADDRESS, "latest.*")
+    # Row keys come first because they differ most, which lets the sort settle comparisons early.
+    address = ["row_key", "qualifier", "column_family", "store_table"]
+    return first_per_group(cells, address, [F.desc_nulls_last(name) for name in _VERSION])
 
 
 class CellStore:
     """The store at ``path``. Each of its tables has its own files, which changes to others leave alone."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.cells = Table(spark, f"{path}/cells", partition_by="folder")
+        self.cells = Table(spark, f"{path}/cells", partition_by="folder", regroup=False)
         self.refused = Table(spark, f"{path}/refused_puts")
 
     def read(self) -> DataFrame:
@@ -67,7 +68,8 @@ class CellStore:
             unversioned = (
                 F.lit(None).cast(kind).alias(name) for name, kind in zip(_VERSION, ("timestamp", "bigint", "int"))
             )
-            self.cells.replace(_with_folder(cells.select(*ADDRESS, *unversioned, "cell_value")))
+            evened = cells.hint("rebalance", F.col("row_key"))
+            self.cells.replace(_with_folder(evened.select(*ADDRESS, *unversioned, "cell_value")))
 
     def replace_tables(self, puts: DataFrame) -> None:
         """Empty every table that a put names, valid or not, and fill it from the valid puts alone."""
@@ -90,9 +92,10 @@ class CellStore:
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    """Name each table's folder. The digest keeps names apart that no file system could tell apart."""
-    readable = F.regexp_extract("store_table", r"\w{0,40}", 0)
-    return rows.withColumn("folder", F.concat(readable, F.lit("-"), F.md5("store_table")))
+    """A table's folder has the table's name, or a digest of it if the name isn't safe on every file system."""
+    name = F.col("store_table")
+    folder = F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), name).otherwise(F.concat(F.lit("x-"), F.sha2(name, 256)))
+    return rows.withColumn("folder", folder)
 
 
 def _folders_of(puts: DataFrame) -> list[str]:

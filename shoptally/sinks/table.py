@@ -13,7 +13,7 @@ time. Nothing is ever deleted; ``obsolete_folders`` lists what a retention job m
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,15 @@ class Load(NamedTuple):
 class Table:
     """The table at ``path``, optionally divided by a column of dates, numbers or plain ASCII words.
 
+    Rows are regrouped by partition before they are written, so that a small partition gets one file
+    and a large one many. Turn ``regroup`` off if a write touches only a few partitions anyway.
+
     Every writing method takes an optional ``load`` and does nothing if the table already holds it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, regroup: bool = True):
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
+        self._regroup = regroup
         self._files = Files(spark, path)
         self._commits = f"{self.path}/_commits"
         self._version = 0
@@ -99,23 +103,22 @@ class Table:
         self._write(rows, load, keep=lambda partition: partition not in emptied)
 
     def merge(
-        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], load: Load | None = None
+        self,
+        changes: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+        partitions: Collection | None = None,
     ) -> None:
-        """Replace the rows by ``resolve`` of them and ``changes`` together.
+        """Replace the rows by ``resolve`` of them and ``changes`` together, creating the table if absent.
 
-        Only partitions that have changes are read and rewritten. Finding those evaluates ``changes``
-        an extra time, so checkpoint costly changes to a partitioned table first.
+        Given the ``partitions`` that the changes lie in, it reads and rewrites only those.
         """
-        if self.holds(load):
-            return
-        if not self.exists():
+        if self.exists():
+            changes = self.read(partitions).unionByName(changes, allowMissingColumns=True)
+        if partitions is None:
             self.replace(resolve(changes), load)
-        elif self.partition_by is None:
-            self.replace(resolve(self.read().unionByName(changes, allowMissingColumns=True)), load)
         else:
-            touched = self.partitions_of(changes)
-            merged = resolve(self.read(touched).unionByName(changes, allowMissingColumns=True))
-            self.replace_partitions(touched, merged, load)
+            self.replace_partitions(partitions, resolve(changes), load)
 
     def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str], bool]) -> None:
         if self.holds(load):
@@ -140,8 +143,9 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(folder)
             return [_WHOLE_TABLE]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", F.col(self.partition_by)).write.partitionBy(self.partition_by).parquet(folder)
+        if self._regroup:
+            rows = rows.hint("rebalance", F.col(self.partition_by))
+        rows.write.partitionBy(self.partition_by).parquet(folder)
         return self._files.names_in(folder)
 
     def _latest(self) -> dict:

@@ -1,5 +1,6 @@
 """Raw click events: text files with one JSON object per line."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,9 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn at random, so that no input can contain it.
+_SEAL = secrets.token_hex(8)
+_SEAL_OBJECT = f'{{"_seal":"{_SEAL}"}}'
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -30,8 +34,8 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_lines``, as a stream of the files that land in a folder."""
-    return _as_lines(spark.readStream.text(folder, lineSep="\n"))
+    """Like ``read_lines``, as a stream of the files that land in a folder or below it."""
+    return _as_lines(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -45,16 +49,29 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> Dat
     exactly and a repeated name has its last value. Absent fields and JSON nulls give null; other
     values that are not strings give their compact JSON text.
     """
-    text = F.col("line_text")
-    # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
-    parsed = lines.withColumn("_event", F.explode(F.array(_sole_object(text, fields))))
+    text, values = F.col("line_text"), F.col("_values")
+    members = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
+    # Exploding a one-element array keeps the optimizer from copying the parse into every use of it.
+    parsed = lines.withColumn("_values", F.explode(F.array(_parse_sealed(text, f"struct<{members}>"))))
+
+    is_event = (F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)["_seal"] == _SEAL)
     fault = (
-        F.when(F.col("_event").isNotNull(), F.lit(None))
+        F.when(is_event, F.lit(None))
         .when(text.rlike(r"\A[ \t\r\n]*\z"), BLANK)
-        .when(_is_sole_value(text), NOT_OBJECT)
+        .when(F.slice(_parse_sealed(text, "string"), 2, 2) == F.array(F.lit(_SEAL_OBJECT)), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
-    return parsed.select(*lines.columns, *(f"_event.{field}" for field in fields), fault.alias("fault"))
+    found = (F.when(is_event, F.get(values, 0)[field]).alias(field) for field in fields)
+    return parsed.select(*lines.columns, *found, fault.alias("fault"))
+
+
+def _parse_sealed(text: Column, element_type: str) -> Column:
+    """Parse ``[<text>,<seal>]``. The text is one whole JSON value if the seal comes back second and last.
+
+    On the bare text, Spark's JSON functions would stop after the first value and ignore what follows.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f",{_SEAL_OBJECT}]"))
+    return F.from_json(sealed, f"array<{element_type}>", _STANDARD_JSON)
 
 
 def parse_events(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> DataFrame:
@@ -72,26 +89,3 @@ def split_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Dat
     staged = stage(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))), "parsed-lines")
     bad_lines = staged.where(is_bad).select(*lines.columns, "fault").hint("rebalance")
     return staged.where(~is_bad).drop("line_text", "fault"), bad_lines
-
-
-# Spark's JSON functions stop after the first value and ignore whatever follows it. Both helpers below
-# therefore parse "[<line>,<seal>]" and require the seal to come back as the second and last element.
-# The seal is the line's own hash, which a line cannot hold by accident.
-
-
-def _sole_object(text: Column, fields: Sequence[str]) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    members = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{members}>>", _STANDARD_JSON)
-
-    def first_if_sealed(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), F.get(values, 0))
-
-    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
-
-
-def _is_sole_value(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.slice(F.from_json(sealed, "array<string>", _STANDARD_JSON), 2, 2) == F.array(seal)

@@ -5,26 +5,43 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.files import Files
+from shoptally.functions.funnel import one_if
+from shoptally.scratch import scratch_folder
 
-def land_lines(lines: DataFrame, folder: str) -> str:
-    """Add the archived ``line_text`` to ``folder`` as JSON-lines files, and return the folder."""
-    # JSON treats both line breaks alike, but only a line feed would end the line in a file.
-    one_line = F.replace("line_text", F.lit("\n"), F.lit("\r"))
-    lines.select(one_line).write.mode("append").text(folder, lineSep="\n")
-    return folder
+
+def single_line() -> Column:
+    """``line_text`` as it can stand in a file. JSON treats both line breaks alike; only a line feed ends a line."""
+    return F.replace("line_text", F.lit("\n"), F.lit("\r")).alias("line_text")
 
 
-def land_rows(rows: DataFrame, folder: str) -> str:
-    """Add the archived rows to ``folder`` as Parquet files, and return the folder."""
-    rows.write.mode("append").parquet(folder)
+def land_lines(lines: DataFrame) -> str:
+    """Write the archived lines to a new scratch folder as JSON-lines files, and return the folder."""
+    folder = f"{scratch_folder(lines.sparkSession, 'landing')}/lines"
+    lines.select(single_line()).write.text(folder)
     return folder
 
 
-def in_arrival_order(rows: DataFrame, arrival: Column, deliveries: int) -> Iterator[DataFrame]:
-    """Cut ``rows`` into consecutive deliveries of about equal size, by a number that is never null."""
+def land_in_turn(
+    rows: DataFrame, arrival: Column, columns: list[Column | str], file_format: str, deliveries: int
+) -> Iterator[str]:
+    """Land ``columns`` of the rows in a new scratch folder, and yield that folder after each delivery.
+
+    Deliveries are of about equal size and in order of ``arrival``, a number that is never null. All
+    are written in one pass, and each is then moved into place whole, as a collector would do.
+    """
+    root = scratch_folder(rows.sparkSession, "replay")
+    files = Files(rows.sparkSession, root)
+    landing = files.make_temporary_folder(root, "landed")
+
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    for end in sorted(set(ends))[:-1]:
-        yield rows.where(arrival <= end)
-        rows = rows.where(arrival > end)
-    yield rows
+    delivery = sum((one_if(arrival > end) for end in ends[:-1]), F.lit(0)).alias("delivery")
+    rows.select(*columns, delivery).write.partitionBy("delivery").save(f"{root}/pending", file_format)
+
+    for number in range(deliveries):
+        pending = f"{root}/pending/delivery={number}"
+        if not files.exists(pending):
+            rows.select(*columns).where(F.lit(False)).write.save(pending, file_format)
+        files.move(pending, f"{landing}/{number}")
+        yield landing

@@ -30,6 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan with fewer splits than there are cores among all of them; leave a larger one as it is.
+
+    Splits follow compressed size, so this pays where each row costs far more to process than to move.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all JSON-lines files that have landed, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "event_lines"))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click events, one row per delivery: a redelivered event appears again."""
     return read_table(spark, data_dir, "shop_events")

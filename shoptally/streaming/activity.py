@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import COUNT_COLUMNS, PURCHASE, all_present, is_type, one_if
-from shoptally.functions.utc import shifted, utc_date
+from shoptally.functions.utc import shifted, utc_date, utc_week
 from shoptally.operators.counting import count_funnel
 from shoptally.operators.visits import VISIT_GAP, merge_spans
 from shoptally.scratch import checkpoint
@@ -17,26 +17,27 @@ class HourlyFunnelStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.counts = self._table("hourly_funnel", partition_by="event_date")
+        self.counts = self._table("hourly_funnel", partition_by="week", regroup=False)
         self.untimely = self._table("untimely_events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         counts = count_funnel(timely_with_watermark(source), F.window("event_time", "1 hour"), "category_id")
-        dated = counts.withColumns({"hour_start": F.col("window.start"), "event_date": utc_date("window.start")})
+        dated = counts.withColumns({"hour_start": F.col("window.start"), "week": utc_week("window.start")})
         return [
             Flow("counts", dated.drop("window"), "update", self._update_hours),
             Flow("untimely", source.where(~is_timely()), "append", self.untimely.append),
         ]
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("event_date")
+        return self.counts.read().drop("week")
 
     def _update_hours(self, changed: DataFrame, load: Load) -> None:
         def latest(counts: DataFrame) -> DataFrame:
-            hours = counts.groupBy("event_date", "hour_start", "category_id")
+            hours = counts.groupBy("week", "hour_start", "category_id")
             return hours.agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
 
-        self.counts.merge(checkpoint(changed), latest, load)
+        changed = checkpoint(changed)
+        self.counts.merge(changed, latest, load, self.counts.partitions_of(changed))
 
 
 class VisitStream(Stream):
@@ -46,6 +47,8 @@ class VisitStream(Stream):
     passes it, and would send all events of a busy device to one task.
     """
 
+    source_columns = ("event_time", "received_at", "event_type", "device_id")
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.visits = self._table("visits", partition_by="end_date")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptally.functions.utc import HOUR, MINUTE, shifted
 from shoptally.scratch import scratch_folder
 from shoptally.sinks.table import Load, Table
-from shoptally.sources.replay import in_arrival_order, land_rows
+from shoptally.sources.replay import land_in_turn
 from shoptally.sources.tables import SCHEMAS, read_table
 
 # How far an event's time may lie before and after its arrival for the event to be timely.
@@ -66,6 +66,7 @@ class Stream(ABC):
     """
 
     source_table = "shop_events"
+    source_columns: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
@@ -80,8 +81,9 @@ class Stream(ABC):
         """The result as of the last batch."""
 
     def read_landing(self, folder: str) -> DataFrame:
-        """The files that land in ``folder`` as a stream."""
-        return self.spark.readStream.schema(SCHEMAS[self.source_table]).parquet(folder)
+        """The Parquet files that land in ``folder`` or below it, as a stream."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
+        return reader.parquet(folder, recursiveFileLookup=True).select(*self.source_columns)
 
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume on any streaming ``source``, with the arguments of ``DataStreamWriter.trigger``."""
@@ -102,20 +104,15 @@ class Stream(ABC):
 
     def replay(self, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Land the archived source table in order of arrival, resuming the stream after each delivery."""
-        folder = scratch_folder(self.spark, "landing")
-        archive = read_table(self.spark, data_dir, self.source_table)
-        for delivery in in_arrival_order(archive, self._arrival(), deliveries):
-            self.run(self._land(delivery, folder))
+        for folder in self._land(read_table(self.spark, data_dir, self.source_table), deliveries):
+            self.run(folder)
         return self.result()
 
-    def _arrival(self) -> Column:
-        return F.unix_micros("received_at")
+    def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
+        return land_in_turn(archive, F.unix_micros("received_at"), [*self.source_columns], "parquet", deliveries)
 
-    def _land(self, rows: DataFrame, folder: str) -> str:
-        return land_rows(rows, folder)
-
-    def _table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.output}/{name}", partition_by)
+    def _table(self, name: str, partition_by: str | None = None, regroup: bool = True) -> Table:
+        return Table(self.spark, f"{self.output}/{name}", partition_by, regroup)
 
     def _start_flow(self, flow: Flow, trigger: Mapping[str, str | bool]) -> StreamingQuery:
         return (

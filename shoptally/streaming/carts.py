@@ -22,6 +22,8 @@ class OpenCartStream(Stream):
     closed rows disappear from the files whenever the layers are folded together.
     """
 
+    source_columns = ("event_time", "event_type", "device_id", "product_id")
+
     def __init__(self, spark: SparkSession, output: str | None = None, max_layers: int = MAX_LAYERS):
         super().__init__(spark, output)
         self.carts = self._table("open_carts")
@@ -82,6 +84,8 @@ class CartMatchStream(Stream):
     of the usable ones. Each batch matches again the days that it can have changed.
     """
 
+    source_columns = ("event_id", "event_time", "received_at", "event_type", "session_id", "product_id")
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.ledger = self._table("ledger")

@@ -1,6 +1,8 @@
 """Streams that undo retries: of events, and of writes to the keyed store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
@@ -29,14 +31,14 @@ def unseen_events(batch: DataFrame, seen: Table) -> DataFrame:
 class EventDedupStream(Stream):
     """Appends each event to the table ``events`` exactly once, as first delivered, with its cleaned area."""
 
+    source_columns = ("event_id", "event_time", "received_at", "event_type", "category_id", "product_id", "address_name")
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.events = self._table("events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        deliveries = source.select(
-            "event_id", "event_time", "received_at", "event_type", "category_id", "product_id", clean_area().alias("area")
-        )
+        deliveries = source.withColumn("area", clean_area()).drop("address_name")
         return [Flow("deliveries", deliveries, "append", self._append_new)]
 
     def result(self) -> DataFrame:
@@ -61,8 +63,8 @@ class PutStream(Stream):
     def result(self) -> DataFrame:
         return self.store.read().select(*ADDRESS, "cell_value", "issued_at")
 
-    def _arrival(self) -> Column:
-        return F.col("put_id")
+    def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
+        return land_in_turn(archive, F.col("put_id"), archive.columns, "parquet", deliveries)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

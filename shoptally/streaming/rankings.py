@@ -4,22 +4,26 @@ Spark's state holds the running counts and hands each batch only those that chan
 so the new leaders are always among the old leaders and the changed counts: nothing is ranked afresh.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
-from shoptally.functions.funnel import COUNT_COLUMNS, all_present
-from shoptally.functions.utc import utc_date
-from shoptally.operators.counting import count_area_views, count_funnel, count_views
+from shoptally.functions.funnel import COUNT_COLUMNS, VIEW, all_present
+from shoptally.functions.utc import HOUR, MINUTE, slot_number, slot_start, utc_week
+from shoptally.operators.counting import count_area_views, count_funnel, count_views, of_type, trailing_views
 from shoptally.operators.dimensions import with_territory
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
-from shoptally.scratch import checkpoint
 from shoptally.sinks.table import Load
 from shoptally.sources.json_lines import parse_events, stream_lines
-from shoptally.sources.replay import land_lines
+from shoptally.sources.replay import land_in_turn, single_line
 from shoptally.sources.tables import read_table
-from shoptally.streaming.base import Flow, Stream, timely_with_watermark
+from shoptally.streaming.base import Flow, Stream, is_timely
+
+TREND_WINDOW = HOUR
+TREND_STEP = 15 * MINUTE
 
 
 class CategoryTopStream(Stream):
@@ -27,12 +31,16 @@ class CategoryTopStream(Stream):
 
     source_table = "event_lines"
 
+    def __init__(self, spark: SparkSession, output: str | None = None):
+        super().__init__(spark, output)
+        self.leaders = self._table("top10")
+
     def flows(self, source: DataFrame) -> list[Flow]:
         counts = count_funnel(parse_events(source, ["event_type", "category_id"]), "category_id")
         return [Flow("counts", counts, "update", self._publish)]
 
     def result(self) -> DataFrame:
-        return self._table("top10").read()
+        return self.leaders.read()
 
     def read_landing(self, folder: str) -> DataFrame:
         return stream_lines(self.spark, folder)
@@ -42,13 +50,10 @@ class CategoryTopStream(Stream):
             latest = counts.groupBy("category_id").agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
             return leading_categories(latest)
 
-        self._table("top10").merge(changed, rerank, load)
-
-    def _arrival(self) -> Column:
-        return F.unix_micros("landed_at")
+        self.leaders.merge(changed, rerank, load)
 
-    def _land(self, rows: DataFrame, folder: str) -> str:
-        return land_lines(rows, folder)
+    def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
+        return land_in_turn(archive, F.unix_micros("landed_at"), [single_line()], "text", deliveries)
 
 
 def _rerank_products(counts: DataFrame, *keys: str) -> DataFrame:
@@ -59,38 +64,69 @@ def _rerank_products(counts: DataFrame, *keys: str) -> DataFrame:
 class AreaTopStream(Stream):
     """Keeps each area's three most viewed products in the table ``top3``; overtaken products leave it."""
 
+    source_columns = ("event_type", "address_name", "product_id")
+
+    def __init__(self, spark: SparkSession, output: str | None = None):
+        super().__init__(spark, output)
+        self.leaders = self._table("top3")
+
     def flows(self, source: DataFrame) -> list[Flow]:
         return [Flow("counts", count_area_views(source), "update", self._publish)]
 
     def result(self) -> DataFrame:
-        return self._table("top3").read()
+        return self.leaders.read()
 
     def _publish(self, changed: DataFrame, load: Load) -> None:
-        self._table("top3").merge(changed, lambda counts: _rerank_products(counts, "area"), load)
+        self.leaders.merge(leading_products(changed, "area"), lambda counts: _rerank_products(counts, "area"), load)
 
 
 class TrendingStream(Stream):
-    """Every quarter of an hour, each territory's three products with the most timely views in the past hour."""
+    """Every quarter of an hour, each territory's three products with the most timely views in the past hour.
+
+    A table of counts per quarter takes the place of Spark's state, in which a sliding window would
+    hold every count four times. Each batch adds its counts and ranks the windows they fall in.
+    """
+
+    source_columns = ("event_time", "received_at", "event_type", "address_name", "product_id")
 
     def __init__(self, spark: SparkSession, directory: DataFrame, output: str | None = None):
         super().__init__(spark, output)
         self.directory = directory
-        self.leaders = self._table("trending", partition_by="window_date")
+        self.quarters = self._table("quarter_counts", partition_by="week", regroup=False)
+        self.leaders = self._table("trending", partition_by="week")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        events = timely_with_watermark(source).where(all_present("product_id")).withColumn("area", clean_area())
-        window = F.window("event_time", "1 hour", "15 minutes")
-        counts = count_views(with_territory(events, self.directory), window, "territory", "product_id")
-        dated = counts.withColumns({"window_start": F.col("window.start"), "window_date": utc_date("window.start")})
-        return [Flow("counts", dated.drop("window"), "update", self._publish)]
+        views = of_type(source, VIEW).where(is_timely() & all_present("product_id"))
+        located = views.withColumns({"area": clean_area(), "quarter": slot_number("event_time", TREND_STEP)})
+        return [Flow("views", located, "append", self._publish)]
 
     def result(self) -> DataFrame:
         return self.leaders.read().select("window_start", "territory", "rank", "product_id", "view_count")
 
-    def _publish(self, changed: DataFrame, load: Load) -> None:
-        keys = ("window_date", "window_start", "territory")
-        contenders = checkpoint(leading_products(changed, *keys))
-        self.leaders.merge(contenders, lambda counts: _rerank_products(counts, *keys), load)
+    def _publish(self, views: DataFrame, load: Load) -> None:
+        quarter, reach = F.col("quarter"), TREND_WINDOW // TREND_STEP - 1
+        counts = count_views(with_territory(views, self.directory), "quarter", "territory", "product_id")
+        self.quarters.append(counts.withColumn("week", _week_of(quarter)), load)
+
+        first, last, early_weeks, late_weeks = views.agg(
+            F.min(quarter), F.max(quarter + reach), F.collect_set(_week_of(quarter - reach)), F.collect_set(_week_of(quarter + reach))
+        ).first()
+        weeks = {*early_weeks, *late_weeks}
+        nearby = (
+            self.quarters.read(weeks)
+            .where(quarter.between(F.lit(first) - reach, last))
+            .groupBy("quarter", "territory", "product_id")
+            .agg(F.sum("view_count").alias("view_count"))
+        )
+        windows = trailing_views(nearby, ["product_id", "territory"], "quarter", reach + 1)
+        contenders = leading_products(windows.where(quarter.between(first, last)), "quarter", "territory").withColumns(
+            {"window_start": slot_start(quarter - reach, TREND_STEP), "week": _week_of(quarter - reach)}
+        )
+        self.leaders.merge(contenders, lambda rows: _rerank_products(rows, "window_start", "territory", "week"), load, weeks)
+
+
+def _week_of(quarter: Column) -> Column:
+    return utc_week(slot_start(quarter, TREND_STEP))
 
 
 def stream_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
