@@ -104,7 +104,7 @@ def publish_rankings(tables: dict[Ranking, Table], client: StoreClient) -> DataF
 def _rank_archive(
     spark: SparkSession, data_dir: str, output: str | None, rankings: Sequence[Ranking], typed: bool = False
 ) -> dict[Ranking, Table]:
-    files = land_lines(read_table(spark, data_dir, "event_lines"), scratch_folder(spark, "landing"))
+    files = land_lines(read_table(spark, data_dir, "event_lines"))
     return run_rankings(spark, files, output or scratch_folder(spark, "rankings"), rankings, typed=typed)
 
 
