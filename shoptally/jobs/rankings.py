@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.funnel import COUNT_COLUMNS
-from shoptally.plans.rankings.areas import top_area_products
-from shoptally.plans.rankings.categories import top_categories
-from shoptally.scratch import scratch_folder
+from shoptally.functions.areas import clean_area
+from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, is_type, stage_counts, stage_sums
+from shoptally.operators.counting import viewed
+from shoptally.plans.rankings.areas import leading_products
+from shoptally.plans.rankings.categories import leading_categories
+from shoptally.scratch import scratch_folder, stage
 from shoptally.sinks.cells import (
     AREA_FAMILY,
     AREA_TABLE,
@@ -21,7 +23,7 @@ from shoptally.sinks.cells import (
 )
 from shoptally.sinks.table import Load, Table
 from shoptally.sinks.wide_column import DryRun, RestGateway, StoreClient, publish_cells
-from shoptally.sources.json_lines import read_lines, split_lines
+from shoptally.sources.json_lines import BLANK, parse_lines, read_lines
 from shoptally.sources.replay import land_lines
 from shoptally.sources.tables import read_table
 
@@ -35,7 +37,10 @@ class BadLineError(ValueError):
 
 @dataclass(frozen=True)
 class Ranking:
-    """A published ranking: where it goes, the JSON fields it needs, its rows, and their cells."""
+    """A published ranking: where it goes, the JSON fields it groups by, and how it is made.
+
+    ``rank`` takes funnel counts by at least those fields, and ``to_cells`` lays its rows out as cells.
+    """
 
     table: str
     family: str
@@ -44,11 +49,39 @@ class Ranking:
     to_cells: Callable[[DataFrame], DataFrame]
 
 
-CATEGORIES = Ranking(CATEGORY_TABLE, CATEGORY_FAMILY, ("event_type", "category_id"), top_categories, category_cells)
-AREAS = Ranking(AREA_TABLE, AREA_FAMILY, ("event_type", "address_name", "product_id"), top_area_products, area_cells)
+def _rank_categories(counts: DataFrame) -> DataFrame:
+    return leading_categories(counts.groupBy("category_id").agg(*stage_sums()))
+
+
+def _rank_area_products(counts: DataFrame) -> DataFrame:
+    pairs = viewed(counts).groupBy(clean_area().alias("area"), "product_id")
+    return leading_products(pairs.agg(F.sum("view_count").alias("view_count")), "area")
+
+
+CATEGORIES = Ranking(CATEGORY_TABLE, CATEGORY_FAMILY, ("category_id",), _rank_categories, category_cells)
+AREAS = Ranking(AREA_TABLE, AREA_FAMILY, ("address_name", "product_id"), _rank_area_products, area_cells)
 BOTH = (CATEGORIES, AREAS)
 
 
+def tally_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Funnel counts by the given JSON fields, and the lines that are neither events nor blank.
+
+    Parsing is nearly all of the work, so both come from one pass and one aggregation, in which a bad
+    line is a group of its own. Equal bad lines of a file appear once, with their number of ``copies``.
+    """
+    is_bad = F.col("fault") != BLANK
+    bad_line = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "line_text")]
+    tally = stage(
+        parse_lines(lines, ["event_type", *fields])
+        .where(is_bad | is_type(*STAGES))
+        .groupBy(*fields, *bad_line, "fault")
+        .agg(*stage_counts(), F.count("*").alias("copies")),
+        "tally",
+    )
+    counts = tally.where(F.col("fault").isNull()).select(*fields, *COUNT_COLUMNS)
+    return counts, tally.where(is_bad).select("file_name", "line_text", "fault", "copies")
+
+
 def run_rankings(
     spark: SparkSession,
     input_path: str | list[str],
@@ -75,12 +108,12 @@ def run_rankings(
     if not unfinished:
         return tables
 
-    events, bad_lines = split_lines(lines, sorted({field for ranking in unfinished for field in ranking.fields}))
+    counts, bad_lines = tally_lines(lines, sorted({field for ranking in unfinished for field in ranking.fields}))
     if strict and (bad := bad_lines.first()):
         raise BadLineError(f"{bad.file_name} has a line that is no event ({bad.fault}): {bad.line_text!r:.200}")
     Table(spark, f"{output}/{SET_ASIDE_TABLE}").replace(bad_lines, load)
     for ranking in unfinished:
-        rows = ranking.rank(events)
+        rows = ranking.rank(counts)
         tables[ranking].replace(rows if typed else ranking.to_cells(rows), load)
     return tables
 

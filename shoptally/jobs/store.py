@@ -8,13 +8,13 @@ from shoptally.scratch import scratch_folder
 from shoptally.sinks.cells import AREA_QUALIFIERS, COUNTS_FAMILY, claim_order, to_cells, with_pair_key
 from shoptally.sinks.store import ADDRESS, CellStore
 from shoptally.sinks.table import Table
-from shoptally.sources.tables import read_events, read_table
+from shoptally.sources.tables import read_events, read_table, spread
 
 
 def open_store(spark: SparkSession, data_dir: str, path: str | None = None) -> CellStore:
     """The store at ``path``, created from the table ``stored_cells`` if it doesn't exist yet."""
     store = CellStore(spark, path or scratch_folder(spark, "store"))
-    store.initialize(read_table(spark, data_dir, "stored_cells"))
+    store.initialize(spread(read_table(spark, data_dir, "stored_cells")))
     return store
 
 

@@ -45,7 +45,7 @@ def recommend(touches: DataFrame, n: int = 10, shop_weight: float = SHOP_WEIGHT)
     )
     depth = F.col("own") + n
     own_part = F.when(F.col("shelf.whole_shop"), 0.0).otherwise(F.col("own") / F.col("shelf_users"))
-    score = F.col("users") * (own_part + F.lit(shop_weight) / touched.count())
+    score = F.col("users") * (own_part + shop_weight / max(touched.count(), 1))
     wanted_pages = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth))))
     candidates = (
         lookup(wanted_pages, _shelf_pages(products), ["shelf", "page"], "inner")

@@ -1,4 +1,9 @@
-"""Weighted PageRank (Page, Brin, Motwani and Winograd, 1999)."""
+"""Weighted PageRank (Page, Brin, Motwani and Winograd, 1999).
+
+Part of every score is shared out among all nodes alike. That part is kept as the score of one extra
+node, the pool, which stands for the same amount at every node. An iteration is then a single join and
+sum, and several can run in one query without a total being fetched in between.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +11,13 @@ from pyspark.sql import functions as F
 from shoptally.operators.joins import lookup
 from shoptally.scratch import checkpoint, stage
 
-LINKS_PER_PIECE = 10_000
+LINKS_PER_PIECE = 100_000
+
+_POOL = -1
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
-def page_rank(
-    links: DataFrame, iterations: int, damping: float, links_per_piece: int = LINKS_PER_PIECE
-) -> DataFrame:
+def page_rank(links: DataFrame, iterations: int, damping: float, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """For one row per ``source`` and ``target`` with its ``weight``, each ``node`` and its ``score``.
 
     Scores start out equal and add up to 1. A node without outgoing links gives to all nodes alike.
@@ -20,54 +26,70 @@ def page_rank(
     with very many links is divided into pieces, each of which gets a copy of its score.
     """
     links = stage(links, "links")
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    pieces = F.floor(F.count("weight") / links_per_piece) + 1
-    nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("outflow"), pieces.alias("pieces")))
+    nodes = stage(_numbered_nodes(links, links_per_piece), "nodes")
     node_count = nodes.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    routes = _routes(links, nodes).repartition("node", "piece").sortWithinPartitions("node", "piece").persist()
+    pool_pieces = node_count // links_per_piece + 1
+    routes = _routes(links, nodes, damping, node_count, pool_pieces).repartition("id", "piece").persist()
+    scores = links.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumns(
+        {"pieces": F.lit(pool_pieces), "score": F.lit(1 / node_count)}
+    )
     try:
-        scores = nodes.select("node", "pieces", F.lit(1 / node_count).alias("score"))
-        for _ in range(iterations):
-            received = checkpoint(_pass_on(scores, routes))
-            # Whatever did not travel along a link, damped or stranded, is shared out equally.
-            even_share = (1 - damping * received.agg(F.sum("score")).first()[0]) / node_count
-            scores = received.withColumn("score", damping * F.col("score") + even_share)
+        for done in range(1, iterations + 1):
+            scores = _pass_on(scores, routes)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = checkpoint(scores)
     finally:
         routes.unpersist()
-    return scores.select("node", "score")
 
+    pooled = scores.where(F.col("id") == _POOL).first().score
+    return nodes.join(scores, "id", "left").select("node", (F.coalesce("score", F.lit(0.0)) + pooled).alias("score"))
 
-def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of a node's score that each link takes.
 
-    Every node also routes a share of nothing to itself, which keeps it and its number of pieces in
-    the scores even if nothing links to it.
-    """
-    outward = lookup(links.withColumnRenamed("source", "node"), nodes, ["node"]).select(
-        "node",
-        F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
-        "target",
-        (F.col("weight") / F.col("outflow")).alias("share"),
+def _numbered_nodes(links: DataFrame, links_per_piece: int) -> DataFrame:
+    """Each ``node`` with a numeric ``id``, the ``outflow`` of its links and their number of ``pieces``."""
+    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
+        links.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    pieces = F.floor(F.count("weight") / links_per_piece) + 1
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"), pieces.alias("pieces"))
+    return nodes.withColumn("id", F.monotonically_increasing_id())
+
+
+def _routes(links: DataFrame, nodes: DataFrame, damping: float, node_count: int, pool_pieces: int) -> DataFrame:
+    """The ``share`` of its score that a ``piece`` of node ``id`` passes to ``target``, the pool included."""
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select(F.col("node").alias("target"), F.struct("id", "pieces").alias("to"))
+    along_links = lookup(lookup(links, sources, ["source"]), targets, ["target"]).select(
+        "id",
+        "pieces",
+        F.col("to.id").alias("target"),
+        F.col("to.pieces").alias("target_pieces"),
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    into_pool = nodes.select(
+        "id",
+        "pieces",
+        F.lit(_POOL).alias("target"),
+        F.lit(pool_pieces).alias("target_pieces"),
+        (F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count).alias("share"),
     )
-    inward = nodes.select(
-        "node",
-        F.lit(0).alias("piece"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.col("pieces").alias("target_pieces"),
+    from_nodes = along_links.unionByName(into_pool)
+    from_pool = (
+        from_nodes.groupBy("target", "target_pieces")
+        .agg(F.sum("share").alias("share"))
+        .withColumns({"id": F.lit(_POOL), "pieces": F.lit(pool_pieces)})
     )
-    return outward.unionByName(inward, allowMissingColumns=True)
+    return from_nodes.unionByName(from_pool).withColumn("piece", F.pmod(F.xxhash64("target"), "pieces")).drop("pieces")
 
 
 def _pass_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
-    copies = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "score")
+    copies = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "score")
+    # The scores have one row per piece, and hashing them spares the links a sort in every iteration.
     return (
-        routes.join(copies, ["node", "piece"])
-        .groupBy(F.col("target").alias("node"))
+        routes.join(copies.hint("shuffle_hash"), ["id", "piece"])
+        .groupBy(F.col("target").alias("id"))
         .agg(F.max("target_pieces").alias("pieces"), F.sum(F.col("share") * F.col("score")).alias("score"))
     )

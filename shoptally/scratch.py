@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shoptally-")
+        local = Path(tempfile.gettempdir()).as_uri()
+        folder = Files(spark, local).make_temporary_folder(local, "shoptally")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

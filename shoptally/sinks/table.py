@@ -52,8 +52,12 @@ class Table:
     def exists(self) -> bool:
         return self._latest()["schema"] is not None
 
+    def loads(self) -> dict[str, int]:
+        """The number of the last load that the table holds from each source."""
+        return self._latest()["loads"]
+
     def holds(self, load: Load | None) -> bool:
-        return load is not None and self._latest()["loads"].get(load.source, -1) >= load.number
+        return load is not None and self.loads().get(load.source, -1) >= load.number
 
     def partitions(self) -> list[str | None]:
         """The partition values that have rows, as text."""

@@ -16,10 +16,9 @@ BLANK = "blank"
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Drawn at random, so that no input can contain it.
-_SEAL = secrets.token_hex(8)
-_SEAL_OBJECT = f'{{"_seal":"{_SEAL}"}}'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# A JSON key that no input contains, because it is drawn at random.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -49,29 +48,31 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> Dat
     exactly and a repeated name has its last value. Absent fields and JSON nulls give null; other
     values that are not strings give their compact JSON text.
     """
-    text, values = F.col("line_text"), F.col("_values")
-    members = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
+    text, parsed = F.col("line_text"), F.col("_parsed")
+    members = ", ".join(f"{field}: string" for field in (*fields, _SEAL))
     # Exploding a one-element array keeps the optimizer from copying the parse into every use of it.
-    parsed = lines.withColumn("_values", F.explode(F.array(_parse_sealed(text, f"struct<{members}>"))))
+    with_parse = lines.withColumn("_parsed", F.explode(F.array(_parse_sealed(text, f"struct<{members}>"))))
 
-    is_event = (F.size(values) == 2) & F.get(values, 0).isNotNull() & (F.get(values, 1)["_seal"] == _SEAL)
+    value, seal = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+    is_event = parsed["damage"].isNull() & value.isNotNull() & seal[_SEAL].isNotNull()
+    as_text = _parse_sealed(text, "string")
     fault = (
         F.when(is_event, F.lit(None))
         .when(text.rlike(r"\A[ \t\r\n]*\z"), BLANK)
-        .when(F.slice(_parse_sealed(text, "string"), 2, 2) == F.array(F.lit(_SEAL_OBJECT)), NOT_OBJECT)
+        .when(as_text["damage"].isNull() & F.get(as_text[_SEAL], 1).startswith(f'{{"{_SEAL}"'), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
-    found = (F.when(is_event, F.get(values, 0)[field]).alias(field) for field in fields)
-    return parsed.select(*lines.columns, *found, fault.alias("fault"))
+    found = (F.when(is_event, value[field]).alias(field) for field in fields)
+    return with_parse.select(*lines.columns, *found, fault.alias("fault"))
 
 
 def _parse_sealed(text: Column, element_type: str) -> Column:
-    """Parse ``[<text>,<seal>]``. The text is one whole JSON value if the seal comes back second and last.
+    """Parse ``{seal: [text, {seal: "1"}]}``. The text is one whole value if the seal comes back second, undamaged.
 
     On the bare text, Spark's JSON functions would stop after the first value and ignore what follows.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(f",{_SEAL_OBJECT}]"))
-    return F.from_json(sealed, f"array<{element_type}>", _STANDARD_JSON)
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"1"}}]}}'))
+    return F.from_json(sealed, f"{_SEAL} array<{element_type}>, damage string", _STRICT_JSON)
 
 
 def parse_events(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> DataFrame:

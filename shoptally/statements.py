@@ -6,9 +6,11 @@ Each lies beside the code of its query. They favour clarity over scale and serve
 from pathlib import Path
 
 
+def statement_files() -> dict[str, Path]:
+    """The file of each statement, by the name of its query."""
+    return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+
+
 def sql_statement(name: str) -> str:
     """The SQL that states the result of the query called ``name``."""
-    path = next(Path(__file__).parent.rglob(f"{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement for {name}")
-    return path.read_text(encoding="utf-8")
+    return statement_files()[name].read_text(encoding="utf-8")

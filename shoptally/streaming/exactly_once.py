@@ -9,8 +9,9 @@ from shoptally.functions.areas import clean_area
 from shoptally.operators.deliveries import first_deliveries
 from shoptally.sinks.store import ADDRESS, CellStore
 from shoptally.sinks.table import Load, Table
+from shoptally.sources.json_lines import RANKING_FIELDS
 from shoptally.sources.replay import land_in_turn
-from shoptally.sources.tables import read_table
+from shoptally.sources.tables import read_table, spread
 from shoptally.streaming.base import Flow, Stream
 
 
@@ -32,7 +33,7 @@ def unseen_events(batch: DataFrame, seen: Table) -> DataFrame:
 class EventDedupStream(Stream):
     """Appends each event to the table ``events`` exactly once, as first delivered, with its cleaned area."""
 
-    source_columns = ("event_id", "event_time", "received_at", "event_type", "category_id", "product_id", "address_name")
+    source_columns = ("event_id", "event_time", "received_at", *RANKING_FIELDS)
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
@@ -76,5 +77,5 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_put_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, started from ``stored_cells``, after all pending puts have streamed in."""
     stream = PutStream(spark)
-    stream.store.initialize(read_table(spark, data_dir, "stored_cells"))
+    stream.store.initialize(spread(read_table(spark, data_dir, "stored_cells")))
     return stream.replay(data_dir)

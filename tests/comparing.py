@@ -22,6 +22,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """A table of a data folder as plain Python values."""
+    return run_sql(data_dir, f"FROM {table}").to_pylist()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, nulls last. Timestamps are in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
