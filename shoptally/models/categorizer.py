@@ -17,6 +17,9 @@ from shoptally.sources.tables import read_table
 
 # Added to each word's number of products, so that a word seen once has only part of a vote.
 WORD_DOUBT = 2
+# Smaller votes are noise. Leaving them out of the model also means that no word, however common, brings
+# more than 1 / MIN_VOTE categories into a product's count.
+MIN_VOTE = 0.02
 # The distance in log price from a category's typical product at which its votes are halved.
 PRICE_TOLERANCE = 0.7
 # One in this many filed products is held out of training, to measure the model.
@@ -29,14 +32,14 @@ def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
     categories = filed.groupBy("category_id").agg(F.count("*").alias("size"), F.avg(log_price).alias("usual_price"))
     largest = categories.orderBy(*best_first("size", then="category_id")).first()
 
-    mentions = filed.select("category_id", _words()).groupBy("word", "category_id").count()
+    mentions = checkpoint(filed.select("category_id", _words()).groupBy("word", "category_id").count())
     votes = with_group_totals(mentions, ["word"], F.sum("count").alias("total")).select(
         "word", "category_id", (F.col("count") / (F.col("total") + WORD_DOUBT)).alias("vote")
     )
     oddness = F.coalesce((F.col("log_price") - F.col("usual_price")) / PRICE_TOLERANCE, F.lit(0.0))
     scores = (
         products.select("product_id", log_price.alias("log_price"), _words())
-        .join(votes, "word")
+        .join(votes.where(F.col("vote") >= MIN_VOTE), "word")
         .groupBy("product_id", "log_price", "category_id")
         .agg(F.sum("vote").alias("votes"))
         .transform(lookup, categories, ["category_id"])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shoptally.functions.areas import clean_area
 from shoptally.functions.funnel import all_present, best_first
 from shoptally.operators.counting import count_views
-from shoptally.operators.joins import lookup, with_group_totals
-from shoptally.operators.ranking import rank_all
-from shoptally.scratch import checkpoint
+from shoptally.operators.joins import lookup
+from shoptally.operators.ranking import top_n
+from shoptally.scratch import checkpoint, stage
 from shoptally.sources.tables import read_events
 
 # Bounds the centres that k-means sends to every task. Further categories, the rarest, share dimensions.
@@ -28,12 +28,8 @@ def area_taste_clusters(
     """
     events = read_events(spark, data_dir).where(all_present("address_name", "category_id"))
     counts = count_views(events, clean_area().alias("area"), "category_id").withColumnRenamed("view_count", "views")
-    profiles = checkpoint(
-        with_group_totals(counts, ["area"], F.sum("views").alias("view_count"))
-        .where(F.col("view_count") >= min_views)
-        .select("area", "view_count", "category_id", (F.col("views") / F.col("view_count")).alias("share"))
-    )
-    areas = _with_distances(profiles, _k_means(profiles, k, seed))
+    counts = stage(counts, "area-categories")
+    areas = _with_distances(counts, _k_means(counts, k, min_views, seed))
 
     # k-means can leave a cluster empty. The area farthest from its centre then founds that cluster.
     used = {row.cluster for row in areas.select("cluster").distinct().collect()}
@@ -42,52 +38,57 @@ def area_taste_clusters(
         if farthest is None:
             break
         moved = F.when(F.col("area") == farthest.area, vacant).otherwise(F.col("cluster"))
-        areas = _with_distances(profiles, areas.select("area", moved.alias("cluster")))
+        areas = _with_distances(counts, areas.select("area", "view_count", moved.alias("cluster")))
     return areas
 
 
-def _k_means(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    """The ``cluster`` of each ``area``."""
-    categories = profiles.groupBy("category_id").count()
-    dimensions = min(categories.count(), MAX_DIMENSIONS)
-    if dimensions == 0:
-        return profiles.select("area", F.lit(0).alias("cluster"))
-
-    numbered = rank_all(categories, [], best_first("count", then="category_id"))
-    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
-    vectors = (
-        lookup(profiles, numbered, ["category_id"])
-        .groupBy("area", ((F.col("rank") - 1) % dimensions).cast("int").alias("index"))
-        .agg(F.sum("share").alias("share"))
+def _k_means(counts: DataFrame, k: int, min_views: int, seed: int) -> DataFrame:
+    """The ``view_count`` and ``cluster`` of each ``area`` that has enough views."""
+    categories = counts.groupBy("category_id").count()
+    numbered = checkpoint(top_n(categories, best_first("count", then="category_id"), MAX_DIMENSIONS))
+    dimensions = max(numbered.count(), 1)
+    index = F.coalesce(F.col("rank") - 1, F.pmod(F.xxhash64("category_id"), dimensions)).cast("int")
+    shares = F.transform(_dense(F.col("entries"), dimensions), lambda views: views / F.col("view_count"))
+    profiles = checkpoint(
+        counts.join(F.broadcast(numbered), "category_id", "left")
+        .groupBy("area", index.alias("index"))
+        .agg(F.sum("views").alias("views"))
         .groupBy("area")
-        .agg(entries.alias("entries"))
+        .agg(
+            F.sum("views").alias("view_count"),
+            F.sort_array(F.collect_list(F.struct("index", "views"))).alias("entries"),
+        )
+        .where(F.col("view_count") >= min_views)
         .sortWithinPartitions("area")
-        .select("area", array_to_vector(_dense(F.col("entries"), dimensions)).alias("features"))
+        .select("area", "view_count", array_to_vector(shares).alias("features"))
     )
-    vectors = checkpoint(vectors)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select("area", "cluster")
+    if profiles.isEmpty():
+        return profiles.select("area", "view_count", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster").fit(profiles)
+    return model.transform(profiles).drop("features")
 
 
 def _dense(entries: Column, dimensions: int) -> Column:
-    """Spread sorted entries of ``index`` and ``share`` over an array by filling the gaps with zeros."""
+    """Spread sorted entries of ``index`` and ``views`` over an array by filling the gaps with zeros."""
     ends = F.array_append(entries["index"], dimensions)
     starts = F.array_prepend(entries["index"], -1)
-    gaps = F.zip_with(starts, ends, lambda start, end: F.array_repeat(F.lit(0.0), end - start - 1))
-    return F.slice(F.flatten(F.zip_with(gaps, entries["share"], F.array_append)), 1, dimensions)
+    gaps = F.zip_with(starts, ends, lambda start, end: F.array_repeat(F.lit(0).cast("bigint"), end - start - 1))
+    return F.slice(F.flatten(F.zip_with(gaps, entries["views"], F.array_append)), 1, dimensions)
 
 
-def _with_distances(profiles: DataFrame, clusters: DataFrame) -> DataFrame:
+def _with_distances(counts: DataFrame, areas: DataFrame) -> DataFrame:
     """Each area's exact distance from its cluster's mean, as |p|² - 2 p·c + |c|² over sparse rows."""
-    members = lookup(profiles, with_group_totals(clusters, ["cluster"], F.count("*").alias("areas")), ["area"])
-    members = checkpoint(members)
-    share, centre = F.col("share"), F.col("centre")
-    centres = members.groupBy("cluster", "category_id").agg(F.sum(share / F.col("areas")).alias("centre"))
-    centres = with_group_totals(centres, ["cluster"], F.sum(centre * centre).alias("centre_square"))
+    areas = stage(areas, "clusters")
+    share, centre = F.col("views") / F.col("view_count"), F.col("centre")
+    sizes = areas.groupBy("cluster").agg(F.count("*").alias("areas"))
+    members = lookup(counts, areas, ["area"], "inner").join(F.broadcast(sizes), "cluster")
+    centres = checkpoint(members.groupBy("cluster", "category_id").agg(F.sum(share / F.col("areas")).alias("centre")))
+    centre_squares = centres.groupBy("cluster").agg(F.sum(centre * centre).alias("centre_square"))
     square = F.sum(share * (share - 2 * centre)) + F.max("centre_square")
     distance = F.when(F.max("areas") > 1, F.sqrt(F.greatest(square, F.lit(0.0)))).otherwise(0.0)
     return checkpoint(
         lookup(members, centres, ["cluster", "category_id"])
+        .join(F.broadcast(centre_squares), "cluster")
         .groupBy("area", "view_count", "cluster")
         .agg(distance.alias("distance"))
     )

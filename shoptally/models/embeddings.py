@@ -6,14 +6,15 @@ much as with skip-gram training. Unlike Spark's Word2Vec, this never holds the c
 machine: each step is a join and a sum.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import VIEW, all_present
 from shoptally.operators.counting import of_type
 from shoptally.operators.joins import lookup, with_group_totals
+from shoptally.operators.propagation import propagate
 from shoptally.plans.journeys.browsing import view_moves
-from shoptally.scratch import checkpoint
+from shoptally.scratch import checkpoint, stage
 from shoptally.sources.tables import read_events
 
 # A neighbour's weight is divided by its number of moves to this power. Best sellers follow everything
@@ -30,43 +31,40 @@ def embed_products(events: DataFrame, dimensions: int = 32, steps: int = 4, seed
     it is 0, the vector is still the random start.
     """
     moves = view_moves(events, "product_id").where(F.col("source") != F.col("target"))
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    links = checkpoint(
-        moves.select(F.inline(both_ways), "weight")
-        .groupBy(F.col("source").alias("product_id"), F.col("target").alias("neighbour"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    viewed = of_type(events, VIEW).where(all_present("product_id")).select("product_id", F.lit(0).alias("weight"))
-    products = checkpoint(
-        viewed.unionByName(links.drop("neighbour")).groupBy("product_id").agg(F.sum("weight").alias("move_count"))
-    )
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "target")
+    links = moves.select(both_ways, "weight").groupBy("node", "target").agg(F.sum("weight").alias("weight"))
+    links = checkpoint(links)
+    viewed = of_type(events, VIEW).where(all_present("product_id")).select("product_id", F.lit(0))
+    weights = links.select("node", "weight").union(viewed)
+    products = stage(weights.groupBy("node").agg(F.sum("weight").alias("move_count")), "products")
 
-    influences = checkpoint(_influences(links, products))
-    start = [F.xxhash64(F.lit(seed), F.lit(index), "product_id").cast("double") for index in range(dimensions)]
-    vectors = _unit_vectors(products.select("product_id", F.array(*start).alias("sum")), dimensions)
-    for _ in range(steps):
-        sums = [F.expr(f"sum(influence * embedding[{index}])") for index in range(dimensions)]
-        mixed = lookup(influences, vectors.withColumnRenamed("product_id", "neighbour"), ["neighbour"])
-        vectors = _unit_vectors(mixed.groupBy("product_id").agg(F.array(*sums).alias("sum")), dimensions)
-    return products.join(vectors, "product_id")
+    def mix(neighbours: GroupedData) -> DataFrame:
+        sums = ", ".join(f"sum(influence * get(embedding, {index}))" for index in range(dimensions))
+        return _unit_vectors(neighbours.agg(F.expr(f"array({sums}) AS vector")))
+
+    noise = ", ".join(f"double(xxhash64({seed}, {index}, node))" for index in range(dimensions))
+    start = _unit_vectors(products.selectExpr("node", f"array({noise}) AS vector"))
+    vectors = propagate(start, _influences(links, products), steps, mix)
+    return products.join(vectors, "node").withColumnRenamed("node", "product_id")
 
 
 def _influences(links: DataFrame, products: DataFrame) -> DataFrame:
-    """The share of a product's next vector that comes from each neighbour, itself included."""
-    damped = lookup(links, products.withColumnRenamed("product_id", "neighbour"), ["neighbour"]).withColumn(
-        "weight", F.col("weight") / F.pow("move_count", POPULARITY_DAMPING)
+    """The share of a target's next vector that comes from each neighbouring node, itself included."""
+    damped = lookup(links, products, ["node"]).select(
+        "node", "target", (F.col("weight") / F.pow("move_count", POPULARITY_DAMPING)).alias("weight")
     )
-    others = with_group_totals(damped, ["product_id"], F.sum("weight").alias("total")).select(
-        "product_id", "neighbour", ((1 - INERTIA) * F.col("weight") / F.col("total")).alias("influence")
+    others = with_group_totals(damped, ["target"], F.sum("weight").alias("total")).select(
+        "node", "target", ((1 - INERTIA) * F.col("weight") / F.col("total")).alias("influence")
     )
-    itself = products.select("product_id", F.col("product_id").alias("neighbour"), F.lit(INERTIA).alias("influence"))
-    return others.unionByName(itself)
+    return others.unionByName(products.select("node", F.col("node").alias("target"), F.lit(INERTIA).alias("influence")))
+
 
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    def scaled(square: Column) -> Column:
+        return F.transform("vector", lambda x: (x / F.sqrt(square)).cast("float"))
 
-def _unit_vectors(sums: DataFrame, dimensions: int) -> DataFrame:
-    length = " + ".join(f"sum[{index}] * sum[{index}]" for index in range(dimensions))
-    scaled = ", ".join(f"float(sum[{index}] / length)" for index in range(dimensions))
-    return sums.withColumn("length", F.expr(f"sqrt({length})")).selectExpr("product_id", f"array({scaled}) AS embedding")
+    embedding = F.aggregate("vector", F.lit(0.0), lambda square, x: square + x * x, finish=scaled)
+    return vectors.select("node", embedding.alias("embedding"))
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import best_first
 from shoptally.operators.joins import lookup
-from shoptally.operators.ranking import rank_all
+from shoptally.operators.ranking import rank_all, top_n
 from shoptally.scratch import checkpoint, stage
 
 STATES_PER_BLOCK = 2048
@@ -30,14 +30,17 @@ def winning_chances(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK)
     where no win can be reached.
     """
     moves = checkpoint(moves)
-    weights = moves.groupBy("state").agg(F.sum("weight").alias("weight"))
+    weights = checkpoint(moves.groupBy("state").agg(F.sum("weight").alias("weight")))
+    single_block = weights.count() <= states_per_block
     # The busiest states share a block, so most moves are resolved within a pass.
-    block = F.floor((F.col("number") - 1) / states_per_block)
-    states = checkpoint(rank_all(weights, [], best_first("weight", then="state"), "number").withColumn("block", block))
-    single_block = states.count() <= states_per_block
+    order = best_first("weight", then="state")
+    ranked = top_n(weights, order, states_per_block) if single_block else rank_all(weights, [], order)
+    block = F.floor((F.col("rank") - 1) / states_per_block)
+    states = stage(ranked.withColumn("block", block).withColumnRenamed("rank", "number"), "states")
 
     places = states.select("state", "number", "block")
-    placed = lookup(lookup(moves, places, ["state"]), places.toDF("next_state", "next_number", "next_block"), ["next_state"])
+    next_places = places.toDF("next_state", "next_number", "next_block")
+    placed = lookup(lookup(moves, places, ["state"]), next_places, ["next_state"])
     if not single_block:
         placed = checkpoint(placed)
 

@@ -5,91 +5,62 @@ node, the pool, which stands for the same amount at every node. An iteration is
 sum, and several can run in one query without a total being fetched in between.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
+from shoptally.operators.propagation import LINKS_PER_PIECE, propagate
 from shoptally.scratch import checkpoint, stage
 
-LINKS_PER_PIECE = 100_000
-
 _POOL = -1
-_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """For one row per ``source`` and ``target`` with its ``weight``, each ``node`` and its ``score``.
 
     Scores start out equal and add up to 1. A node without outgoing links gives to all nodes alike.
-
-    The links are partitioned once and stay in place; only scores and their partial sums move. A node
-    with very many links is divided into pieces, each of which gets a copy of its score.
     """
-    links = stage(links, "links")
-    nodes = stage(_numbered_nodes(links, links_per_piece), "nodes")
+    links = checkpoint(links)
+    nodes = stage(_numbered_nodes(links), "nodes")
     node_count = nodes.count()
     if node_count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
 
-    pool_pieces = node_count // links_per_piece + 1
-    routes = _routes(links, nodes, damping, node_count, pool_pieces).repartition("id", "piece").persist()
-    scores = links.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).withColumns(
-        {"pieces": F.lit(pool_pieces), "score": F.lit(1 / node_count)}
-    )
-    try:
-        for done in range(1, iterations + 1):
-            scores = _pass_on(scores, routes)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpoint(scores)
-    finally:
-        routes.unpersist()
+    start = links.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select("id", F.lit(1 / node_count))
+    routes = _routes(links, nodes, damping, node_count)
+    scores = propagate(start.toDF("node", "score"), routes, iterations, _received, links_per_piece)
 
-    pooled = scores.where(F.col("id") == _POOL).first().score
-    return nodes.join(scores, "id", "left").select("node", (F.coalesce("score", F.lit(0.0)) + pooled).alias("score"))
+    pooled = scores.where(F.col("node") == _POOL).select("score").scalar()
+    score = F.coalesce("score", F.lit(0.0)) + pooled
+    return nodes.join(scores, "node", "left").select(F.col("name").alias("node"), score.alias("score"))
 
 
-def _numbered_nodes(links: DataFrame, links_per_piece: int) -> DataFrame:
-    """Each ``node`` with a numeric ``id``, the ``outflow`` of its links and their number of ``pieces``."""
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
+def _numbered_nodes(links: DataFrame) -> DataFrame:
+    """Each node's ``name``, the number that stands for it as ``node``, and the ``outflow`` of its links."""
+    ends = links.select(F.col("source").alias("name"), "weight").unionByName(
+        links.select(F.col("target").alias("name")), allowMissingColumns=True
     )
-    pieces = F.floor(F.count("weight") / links_per_piece) + 1
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"), pieces.alias("pieces"))
-    return nodes.withColumn("id", F.monotonically_increasing_id())
+    nodes = ends.groupBy("name").agg(F.sum("weight").alias("outflow"))
+    return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _routes(links: DataFrame, nodes: DataFrame, damping: float, node_count: int, pool_pieces: int) -> DataFrame:
-    """The ``share`` of its score that a ``piece`` of node ``id`` passes to ``target``, the pool included."""
-    sources = nodes.withColumnRenamed("node", "source")
-    targets = nodes.select(F.col("node").alias("target"), F.struct("id", "pieces").alias("to"))
+def _routes(links: DataFrame, nodes: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The ``share`` of its score that a ``node`` passes to a ``target``, the pool included."""
+    sources = nodes.withColumnRenamed("name", "source")
+    targets = nodes.select(F.col("name").alias("target"), F.col("node").alias("target_node"))
     along_links = lookup(lookup(links, sources, ["source"]), targets, ["target"]).select(
-        "id",
-        "pieces",
-        F.col("to.id").alias("target"),
-        F.col("to.pieces").alias("target_pieces"),
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    into_pool = nodes.select(
-        "id",
-        "pieces",
-        F.lit(_POOL).alias("target"),
-        F.lit(pool_pieces).alias("target_pieces"),
-        (F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count).alias("share"),
+        "node", F.col("target_node").alias("target"), (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    from_nodes = along_links.unionByName(into_pool)
-    from_pool = (
-        from_nodes.groupBy("target", "target_pieces")
+    shared_out = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    into_pool = nodes.select("node", F.lit(_POOL).alias("target"), (shared_out / node_count).alias("share"))
+    # Whatever a node passes on of its own score, it also passes on of the pooled one.
+    return (
+        along_links.unionByName(into_pool)
+        .withColumn("node", F.explode(F.array("node", F.lit(_POOL))))
+        .groupBy("node", "target")
         .agg(F.sum("share").alias("share"))
-        .withColumns({"id": F.lit(_POOL), "pieces": F.lit(pool_pieces)})
     )
-    return from_nodes.unionByName(from_pool).withColumn("piece", F.pmod(F.xxhash64("target"), "pieces")).drop("pieces")
 
 
-def _pass_on(scores: DataFrame, routes: DataFrame) -> DataFrame:
-    copies = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "score")
-    # The scores have one row per piece, and hashing them spares the links a sort in every iteration.
-    return (
-        routes.join(copies.hint("shuffle_hash"), ["id", "piece"])
-        .groupBy(F.col("target").alias("id"))
-        .agg(F.max("target_pieces").alias("pieces"), F.sum(F.col("share") * F.col("score")).alias("score"))
-    )
+def _received(incoming: GroupedData) -> DataFrame:
+    return incoming.agg(F.sum(F.col("share") * F.col("score")).alias("score"))

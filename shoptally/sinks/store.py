@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators.ranking import first_per_group
+from shoptally.sinks.incremental import Journal
 from shoptally.sinks.table import Load, Table
 
 ADDRESS = ("store_table", "row_key", "column_family", "qualifier")
@@ -56,7 +57,7 @@ class CellStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.cells = Table(spark, f"{path}/cells", partition_by="folder", regroup=False)
-        self.refused = Table(spark, f"{path}/refused_puts")
+        self.refused = Journal(spark, f"{path}/refused_puts")
 
     def read(self) -> DataFrame:
         """All cells, with ``issued_at`` and ``put_id`` of the put that set them."""
@@ -73,7 +74,7 @@ class CellStore:
 
     def replace_tables(self, puts: DataFrame) -> None:
         """Empty every table that a put names, valid or not, and fill it from the valid puts alone."""
-        self.refused.replace(refused_puts(puts))
+        self.refused.append(refused_puts(puts))
         self.cells.replace_partitions(_folders_of(puts), _with_folder(latest_cells(put_cells(puts))))
 
     def put(self, puts: DataFrame, load: Load | None = None, max_layers: int = MAX_LAYERS) -> None:

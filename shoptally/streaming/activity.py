@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import COUNT_COLUMNS, PURCHASE, all_present, is_type, one_if
-from shoptally.functions.utc import shifted, utc_date, utc_week
 from shoptally.operators.counting import count_funnel
 from shoptally.operators.visits import VISIT_GAP, merge_spans
-from shoptally.scratch import checkpoint
+from shoptally.sinks.incremental import Journal, Timeline, hours_of
 from shoptally.sinks.table import Load
 from shoptally.streaming.base import Flow, Stream, is_timely, timely_with_watermark
 
@@ -17,27 +16,25 @@ class HourlyFunnelStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.counts = self._table("hourly_funnel", partition_by="week", regroup=False)
-        self.untimely = self._table("untimely_events")
+        self.counts = Timeline(spark, f"{self.output}/hourly_funnel", F.col("hour_start"))
+        self.untimely = Journal(spark, f"{self.output}/untimely_events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         counts = count_funnel(timely_with_watermark(source), F.window("event_time", "1 hour"), "category_id")
-        dated = counts.withColumns({"hour_start": F.col("window.start"), "week": utc_week("window.start")})
+        hourly = counts.select(F.col("window.start").alias("hour_start"), "category_id", *COUNT_COLUMNS)
         return [
-            Flow("counts", dated.drop("window"), "update", self._update_hours),
-            Flow("untimely", source.where(~is_timely()), "append", self.untimely.append),
+            Flow("counts", hourly, self._update_hours, stateful=True),
+            Flow("untimely", source.where(~is_timely()), self.untimely.append),
         ]
 
     def result(self) -> DataFrame:
-        return self.counts.read().drop("week")
+        return self.counts.read()
 
     def _update_hours(self, changed: DataFrame, load: Load) -> None:
         def latest(counts: DataFrame) -> DataFrame:
-            hours = counts.groupBy("week", "hour_start", "category_id")
-            return hours.agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
+            return counts.groupBy("hour_start", "category_id").agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
 
-        changed = checkpoint(changed)
-        self.counts.merge(changed, latest, load, self.counts.partitions_of(changed))
+        self.counts.merge(hours_of(changed, "hour_start"), changed, latest, load)
 
 
 class VisitStream(Stream):
@@ -51,7 +48,7 @@ class VisitStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.visits = self._table("visits", partition_by="end_date")
+        self.visits = Timeline(spark, f"{self.output}/visits", F.col("ended_at"))
 
     def flows(self, source: DataFrame) -> list[Flow]:
         spans = source.where(is_timely() & all_present("device_id")).select(
@@ -61,20 +58,18 @@ class VisitStream(Stream):
             F.lit(1).alias("event_count"),
             one_if(is_type(PURCHASE)).alias("purchase_count"),
         )
-        return [Flow("spans", spans, "append", self._extend_visits)]
+        return [Flow("spans", spans, self._extend_visits)]
 
     def result(self) -> DataFrame:
-        return self.visits.read().drop("end_date")
+        return self.visits.read()
 
     def _extend_visits(self, spans: DataFrame, load: Load) -> None:
+        def join_up(pieces: DataFrame) -> DataFrame:
+            visits = merge_spans(pieces, "device_id", VISIT_GAP, event_count=F.sum, purchase_count=F.sum)
+            return visits.drop("visit_number")
+
         # Visits that ended more than one gap before the batch's first event cannot change.
-        first_day = spans.agg(utc_date(shifted(F.min("started_at"), -VISIT_GAP)).cast("string")).first()[0]
-        open_days = [day for day in self.visits.partitions() if first_day and day >= first_day]
-        if open_days:
-            spans = self.visits.read(open_days).drop("end_date").unionByName(spans)
-        visits = merge_spans(spans, "device_id", VISIT_GAP, event_count=F.sum, purchase_count=F.sum)
-        dated = visits.drop("visit_number").withColumn("end_date", utc_date("ended_at"))
-        self.visits.replace_partitions(open_days, dated, load)
+        self.visits.merge(hours_of(spans, "started_at", before=VISIT_GAP), spans, join_up, load)
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

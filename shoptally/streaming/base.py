@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -12,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.functions.utc import HOUR, MINUTE, shifted
 from shoptally.scratch import scratch_folder
-from shoptally.sinks.table import Load, Table
+from shoptally.session import session_defaults
+from shoptally.sinks.table import Load
 from shoptally.sources.replay import land_in_turn
 from shoptally.sources.tables import SCHEMAS, read_table
 
@@ -52,12 +52,15 @@ def timely_with_watermark(events: DataFrame, landing_disorder: timedelta = HOUR)
 
 
 class Flow(NamedTuple):
-    """One streaming query: its rows, their output mode, and what to do with each batch of them."""
+    """One streaming query: its rows, and what to do with each batch of them.
+
+    A ``stateful`` flow aggregates in Spark's state, and its batches are the groups that changed.
+    """
 
     name: str
     rows: DataFrame
-    output_mode: str
     write_batch: Callable[[DataFrame, Load], None]
+    stateful: bool = False
 
 
 class Stream(ABC):
@@ -89,7 +92,7 @@ class Stream(ABC):
 
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume on any streaming ``source``, with the arguments of ``DataStreamWriter.trigger``."""
-        with _defaults(self.spark, _STREAM_SETTINGS):
+        with session_defaults(self.spark, _STREAM_SETTINGS):
             return [self._start_flow(flow, trigger) for flow in self.flows(source)]
 
     def run(self, folder: str, interval: str | None = None) -> None:
@@ -113,26 +116,16 @@ class Stream(ABC):
     def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
         return land_in_turn(archive, F.unix_micros("received_at"), [*self.source_columns], "parquet", deliveries)
 
-    def _table(self, name: str, partition_by: str | None = None, regroup: bool = True) -> Table:
-        return Table(self.spark, f"{self.output}/{name}", partition_by, regroup)
-
     def _start_flow(self, flow: Flow, trigger: Mapping[str, str | bool]) -> StreamingQuery:
+        def write(batch: DataFrame, number: int) -> None:
+            # Spark saves a flow's state while it computes the batch. That must happen once, even for a
+            # repeated batch that the table is going to ignore.
+            flow.write_batch(checkpoint(batch) if flow.stateful else batch, Load(flow.name, number))
+
         return (
-            flow.rows.writeStream.outputMode(flow.output_mode)
-            .foreachBatch(lambda batch, number: flow.write_batch(batch, Load(flow.name, number)))
+            flow.rows.writeStream.outputMode("update" if flow.stateful else "append")
+            .foreachBatch(write)
             .option("checkpointLocation", f"{self.output}/_progress/{flow.name}")
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import CART, PURCHASE, REMOVAL, all_present, is_type, time_of
-from shoptally.functions.utc import DAY, HOUR, shifted, slot_number, utc_date
+from shoptally.functions.utc import HOUR, shifted, slot_number
 from shoptally.operators.counting import of_type
+from shoptally.sinks.incremental import Journal, Timeline, hours_of
 from shoptally.sinks.store import MAX_LAYERS
-from shoptally.sinks.table import Load
+from shoptally.sinks.table import Load, Table
 from shoptally.streaming.base import Flow, Stream, is_timely
 from shoptally.streaming.exactly_once import unseen_events
 
@@ -26,13 +27,13 @@ class OpenCartStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None, max_layers: int = MAX_LAYERS):
         super().__init__(spark, output)
-        self.carts = self._table("open_carts")
+        self.carts = Table(spark, f"{self.output}/open_carts")
         self.max_layers = max_layers
 
     def flows(self, source: DataFrame) -> list[Flow]:
         events = of_type(source, CART, PURCHASE, REMOVAL).where(all_present("device_id", "product_id", "event_time"))
         times = events.withColumns({"carted_at": time_of(CART), "closed_at": time_of(PURCHASE, REMOVAL)})
-        return [Flow("carts", _latest_times(times), "update", self._apply_changes)]
+        return [Flow("carts", _latest_times(times), self._apply_changes, stateful=True)]
 
     def result(self) -> DataFrame:
         return _still_open(self.carts.read()).drop("closed_at")
@@ -81,33 +82,30 @@ class CartMatchStream(Stream):
     """Matches timely carts with timely purchases; a cart shows as unmatched until its purchase arrives.
 
     An event is judged by its first delivery, so a ledger keeps the id of every event and the details
-    of the usable ones. Each batch matches again the days that it can have changed.
+    of the usable ones. Each batch matches again the hours that it can have changed.
     """
 
     source_columns = ("event_id", "event_time", "received_at", "event_type", "session_id", "product_id")
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.ledger = self._table("ledger")
-        self.matches = self._table("cart_matches", partition_by="cart_date")
+        self.ledger = Journal(spark, f"{self.output}/ledger")
+        self.matches = Timeline(spark, f"{self.output}/cart_matches", F.col("carted_at"))
 
     def flows(self, source: DataFrame) -> list[Flow]:
         usable = is_timely() & is_type(CART, PURCHASE) & all_present("session_id", "product_id")
         details = ("event_type", "session_id", "product_id", "event_time")
-        deliveries = source.select("event_id", "received_at", *(F.when(usable, F.col(name)).alias(name) for name in details))
-        return [Flow("deliveries", deliveries.withColumn("event_date", utc_date("event_time")), "append", self._match)]
+        if_usable = (F.when(usable, F.col(name)).alias(name) for name in details)
+        entries = source.select("event_id", "received_at", *if_usable)
+        return [Flow("deliveries", entries.withColumn("hour", slot_number("event_time", HOUR)), self._match)]
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("cart_date")
+        return self.matches.read()
 
     def _match(self, batch: DataFrame, load: Load) -> None:
         self.ledger.append(unseen_events(batch, self.ledger), load)
-
-        cart_days = F.array("event_date", utc_date(shifted("event_time", -CONVERSION_PERIOD)))
-        days = self.matches.partitions_of(batch.select(F.explode(cart_days).alias("cart_date")).dropna())
-        nearby = self.ledger.read().where(F.col("event_date").isin([*days, *(day + DAY for day in days)]))
-        matches = match_carts(nearby).withColumn("cart_date", utc_date("carted_at"))
-        self.matches.replace_partitions(days, matches.where(F.col("cart_date").isin(days)), load)
+        hours = hours_of(batch, "event_time", before=CONVERSION_PERIOD)
+        self.matches.replace_from(hours, match_carts(self.ledger.read().where(F.col("hour") >= hours.start)), load)
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:

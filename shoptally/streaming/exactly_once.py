@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
 from shoptally.operators.deliveries import first_deliveries
+from shoptally.sinks.incremental import Journal
 from shoptally.sinks.store import ADDRESS, CellStore
-from shoptally.sinks.table import Load, Table
+from shoptally.sinks.table import Load
 from shoptally.sources.json_lines import RANKING_FIELDS
 from shoptally.sources.replay import land_in_turn
 from shoptally.sources.tables import read_table, spread
 from shoptally.streaming.base import Flow, Stream
 
 
-def unseen_events(batch: DataFrame, seen: Table) -> DataFrame:
+def unseen_events(batch: DataFrame, seen: Journal) -> DataFrame:
     """The earliest delivery in ``batch`` of every event that the table doesn't hold yet.
 
     The table is the memory, so a repeat is recognised however late it comes; state under a watermark
@@ -23,7 +24,7 @@ def unseen_events(batch: DataFrame, seen: Table) -> DataFrame:
     statistics skip the older files.
     """
     events = first_deliveries(batch, [name for name in batch.columns if name != "event_id"])
-    if not seen.exists():
+    if not seen.table.exists():
         return events
     lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
     known = seen.read().select("event_id").where(F.col("event_id").between(lowest, highest))
@@ -37,11 +38,11 @@ class EventDedupStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.events = self._table("events")
+        self.events = Journal(spark, f"{self.output}/events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         deliveries = source.withColumn("area", clean_area()).drop("address_name")
-        return [Flow("deliveries", deliveries, "append", self._append_new)]
+        return [Flow("deliveries", deliveries, self._append_new)]
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -60,7 +61,7 @@ class PutStream(Stream):
         self.store = CellStore(spark, self.output)
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        return [Flow("puts", source, "append", self.store.put)]
+        return [Flow("puts", source, self.store.put)]
 
     def result(self) -> DataFrame:
         return self.store.read().select(*ADDRESS, "cell_value", "issued_at")

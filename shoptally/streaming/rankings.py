@@ -6,17 +6,18 @@ so the new leaders are always among the old leaders and the changed counts: noth
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
 from shoptally.functions.funnel import COUNT_COLUMNS, VIEW, all_present
-from shoptally.functions.utc import HOUR, MINUTE, slot_number, slot_start, utc_week
-from shoptally.operators.counting import count_area_views, count_funnel, count_views, of_type, trailing_views
+from shoptally.functions.utc import HOUR, MINUTE, slot_number, slot_start
+from shoptally.operators.counting import count_area_views, count_funnel, of_type, trailing_views
 from shoptally.operators.dimensions import with_territory
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
-from shoptally.sinks.table import Load
+from shoptally.sinks.incremental import Timeline, hours_of
+from shoptally.sinks.table import Load, Table
 from shoptally.sources.json_lines import parse_events, stream_lines
 from shoptally.sources.replay import land_in_turn, single_line
 from shoptally.sources.tables import read_table
@@ -33,11 +34,11 @@ class CategoryTopStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.leaders = self._table("top10")
+        self.leaders = Table(spark, f"{self.output}/top10")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         counts = count_funnel(parse_events(source, ["event_type", "category_id"]), "category_id")
-        return [Flow("counts", counts, "update", self._publish)]
+        return [Flow("counts", counts, self._publish, stateful=True)]
 
     def result(self) -> DataFrame:
         return self.leaders.read()
@@ -68,10 +69,10 @@ class AreaTopStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.leaders = self._table("top3")
+        self.leaders = Table(spark, f"{self.output}/top3")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        return [Flow("counts", count_area_views(source), "update", self._publish)]
+        return [Flow("counts", count_area_views(source), self._publish, stateful=True)]
 
     def result(self) -> DataFrame:
         return self.leaders.read()
@@ -92,41 +93,33 @@ class TrendingStream(Stream):
     def __init__(self, spark: SparkSession, directory: DataFrame, output: str | None = None):
         super().__init__(spark, output)
         self.directory = directory
-        self.quarters = self._table("quarter_counts", partition_by="week", regroup=False)
-        self.leaders = self._table("trending", partition_by="week")
+        self.quarters = Timeline(spark, f"{self.output}/quarter_counts", slot_start(F.col("quarter"), TREND_STEP))
+        self.leaders = Timeline(spark, f"{self.output}/trending", F.col("window_start"))
 
     def flows(self, source: DataFrame) -> list[Flow]:
         views = of_type(source, VIEW).where(is_timely() & all_present("product_id"))
-        located = views.withColumns({"area": clean_area(), "quarter": slot_number("event_time", TREND_STEP)})
-        return [Flow("views", located, "append", self._publish)]
+        located = views.select("event_time", clean_area().alias("area"), "product_id")
+        return [Flow("views", located, self._publish)]
 
     def result(self) -> DataFrame:
         return self.leaders.read().select("window_start", "territory", "rank", "product_id", "view_count")
 
     def _publish(self, views: DataFrame, load: Load) -> None:
-        quarter, reach = F.col("quarter"), TREND_WINDOW // TREND_STEP - 1
-        counts = count_views(with_territory(views, self.directory), "quarter", "territory", "product_id")
-        self.quarters.append(counts.withColumn("week", _week_of(quarter)), load)
-
-        first, last, early_weeks, late_weeks = views.agg(
-            F.min(quarter), F.max(quarter + reach), F.collect_set(_week_of(quarter - reach)), F.collect_set(_week_of(quarter + reach))
-        ).first()
-        weeks = {*early_weeks, *late_weeks}
-        nearby = (
-            self.quarters.read(weeks)
-            .where(quarter.between(F.lit(first) - reach, last))
-            .groupBy("quarter", "territory", "product_id")
-            .agg(F.sum("view_count").alias("view_count"))
-        )
-        windows = trailing_views(nearby, ["product_id", "territory"], "quarter", reach + 1)
-        contenders = leading_products(windows.where(quarter.between(first, last)), "quarter", "territory").withColumns(
-            {"window_start": slot_start(quarter - reach, TREND_STEP), "week": _week_of(quarter - reach)}
-        )
-        self.leaders.merge(contenders, lambda rows: _rerank_products(rows, "window_start", "territory", "week"), load, weeks)
-
-
-def _week_of(quarter: Column) -> Column:
-    return utc_week(slot_start(quarter, TREND_STEP))
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("quarter", "territory", "product_id").agg(F.sum("view_count").alias("view_count"))
+
+        hours = hours_of(views, "event_time", before=TREND_WINDOW - TREND_STEP)
+        quarter = slot_number("event_time", TREND_STEP).alias("quarter")
+        new_counts = with_territory(views, self.directory).select(quarter, "territory", "product_id")
+        self.quarters.merge(hours, new_counts.withColumn("view_count", F.lit(1)), add_up, load)
+        self.leaders.replace_from(hours, _window_leaders(self.quarters.read_from(hours)), load)
+
+
+def _window_leaders(quarters: DataFrame) -> DataFrame:
+    length = TREND_WINDOW // TREND_STEP
+    windows = trailing_views(quarters, ["product_id", "territory"], "quarter", length)
+    start = slot_start(F.col("quarter") - (length - 1), TREND_STEP)
+    return leading_products(windows, "quarter", "territory").withColumn("window_start", start).drop("quarter")
 
 
 def stream_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
