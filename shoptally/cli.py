@@ -3,13 +3,14 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.catalog import all_queries, summary, writes_tables
-from shoptally.jobs.ingest import ingest_lines
-from shoptally.jobs.rankings import AREAS, BOTH, CATEGORIES, BadLineError, publish_rankings, run_rankings
+from shoptally.jobs.ingest import ingest_lines, read_days
+from shoptally.jobs.rankings import AREAS, BOTH, CATEGORIES, BadLineError, publish_rankings, rank_events, run_rankings
 from shoptally.plans.audits.lines import validate_files
 from shoptally.session import build_session
 from shoptally.sinks.table import Table
@@ -17,12 +18,15 @@ from shoptally.sinks.wide_column import RestGateway
 from shoptally.sources.json_lines import read_lines
 from shoptally.sources.tables import read_table
 from shoptally.streaming.activity import HourlyFunnelStream, VisitStream
+from shoptally.streaming.base import LateFileError
 from shoptally.streaming.carts import CartMatchStream, OpenCartStream
 from shoptally.streaming.exactly_once import EventDedupStream, PutStream
+from shoptally.streaming.ingest import IngestStream
 from shoptally.streaming.rankings import AreaTopStream, CategoryTopStream, TrendingStream
 
 JOBS = {"categories": (CATEGORIES,), "areas": (AREAS,), "both": BOTH}
 STREAMS = {
+    "ingest": IngestStream,
     "category-top": CategoryTopStream,
     "area-top": AreaTopStream,
     "trending": TrendingStream,
@@ -45,9 +49,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "stream" and options.name == "trending" and not options.data:
         parser.error("the trending stream needs --data, the folder that holds area_directory.parquet")
+    if options.command == "rank" and options.days:
+        if options.strict or options.run_id:
+            parser.error("--strict and --run-id apply to JSON lines, not to --days")
+        if options.days != sorted(options.days):
+            parser.error("--days takes the first day before the last")
     try:
         return options.run(build_session(f"shoptally {options.command}"), options) or 0
-    except (FileNotFoundError, BadLineError) as error:
+    except (FileNotFoundError, BadLineError, LateFileError) as error:
         print(f"shoptally: {error}", file=sys.stderr)
         return 1
 
@@ -68,6 +77,13 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--job", choices=JOBS, default="categories", help="which ranking to make (default: categories)")
     rank.add_argument("--strict", action="store_true", help="fail before writing if a line is no event")
     rank.add_argument("--run-id", help="a restart under the same id skips the tables that are finished")
+    rank.add_argument(
+        "--days",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="rank the ingested events of these UTC dates; the input is then the folder that ingest wrote to",
+    )
     layout = rank.add_mutually_exclusive_group()
     layout.add_argument("--typed", action="store_true", help="write one typed row per place and not text cells")
     layout.add_argument("--store-url", help="also publish the cells through this HBase REST gateway")
@@ -84,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="the folder in which files land")
     stream.add_argument("output", help="the folder that holds the stream's tables and progress")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of this size")
     stream.add_argument("--data", help="the data folder with the area directory, for the trending stream")
 
     query = command("query", _query, "run a query over the tables of a data folder")
@@ -102,15 +119,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = run_rankings(
-        spark,
-        options.input,
-        options.output,
-        JOBS[options.job],
-        typed=options.typed,
-        strict=options.strict,
-        run_id=options.run_id,
-    )
+    rankings, typed = JOBS[options.job], options.typed
+    if options.days:
+        tables = rank_events(read_days(spark, options.input, *options.days), options.output, rankings, typed=typed)
+    else:
+        tables = run_rankings(
+            spark, options.input, options.output, rankings, typed=typed, strict=options.strict, run_id=options.run_id
+        )
     if options.store_url:
         publish_rankings(tables, RestGateway(options.store_url)).groupBy("store_table", "status").count().show()
 
@@ -131,7 +146,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     look_ups = [read_table(spark, options.data, "area_directory")] if options.name == "trending" else []
-    STREAMS[options.name](spark, *look_ups, output=options.output).run(options.landing, options.every)
+    stream = STREAMS[options.name](spark, *look_ups, output=options.output)
+    stream.run(options.landing, options.every, options.files_per_batch)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,14 +1,16 @@
 """Loading raw JSON lines into a typed event table that is divided by day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
-from shoptally.functions.utc import parse_utc_time, utc_date
+from shoptally.functions.utc import DAY, parse_utc_time, utc_date
 from shoptally.operators.joins import lookup
-from shoptally.scratch import scratch_folder
-from shoptally.sinks.table import Table
-from shoptally.sources.json_lines import RANKING_FIELDS, split_lines
+from shoptally.scratch import checkpoint, scratch_folder, stage
+from shoptally.sinks.table import Load, Table
+from shoptally.sources.json_lines import BLANK, RANKING_FIELDS, parse_lines
 from shoptally.sources.tables import read_archived_lines
 
 EVENT_FIELDS = (*RANKING_FIELDS, "user_id", "session_id", "event_time")
@@ -18,27 +20,52 @@ def ingest_lines(lines: DataFrame, output: str, identity: str = "line_id") -> Ta
     """Add the events among ``lines`` to the table ``events`` under ``output``, and return that table.
 
     Events without a readable time go to the null date. Lines that are neither blank nor events go to
-    ``set_aside_lines``. A line whose ``identity`` is already in its table is skipped, so loading the
+    ``unreadable_lines``. A line whose ``identity`` is already in its table is skipped, so loading the
     same input again, or after a stop, adds nothing twice. For lines straight from files, which never
     change once they have landed, the identity is ``file_name``.
     """
-    spark = lines.sparkSession
-    parsed, bad_lines = split_lines(lines, EVENT_FIELDS)
-    _append_new(Table(spark, f"{output}/set_aside_lines"), bad_lines, identity)
-
-    events = parsed.select(
-        identity,
-        *RANKING_FIELDS,
-        clean_area().alias("area"),
-        "user_id",
-        "session_id",
-        parse_utc_time(F.col("event_time")).alias("event_time"),
-    )
-    table = Table(spark, f"{output}/events", partition_by="event_date")
-    _append_new(table, events.withColumn("event_date", utc_date("event_time")), identity)
+    parsed = stage(_parse(lines), "parsed-lines")
+    _append_new(_set_aside_table(lines.sparkSession, output), _bad_lines(parsed), identity)
+    table = event_table(lines.sparkSession, output)
+    _append_new(table, _typed_events(parsed, identity), identity)
     return table
 
 
+def ingest_batch(lines: DataFrame, output: str, load: Load) -> None:
+    """Like ``ingest_lines``, for lines straight from files that are new unless their whole ``load`` is repeated."""
+    parsed = checkpoint(_parse(lines))
+    _set_aside_table(lines.sparkSession, output).append(_bad_lines(parsed), load)
+    event_table(lines.sparkSession, output).append(_typed_events(parsed, "file_name"), load)
+
+
+def event_table(spark: SparkSession, ingested: str) -> Table:
+    """The event table in the folder that lines are ingested to."""
+    return Table(spark, f"{ingested}/events", partition_by="event_date")
+
+
+def _set_aside_table(spark: SparkSession, ingested: str) -> Table:
+    return Table(spark, f"{ingested}/unreadable_lines")
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """All that both tables need, from one pass over the text: the fields, and the text of bad lines only."""
+    parsed = parse_lines(lines, EVENT_FIELDS).where(~F.col("fault").eqNullSafe(BLANK))
+    return parsed.withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))
+
+
+def _bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("fault").isNotNull()).drop(*EVENT_FIELDS).hint("rebalance")
+
+
+def _typed_events(parsed: DataFrame, identity: str) -> DataFrame:
+    time = parse_utc_time(F.col("event_time")).alias("event_time")
+    return (
+        parsed.where(F.col("fault").isNull())
+        .select(identity, *RANKING_FIELDS, clean_area().alias("area"), "user_id", "session_id", time)
+        .withColumn("event_date", utc_date("event_time"))
+    )
+
+
 def _append_new(table: Table, rows: DataFrame, identity: str) -> None:
     if table.exists():
         loaded = table.read(table.partitions_of(rows)).select(identity).distinct()
@@ -46,6 +73,12 @@ def _append_new(table: Table, rows: DataFrame, identity: str) -> None:
     table.append(rows)
 
 
+def read_days(spark: SparkSession, ingested: str, first: date, last: date) -> DataFrame:
+    """The events of those UTC dates in the event table. The files of other days aren't even listed."""
+    days = [first + DAY * offset for offset in range((last - first).days + 1)]
+    return event_table(spark, ingested).read(days)
+
+
 def event_lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived lines and return the event table."""
     lines = read_archived_lines(spark, data_dir).drop("landed_at")

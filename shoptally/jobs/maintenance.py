@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.funnel import stage_sums
-from shoptally.functions.utc import WEEK, utc_date, utc_week
-from shoptally.operators.counting import count_funnel
+from shoptally.functions.funnel import STAGES, stage_counts, stage_sums
+from shoptally.functions.utc import utc_date, utc_week
+from shoptally.operators.counting import of_type
 from shoptally.scratch import checkpoint, scratch_folder
 from shoptally.sinks.table import Load, Table
 from shoptally.sources.tables import read_events
@@ -38,21 +38,27 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, output: str | Non
 def merge_weekly_loads(events: DataFrame, output: str) -> Table:
     """Add ``events`` to the daily category counts at ``output``, one load at a time, oldest first.
 
-    A load is everything received in one UTC week, and must be offered whole. It is recorded in the
-    same commit as its counts, so a load offered again is filtered out at the scan, and a stopped run
-    goes on with the first load that is missing. Only the months that a load has events for, late ones
-    included, are rewritten.
+    A load is everything received in one UTC week. It is recorded in the same commit as its counts,
+    with its latest ``received_at``. So a load offered again is filtered out at the scan, a week that
+    wasn't over yet gets its later events next time, and a stopped run goes on with the first load that
+    is missing. Only the months that a load has events for, late ones included, are rewritten.
     """
     table = Table(events.sparkSession, output, partition_by="month", regroup=False)
-    for applied in table.loads():
-        monday = datetime.fromisoformat(f"{applied}T00:00Z")
-        events = events.where((F.col("received_at") < monday) | (F.col("received_at") >= monday + WEEK))
+    received_at = F.col("received_at")
+    for week, until in table.loads().items():
+        monday = datetime.fromisoformat(f"{week}T00:00Z")
+        events = events.where((received_at < monday) | (received_at > F.timestamp_micros(F.lit(until))))
 
-    keys = utc_date("event_time").alias("event_date"), "category_id", utc_week("received_at").alias("last_load")
-    counts = checkpoint(count_funnel(events, *keys).withColumn("month", F.trunc("event_date", "month")))
-    for week, months in sorted(counts.groupBy("last_load").agg(F.collect_set(F.struct("month"))).collect()):
+    counts = checkpoint(
+        of_type(events, *STAGES)
+        .groupBy(utc_date("event_time").alias("event_date"), "category_id", utc_week(received_at).alias("last_load"))
+        .agg(*stage_counts(), F.unix_micros(F.max(received_at)).alias("until"))
+        .withColumn("month", F.trunc("event_date", "month"))
+    )
+    loads = counts.groupBy("last_load").agg(F.max("until"), F.collect_set(F.struct("month")))
+    for week, until, months in sorted(loads.collect()):
         load = counts.where(F.col("last_load") == week)
-        table.merge(load, _add_up_days, Load(week.isoformat()), partitions=[row.month for row in months])
+        table.merge(load, _add_up_days, Load(week.isoformat(), until), partitions=[row.month for row in months])
     if not table.exists():
         table.replace(_add_up_days(counts))
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
 from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, is_type, stage_counts, stage_sums
-from shoptally.operators.counting import viewed
+from shoptally.operators.counting import count_funnel, viewed
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
 from shoptally.scratch import scratch_folder, stage
@@ -48,6 +48,11 @@ class Ranking:
     rank: Callable[[DataFrame], DataFrame]
     to_cells: Callable[[DataFrame], DataFrame]
 
+    def rows(self, counts: DataFrame, typed: bool) -> DataFrame:
+        """The table's content: keyed text cells, or one row per place if ``typed``."""
+        places = self.rank(counts)
+        return places if typed else self.to_cells(places)
+
 
 def _rank_categories(counts: DataFrame) -> DataFrame:
     return leading_categories(counts.groupBy("category_id").agg(*stage_sums()))
@@ -113,8 +118,17 @@ def run_rankings(
         raise BadLineError(f"{bad.file_name} has a line that is no event ({bad.fault}): {bad.line_text!r:.200}")
     Table(spark, f"{output}/{SET_ASIDE_TABLE}").replace(bad_lines, load)
     for ranking in unfinished:
-        rows = ranking.rank(counts)
-        tables[ranking].replace(rows if typed else ranking.to_cells(rows), load)
+        tables[ranking].replace(ranking.rows(counts, typed), load)
+    return tables
+
+
+def rank_events(
+    events: DataFrame, output: str, rankings: Sequence[Ranking] = (CATEGORIES,), *, typed: bool = False
+) -> dict[Ranking, Table]:
+    """Like ``run_rankings``, for events that are parsed already, such as some days of the ingested table."""
+    tables = {ranking: Table(events.sparkSession, f"{output}/{ranking.table}") for ranking in rankings}
+    for ranking, table in tables.items():
+        table.replace(ranking.rows(count_funnel(events, *ranking.fields), typed))
     return tables
 
 

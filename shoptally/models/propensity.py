@@ -69,7 +69,8 @@ def predict_purchases(known: DataFrame, unknown: DataFrame) -> DataFrame:
 
     vector = array_to_vector(F.col("features"))
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-    predictions = regression.fit(examples.withColumn("features", vector)).transform(unknown.withColumn("features", vector))
+    model = regression.fit(examples.withColumn("features", vector))
+    predictions = model.transform(unknown.withColumn("features", vector))
     return predictions.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.funnel import best_first
 from shoptally.operators.joins import lookup, tiled_pairs, with_group_totals
 from shoptally.operators.ranking import top_n, top_n_per_group
-from shoptally.scratch import checkpoint
+from shoptally.scratch import checkpoint, stage
 
 GIANT_SIZE = 128
 _MASK_BITS = 63
@@ -24,17 +24,18 @@ def top_partners(memberships: DataFrame, n: int, giant_size: int = GIANT_SIZE) -
     more groups exceed ``giant_size`` than a mask has bits, the smaller ones are paired in tiles.
     """
     members = checkpoint(memberships.select("group", "item").distinct())
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    largest = top_n(sizes.where(F.col("size") > giant_size), best_first("size", then="group"), _MASK_BITS)
-    giants = checkpoint(largest.select("group", F.expr("shiftleft(1L, int(rank) - 1)").alias("bit")))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    large = stage(sizes.where(F.col("size") > giant_size), "large-groups")
 
-    if giants.isEmpty():
-        meetings = _ordinary_meetings(members.withColumn("mask", F.lit(0)), sizes)
+    if large.isEmpty():
+        meetings = _ordinary_meetings(members.withColumn("mask", F.lit(0)), large)
     else:
+        largest = top_n(large, best_first("size", then="group"), _MASK_BITS)
+        giants = checkpoint(largest.select("group", F.expr("shiftleft(1L, int(rank) - 1)").alias("bit")))
         in_giants = members.join(F.broadcast(giants), "group")
         masks = checkpoint(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")))
         ordinary = members.join(F.broadcast(giants), "group", "left_anti")
-        meetings = _ordinary_meetings(lookup(ordinary, masks, ["item"]).fillna({"mask": 0}), sizes)
+        meetings = _ordinary_meetings(lookup(ordinary, masks, ["item"]).fillna({"mask": 0}), large)
         meetings = meetings.unionByName(_giant_candidates(in_giants.join(masks, "item"), n))
 
     shared = (F.sum("groups") + F.max("giants")).alias("shared")
@@ -60,8 +61,8 @@ def _common_bits(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseAND(F.col(right)))
 
 
-def _ordinary_meetings(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(lookup(members, sizes, ["group"], "inner"), ["group"], "size")
+def _ordinary_meetings(members: DataFrame, large: DataFrame) -> DataFrame:
+    pairs = tiled_pairs(lookup(members, large, ["group"]), ["group"], "size")
     return pairs.where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
 
 

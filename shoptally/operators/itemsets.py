@@ -35,7 +35,8 @@ def frequent_sets(contents: DataFrame, min_support: Fraction, min_baskets: int =
             break
         candidates = _one_item_longer(levels[-1])
 
-    found = reduce(DataFrame.unionByName, levels).select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count")
+    items = F.array_append("prefix", F.col("item")).alias("items")
+    found = reduce(DataFrame.unionByName, levels).select(items, "basket_count")
     return found.distinct().withColumn("support", F.col("basket_count") / baskets)
 
 

@@ -25,15 +25,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of two frames with at most one row per key. Null keys match each other."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in both.columns if name not in keys))
+
+
 def tiled_pairs(members: DataFrame, keys: Sequence[str], size: str, side: int = TILE_SIDE) -> DataFrame:
     """Match the members of each group with each other, as structs ``a`` and ``b``.
 
-    Column ``size`` holds the size of the row's group. A group larger than ``side`` is joined as a
-    grid of tiles that go to different tasks. The output is still quadratic in the group's size, so
-    callers first reduce their groups to the members that have to be compared.
+    Column ``size`` holds the size of the row's group, or null if that is known to be small. A group
+    larger than ``side`` is joined as a grid of tiles that go to different tasks. The output is still
+    quadratic in the group's size, so callers first reduce their groups to the members that have to be
+    compared.
     """
     member = F.struct(*(name for name in members.columns if name not in (*keys, size)))
-    strips = F.ceil(F.col(size) / side)
+    strips = F.coalesce(F.ceil(F.col(size) / side), F.lit(1))
     own_strip = F.pmod(F.xxhash64(member), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
     left = members.select(*keys, member.alias("a"), own_strip.alias("_x"), every_strip.alias("_y"))

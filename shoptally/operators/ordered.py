@@ -80,7 +80,7 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     hot_rows = int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     partitions = max(int(settings.get("spark.sql.shuffle.partitions")), _FEWEST_PARTITIONS)
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return total is not None and largest >= max(hot_rows * fraction, total / partitions)
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoptally.scratch import checkpoint
+from shoptally.scratch import checkpoint, stage
 from shoptally.session import session_defaults
 
 LINKS_PER_PIECE = 250_000
@@ -33,7 +33,7 @@ def propagate(
     """
     links = checkpoint(links)
     pieces = F.ceil(F.count("*") / links_per_piece).alias("_pieces")
-    hubs = checkpoint(links.groupBy("node").agg(pieces).where(F.col("_pieces") > 1))
+    hubs = stage(links.groupBy("node").agg(pieces).where(F.col("_pieces") > 1), "hubs")
     # Without hubs, values are gathered in the very task that sends them on, which saves a shuffle per step.
     has_hubs = not hubs.isEmpty()
     keys = ["node", "_piece"] if has_hubs else ["node"]

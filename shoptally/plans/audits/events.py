@@ -1,11 +1,13 @@
-"""What the rankings merge or never show."""
+"""What the rankings merge, leave to a tie-break, or never show."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area, legacy_area
+from shoptally.functions.arrival import is_ahead, is_late, is_timely
 from shoptally.functions.funnel import all_present
-from shoptally.operators.counting import count_funnel
+from shoptally.functions.utc import utc_date
+from shoptally.operators.counting import count_area_views, count_funnel
 from shoptally.operators.joins import lookup, with_group_totals
 from shoptally.scratch import checkpoint
 from shoptally.sources.tables import read_events, read_table
@@ -33,3 +35,34 @@ def sold_without_views(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot("event_type", ["category", "product"], "level", "item_id")
     )
     return count_funnel(items, "level", "item_id").where(F.col("view_count") == 0).drop("view_count")
+
+
+def area_top3_ties(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The areas whose last places are decided by product id alone, so that another tool may rightly differ.
+
+    ``tied_products`` have ``view_count`` views each and compete for ``open_places``. The window sees one
+    row per different count, and v views make fewer than the square root of 2v of those.
+    """
+    tied = F.col("tied_products")
+    better = F.sum(tied).over(Window.partitionBy("area").orderBy(F.desc("view_count"))) - tied
+    return (
+        count_area_views(read_events(spark, data_dir))
+        .groupBy("area", "view_count")
+        .agg(F.count("*").alias("tied_products"))
+        .withColumn("open_places", n - better)
+        .where(F.col("open_places").between(1, tied - 1))
+    )
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival, the deliveries that event-time streams can use, and why they can't use the others.
+
+    A falling ``timely_share`` points to a stuck collector if ``late`` grows, and to client clocks otherwise.
+    """
+    kinds = {"timely": is_timely(), "late": is_late(), "ahead": is_ahead(), "undated": F.isnull("event_time")}
+    return (
+        read_events(spark, data_dir)
+        .groupBy(utc_date("received_at").alias("received_date"))
+        .agg(F.count("*").alias("deliveries"), *(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+        .withColumn("timely_share", F.col("timely") / F.col("deliveries"))
+    )

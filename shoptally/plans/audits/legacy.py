@@ -1,13 +1,15 @@
 """Both rankings with the quirks of legacy tables, to compare old and new output during a migration."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.areas import legacy_area
+from shoptally.functions.areas import clean_area, legacy_area
 from shoptally.functions.funnel import VIEW, all_present
 from shoptally.operators.counting import count_views
+from shoptally.operators.joins import side_by_side
 from shoptally.operators.ranking import top_n
 from shoptally.plans.rankings.areas import leading_products
+from shoptally.scratch import checkpoint
 from shoptally.sources.json_lines import parse_events
 from shoptally.sources.tables import read_archived_lines
 
@@ -34,3 +36,21 @@ def top_categories_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_top_products_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy area ranking of the archived lines."""
     return legacy_top_area_products(parse_events(read_archived_lines(spark, data_dir)))
+
+
+def legacy_area_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in which the area ranking of the archived lines differs from the legacy one.
+
+    This is what readers of the table will see change. A side that lacks the product has nulls.
+    """
+    events = parse_events(read_archived_lines(spark, data_dir))
+    counts = checkpoint(count_views(events, "address_name", "product_id"))
+
+    def leaders(area: Column) -> DataFrame:
+        merged = counts.groupBy(area.alias("area"), "product_id").agg(F.sum("view_count").alias("view_count"))
+        return leading_products(merged, "area")
+
+    legacy = leaders(legacy_area()).where(all_present("area", "product_id"))
+    legacy = legacy.withColumnsRenamed({"view_count": "legacy_views", "rank": "legacy_rank"})
+    unchanged = F.equal_null("legacy_views", "view_count") & F.equal_null("legacy_rank", "rank")
+    return side_by_side(legacy, leaders(clean_area()), ["area", "product_id"]).where(~unchanged)

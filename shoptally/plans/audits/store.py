@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from shoptally.functions.funnel import COUNT_COLUMNS, one_if
 from shoptally.functions.keys import parse_count
 from shoptally.operators.counting import count_area_views
+from shoptally.operators.joins import side_by_side
 from shoptally.operators.ranking import first_per_group
 from shoptally.plans.rankings.areas import top_area_products
+from shoptally.plans.rankings.categories import top_categories
 from shoptally.sinks.cells import (
     AREA_FAMILY,
     AREA_QUALIFIERS,
     AREA_TABLE,
+    AREA_VIEWS_TABLE,
+    CATEGORY_FAMILY,
     CATEGORY_QUALIFIERS,
+    CATEGORY_TABLE,
+    COUNTS_FAMILY,
+    area_cells,
+    category_cells,
     claim_order,
     with_pair_key,
 )
@@ -75,23 +83,40 @@ def area_top_products_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``old_views`` stays text, because stored counts need not be numbers.
     """
-    cells = read_table(spark, data_dir, "stored_cells").where(
-        (F.col("store_table") == AREA_TABLE) & (F.col("column_family") == AREA_FAMILY)
-    )
     pair = ["area", "product_id"]
-    old = first_per_group(text_rows(cells, AREA_QUALIFIERS), pair, ["row_key"])
-    new = top_area_products(read_events(spark, data_dir))
-    sides = old.select(*pair, "row_key", F.col("view_count").alias("old_views")).unionByName(
-        new.select(*pair, F.col("view_count").alias("new_views")), allowMissingColumns=True
-    )
+    stored = text_rows(_stored_family(spark, data_dir, AREA_TABLE, AREA_FAMILY), AREA_QUALIFIERS)
+    old = first_per_group(stored, pair, ["row_key"]).withColumnRenamed("view_count", "old_views")
+    new = top_area_products(read_events(spark, data_dir)).withColumnRenamed("view_count", "new_views")
     change = (
         F.when(F.col("row_key").isNull(), "entered")
         .when(F.col("new_views").isNull(), "left")
         .when(F.col("old_views") == F.col("new_views").cast("string"), "same")
         .otherwise("changed")
     )
-    return (
-        sides.groupBy(*pair)
-        .agg(*(F.max(column).alias(column) for column in ("row_key", "old_views", "new_views")))
-        .select(*pair, "old_views", "new_views", change.alias("change"))
-    )
+    return side_by_side(old, new, pair).select(*pair, "old_views", "new_views", change.alias("change"))
+
+
+def cell_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The cells to ``insert``, ``update`` or ``delete`` so that one ``stored`` family equals the ``fresh`` cells."""
+    address = ["row_key", "qualifier"]
+    old = stored.select(*address, F.col("cell_value").alias("old_value"))
+    new = fresh.select(*address, F.col("value").alias("new_value"))
+    change = F.when(F.isnull("old_value"), "insert").when(F.isnull("new_value"), "delete").otherwise("update")
+    return old.join(new, address, "full").where(~F.equal_null("old_value", "new_value")).withColumn("change", change)
+
+
+def top_categories_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that replacing the stored category ranking would change."""
+    fresh = category_cells(top_categories(read_events(spark, data_dir)))
+    return cell_changes(_stored_family(spark, data_dir, CATEGORY_TABLE, CATEGORY_FAMILY), fresh)
+
+
+def area_views_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest writes that bring the stored views per area and product up to date, in place of a bulk load."""
+    fresh = area_cells(count_area_views(read_events(spark, data_dir)), COUNTS_FAMILY)
+    return cell_changes(_stored_family(spark, data_dir, AREA_VIEWS_TABLE, COUNTS_FAMILY), fresh)
+
+
+def _stored_family(spark: SparkSession, data_dir: str, table: str, family: str) -> DataFrame:
+    cells = read_table(spark, data_dir, "stored_cells")
+    return cells.where((F.col("store_table") == table) & (F.col("column_family") == family))

@@ -106,7 +106,10 @@ def purchase_last_view(spark: SparkSession, data_dir: str, lookback: timedelta =
         )
         .where(~is_view)
         .groupBy("event_id", *keys)
-        .agg((F.max("views") - F.min("views")).alias("prior_views"), F.max(F.when(is_purchase, F.col("latest"))).alias("latest"))
+        .agg(
+            (F.max("views") - F.min("views")).alias("prior_views"),
+            F.max(F.when(is_purchase, F.col("latest"))).alias("latest"),
+        )
     )
     view = F.when(F.col("prior_views") > 0, F.col("latest"))
     return purchases.select(

@@ -38,8 +38,9 @@ def frequent_purchase_sets(spark: SparkSession, data_dir: str, min_support: Frac
     A set must lie in at least two baskets, and in at least ``min_support`` of all baskets.
     """
     purchases = _session_products(read_events(spark, data_dir), PURCHASE)
+    set_size = F.size("items").cast("bigint").alias("set_size")
     return (
         frequent_sets(purchases.toDF("basket", "item"), min_support)
-        .select(F.col("items").alias("product_ids"), F.size("items").cast("bigint").alias("set_size"), "basket_count", "support")
+        .select(F.col("items").alias("product_ids"), set_size, "basket_count", "support")
         .where(F.col("set_size") >= 2)
     )

@@ -17,7 +17,8 @@ from shoptally.sources.tables import read_events
 
 
 def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_events(spark, data_dir).where(all_present("event_time")).withColumn("event_date", utc_date("event_time"))
+    events = read_events(spark, data_dir).where(all_present("event_time"))
+    return events.withColumn("event_date", utc_date("event_time"))
 
 
 def daily_category_top10(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

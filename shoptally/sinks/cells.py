@@ -21,6 +21,7 @@ CATEGORY_QUALIFIERS = {
 AREA_TABLE = "top3"
 AREA_FAMILY = "top3_area_count"
 AREA_QUALIFIERS = {"area": "area", "product_id": "product_id", "view_count": "viewCount"}
+AREA_VIEWS_TABLE = "area_views"
 COUNTS_FAMILY = "counts"
 
 
@@ -49,7 +50,7 @@ def claim_order() -> Order:
     return [F.desc("view_count"), F.asc_nulls_last("area"), F.asc_nulls_last("product_id")]
 
 
-def area_cells(pairs: DataFrame) -> DataFrame:
+def area_cells(pairs: DataFrame, family: str = AREA_FAMILY) -> DataFrame:
     """The cells of an area ranking, keyed by area and product. A shared key goes to one pair only."""
     owners = first_per_group(with_pair_key(pairs), ["row_key"], claim_order())
-    return to_cells(owners, AREA_FAMILY, AREA_QUALIFIERS)
+    return to_cells(owners, family, AREA_QUALIFIERS)

@@ -12,6 +12,7 @@ time. Nothing is ever deleted; ``obsolete_folders`` lists what a retention job m
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
@@ -57,7 +58,7 @@ class Table:
         return self._latest()["loads"]
 
     def holds(self, load: Load | None) -> bool:
-        return load is not None and self.loads().get(load.source, -1) >= load.number
+        return load is not None and self.loads().get(load.source, -math.inf) >= load.number
 
     def partitions(self) -> list[str | None]:
         """The partition values that have rows, as text."""

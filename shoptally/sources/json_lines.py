@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from shoptally.scratch import stage
+from pyspark.sql.streaming import DataStreamReader
 
 RANKING_FIELDS = ("event_type", "category_id", "product_id", "address_name")
 
@@ -32,9 +31,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return _as_lines(text)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_lines``, as a stream of the files that land in a folder or below it."""
-    return _as_lines(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
+def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Like ``read_lines``, as a stream of the files that land in a folder."""
+    return _as_lines(reader.text(folder, lineSep="\n"))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -78,15 +77,3 @@ def _parse_sealed(text: Column, element_type: str) -> Column:
 def parse_events(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> DataFrame:
     """The lines that are events, with the given fields in place of their text."""
     return parse_lines(lines, fields).where(F.col("fault").isNull()).drop("line_text", "fault")
-
-
-def split_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The events, and the lines that are neither events nor blank, from a single pass over the text.
-
-    Both frames read a staged copy that holds just the given fields and the text of the bad lines.
-    """
-    is_bad = F.col("fault").isNotNull()
-    parsed = parse_lines(lines, fields).where(~F.col("fault").eqNullSafe(BLANK))
-    staged = stage(parsed.withColumn("line_text", F.when(is_bad, F.col("line_text"))), "parsed-lines")
-    bad_lines = staged.where(is_bad).select(*lines.columns, "fault").hint("rebalance")
-    return staged.where(~is_bad).drop("line_text", "fault"), bad_lines

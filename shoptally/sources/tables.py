@@ -1,6 +1,12 @@
-"""The shop's typed tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""The shop's typed tables.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder, or as ``<name>``, a table that a job wrote.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shoptally.sinks.table import Table
 
 SCHEMAS = {
     "shop_events": (
@@ -9,9 +15,7 @@ SCHEMAS = {
         "device_id bigint, session_id string, price decimal(12,2)"
     ),
     "event_lines": "line_id bigint, file_name string, landed_at timestamp, line_text string",
-    "stored_cells": (
-        "store_table string, row_key string, column_family string, qualifier string, cell_value string"
-    ),
+    "stored_cells": "store_table string, row_key string, column_family string, qualifier string, cell_value string",
     "cell_puts": (
         "put_id bigint, issued_at timestamp, store_table string, row_key string, column_family string, "
         "qualifiers array<string>, cell_values array<string>"
@@ -27,6 +31,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves Spark a job to infer it."""
+    written = Table(spark, f"{data_dir}/{name}")
+    if written.exists():
+        return written.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,26 +1,35 @@
 """Hourly counts and visits on a stream. Both use timely events only, and count redeliveries."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.functions.arrival import is_timely
 from shoptally.functions.funnel import COUNT_COLUMNS, PURCHASE, all_present, is_type, one_if
+from shoptally.functions.utc import WEEK
 from shoptally.operators.counting import count_funnel
 from shoptally.operators.visits import VISIT_GAP, merge_spans
 from shoptally.sinks.incremental import Journal, Timeline, hours_of
 from shoptally.sinks.table import Load
-from shoptally.streaming.base import Flow, Stream, is_timely, timely_with_watermark
+from shoptally.streaming.base import Flow, Stream, timely_with_watermark
 
 
 class HourlyFunnelStream(Stream):
-    """Keeps funnel counts per UTC hour and category. Late and misdated events go to a side table."""
+    """Keeps funnel counts per UTC hour and category. Late and misdated events go to a side table.
 
-    def __init__(self, spark: SparkSession, output: str | None = None):
+    Files must land in order of ``received_at``, give or take ``landing_disorder``; else ``run`` raises.
+    """
+
+    def __init__(self, spark: SparkSession, output: str | None = None, landing_disorder: timedelta = WEEK):
         super().__init__(spark, output)
+        self.landing_disorder = landing_disorder
         self.counts = Timeline(spark, f"{self.output}/hourly_funnel", F.col("hour_start"))
         self.untimely = Journal(spark, f"{self.output}/untimely_events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        counts = count_funnel(timely_with_watermark(source), F.window("event_time", "1 hour"), "category_id")
+        timely = timely_with_watermark(source, self.landing_disorder)
+        counts = count_funnel(timely, F.window("event_time", "1 hour"), "category_id")
         hourly = counts.select(F.col("window.start").alias("hour_start"), "category_id", *COUNT_COLUMNS)
         return [
             Flow("counts", hourly, self._update_hours, stateful=True),

@@ -5,23 +5,21 @@ from collections.abc import Callable, Iterator, Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from shoptally.functions.utc import HOUR, MINUTE, shifted
-from shoptally.scratch import scratch_folder
+from shoptally.functions.arrival import MAX_CLOCK_LEAD, MAX_DELAY, is_timely
+from shoptally.scratch import checkpoint, scratch_folder
 from shoptally.session import session_defaults
 from shoptally.sinks.table import Load
-from shoptally.sources.replay import land_in_turn
+from shoptally.sources.json_lines import stream_lines
+from shoptally.sources.replay import land_in_turn, single_line
 from shoptally.sources.tables import SCHEMAS, read_table
 
-# How far an event's time may lie before and after its arrival for the event to be timely.
-MAX_DELAY = 2 * HOUR
-MAX_CLOCK_LEAD = 5 * MINUTE
-
 REPLAY_DELIVERIES = 3
 
+_SECONDS_BETWEEN_CHECKS = 30
 # Applied while a query starts, unless the session sets them itself.
 _STREAM_SETTINGS = {
     # State grows with products and devices, so it belongs on disk and not on the executors' heap.
@@ -36,13 +34,11 @@ _STREAM_SETTINGS = {
 }
 
 
-def is_timely() -> Column:
-    """Whether the event's time is close enough to its arrival to be believed. A null time is not."""
-    earliest, latest = shifted("received_at", -MAX_DELAY), shifted("received_at", MAX_CLOCK_LEAD)
-    return F.coalesce(F.col("event_time").between(earliest, latest), F.lit(False))
+class LateFileError(RuntimeError):
+    """Events came after the watermark had freed the state that they belong to, so the result lacks them."""
 
 
-def timely_with_watermark(events: DataFrame, landing_disorder: timedelta = HOUR) -> DataFrame:
+def timely_with_watermark(events: DataFrame, landing_disorder: timedelta) -> DataFrame:
     """The timely events, with a watermark that frees old state but can never drop one of them.
 
     That holds as long as files land in order of ``received_at``, give or take ``landing_disorder``.
@@ -85,24 +81,29 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The result as of the last batch."""
 
-    def read_landing(self, folder: str) -> DataFrame:
-        """The Parquet files that land in ``folder`` or below it, as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
-        return reader.parquet(folder, recursiveFileLookup=True).select(*self.source_columns)
+    def read_landing(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """The Parquet files that land in ``folder``, as a stream."""
+        return reader.schema(SCHEMAS[self.source_table]).parquet(folder).select(*self.source_columns)
 
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume on any streaming ``source``, with the arguments of ``DataStreamWriter.trigger``."""
         with session_defaults(self.spark, _STREAM_SETTINGS):
             return [self._start_flow(flow, trigger) for flow in self.flows(source)]
 
-    def run(self, folder: str, interval: str | None = None) -> None:
-        """Process the new files in ``folder`` and stop, or go on doing so at the given ``interval``."""
+    def run(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> None:
+        """Process the new files in ``folder`` or below it and stop, or go on doing so at the given ``interval``.
+
+        ``files_per_batch`` cuts a backlog into batches, oldest files first, so that a stop costs one at most.
+        """
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        queries = self.start(self.read_landing(folder), **trigger)
+        queries = self.start(self.read_landing(reader, folder), **trigger)
         try:
             running = queries
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [query for query in running if not _has_ended(query)]
         finally:
             for query in queries:
                 query.stop()
@@ -129,3 +130,24 @@ class Stream(ABC):
             .trigger(**trigger)
             .start()
         )
+
+
+class LineStream(Stream):
+    """A stream whose source is JSON-lines files, as rows of ``file_name`` and ``line_text``."""
+
+    source_table = "event_lines"
+
+    def read_landing(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        return stream_lines(reader, folder)
+
+    def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
+        return land_in_turn(archive, F.unix_micros("landed_at"), [single_line()], "text", deliveries)
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Wait a while for the query to end. Raise if it has failed or has dropped rows."""
+    ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise LateFileError(f"batch {progress.batchId} landed too far out of order and was not counted in full")
+    return ended

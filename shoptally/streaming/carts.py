@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.functions.arrival import is_timely
 from shoptally.functions.funnel import CART, PURCHASE, REMOVAL, all_present, is_type, time_of
 from shoptally.functions.utc import HOUR, shifted, slot_number
 from shoptally.operators.counting import of_type
 from shoptally.sinks.incremental import Journal, Timeline, hours_of
 from shoptally.sinks.store import MAX_LAYERS
 from shoptally.sinks.table import Load, Table
-from shoptally.streaming.base import Flow, Stream, is_timely
+from shoptally.streaming.base import Flow, Stream
 from shoptally.streaming.exactly_once import unseen_events
 
 CONVERSION_PERIOD = HOUR

@@ -4,12 +4,11 @@ Spark's state holds the running counts and hands each batch only those that chan
 so the new leaders are always among the old leaders and the changed counts: nothing is ranked afresh.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
+from shoptally.functions.arrival import is_timely
 from shoptally.functions.funnel import COUNT_COLUMNS, VIEW, all_present
 from shoptally.functions.utc import HOUR, MINUTE, slot_number, slot_start
 from shoptally.operators.counting import count_area_views, count_funnel, of_type, trailing_views
@@ -18,20 +17,17 @@ from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
 from shoptally.sinks.incremental import Timeline, hours_of
 from shoptally.sinks.table import Load, Table
-from shoptally.sources.json_lines import parse_events, stream_lines
-from shoptally.sources.replay import land_in_turn, single_line
+from shoptally.sources.json_lines import parse_events
 from shoptally.sources.tables import read_table
-from shoptally.streaming.base import Flow, Stream, is_timely
+from shoptally.streaming.base import Flow, LineStream, Stream
 
 TREND_WINDOW = HOUR
 TREND_STEP = 15 * MINUTE
 
 
-class CategoryTopStream(Stream):
+class CategoryTopStream(LineStream):
     """Keeps the table ``top10`` current while JSON-lines files land. Lines that are no event are skipped."""
 
-    source_table = "event_lines"
-
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.leaders = Table(spark, f"{self.output}/top10")
@@ -43,9 +39,6 @@ class CategoryTopStream(Stream):
     def result(self) -> DataFrame:
         return self.leaders.read()
 
-    def read_landing(self, folder: str) -> DataFrame:
-        return stream_lines(self.spark, folder)
-
     def _publish(self, changed: DataFrame, load: Load) -> None:
         def rerank(counts: DataFrame) -> DataFrame:
             latest = counts.groupBy("category_id").agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
@@ -53,9 +46,6 @@ class CategoryTopStream(Stream):
 
         self.leaders.merge(changed, rerank, load)
 
-    def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
-        return land_in_turn(archive, F.unix_micros("landed_at"), [single_line()], "text", deliveries)
-
 
 def _rerank_products(counts: DataFrame, *keys: str) -> DataFrame:
     latest = counts.groupBy(*keys, "product_id").agg(F.max("view_count").alias("view_count"))

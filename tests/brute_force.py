@@ -38,8 +38,9 @@ def page_rank(links: dict[tuple, int], iterations: int, damping: float = 0.85) -
 
 def similar_pairs(sets: dict[str, set], threshold: Fraction, min_size: int) -> list[tuple]:
     names = sorted(name for name, members in sets.items() if len(members) >= min_size)
-    pairs = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in itertools.combinations(names, 2))
-    return [(a, b, float(similarity)) for a, b, similarity in pairs if similarity >= threshold]
+    pairs = itertools.combinations(names, 2)
+    measured = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in pairs)
+    return [(a, b, float(similarity)) for a, b, similarity in measured if similarity >= threshold]
 
 
 def sessions(deliveries: list[dict]) -> dict[str, list[dict]]:

@@ -49,7 +49,8 @@ def put(put_id: int, row_key: str | None, cells: dict, time: datetime = MONDAY,
 
 def arrow_table(rows: Iterable[dict | Sequence], ddl: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | Sequence], ddl: str) -> DataFrame:
@@ -148,7 +149,8 @@ def _awkward_events(rng: random.Random) -> list[dict]:
 
     # A redelivery is a copy, or comes later and may then differ in any column.
     for first in rng.sample(events, 200):
-        later = {"event_id": first["event_id"], "received_at": first["received_at"] + timedelta(days=rng.choice([0.01, 9]))}
+        delay = timedelta(days=rng.choice([0.01, 9]))
+        later = {"event_id": first["event_id"], "received_at": first["received_at"] + delay}
         events.append(rng.choice([first, first | later, anything(first["event_time"]) | later]))
     rng.shuffle(events)
     return events

@@ -7,8 +7,8 @@ import pytest
 from shoptally import cli
 from shoptally.catalog import all_queries
 from shoptally.sinks.table import Table
-from tests.comparing import assert_matches_statement
-from tests.shops import write_lines
+from tests.comparing import assert_matches_statement, tuples
+from tests.shops import at, event, write_lines
 
 VIEW = {"event_type": "view", "category_id": "kettles", "address_name": "North", "product_id": "7"}
 
@@ -50,6 +50,25 @@ def test_ingest_and_stream_read_landed_files(spark, run, tmp_path):
     assert Table(spark, f"{tmp_path}/live/top10").read().first().view_count == 2
 
 
+def test_ingested_events_are_ranked_by_day(spark, run, tmp_path):
+    times = ["2025-03-03 23:59:59", "2025-03-04 00:00:00", "2025-03-06 23:59:59", "2025-03-07 00:00:00", None]
+    run("ingest", write_lines(tmp_path / "in.jsonl", [VIEW | {"event_time": time} for time in times]), tmp_path)
+    assert run("rank", tmp_path, tmp_path, "--job", "both", "--typed", "--days", "2025-03-04", "2025-03-06") == (0, "")
+    assert tuples(Table(spark, f"{tmp_path}/top10").read()) == [(1, "kettles", 2, 0, 0)]
+    assert tuples(Table(spark, f"{tmp_path}/top3").read()) == [("North", "7", 2, 1)]
+    with pytest.raises(SystemExit):
+        run("rank", tmp_path, tmp_path, "--days", "2025-03-06", "2025-03-04")
+
+
+def test_queries_read_the_compacted_events(spark, run, shop, tmp_path):
+    view = event(category_id="kettles")
+    data_dir = shop(shop_events=[view, view, view | {"received_at": at(days=2)}])
+    for _ in range(2):
+        run("query", "event_dedup_compaction", data_dir, "--output", tmp_path / "shop_events")
+    assert run("query", "category_top10", tmp_path, "--output", tmp_path / "top10") == (0, "")
+    assert tuples(Table(spark, f"{tmp_path}/top10").read()) == [(1, "kettles", 1, 0, 0)]
+
+
 @pytest.mark.parametrize("name", ["category_top10", "area_views_cell_export"])
 def test_a_query_writes_its_result(spark, run, small_sample, tmp_path, name):
     assert run("query", name, small_sample, "--output", tmp_path) == (0, "")

@@ -48,11 +48,11 @@ def test_purchase_chance(spark, data_dir):
 
 
 def test_identity_groups(spark, data_dir):
-    edges = [
-        (("device", row["device_id"]), ("device", row["device_id"]) if row["user_id"] is None else ("user", row["user_id"]))
-        for row in read_rows(data_dir, "shop_events")
-        if row["device_id"] is not None
-    ]
+    def edge(row: dict) -> tuple:
+        device = ("device", row["device_id"])
+        return device, device if row["user_id"] is None else ("user", row["user_id"])
+
+    edges = [edge(row) for row in read_rows(data_dir, "shop_events") if row["device_id"] is not None]
     expected = []
     for group in brute_force.components(edges):
         devices = [number for kind, number in group if kind == "device"]

@@ -16,7 +16,7 @@ from tests.shops import at, event, write_lines
 
 def test_loading_the_same_lines_again_adds_no_rows(spark, awkward_shop, tmp_path):
     event_lines_ingest(spark, awkward_shop, str(tmp_path))
-    set_aside = Table(spark, f"{tmp_path}/set_aside_lines")
+    set_aside = Table(spark, f"{tmp_path}/unreadable_lines")
     bad_lines = tuples(set_aside.read())
     assert_matches_statement(event_lines_ingest(spark, awkward_shop, str(tmp_path)), "event_lines_ingest", awkward_shop)
     assert bad_lines and tuples(set_aside.read()) == bad_lines
@@ -33,7 +33,7 @@ def test_only_new_files_are_loaded_and_undated_events_are_kept(spark, tmp_path):
     table = ingest()
     assert tuples(table.read().groupBy("event_date").count()) == [(date(2025, 3, 4), 3), (None, 1)]
     assert set(table.partitions()) == {"2025-03-04", None}
-    assert tuples(Table(spark, f"{tmp_path}/out/set_aside_lines").read().select("line_text")) == [("cut {",)]
+    assert tuples(Table(spark, f"{tmp_path}/out/unreadable_lines").read().select("line_text")) == [("cut {",)]
 
 
 def test_compaction_is_divided_by_day_of_first_arrival_and_replaces_the_old_result(spark, shop, tmp_path):
@@ -67,3 +67,10 @@ def test_loads_may_be_offered_twice_or_out_of_order(spark, shop, tmp_path):
     for offered in (second_week, second_week, events):
         table = merge_weekly_loads(offered, str(tmp_path))
     assert tuples(table.read().select("view_count", "last_load")) == [(4, date(2025, 3, 17))]
+
+
+def test_a_week_that_was_merged_before_its_end_gets_its_later_events(spark, shop, tmp_path):
+    events = read_events(spark, shop(shop_events=[event(), event(received_at=at(microseconds=1))]))
+    merge_weekly_loads(events.where(F.col("received_at") == at()), str(tmp_path))
+    table = merge_weekly_loads(events, str(tmp_path))
+    assert tuples(table.read().select("view_count", "last_load")) == [(2, date(2025, 3, 3))]

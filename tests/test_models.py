@@ -142,7 +142,9 @@ def test_six_different_tastes_make_six_clusters(spark, shop):
         for view in range(20)
     ]
     events += [event(address_name="small", category_id="0"), event(address_name="area 0"), event(category_id="0")]
-    assert clustering_gain(tuples(area_taste_clusters(spark, shop(shop_events=events))), events) == pytest.approx(1)
+    data_dir = shop(shop_events=events)
+    result = tuples(area_taste_clusters(spark, data_dir))
+    assert clustering_gain(result, read_rows(data_dir, "shop_events")) == pytest.approx(1)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_sample, sample_events):

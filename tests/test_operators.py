@@ -175,7 +175,8 @@ def test_page_rank_with_hubs_dead_ends_and_unreached_nodes(spark, iterations):
     rng = random.Random(5)
     links = {(f"{rng.randrange(30)}", f"{rng.randrange(10, 50)}"): rng.randrange(1, 9) for _ in range(80)}
     links |= {("hub", f"{n}"): 1 for n in range(5, 45)}
-    table = frame(spark, [(*link, weight) for link, weight in links.items()], "source string, target string, weight int")
+    rows = [(*link, weight) for link, weight in links.items()]
+    table = frame(spark, rows, "source string, target string, weight int")
     result = page_rank(table, iterations, 0.85, links_per_piece=6)
     assert_same_rows(tuples(result), in_order(brute_force.page_rank(links, iterations).items()))
 
@@ -186,7 +187,8 @@ def test_winning_chances(spark, states_per_block):
         # A pair of states that a walk leaves once in a million steps, and then wins one time in four.
         *(("a", "b", 4_000_000, False), ("b", "a", 4_000_000, False), ("b", None, 1, True), ("b", None, 3, False)),
         *(("c", "c", 5, False), ("c", "a", 1, False), ("c", "e", 1, False), ("d", None, 9, True)),
-        *(("e", "f", 1, False), ("f", "e", 1, False), ("f", None, 1, False), ("g", "d", 1, False), ("g", "c", 1, False)),
+        *(("e", "f", 1, False), ("f", "e", 1, False), ("f", None, 1, False)),
+        *(("g", "d", 1, False), ("g", "c", 1, False)),
     ]
     table = frame(spark, moves, "state string, next_state string, weight bigint, wins boolean")
     chances = {row.state: row.chance for row in winning_chances(table, states_per_block).collect()}

@@ -137,7 +137,8 @@ def test_the_legacy_rankings_keep_their_quirks(spark, tmp_path):
     def events(lines: list[dict]) -> DataFrame:
         return parse_events(read_lines(spark, write_lines(tmp_path / f"{len(lines)}.jsonl", lines)))
 
-    assert tuples(legacy_top_categories(events(FUNNEL))) == [(1, "view", 5, 0, 0), (2, "view", 4, 0, 0), (3, "view", 3, 0, 0)]
+    categories = legacy_top_categories(events(FUNNEL))
+    assert tuples(categories) == [(1, "view", 5, 0, 0), (2, "view", 4, 0, 0), (3, "view", 3, 0, 0)]
     lines = view_lines({("N", None): 3, (f"N{NBSP}+", "p"): 2, (f"N{NBSP}", "p"): 1, (None, "p"): 1})
     assert tuples(legacy_top_area_products(events(lines))) == [("N", "p", 2, 2), (f"N{NBSP}", "p", 1, 1)]
 
@@ -155,7 +156,8 @@ def test_one_aggregation_equals_left_joining_carts_and_purchases_to_views(spark,
     events = read_events(spark, awkward_shop)
     keys = ["category_id", "session_id"]
     views, carts, purchases = (
-        of_type(events, stage).groupBy(*keys).agg(F.count("*").alias(name)) for stage, name in zip(STAGES, COUNT_COLUMNS)
+        of_type(events, stage).groupBy(*keys).agg(F.count("*").alias(name))
+        for stage, name in zip(STAGES, COUNT_COLUMNS)
     )
     joined = lookup(lookup(views, carts, keys), purchases, keys).fillna(0)
     assert tuples(viewed(count_funnel(events, *keys))) == tuples(joined)

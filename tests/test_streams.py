@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from shoptally.sinks.table import Table
 from shoptally.sources.tables import SCHEMAS, read_table
 from shoptally.streaming.activity import HourlyFunnelStream, VisitStream
-from shoptally.streaming.base import Stream
+from shoptally.streaming.base import LateFileError, Stream
 from shoptally.streaming.carts import CartMatchStream, OpenCartStream
 from shoptally.streaming.exactly_once import EventDedupStream, PutStream
+from shoptally.streaming.ingest import IngestStream
 from shoptally.streaming.rankings import AreaTopStream, CategoryTopStream, TrendingStream
 from tests.comparing import assert_matches_statement, tuples
-from tests.shops import arrow_table, at, event
+from tests.shops import arrow_table, at, event, write_lines
 
 
 def trending_stream(spark, data_dir: str) -> Stream:
@@ -29,6 +30,7 @@ def put_stream(spark, data_dir: str) -> Stream:
 
 
 STREAMS = {
+    "stream_lines_ingest": lambda spark, _: IngestStream(spark),
     "stream_category_top10": lambda spark, _: CategoryTopStream(spark),
     "stream_area_top3": lambda spark, _: AreaTopStream(spark),
     "stream_hourly_funnel": lambda spark, _: HourlyFunnelStream(spark),
@@ -118,3 +120,21 @@ def test_untimely_events_go_to_the_side_table(spark, deliver):
     untimely = [event(received_at=at(hours=2, seconds=1)), event(received_at=at(minutes=-6)), event("other", None)]
     assert deliver(stream, *timely, *untimely) == [(at(), None, 2, 0, 0)]
     assert tuples(stream.untimely.read().select("event_id")) == [(row["event_id"],) for row in untimely]
+
+
+def test_a_file_that_lands_days_late_is_counted_and_one_beyond_the_watermark_is_reported(spark, deliver):
+    stream = HourlyFunnelStream(spark)
+    for day in (20, 20, 15):
+        counts = deliver(stream, event(time=at(days=day)))
+    assert counts == [(at(days=15), None, 1, 0, 0), (at(days=20), None, 2, 0, 0)]
+    with pytest.raises(LateFileError):
+        deliver(stream, event(time=at(days=1)))
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, tmp_path):
+    for name in "abc":
+        write_lines(tmp_path / name, [{"event_type": "view"}])
+    stream = CategoryTopStream(spark)
+    stream.run(str(tmp_path), files_per_batch=2)
+    assert tuples(stream.result()) == [(1, None, 3, 0, 0)]
+    assert stream.leaders.loads() == {"counts": 1}
