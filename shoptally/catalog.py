@@ -3,7 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import UTC, date, datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -40,3 +42,42 @@ def summary(query: Query) -> str:
 def writes_tables(query: Query) -> bool:
     """Whether the query keeps tables of its own, under the folder given as ``output``."""
     return "output" in inspect.signature(query).parameters
+
+
+def tunables(query: Query) -> dict[str, inspect.Parameter]:
+    """The query's own parameters, such as the length of a ranking or the cutoff of a model."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter for parameter in parameters if parameter.annotation in _PARSERS}
+
+
+def parse_arguments(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn texts of the form ``name=value`` into arguments of the query."""
+    known, arguments = tunables(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it has: {', '.join(known) or 'none'}")
+        arguments[name] = _PARSERS[known[name].annotation](text)
+    return arguments
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _duration(text: str) -> timedelta:
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if text[-1:] not in units:
+        raise ValueError(f"{text!r} is no duration such as 90s, 30m, 12h or 7d")
+    return timedelta(**{units[text[-1]]: float(text[:-1])})
+
+
+_PARSERS = {
+    int: int,
+    float: float,
+    Fraction: Fraction,
+    date: date.fromisoformat,
+    datetime: _instant,
+    timedelta: _duration,
+}

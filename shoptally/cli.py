@@ -1,6 +1,7 @@
 """The command line: ``python -m shoptally <command>``, or ``spark-submit shoptally/__main__.py <command>``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.catalog import all_queries, summary, writes_tables
+from shoptally.catalog import all_queries, parse_arguments, summary, tunables, writes_tables
 from shoptally.jobs.ingest import ingest_lines, read_days
 from shoptally.jobs.rankings import AREAS, BOTH, CATEGORIES, BadLineError, publish_rankings, rank_events, run_rankings
 from shoptally.plans.audits.lines import validate_files
@@ -44,16 +45,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:34}{summary(query)}")
+        _list()
         return 0
-    if options.command == "stream" and options.name == "trending" and not options.data:
-        parser.error("the trending stream needs --data, the folder that holds area_directory.parquet")
-    if options.command == "rank" and options.days:
-        if options.strict or options.run_id:
-            parser.error("--strict and --run-id apply to JSON lines, not to --days")
-        if options.days != sorted(options.days):
-            parser.error("--days takes the first day before the last")
+    try:
+        _check(options)
+    except ValueError as error:
+        parser.error(str(error))
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("shoptally").setLevel(logging.INFO)
     try:
         return options.run(build_session(f"shoptally {options.command}"), options) or 0
     except (FileNotFoundError, BadLineError, LateFileError) as error:
@@ -63,6 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptally", description="Rankings and reports from a web shop's clicks.")
+    parser.add_argument("--verbose", action="store_true", help="log every write and every skipped load")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
@@ -107,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data", help="the folder that holds shop_events.parquet and the other tables")
     query.add_argument("--output", help="write the result here; without it the first rows are shown")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter: n=25, gap=15m, cutoff=2025-04-01"
+    )
 
     show = command("show", _show, "show the first rows of a written table")
     show.add_argument("table", help="the table's folder")
@@ -118,6 +122,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Refuse what the parser cannot, before a session is started."""
+    if options.command == "query":
+        parse_arguments(all_queries()[options.name], options.set)
+    if options.command == "stream" and options.name == "trending" and not options.data:
+        raise ValueError("the trending stream needs --data, the folder that holds area_directory.parquet")
+    if options.command == "rank" and options.days:
+        if options.strict or options.run_id:
+            raise ValueError("--strict and --run-id apply to JSON lines, not to --days")
+        if options.days != sorted(options.days):
+            raise ValueError("--days takes the first day before the last")
+
+
+def _list() -> None:
+    for name, query in all_queries().items():
+        parameters = ", ".join(tunables(query))
+        print(f"{name:34}{summary(query)}" + (f" [{parameters}]" if parameters else ""))
+
+
 def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
     rankings, typed = JOBS[options.job], options.typed
     if options.days:
@@ -152,12 +175,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
+    arguments = parse_arguments(query, options.set)
     if not options.output:
-        query(spark, options.data).show(truncate=False)
+        query(spark, options.data, **arguments).show(truncate=False)
     elif writes_tables(query):
-        query(spark, options.data, output=options.output)
+        query(spark, options.data, output=options.output, **arguments)
     else:
-        Table(spark, options.output).replace(query(spark, options.data))
+        Table(spark, options.output).replace(query(spark, options.data, **arguments))
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:

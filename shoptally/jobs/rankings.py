@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
-from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, is_type, stage_counts, stage_sums
-from shoptally.operators.counting import count_funnel, viewed
+from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, VIEW, is_type, stage_counts
+from shoptally.operators.counting import of_type
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
 from shoptally.scratch import scratch_folder, stage
@@ -37,54 +37,71 @@ class BadLineError(ValueError):
 
 @dataclass(frozen=True)
 class Ranking:
-    """A published ranking: where it goes, the JSON fields it groups by, and how it is made.
+    """A published ranking: where it goes, what it counts, and how it is made.
 
-    ``rank`` takes funnel counts by at least those fields, and ``to_cells`` lays its rows out as cells.
+    Events of the ``event_types`` are counted by the named columns that ``keys`` derives from their JSON
+    ``fields``. ``rank`` picks the leaders from those counts, and ``to_cells`` lays them out as cells.
     """
 
     table: str
     family: str
+    event_types: tuple[str, ...]
     fields: tuple[str, ...]
+    keys: Callable[[], dict[str, Column]]
     rank: Callable[[DataFrame], DataFrame]
     to_cells: Callable[[DataFrame], DataFrame]
 
     def rows(self, counts: DataFrame, typed: bool) -> DataFrame:
         """The table's content: keyed text cells, or one row per place if ``typed``."""
-        places = self.rank(counts)
+        places = self.rank(counts.select(*self.keys(), *(f"{event_type}_count" for event_type in self.event_types)))
         return places if typed else self.to_cells(places)
 
 
-def _rank_categories(counts: DataFrame) -> DataFrame:
-    return leading_categories(counts.groupBy("category_id").agg(*stage_sums()))
-
-
-def _rank_area_products(counts: DataFrame) -> DataFrame:
-    pairs = viewed(counts).groupBy(clean_area().alias("area"), "product_id")
-    return leading_products(pairs.agg(F.sum("view_count").alias("view_count")), "area")
-
-
-CATEGORIES = Ranking(CATEGORY_TABLE, CATEGORY_FAMILY, ("category_id",), _rank_categories, category_cells)
-AREAS = Ranking(AREA_TABLE, AREA_FAMILY, ("address_name", "product_id"), _rank_area_products, area_cells)
+CATEGORIES = Ranking(
+    table=CATEGORY_TABLE,
+    family=CATEGORY_FAMILY,
+    event_types=STAGES,
+    fields=("category_id",),
+    keys=lambda: {"category_id": F.col("category_id")},
+    rank=leading_categories,
+    to_cells=category_cells,
+)
+AREAS = Ranking(
+    table=AREA_TABLE,
+    family=AREA_FAMILY,
+    event_types=(VIEW,),
+    fields=("address_name", "product_id"),
+    keys=lambda: {"area": clean_area(), "product_id": F.col("product_id")},
+    rank=lambda counts: leading_products(counts, "area"),
+    to_cells=area_cells,
+)
 BOTH = (CATEGORIES, AREAS)
 
 
-def tally_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Funnel counts by the given JSON fields, and the lines that are neither events nor blank.
+def tally_lines(lines: DataFrame, rankings: Sequence[Ranking]) -> tuple[dict[Ranking, DataFrame], DataFrame]:
+    """The counts of each ranking, and the lines that are neither events nor blank.
 
-    Parsing is nearly all of the work, so both come from one pass and one aggregation, in which a bad
-    line is a group of its own. Equal bad lines of a file appear once, with their number of ``copies``.
+    Parsing is nearly all of the work, so everything comes from one pass and one shuffle. A line is
+    counted once for each table that it matters to, by that table's keys. Equal bad lines of a file
+    therefore appear once, with their number of ``copies``.
     """
-    is_bad = F.col("fault") != BLANK
-    bad_line = [F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "line_text")]
+    matters = {ranking.table: is_type(*ranking.event_types) for ranking in rankings}
+    keys = {ranking.table: ranking.keys() for ranking in rankings}
+    matters[SET_ASIDE_TABLE] = F.col("fault") != BLANK
+    keys[SET_ASIDE_TABLE] = {name: F.col(name) for name in ("file_name", "line_text", "fault")}
+
+    table = F.col("table")
+    own_keys = (F.when(table == owner, key).alias(name) for owner in keys for name, key in keys[owner].items())
     tally = stage(
-        parse_lines(lines, ["event_type", *fields])
-        .where(is_bad | is_type(*STAGES))
-        .groupBy(*fields, *bad_line, "fault")
+        parse_lines(lines, ["event_type", *(field for ranking in rankings for field in ranking.fields)])
+        .withColumn("table", F.explode(F.array(*(F.when(condition, name) for name, condition in matters.items()))))
+        .where(table.isNotNull())
+        .groupBy(table, *own_keys)
         .agg(*stage_counts(), F.count("*").alias("copies")),
         "tally",
     )
-    counts = tally.where(F.col("fault").isNull()).select(*fields, *COUNT_COLUMNS)
-    return counts, tally.where(is_bad).select("file_name", "line_text", "fault", "copies")
+    counts = {ranking: tally.where(table == ranking.table) for ranking in rankings}
+    return counts, tally.where(table == SET_ASIDE_TABLE).select(*keys[SET_ASIDE_TABLE], "copies")
 
 
 def run_rankings(
@@ -113,12 +130,12 @@ def run_rankings(
     if not unfinished:
         return tables
 
-    counts, bad_lines = tally_lines(lines, sorted({field for ranking in unfinished for field in ranking.fields}))
+    counts, bad_lines = tally_lines(lines, unfinished)
     if strict and (bad := bad_lines.first()):
         raise BadLineError(f"{bad.file_name} has a line that is no event ({bad.fault}): {bad.line_text!r:.200}")
     Table(spark, f"{output}/{SET_ASIDE_TABLE}").replace(bad_lines, load)
     for ranking in unfinished:
-        tables[ranking].replace(ranking.rows(counts, typed), load)
+        tables[ranking].replace(ranking.rows(counts[ranking], typed), load)
     return tables
 
 
@@ -128,7 +145,9 @@ def rank_events(
     """Like ``run_rankings``, for events that are parsed already, such as some days of the ingested table."""
     tables = {ranking: Table(events.sparkSession, f"{output}/{ranking.table}") for ranking in rankings}
     for ranking, table in tables.items():
-        table.replace(ranking.rows(count_funnel(events, *ranking.fields), typed))
+        keys = (key.alias(name) for name, key in ranking.keys().items())
+        counts = of_type(events, *ranking.event_types).groupBy(*keys).agg(*stage_counts())
+        table.replace(ranking.rows(counts, typed))
     return tables
 
 

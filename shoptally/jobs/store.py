@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.operators.counting import count_area_views
-from shoptally.operators.ranking import first_per_group
 from shoptally.scratch import scratch_folder
-from shoptally.sinks.cells import AREA_QUALIFIERS, COUNTS_FAMILY, claim_order, to_cells, with_pair_key
+from shoptally.sinks.cells import COUNTS_FAMILY, keyed_pair_cells, with_pair_key
 from shoptally.sinks.store import ADDRESS, CellStore
 from shoptally.sinks.table import Table
 from shoptally.sources.tables import read_events, read_table, spread
@@ -39,7 +38,6 @@ def area_views_cell_export(spark: SparkSession, data_dir: str, output: str | Non
     """
     # One range shuffle serves both to settle shared row keys and to lay out the files.
     pairs = with_pair_key(count_area_views(read_events(spark, data_dir))).repartitionByRange("row_key")
-    cells = to_cells(first_per_group(pairs, ["row_key"], claim_order()), COUNTS_FAMILY, AREA_QUALIFIERS)
     table = Table(spark, output or scratch_folder(spark, "cell-export"))
-    table.replace(cells.sortWithinPartitions("row_key", "qualifier"))
+    table.replace(keyed_pair_cells(pairs, COUNTS_FAMILY).sortWithinPartitions("row_key", "qualifier"))
     return table.read()

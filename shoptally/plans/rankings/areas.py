@@ -32,9 +32,9 @@ def top_area_products(events: DataFrame, n: int = 3) -> DataFrame:
     return leading_products(count_area_views(events), "area", n=n)
 
 
-def area_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most viewed products of every area."""
-    return top_area_products(read_events(spark, data_dir))
+def area_top3(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The most viewed products of every area."""
+    return top_area_products(read_events(spark, data_dir), n)
 
 
 def area_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

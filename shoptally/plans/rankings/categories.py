@@ -39,9 +39,9 @@ def top_categories(events: DataFrame, n: int = 10) -> DataFrame:
     return leading_categories(count_funnel(events, "category_id"), n)
 
 
-def category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active categories."""
-    return top_categories(read_events(spark, data_dir))
+def category_top10(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The most active categories: by views, then carts, then purchases."""
+    return top_categories(read_events(spark, data_dir), n)
 
 
 def top_categories_by_visitors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

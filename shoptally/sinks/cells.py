@@ -50,7 +50,11 @@ def claim_order() -> Order:
     return [F.desc("view_count"), F.asc_nulls_last("area"), F.asc_nulls_last("product_id")]
 
 
+def keyed_pair_cells(pairs: DataFrame, family: str) -> DataFrame:
+    """The cells of view counts that have their ``row_key``. A shared key goes to one pair only."""
+    return to_cells(first_per_group(pairs, ["row_key"], claim_order()), family, AREA_QUALIFIERS)
+
+
 def area_cells(pairs: DataFrame, family: str = AREA_FAMILY) -> DataFrame:
-    """The cells of an area ranking, keyed by area and product. A shared key goes to one pair only."""
-    owners = first_per_group(with_pair_key(pairs), ["row_key"], claim_order())
-    return to_cells(owners, family, AREA_QUALIFIERS)
+    """The cells of an area ranking, keyed by area and product."""
+    return keyed_pair_cells(with_pair_key(pairs), family)

@@ -12,6 +12,7 @@ time. Nothing is ever deleted; ``obsolete_folders`` lists what a retention job m
 """
 
 import json
+import logging
 import math
 import uuid
 from collections.abc import Callable, Collection, Iterable
@@ -26,6 +27,8 @@ from shoptally.files import Files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
+_log = logging.getLogger(__name__)
+
 
 class Load(NamedTuple):
     """Names a piece of input, such as a stream's batch. A source's loads come in rising order."""
@@ -127,6 +130,7 @@ class Table:
 
     def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str], bool]) -> None:
         if self.holds(load):
+            _log.info("%s already holds load %d of %s", self.path, load.number, load.source)
             return
         before = self._latest()
         writes = {partition: kept for partition, kept in before["writes"].items() if keep(partition)}
@@ -143,6 +147,7 @@ class Table:
             "loads": before["loads"] | ({load.source: load.number} if load else {}),
         }
         self._files.publish_text(self._commits, _commit_name(commit["version"]), json.dumps(commit))
+        _log.info("%s is now at version %d, with %s", self.path, commit["version"], write)
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         if self.partition_by is None:

@@ -1,6 +1,8 @@
 """The shop's typed tables.
 
 A data folder holds each as ``<name>.parquet``, a file or a folder, or as ``<name>``, a table that a job wrote.
+In place of a folder, ``catalog:<database>`` names a database of Spark's catalog. Plain ``catalog:`` is the
+current database with the session's temporary views, which is how to run a query on any DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from shoptally.sinks.table import Table
 
+CATALOG_PREFIX = "catalog:"
+
 SCHEMAS = {
     "shop_events": (
         "event_id bigint, event_time timestamp, received_at timestamp, event_type string, "
@@ -31,12 +35,19 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves Spark a job to infer it."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        database = data_dir.removeprefix(CATALOG_PREFIX)
+        return _declared_columns(spark.table(f"{database}.{name}" if database else name), name)
     written = Table(spark, f"{data_dir}/{name}")
     if written.exists():
-        return written.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return _declared_columns(written.read(), name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan with fewer splits than there are cores among all of them; leave a larger one as it is.
 

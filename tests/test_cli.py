@@ -1,14 +1,17 @@
 """The command line. The damaged line is made up for the tests."""
 
+from datetime import timedelta
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
 
 from shoptally import cli
-from shoptally.catalog import all_queries
+from shoptally.catalog import all_queries, parse_arguments
 from shoptally.sinks.table import Table
+from shoptally.sources.tables import SCHEMAS
 from tests.comparing import assert_matches_statement, tuples
-from tests.shops import at, event, write_lines
+from tests.shops import at, event, frame, write_lines
 
 VIEW = {"event_type": "view", "category_id": "kettles", "address_name": "North", "product_id": "7"}
 
@@ -75,6 +78,38 @@ def test_a_query_writes_its_result(spark, run, small_sample, tmp_path, name):
     assert_matches_statement(Table(spark, str(tmp_path)).read(), name, small_sample)
 
 
+def test_a_query_takes_parameters(spark, run, small_sample, tmp_path):
+    assert run("query", "top_categories_by_visitors", small_sample, "--set", "n=4", "--output", tmp_path) == (0, "")
+    assert Table(spark, str(tmp_path)).read().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("name", "assignment", "value"),
+    [
+        ("device_visits", "gap=15m", timedelta(minutes=15)),
+        ("product_recommendations", "cutoff=2025-03-04", at(days=1)),
+        ("product_recommendations", "cutoff=2025-03-04T02:00+02:00", at(days=1)),
+        ("category_views_forecast", "first_day=2025-03-04", at(days=1).date()),
+        ("frequent_purchase_sets", "min_support=0.01", Fraction(1, 100)),
+    ],
+)
+def test_parameters_are_read_by_their_type(name, assignment, value):
+    assert list(parse_arguments(all_queries()[name], [assignment]).values()) == [value]
+
+
+@pytest.mark.parametrize("assignment", ["gap=soon", "gap", "pause=15m"])
+def test_a_wrong_parameter_is_refused(run, assignment):
+    with pytest.raises(SystemExit):
+        run("query", "device_visits", "anywhere", "--set", assignment)
+
+
+@pytest.mark.parametrize("database", ["", "global_temp"])
+def test_a_query_reads_views_of_the_catalog(spark, run, database):
+    events = frame(spark, [event(category_id=f"from {database}.")], SCHEMAS["shop_events"])
+    (events.createGlobalTempView if database else events.createTempView)("shop_events")
+    assert f"from {database}." in run("query", "category_top10", f"catalog:{database}")[1]
+
+
 def test_every_query_is_listed_and_in_the_readme(run):
     listed = [line.split()[0] for line in run("list")[1].splitlines()]
     readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
