@@ -31,8 +31,10 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in both.columns if name not in keys))
 
 
-def tiled_pairs(members: DataFrame, keys: Sequence[str], size: str, side: int = TILE_SIDE) -> DataFrame:
-    """Match the members of each group with each other, as structs ``a`` and ``b``.
+def tiled_pairs(
+    members: DataFrame, keys: Sequence[str], size: str, side: int = TILE_SIDE, leading: Column | None = None
+) -> DataFrame:
+    """Match the members of each group, as structs ``a`` and ``b``. Given ``leading``, ``a`` must meet it.
 
     Column ``size`` holds the size of the row's group, or null if that is known to be small. A group
     larger than ``side`` is joined as a grid of tiles that go to different tasks. The output is still
@@ -43,7 +45,8 @@ def tiled_pairs(members: DataFrame, keys: Sequence[str], size: str, side: int =
     strips = F.coalesce(F.ceil(F.col(size) / side), F.lit(1))
     own_strip = F.pmod(F.xxhash64(member), strips)
     every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
-    left = members.select(*keys, member.alias("a"), own_strip.alias("_x"), every_strip.alias("_y"))
+    leaders = members if leading is None else members.where(leading)
+    left = leaders.select(*keys, member.alias("a"), own_strip.alias("_x"), every_strip.alias("_y"))
     right = members.select(*keys, member.alias("b"), every_strip.alias("_x"), own_strip.alias("_y"))
     # Size estimates ignore the copies that explode makes, so rule out a broadcast.
     return left.join(right.hint("merge"), [*keys, "_x", "_y"]).select(*keys, "a", "b")

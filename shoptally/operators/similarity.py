@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.operators.joins import lookup, tiled_pairs
+from shoptally.operators.joins import lookup, tiled_pairs, with_group_totals
 from shoptally.operators.ordered import OrderedGroups, running_sum
 from shoptally.scratch import checkpoint
 
@@ -32,7 +32,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     placed = OrderedGroups(described, ["set_id"], ["frequency", "member"], sized_by=members).with_columns(
         position=running_sum(F.lit(1))
     )
-    return _measure(_candidates(placed, threshold), members, threshold)
+    return _measure(_candidates(placed, threshold, min_size), members, threshold)
 
 
 def _witnesses(size: Column) -> Column:
@@ -44,17 +44,26 @@ def _reaches(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
-def _candidates(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    size, later = F.col("size"), F.col("size") - F.col("position")
-    rarer = placed.where(
-        (F.col("frequency") > 1) & ((later + _witnesses(size)) * threshold.denominator >= size * threshold.numerator)
-    ).select("member", "frequency", "size", "set_id", later.alias("later"))
+def _candidates(placed: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The pairs of a ``smaller`` and a ``larger`` set that meet often enough in their rarer members.
+
+    A member can be a witness only if enough members follow it. How many depends on the size of the
+    other set: at least ``min_size`` for the larger set of a pair, and at least its own for the smaller.
+    """
+    size = F.col("size")
+    most_shared = F.col("later") + _witnesses(size)
+    rarer = checkpoint(
+        placed.where(F.col("frequency") > 1)
+        .select("member", "size", "set_id", (size - F.col("position")).alias("later"))
+        .where(_reaches(most_shared, size + F.greatest(most_shared, F.lit(min_size)), threshold))
+    )
+    counted = with_group_totals(rarer, ["member"], F.count("*").alias("sets"))
 
     small, large = F.col("a.size"), F.col("b.size")
     witnesses = F.least(_witnesses(small), F.ceil(large * threshold.numerator / threshold.denominator))
     best_case = F.least(witnesses + F.least("a.later", "b.later"), small)
     return (
-        tiled_pairs(checkpoint(rarer), ["member"], "frequency")
+        tiled_pairs(counted, ["member"], "sets", leading=_reaches(most_shared, 2 * size, threshold))
         .where((F.col("a") < F.col("b")) & _reaches(best_case, small + large, threshold))
         .groupBy(F.col("a.set_id").alias("smaller"), F.col("b.set_id").alias("larger"))
         .agg(F.max(small + large).alias("sizes"), (F.count("*") >= F.max(witnesses)).alias("witnessed"))

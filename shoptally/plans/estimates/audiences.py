@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import VIEW, all_present, best_first
 from shoptally.functions.utc import utc_date
-from shoptally.operators.counting import of_type
+from shoptally.operators.counting import count_views, of_type
 from shoptally.operators.ranking import top_n
 from shoptally.operators.similarity import similar_sets
+from shoptally.operators.sketches import sketch_groups
 from shoptally.scratch import scratch_folder
 from shoptally.sinks.table import Table
 from shoptally.sources.tables import read_events
@@ -57,17 +58,21 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, output: str | None
 def approx_top_category_overlap(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For every two of the ``n`` most viewed categories, the devices that viewed both and either.
 
-    Theta sketches can be intersected directly, which errs far less than subtracting estimates.
+    Theta sketches can be intersected directly, which errs far less than subtracting estimates. They
+    are large, so the categories are picked first and only theirs are made.
     """
     views = of_type(read_events(spark, data_dir), VIEW).where(all_present("category_id", "device_id"))
-    audiences = views.groupBy("category_id").agg(
-        F.count("*").alias("view_count"), F.theta_sketch_agg("device_id", SKETCH_BITS).alias("sketch")
+    leaders = top_n(count_views(views, "category_id"), best_first("view_count", then="category_id"), n)
+    audiences = sketch_groups(
+        views.select("category_id", "device_id").join(F.broadcast(leaders), "category_id", "left_semi"),
+        ["category_id"],
+        sketch=F.theta_sketch_agg("device_id", SKETCH_BITS),
+        merge=lambda sketch: F.theta_union_agg(sketch, SKETCH_BITS),
     )
     either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     return (
-        top_n(audiences, best_first("view_count", then="category_id"), n)
-        .agg(F.collect_list(F.struct("category_id", "sketch")).alias("leaders"))
+        audiences.agg(F.collect_list(F.struct("category_id", "sketch")).alias("leaders"))
         .select(F.explode("leaders").alias("a"), F.explode("leaders").alias("b"))
         .where(F.col("a.category_id") < F.col("b.category_id"))
         .select(

@@ -6,7 +6,7 @@ by at most 2.7 / m of all views, and every product with more than twice that sha
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
@@ -14,15 +14,24 @@ from shoptally.functions.funnel import VIEW, all_present, best_first
 from shoptally.operators.counting import of_type
 from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import top_n_per_group
+from shoptally.operators.sketches import sketch_groups
 from shoptally.scratch import checkpoint
 from shoptally.sources.tables import read_events
 
 TRACKED_PRODUCTS = 6144
 
 
-def _most_viewed(n: int, tracked: int) -> Column:
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(n), F.lit(tracked))
-    return leaders.cast("array<struct<product_id: string, estimated_views: bigint>>").alias("leaders")
+def _most_viewed(views: DataFrame, key: str, n: int, tracked: int) -> DataFrame:
+    """Each group's exact number of ``views`` and a list of up to ``n`` ``leaders``."""
+    sketches = sketch_groups(
+        views,
+        [key],
+        sketch=F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked)),
+        merge=lambda sketch: F.call_function("approx_top_k_combine", sketch, F.lit(tracked)),
+    )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n))
+    named = leaders.cast("array<struct<product_id: string, estimated_views: bigint>>")
+    return sketches.select(key, F.col("row_count").alias("views"), named.alias("leaders"))
 
 
 def approx_heavy_products(
@@ -30,9 +39,10 @@ def approx_heavy_products(
 ) -> DataFrame:
     """Every product with at least ``min_share`` of all views, and perhaps some just short of it."""
     views = of_type(read_events(spark, data_dir), VIEW).where(all_present("product_id"))
+    n = math.ceil(2 / min_share)
     return (
-        views.agg(_most_viewed(math.ceil(2 / min_share), tracked), F.count("*").alias("total_views"))
-        .select(F.inline("leaders"), "total_views")
+        _most_viewed(views.select(F.lit("shop").alias("scope"), "product_id"), "scope", n, tracked)
+        .select(F.inline("leaders"), F.col("views").alias("total_views"))
         .where(F.col("estimated_views") / F.col("total_views") >= min_share)
     )
 
@@ -40,7 +50,7 @@ def approx_heavy_products(
 def approx_area_top3(spark: SparkSession, data_dir: str, n: int = 3, tracked: int = TRACKED_PRODUCTS // 4) -> DataFrame:
     """Each area's most viewed products by estimate, from one sketch per area."""
     views = of_type(read_events(spark, data_dir), VIEW).select(clean_area().alias("area"), "product_id")
-    areas = checkpoint(views.groupBy("area").agg(F.count("*").alias("area_views"), _most_viewed(n, tracked)))
+    areas = checkpoint(_most_viewed(views, "area", n, tracked).withColumnRenamed("views", "area_views"))
     candidates = areas.select("area", "area_views", F.inline("leaders"))
 
     # A sketch that overflowed names only the products that stand out, which may be fewer than n.

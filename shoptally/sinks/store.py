@@ -60,9 +60,11 @@ class CellStore:
         self.refused = Journal(spark, f"{path}/refused_puts")
 
     def read(self) -> DataFrame:
-        """All cells, with ``issued_at`` and ``put_id`` of the put that set them."""
-        cells = self.cells.read().drop("folder")
-        return latest_cells(cells) if self.cells.layers() > 1 else cells
+        """All cells, with ``issued_at`` and ``put_id`` of the put that set them. Only layered tables are shuffled."""
+        folders = self.cells.partitions()
+        layered = {folder for folder in folders if self.cells.layers([folder]) > 1}
+        settled = self.cells.read(set(folders) - layered).drop("folder")
+        return settled.unionByName(latest_cells(self.cells.read(layered).drop("folder"))) if layered else settled
 
     def initialize(self, cells: DataFrame) -> None:
         """Create the store from existing cells, unless it exists already."""

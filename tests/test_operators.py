@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptally.operators import similarity
 from shoptally.operators.absorption import winning_chances
 from shoptally.operators.components import connected_components
 from shoptally.operators.cooccurrence import top_partners
@@ -27,6 +28,7 @@ from shoptally.operators.ordered import (
 from shoptally.operators.pagerank import page_rank
 from shoptally.operators.ranking import top_n_per_group
 from shoptally.operators.similarity import similar_sets
+from shoptally.operators.sketches import sketch_groups
 from tests import brute_force
 from tests.comparing import assert_same_rows, in_order, tuples
 from tests.shops import frame
@@ -132,6 +134,28 @@ def test_similar_sets(spark, threshold):
     assert_same_rows(tuples(result), in_order(expected))
 
 
+def test_small_sets_that_share_only_crawlers_are_never_paired(spark, monkeypatch):
+    paired = []
+
+    def count_pairs(*arguments, **options):
+        pairs = tiled_pairs(*arguments, **options)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "tiled_pairs", count_pairs)
+    sets = {f"{n}": {-1, -2, *range(10 * n, 10 * n + 3 + n % 5)} for n in range(500)}
+    sets["twin"] = sets["0"]
+    result = similar_sets(frame(spark, memberships(sets), "set_id string, member int"), Fraction(2, 5), min_size=5)
+    assert tuples(result) == [("0", "twin", 1.0)]
+    assert paired[0] < 20
+
+
+def test_sketches_merged_in_two_steps_lose_nothing(spark):
+    rows = spark.range(0, 600, numPartitions=6).select(F.nullif(F.col("id") % 2, F.lit(0)).alias("key"), "id")
+    merged = sketch_groups(rows, ["key"], F.theta_sketch_agg(F.col("id") % 250), F.theta_union_agg, tasks_per_merge=2)
+    assert tuples(merged.withColumn("sketch", F.theta_sketch_estimate("sketch"))) == [(1, 300, 125), (None, 300, 125)]
+
+
 def test_frequent_sets(spark):
     rng = random.Random(3)
     baskets = {n: rng.sample("abcdefgh", rng.randrange(1, 6)) for n in range(60)} | {60: "abcdefghijkl"}
