@@ -80,6 +80,6 @@ def read_days(spark: SparkSession, ingested: str, first: date, last: date) -> Da
 
 
 def event_lines_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the archived lines and return the event table."""
+    """Load the archived JSON lines into a typed event table that later jobs can read by day, and return it."""
     lines = read_archived_lines(spark, data_dir).drop("landed_at")
     return ingest_lines(lines, output or scratch_folder(spark, "ingest")).read()

@@ -175,17 +175,17 @@ def _rank_archive(
 
 
 def top_categories_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the category job over the archived lines and return the cells of ``top10``."""
+    """Replace ``top10`` with the ten most active categories of the archived JSON lines, and return its cells."""
     return _rank_archive(spark, data_dir, output, [CATEGORIES])[CATEGORIES].read()
 
 
 def area_top_products_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the area job over the archived lines and return the cells of ``top3``."""
+    """Replace ``top3`` with each area's three most viewed products in the archived lines, and return its cells."""
     return _rank_archive(spark, data_dir, output, [AREAS])[AREAS].read()
 
 
 def both_rankings_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run both jobs over the archived lines and return their typed tables as one."""
+    """Make both rankings from one pass over the archived lines, and return their typed tables as one."""
     tables = _rank_archive(spark, data_dir, output, BOTH, typed=True)
     categories, areas = (
         tables[ranking].read().withColumn("report", F.lit(ranking.table)).withColumnRenamed(item, "item_id")
@@ -196,7 +196,7 @@ def both_rankings_run(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def external_store_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run both jobs over the archived lines and publish them to the store at ``spark.shoptally.storeUrl``.
+    """Make both rankings from the archived lines and publish them to the store at ``spark.shoptally.storeUrl``.
 
     Without that setting this is a dry run, and the returned cells say so.
     """

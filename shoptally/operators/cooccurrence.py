@@ -1,8 +1,12 @@
-"""Each item's most frequent partners, exactly, even if a few groups hold most of the items.
+"""Each item's most frequent partners, exactly, even if some groups hold most of the items.
 
-Ordinary groups contribute their pairs directly. The largest groups, the giants, never do. Each item
-instead carries a bit mask of the giants it is in, so the giants shared by any pair are one bitwise
-AND away. That leaves partners met in giants only, and few of those can win: see ``_giant_candidates``.
+Only small groups have their members paired. A larger group offers each member a few candidates, and
+adds to the count of pairs that are found one way or the other:
+
+- The very largest groups are the giants. An item carries a bit mask of those it is in, so the giants
+  that a pair shares are one bitwise AND away.
+- In any further large groups, items that lie in exactly the same large groups count as one family.
+  Many copies of a long crawl therefore cost as little as a single item would.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,35 +24,42 @@ _MASK_BITS = 63
 def top_partners(memberships: DataFrame, n: int, giant_size: int = GIANT_SIZE) -> DataFrame:
     """For rows of ``group`` and ``item``, each item's ``n`` partners by number of shared groups.
 
-    Returns ``item``, ``partner``, ``shared`` and ``rank``; ties go to the smaller partner. Should
-    more groups exceed ``giant_size`` than a mask has bits, the smaller ones are paired in tiles.
+    Returns ``item``, ``partner``, ``shared`` and ``rank``; ties go to the smaller partner. A group is
+    small if it has at most ``giant_size`` items. Neither column may be null.
     """
     members = checkpoint(memberships.select("group", "item").distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large = stage(sizes.where(F.col("size") > giant_size), "large-groups")
-
     if large.isEmpty():
-        meetings = _ordinary_meetings(members.withColumn("mask", F.lit(0)), large)
+        pairs = _count_meetings(_small_meetings(members.withColumn("mask", F.lit(0))))
     else:
-        largest = top_n(large, best_first("size", then="group"), _MASK_BITS)
-        giants = checkpoint(largest.select("group", F.expr("shiftleft(1L, int(rank) - 1)").alias("bit")))
-        in_giants = members.join(F.broadcast(giants), "group")
-        masks = checkpoint(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")))
-        ordinary = members.join(F.broadcast(giants), "group", "left_anti")
-        meetings = _ordinary_meetings(lookup(ordinary, masks, ["item"]).fillna({"mask": 0}), large)
-        meetings = meetings.unionByName(_giant_candidates(in_giants.join(masks, "item"), n))
-
-    shared = (F.sum("groups") + F.max("giants")).alias("shared")
-    both_ways = F.array(
-        F.struct(F.col("low").alias("item"), F.col("high").alias("partner")),
-        F.struct(F.col("high").alias("item"), F.col("low").alias("partner")),
-    )
-    scores = meetings.groupBy("low", "high").agg(shared).select(F.inline(both_ways), "shared")
-    return top_n_per_group(scores, ["item"], best_first("shared", then="partner"), n)
+        pairs = _contending_pairs(members, large, n)
+
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "partner")
+    return top_n_per_group(pairs.select(both_ways, "shared"), ["item"], best_first("shared", then="partner"), n)
+
+
+def _contending_pairs(members: DataFrame, large: DataFrame, n: int) -> DataFrame:
+    """Pairs of ``low`` and ``high`` with all groups that they have ``shared``; every item's best are among them."""
+    largest = top_n(large, best_first("size", then="group"), _MASK_BITS)
+    giants = F.broadcast(checkpoint(largest.select("group", F.expr("shiftleft(1L, int(rank) - 1)").alias("bit"))))
+    in_giants = members.join(giants, "group")
+    masks = stage(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
+
+    def with_mask(rows: DataFrame) -> DataFrame:
+        return lookup(rows, masks, ["item"]).fillna({"mask": 0})
+
+    meetings = _small_meetings(with_mask(lookup(members, large, ["group"], "left_anti")))
+    meetings = meetings.unionByName(_giant_candidates(with_mask(in_giants), n))
+    if large.count() <= _MASK_BITS:
+        return _count_meetings(meetings)
+
+    in_others = lookup(members, large, ["group"], "left_semi").join(giants, "group", "left_anti")
+    return _count_with_families(meetings, checkpoint(with_mask(in_others)), n)
 
 
 def _meeting(groups: int) -> list[Column]:
-    """The unordered pair of members ``a`` and ``b``, with the ordinary groups and giants they share."""
+    """The unordered pair of members ``a`` and ``b``, with the small groups and giants they share."""
     return [
         F.least("a.item", "b.item").alias("low"),
         F.greatest("a.item", "b.item").alias("high"),
@@ -61,13 +72,17 @@ def _common_bits(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseAND(F.col(right)))
 
 
-def _ordinary_meetings(members: DataFrame, large: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(lookup(members, large, ["group"]), ["group"], "size")
-    return pairs.where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
+def _small_meetings(members: DataFrame) -> DataFrame:
+    a, b = (members.select("group", F.struct("item", "mask").alias(side)) for side in "ab")
+    return a.join(b, "group").where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
+
+
+def _count_meetings(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("low", "high").agg((F.sum("groups") + F.max("giants")).alias("shared"))
 
 
 def _giant_candidates(members: DataFrame, n: int) -> DataFrame:
-    """For each member of a giant, the only partners there that could rank without an ordinary group.
+    """For each member of a giant, the only partners there that could rank by giants alone.
 
     Look at such a pair in the smallest giant that it shares. Its score is one plus the larger giants
     it shares, so members that lie in the same larger giants are of one kind and differ by id alone.
@@ -96,3 +111,33 @@ def _giant_candidates(members: DataFrame, n: int) -> DataFrame:
         .where(F.col("a.item") != F.col("b.item"))
         .select(*_meeting(groups=0))
     )
+
+
+def _count_with_families(meetings: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """Count the ``meetings`` together with the large groups that aren't giants, given their ``members``.
+
+    A family is named by its mask and a 128-bit digest of those groups. Its items differ by id alone,
+    so only its ``n + 1`` smallest can rank as partners without a small group.
+    """
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("upper", "lower"))
+    families = members.groupBy("item", "mask").agg(F.struct("mask", *digest).alias("family"))
+    families = stage(families, "families")
+
+    present = checkpoint(lookup(members.drop("mask"), families, ["item"]).select("group", "family").distinct())
+    together = checkpoint(
+        tiled_pairs(with_group_totals(present, ["group"], F.count("*").alias("size")), ["group"], "size")
+        .groupBy("a.family", F.col("b.family").alias("other"))
+        .agg(F.count("*").alias("large_groups"))
+    )
+
+    member = F.struct("item", "mask")
+    smallest = top_n_per_group(families, ["family"], ["item"], n + 1).select("family", member).toDF("other", "b")
+    score = F.col("large_groups") + _common_bits("family.mask", "other.mask")
+    best = top_n_per_group(together.join(smallest, "other"), ["family"], [score.desc(), "b.item"], n + 1)
+    offers = families.select("family", member.alias("a")).join(best, "family").where(F.col("a.item") != F.col("b.item"))
+
+    pairs = _count_meetings(meetings.unionByName(offers.select(*_meeting(groups=0))))
+    for end, name in (("low", "family"), ("high", "other")):
+        pairs = lookup(pairs, families.select("item", "family").toDF(end, name), [end])
+    shared = F.col("shared") + F.coalesce("large_groups", F.lit(0))
+    return lookup(pairs, together, ["family", "other"]).select("low", "high", shared.alias("shared"))

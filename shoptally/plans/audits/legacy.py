@@ -29,12 +29,12 @@ def legacy_top_area_products(events: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_categories_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy category ranking of the archived lines."""
+    """The category ranking as legacy tables have it: ten view counts, each labelled "view" in place of its id."""
     return legacy_top_categories(parse_events(read_archived_lines(spark, data_dir)))
 
 
 def area_top_products_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy area ranking of the archived lines."""
+    """The area ranking as legacy tables have it: no-break spaces split areas, and null products are lost."""
     return legacy_top_area_products(parse_events(read_archived_lines(spark, data_dir)))
 
 

@@ -54,5 +54,5 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def input_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``validate_files`` for the archive of landed files."""
+    """Every archived file's faults, and which ranking could read it without skipping or patching a line."""
     return validate_files(read_archived_lines(spark, data_dir))

@@ -101,12 +101,13 @@ def test_trailing_views(spark):
     assert tuples(result) == in_order((*key, views) for key, views in expected.items())
 
 
-@pytest.mark.parametrize("large_groups", [0, 1, 6, 90])
-def test_top_partners(spark, large_groups):
+@pytest.mark.parametrize(("large_groups", "copies"), [(0, 1), (1, 1), (6, 1), (90, 1), (4, 40)])
+def test_top_partners(spark, large_groups, copies):
     rng = random.Random(large_groups)
     items = [f"{n}" for n in range(150)]
     groups = {f"small {n}": rng.sample(items[:80], rng.randrange(1, 5)) for n in range(100)}
-    groups |= {f"large {n}": rng.sample(items, rng.randrange(9, 100)) for n in range(large_groups)}
+    large = [rng.sample(items, rng.randrange(9, 100)) for _ in range(large_groups)]
+    groups |= {f"large {n}": members for n, members in enumerate(large * copies)}
     shared = defaultdict(Counter)
     for members in groups.values():
         for item, partner in itertools.permutations(members, 2):

@@ -6,8 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptally.sinks.table import Table
+from shoptally.sources.replay import land_in_turn
 from shoptally.sources.tables import SCHEMAS, read_table
 from shoptally.streaming.activity import HourlyFunnelStream, VisitStream
 from shoptally.streaming.base import LateFileError, Stream
@@ -68,6 +70,15 @@ def test_a_stop_after_any_write_loses_nothing_and_counts_nothing_twice(spark, aw
     assert stops
 
 
+@pytest.mark.parametrize("name", ["stream_trending_products", "stream_device_visits"])
+def test_files_may_land_in_any_order(spark, awkward_shop, name):
+    stream, events = STREAMS[name](spark, awkward_shop), read_table(spark, awkward_shop, "shop_events")
+    newest_first = -F.unix_micros("received_at")
+    for folder in land_in_turn(events, newest_first, events.columns, "parquet", deliveries=3):
+        stream.run(folder)
+    assert_matches_statement(stream.result(), name, awkward_shop)
+
+
 @pytest.fixture
 def deliver(tmp_path):
     """Land a file of events, run the stream on it, and return the stream's result."""
