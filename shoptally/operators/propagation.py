@@ -32,6 +32,7 @@ def propagate(
     target and aggregates them into the next values. Nodes must not be null.
     """
     links = checkpoint(links)
+    partitions = _fewer_partitions(links)
     pieces = F.ceil(F.count("*") / links_per_piece).alias("_pieces")
     hubs = stage(links.groupBy("node").agg(pieces).where(F.col("_pieces") > 1), "hubs")
     # Without hubs, values are gathered in the very task that sends them on, which saves a shuffle per step.
@@ -44,11 +45,13 @@ def propagate(
         if has_hubs:
             every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
             values = _with_pieces(values, hubs).withColumn("_piece", every_piece)
+        if partitions:
+            values = values.repartition(partitions, *keys)
         # Hashing the values spares the links a sort in every step.
         sent = placed.join(values.hint("shuffle_hash"), keys)
         return gather(sent.groupBy(F.col("target").alias("node")))
 
-    placed = links.repartition(*keys).persist()
+    placed = (links.repartition(partitions, *keys) if partitions else links.repartition(*keys)).persist()
     try:
         with session_defaults(links.sparkSession, _SHARED_CODE):
             for done in range(1, steps + 1):
@@ -60,5 +63,18 @@ def propagate(
     return values
 
 
+def _fewer_partitions(links: DataFrame) -> int | None:
+    """The partitions that the links need, if the session's number, meant for whole tables, is far more.
+
+    Adaptive execution cannot merge the partitions of cached rows, so every step would pay for them all.
+    """
+    spark = links.sparkSession
+    cores, usual = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if usual <= 2 * cores:
+        return None
+    needed = max(cores, links.count() // LINKS_PER_PIECE)
+    return needed if usual > 2 * needed else None
+
+
 def _with_pieces(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return rows.join(hubs, "node", "left").fillna({"_pieces": 1})

@@ -195,8 +195,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_with_hubs_dead_ends_and_unreached_nodes(spark, iterations):
+@pytest.mark.parametrize(("iterations", "partitions"), [(1, "4"), (7, "4"), (2, "12")])
+def test_page_rank_with_hubs_dead_ends_and_unreached_nodes(spark, settings, iterations, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions})
     rng = random.Random(5)
     links = {(f"{rng.randrange(30)}", f"{rng.randrange(10, 50)}"): rng.randrange(1, 9) for _ in range(80)}
     links |= {("hub", f"{n}"): 1 for n in range(5, 45)}
