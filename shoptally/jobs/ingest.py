@@ -24,18 +24,12 @@ def ingest_lines(lines: DataFrame, output: str, identity: str = "line_id") -> Ta
     same input again, or after a stop, adds nothing twice. For lines straight from files, which never
     change once they have landed, the identity is ``file_name``.
     """
-    parsed = stage(_parse(lines), "parsed-lines")
-    _append_new(_set_aside_table(lines.sparkSession, output), _bad_lines(parsed), identity)
-    table = event_table(lines.sparkSession, output)
-    _append_new(table, _typed_events(parsed, identity), identity)
-    return table
+    return _append_parsed(stage(_parse(lines), "parsed-lines"), output, identity)
 
 
-def ingest_batch(lines: DataFrame, output: str, load: Load) -> None:
-    """Like ``ingest_lines``, for lines straight from files that are new unless their whole ``load`` is repeated."""
-    parsed = checkpoint(_parse(lines))
-    _set_aside_table(lines.sparkSession, output).append(_bad_lines(parsed), load)
-    event_table(lines.sparkSession, output).append(_typed_events(parsed, "file_name"), load)
+def ingest_batch(lines: DataFrame, output: str, load: Load) -> Table:
+    """``ingest_lines`` for one of a stream's many batches. Its parsed copy is a checkpoint, which Spark can free."""
+    return _append_parsed(checkpoint(_parse(lines)), output, "file_name", load)
 
 
 def event_table(spark: SparkSession, ingested: str) -> Table:
@@ -43,18 +37,18 @@ def event_table(spark: SparkSession, ingested: str) -> Table:
     return Table(spark, f"{ingested}/events", partition_by="event_date")
 
 
-def _set_aside_table(spark: SparkSession, ingested: str) -> Table:
-    return Table(spark, f"{ingested}/unreadable_lines")
-
-
 def _parse(lines: DataFrame) -> DataFrame:
     """All that both tables need, from one pass over the text: the fields, and the text of bad lines only."""
     parsed = parse_lines(lines, EVENT_FIELDS).where(~F.col("fault").eqNullSafe(BLANK))
     return parsed.withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))
 
 
-def _bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fault").isNotNull()).drop(*EVENT_FIELDS).hint("rebalance")
+def _append_parsed(parsed: DataFrame, output: str, identity: str, load: Load | None = None) -> Table:
+    bad_lines = parsed.where(F.col("fault").isNotNull()).drop(*EVENT_FIELDS).hint("rebalance")
+    _append_new(Table(parsed.sparkSession, f"{output}/unreadable_lines"), bad_lines, identity, load)
+    table = event_table(parsed.sparkSession, output)
+    _append_new(table, _typed_events(parsed, identity), identity, load)
+    return table
 
 
 def _typed_events(parsed: DataFrame, identity: str) -> DataFrame:
@@ -66,11 +60,11 @@ def _typed_events(parsed: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def _append_new(table: Table, rows: DataFrame, identity: str) -> None:
+def _append_new(table: Table, rows: DataFrame, identity: str, load: Load | None) -> None:
     if table.exists():
         loaded = table.read(table.partitions_of(rows)).select(identity).distinct()
         rows = lookup(rows, loaded, [identity], "left_anti")
-    table.append(rows)
+    table.append(rows, load)
 
 
 def read_days(spark: SparkSession, ingested: str, first: date, last: date) -> DataFrame:

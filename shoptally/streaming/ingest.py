@@ -10,8 +10,8 @@ from shoptally.streaming.base import Flow, LineStream
 class IngestStream(LineStream):
     """Keeps the tables of ``jobs.ingest`` current.
 
-    Spark remembers which files it has handed over, so unlike the batch job this reads neither the old
-    files nor the old events, however many have piled up.
+    Spark remembers which files it has handed over, so unlike the batch job this doesn't parse the old
+    ones again. Files that the batch job has loaded are recognised, so the two can take turns.
     """
 
     def flows(self, source: DataFrame) -> list[Flow]:

@@ -1,7 +1,7 @@
 """Rankings on a stream.
 
-Spark's state holds the running counts and hands each batch only those that changed. Counts never fall,
-so the new leaders are always among the old leaders and the changed counts: nothing is ranked afresh.
+For the all-time rankings, Spark's state holds the running counts and hands each batch only those that
+changed. Counts never fall, so the new leaders are always among the old leaders and the changed counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,6 +10,7 @@ from shoptally.jobs.maintenance import daily_counts_merge, event_dedup_compactio
 from shoptally.sinks.table import Table
 from shoptally.sources.json_lines import read_lines
 from shoptally.sources.tables import read_events
+from shoptally.streaming.ingest import IngestStream
 from tests.comparing import assert_matches_statement, tuples
 from tests.shops import at, event, write_lines
 
@@ -36,6 +37,16 @@ def test_only_new_files_are_loaded_and_undated_events_are_kept(spark, tmp_path):
     assert tuples(Table(spark, f"{tmp_path}/out/unreadable_lines").read().select("line_text")) == [("cut {",)]
 
 
+def test_the_batch_job_and_the_stream_can_take_turns(spark, tmp_path):
+    stream = IngestStream(spark, f"{tmp_path}/out")
+    write_lines(tmp_path / "in/first file.jsonl", [{"event_type": "view"}])
+    ingest_lines(read_lines(spark, f"{tmp_path}/in"), stream.output, identity="file_name")
+    write_lines(tmp_path / "in/second file.jsonl", [{"event_type": "cart"}])
+    stream.run(f"{tmp_path}/in")
+    ingest_lines(read_lines(spark, f"{tmp_path}/in"), stream.output, identity="file_name")
+    assert tuples(stream.result().select("event_type")) == [("cart",), ("view",)]
+
+
 def test_compaction_is_divided_by_day_of_first_arrival_and_replaces_the_old_result(spark, shop, tmp_path):
     event_dedup_compaction(spark, shop(shop_events=[event(time=at(days=9))]), str(tmp_path))
     first = event("cart", at(hours=23.99))
