@@ -131,10 +131,10 @@ def _segments_of(data: bytes, min_length: int, anchor_length: int) -> Iterator[n
         anchors = hashes.view(np.int64)[chosen]
         first = run_starts(anchors)
         windows = np.append(first[1:], len(chosen)) - first
-        if windows.max() > min_length:
-            # Periodic text keeps one anchor for any length, so its segments are cut to size.
-            run, part = expand_ranges(np.zeros_like(first), -(-windows // min_length))
-            first, windows = first[run] + part * min_length, np.minimum(windows[run] - part * min_length, min_length)
+        if windows.max() > choices:
+            # Periodic text keeps one anchor for any length, so its segments are cut to the usual size.
+            run, part = expand_ranges(np.zeros_like(first), -(-windows // choices))
+            first, windows = first[run] + part * choices, np.minimum(windows[run] - part * choices, choices)
         last = first + windows - 1
         yield np.array([offset + first, offset + last + min_length, anchors[first], chosen[first] != chosen[last]])
 
