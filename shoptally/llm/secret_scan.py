@@ -35,8 +35,8 @@ ENCODINGS = {
     "base36": (r"(?=.*[0-9])[0-9a-z]+", digits + ascii_lowercase),
     "upper_base36": (r"(?=.*[0-9])[0-9A-Z]+", digits + ascii_uppercase),
     "base62": (r"[0-9A-Za-z]+", digits + ascii_uppercase + ascii_lowercase),
-    "base64": (r"[+/0-9A-Za-z]+", "+/" + digits + ascii_uppercase + ascii_lowercase),
-    "base64url": (r"[-_0-9A-Za-z]+", "-_" + digits + ascii_uppercase + ascii_lowercase),
+    "base64": (r"[+/0-9A-Za-z]+", digits + ascii_uppercase + ascii_lowercase + "+/"),
+    "base64url": (r"[-_0-9A-Za-z]+", digits + ascii_uppercase + ascii_lowercase + "-_"),
 }
 
 SHORTEST_TOKEN = 20
