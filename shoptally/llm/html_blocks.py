@@ -86,7 +86,7 @@ class _Element(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed. Any markup is accepted."""
     reader = _BlockReader()
-    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     return reader.blocks
 
@@ -164,13 +164,17 @@ class _BlockReader(HTMLParser):
             return
         text, linked = (" ".join("".join(parts).split()) for parts in (self._parts, self._linked_parts))
         self._parts, self._linked_parts, self._after_break = [], [], False
-        if text:
+        if element.block_tag in HEADING_TAGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
+            self._give_up(element.parent)
+        elif text:
             self.blocks.append(Block(text, len(linked) / len(text), element.region, element.block_tag, element.parent))
 
-
-def starts_comments(block: Block) -> bool:
-    """Whether the block is a heading such as "12 comments"."""
-    return block.tag in HEADING_TAGS and block.tag != "h1" and bool(_COMMENTS_HEADING.fullmatch(block.text))
+    def _give_up(self, number: int) -> None:
+        """Count the rest of that open element as furniture."""
+        depth = len(self._open)
+        while depth and self._open[depth - 1].number >= number:
+            depth -= 1
+            self._open[depth] = self._open[depth]._replace(region=Region.FURNITURE)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -7,13 +7,12 @@ rules: marked menus, adverts and comments are out, and inside a marked article o
 
 from collections.abc import Iterable
 from enum import Enum
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from shoptally.llm.corpus import text_or_empty
-from shoptally.llm.html_blocks import HEADING_TAGS, Block, Region, split_blocks, starts_comments
+from shoptally.llm.html_blocks import HEADING_TAGS, Block, Region, split_blocks
 from shoptally.llm.tasks import per_text
 
 # The commonest function words of English, German, French and Spanish.
@@ -64,7 +63,6 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = [block for block in split_blocks(html) if block.region is not Region.FURNITURE]
-    blocks = list(takewhile(lambda block: not starts_comments(block), blocks))
     labels = [_label_alone(block, rules) for block in blocks]
     article = _marked_article(blocks, labels)
     if article:

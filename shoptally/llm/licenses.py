@@ -66,7 +66,8 @@ def find_licenses(
 
 def _words(text: Column) -> Column:
     # The Kelvin sign is the one character beyond ASCII whose lower case is an ASCII letter.
-    return F.regexp_extract_all(F.lower(F.replace(text, F.lit("K"), F.lit("�"))), F.lit(_WORD), 0)
+    without_kelvin = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.regexp_extract_all(F.lower(without_kelvin), F.lit(_WORD), 0)
 
 
 def _grams(rows: DataFrame, gram_lengths: Sequence[int]) -> DataFrame:
