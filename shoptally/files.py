@@ -1,9 +1,13 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -19,8 +23,23 @@ class Files:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._visible(self._path(folder)))
+
+    def has_files(self, pattern: str) -> bool:
+        """Whether the pattern names a file, or a folder with a file that isn't hidden at any depth."""
+
+        def any_file(entries) -> bool:
+            return any(entry.isFile() or any_file(self._visible(entry.getPath())) for entry in entries)
+
+        return any_file(self._system.globStatus(self._path(pattern)) or [])
+
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def stamp(self, uri: str) -> tuple[int, int]:
+        """A file's length and time of last change."""
+        status = self._system.getFileStatus(self._path(unquote(uri)))
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -38,17 +57,37 @@ class Files:
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")
+        _made_in_this_run.add(f"{folder}/{name}")
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
             raise FileExistsError(f"{target} exists already")
+        self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def claim_name(self, parent: str, prefix: str) -> str:
+        """A name that nothing in ``parent`` has yet, for a folder that this run is going to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        _made_in_this_run.add(f"{parent}/{name}")
+        return name
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a file that this run published, or a folder that it claimed or a part of one. Leave anything else."""
+        if _made_in_this_run.isdisjoint([path, path.rpartition("/")[0]]):
+            return False
+        self._system.delete(self._path(path), True)
+        _made_in_this_run.discard(path)
+        return True
+
     def make_temporary_folder(self, parent: str, label: str) -> str:
         """Create a uniquely named folder, which is removed again when the application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    def _visible(self, folder) -> Iterator:
+        entries = self._system.listStatus(folder)
+        return (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))

@@ -7,14 +7,16 @@ folder, and a small numbered commit file then names the folders that make up the
     <table>/_commits/<version>.json
 
 A write that fails or is stopped leaves no commit, so readers go on seeing the old table. A commit also
-records which loads the table holds, which makes a retried load harmless. A table has one writer at a
-time. Nothing is ever deleted; ``obsolete_folders`` lists what a retention job may remove.
+records which loads the table holds, which makes a retried load harmless. A table has one writer at a time.
+
+After the commit, replaced folders leave the table, so that a plain Parquet reader sees the current rows
+only. Those that the same run wrote are deleted. Those of earlier runs are kept under ``<table>/_replaced``.
 """
 
 import json
 import logging
 import math
-import uuid
+import re
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
@@ -24,8 +26,16 @@ from pyspark.sql.types import StructType
 
 from shoptally.files import Files
 
+MAX_LAYERS = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_REPLACED = "_replaced"
+_COMMITS_KEPT = 3
+_WRITE_NAME = re.compile("write=w[0-9a-f]{32}")
+
+# The writes that each partition has rows from, oldest first.
+Writes = dict[str, list[str]]
 
 _log = logging.getLogger(__name__)
 
@@ -44,14 +54,22 @@ class Table:
     and a large one many. Turn ``regroup`` off if a write touches only a few partitions anyway.
 
     Every writing method takes an optional ``load`` and does nothing if the table already holds it.
+    With ``keep_replaced``, replaced folders stay where they are, for readers that are still at work on them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, regroup: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        regroup: bool = True,
+        keep_replaced: bool = False,
+    ):
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
-        self._regroup = regroup
+        self._regroup, self._keep_replaced = regroup, keep_replaced
         self._files = Files(spark, path)
         self._commits = f"{self.path}/_commits"
-        self._version = 0
+        self._tidy = False
 
     def exists(self) -> bool:
         return self._latest()["schema"] is not None
@@ -63,9 +81,15 @@ class Table:
     def holds(self, load: Load | None) -> bool:
         return load is not None and self.loads().get(load.source, -math.inf) >= load.number
 
-    def partitions(self) -> list[str | None]:
-        """The partition values that have rows, as text."""
-        values = (name.partition("=")[2] for name in self._latest()["writes"])
+    def columns(self) -> list[str]:
+        """The column names; none if the table is absent."""
+        schema = self._latest()["schema"]
+        return StructType.fromJson(schema).names if schema else []
+
+    def partitions(self, min_layers: int = 1) -> list[str | None]:
+        """The partition values, as text, that have rows from at least that many writes."""
+        writes = self._latest()["writes"]
+        values = (name.partition("=")[2] for name in writes if len(writes[name]) >= min_layers)
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list | None:
@@ -84,31 +108,51 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced, failed or still unfinished writes."""
-        current = {write for writes in self._latest()["writes"].values() for write in writes}
-        found = (name for name in self._files.names_in(self.path) if name.startswith("write="))
-        return [f"{self.path}/{name}" for name in found if name not in current]
+        kept_aside = (f"{_REPLACED}/{name}" for name in self._files.names_in(f"{self.path}/{_REPLACED}"))
+        return [f"{self.path}/{name}" for name in (*self._unused(self._writes_on_disk()), *kept_aside)]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table, or some partitions of it, as of now. Later writes don't change the frame."""
+        """The table, or some partitions of it, as of now. The frame is valid until its rows are replaced."""
         commit = self._latest()
-        if commit["schema"] is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        folders = self._folders(self._select(commit, partitions))
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self._read(commit, self._select(commit, partitions))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        self._write(rows, load, keep=lambda partition: False)
+        self._write(rows, load, keep=lambda partition, writes: [])
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the table, creating it if it is absent."""
-        self._write(rows, load, keep=lambda partition: True)
+        self._write(rows, load, keep=lambda partition, writes: writes)
 
     def replace_partitions(self, partitions: Iterable, rows: DataFrame, load: Load | None = None) -> None:
         """Empty the given partitions and add ``rows``, in one step."""
         emptied = set(map(self._partition_name, partitions))
-        self._write(rows, load, keep=lambda partition: partition not in emptied)
+        self._write(rows, load, keep=lambda partition, writes: [] if partition in emptied else writes)
+
+    def add_layer(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_layers: int = MAX_LAYERS,
+    ) -> None:
+        """Append ``resolve`` of the rows, but let no partition get more than ``max_layers`` writes.
+
+        In a partition that is full, the latest writes are resolved and rewritten together with the rows. An
+        older, larger write joins them only once they amount to half its size, so a row is rewritten rarely.
+        """
+        commit, merged = self._latest(), {}
+        if self.layers() >= max_layers:
+            for partition, writes in self._select(commit, self.partitions_of(rows)).items():
+                if len(writes) >= max_layers:
+                    merged[partition] = writes[self._settled_layers(partition, writes[:max_layers]) :]
+        if merged:
+            rows = self._read(commit, merged).unionByName(rows)
+
+        def keep(partition: str, writes: list[str]) -> list[str]:
+            return [write for write in writes if write not in merged.get(partition, ())]
+
+        self._write(resolve(rows), load, keep)
 
     def merge(
         self,
@@ -128,26 +172,76 @@ class Table:
         else:
             self.replace_partitions(partitions, resolve(changes), load)
 
-    def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str], bool]) -> None:
+    def _settled_layers(self, partition: str, writes: list[str]) -> int:
+        sizes = [self._files.size(folder) for folder in self._folders({partition: writes})]
+        return next((at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 1)
+
+    def _read(self, commit: dict, writes: Writes) -> DataFrame:
+        if commit["schema"] is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(commit["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self._folders(writes)).select(*schema.names)
+
+    def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str, list[str]], list[str]]) -> None:
         if self.holds(load):
             _log.info("%s already holds load %d of %s", self.path, load.number, load.source)
+            self._retire({})
             return
         before = self._latest()
-        writes = {partition: kept for partition, kept in before["writes"].items() if keep(partition)}
+        writes = {name: kept for name, layers in before["writes"].items() if (kept := keep(name, layers))}
         if writes and StructType.fromJson(before["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self.path}")
 
-        write = f"write=w{uuid.uuid4().hex}"
-        for partition in self._write_files(rows, f"{self.path}/{write}"):
-            writes[partition] = [*writes.get(partition, []), write]
-        commit = {
-            "version": before["version"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "writes": writes,
-            "loads": before["loads"] | ({load.source: load.number} if load else {}),
-        }
-        self._files.publish_text(self._commits, _commit_name(commit["version"]), json.dumps(commit))
+        write = self._files.claim_name(self.path, "write=w")
+        try:
+            for partition in self._write_files(rows, f"{self.path}/{write}"):
+                writes[partition] = [*writes.get(partition, []), write]
+            commit = {
+                "version": before["version"] + 1,
+                "schema": rows.schema.jsonValue(),
+                "writes": writes,
+                "loads": before["loads"] | ({load.source: load.number} if load else {}),
+            }
+            if self._latest()["version"] != before["version"]:
+                raise FileExistsError(f"another writer has changed the table at {self.path}")
+            self._files.publish_text(self._commits, _commit_name(commit["version"]), json.dumps(commit))
+        except BaseException:
+            for unused in self._unused({_WHOLE_TABLE: [write]}):
+                self._files.remove_if_own(f"{self.path}/{unused}")
+            raise
         _log.info("%s is now at version %d, with %s", self.path, commit["version"], write)
+        self._retire(before["writes"])
+
+    def _retire(self, candidates: Writes) -> None:
+        """Take what the table no longer uses out of it. The first call also finds what a stopped run left behind."""
+        if self._keep_replaced:
+            return
+        old_commits = self._files.names_in(self._commits)[:-_COMMITS_KEPT]
+        unused = self._unused(candidates if self._tidy else self._writes_on_disk())
+        for name in (*unused, *(f"_commits/{name}" for name in old_commits)):
+            if not self._files.remove_if_own(f"{self.path}/{name}"):
+                self._files.move(f"{self.path}/{name}", f"{self.path}/{_REPLACED}/{name.lstrip('_').replace('/', ',')}")
+        self._tidy = True
+
+    def _unused(self, candidates: Writes) -> list[str]:
+        """Of these folders, the writes that no partition uses, and the replaced partitions of the other writes."""
+        current = self._latest()["writes"]
+        in_use = {write for writes in current.values() for write in writes}
+        unused = set()
+        for partition, writes in candidates.items():
+            replaced = set(writes).difference(current.get(partition, ()))
+            unused |= replaced - in_use
+            unused |= {f"{write}/{partition}" for write in replaced & in_use if partition != _WHOLE_TABLE}
+        return sorted(unused)
+
+    def _writes_on_disk(self) -> Writes:
+        found = {_WHOLE_TABLE: list(filter(_WRITE_NAME.fullmatch, self._files.names_in(self.path)))}
+        if _WHOLE_TABLE not in self._latest()["writes"]:
+            for write in found[_WHOLE_TABLE]:
+                for partition in self._files.names_in(f"{self.path}/{write}"):
+                    found.setdefault(partition, []).append(write)
+        return found
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         if self.partition_by is None:
@@ -159,27 +253,23 @@ class Table:
         return self._files.names_in(folder)
 
     def _latest(self) -> dict:
-        if self._version == 0:
-            names = self._files.names_in(self._commits)
-            if not names:
-                return {"version": 0, "schema": None, "writes": {}, "loads": {}}
-            self._version = int(names[-1].removesuffix(".json"))
-        while self._files.exists(f"{self._commits}/{_commit_name(self._version + 1)}"):
-            self._version += 1
-        return json.loads(self._files.read_text(f"{self._commits}/{_commit_name(self._version)}"))
+        names = self._files.names_in(self._commits)
+        if not names:
+            return {"version": 0, "schema": None, "writes": {}, "loads": {}}
+        return json.loads(self._files.read_text(f"{self._commits}/{names[-1]}"))
 
     def _partition_name(self, value: object) -> str:
         if self.partition_by is None:
             raise ValueError(f"the table at {self.path} was opened without a partition column")
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
-    def _select(self, commit: dict, partitions: Iterable | None) -> dict[str, list[str]]:
+    def _select(self, commit: dict, partitions: Iterable | None) -> Writes:
         if partitions is None:
             return commit["writes"]
         wanted = set(map(self._partition_name, partitions))
         return {partition: writes for partition, writes in commit["writes"].items() if partition in wanted}
 
-    def _folders(self, writes: dict[str, list[str]]) -> list[str]:
+    def _folders(self, writes: Writes) -> list[str]:
         return [f"{self.path}/{write}/{partition}" for partition, names in writes.items() for write in names]
 
 

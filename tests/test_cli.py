@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shoptally import cli
+from shoptally import cli, files
 from shoptally.catalog import all_queries, parse_arguments
 from shoptally.sinks.table import Table
 from shoptally.sources.tables import SCHEMAS
@@ -23,12 +23,13 @@ def run(spark, monkeypatch, capsys):
     return lambda *words: (cli.main(list(map(str, words))), "".join(capsys.readouterr()))
 
 
-def test_ranking_makes_the_category_table_unless_told_otherwise(run, tmp_path):
+def test_ranking_makes_the_category_table_unless_told_otherwise(run, tmp_path, monkeypatch):
     lines, tables = write_lines(tmp_path / "in.jsonl", [VIEW]), tmp_path / "tables"
     assert run("rank", lines, tables) == (0, "")
     assert "kettles" in run("show", tables / "top10")[1]
     assert run("show", tables / "top3")[0] == 1
 
+    monkeypatch.setattr(files, "_made_in_this_run", set())
     assert run("rank", lines, tables, "--job", "both", "--typed") == (0, "")
     assert "|North|7 " in run("show", tables / "top3")[1]
     (replaced,) = run("obsolete", tables / "top10")[1].splitlines()

@@ -1,11 +1,13 @@
 """Tables that change whole or not at all."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shoptally import files
 from shoptally.files import Files
 from shoptally.sinks.table import Load, Table
 from tests.comparing import tuples
@@ -30,7 +32,12 @@ def test_an_absent_table_cannot_be_read(table):
         table.read()
 
 
-def test_replace_and_append(spark, table, rows):
+def plain_read(table: Table) -> list[tuple]:
+    return tuples(table.spark.read.parquet(table.path).select("day", "n"))
+
+
+def test_replace_and_append_while_replaced_writes_are_kept(spark, table, rows):
+    table = Table(spark, table.path, table.partition_by, keep_replaced=True)
     table.append(rows((FIRST, 1)))
     table.append(rows((FIRST, 2), (None, 3)))
     before = table.read()
@@ -44,6 +51,41 @@ def test_replace_and_append(spark, table, rows):
     assert table.read().isEmpty()
 
 
+def test_replaced_writes_of_the_same_run_are_freed(table, rows):
+    for number in range(6):
+        table.replace(rows((FIRST, number)))
+    assert plain_read(table) == [(FIRST, 5)]
+    assert table.obsolete_folders() == [] and len(list(Path(table.path).rglob("*.json"))) == 3
+
+
+def test_replaced_writes_of_an_earlier_run_are_hidden_but_never_deleted(spark, table, rows, monkeypatch):
+    table.replace(rows((FIRST, 1)))
+    foreign = Path(table.path, "write=by hand")
+    foreign.mkdir()
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    Table(spark, table.path, table.partition_by).replace(rows((SECOND, 2)))
+    assert plain_read(table) == [(SECOND, 2)] and foreign.is_dir()
+    (replaced,) = table.obsolete_folders()
+    assert tuples(spark.read.parquet(replaced).select("day", "n")) == [(FIRST, 1)]
+
+
+def test_a_restart_clears_up_after_a_stop_that_followed_the_commit(spark, table, rows, monkeypatch):
+    table.replace(rows((FIRST, 1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_retire", lambda *arguments: None)
+        table.replace(rows((FIRST, 2)), Load("feed"))
+    Table(spark, table.path, table.partition_by).replace(rows((FIRST, 3)), Load("feed"))
+    assert plain_read(table) == [(FIRST, 2)]
+
+
+def test_small_layers_are_merged_without_rewriting_a_large_one(spark, table, rows):
+    table.replace(spark.range(20_000).select(F.lit(FIRST).alias("day"), F.xxhash64("id").alias("n")))
+    (base,) = table.folders()
+    for number in range(4):
+        table.add_layer(rows((FIRST, number)), max_layers=3)
+    assert table.layers() <= 3 and base in table.folders() and len(plain_read(table)) == 20_004
+
+
 def test_a_failed_write_leaves_the_old_table(table, rows):
     table.replace(rows((FIRST, 1)))
     broken = rows((FIRST, 1), (SECOND, 0)).withColumn("n", F.when(F.col("n") > 0, 5).otherwise(F.raise_error("failed")))
@@ -61,7 +103,7 @@ def test_a_stop_between_the_files_and_the_commit_leaves_the_old_table(table, row
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Files, "move", stop)
         table.append(rows((FIRST, 2)))
-    assert tuples(table.read()) == [(FIRST, 1)]
+    assert tuples(table.read()) == plain_read(table) == [(FIRST, 1)]
     table.append(rows((FIRST, 2)))
     assert tuples(table.read()) == [(FIRST, 1), (FIRST, 2)]
 
@@ -86,7 +128,7 @@ def test_a_merge_rewrites_only_the_partitions_it_changes(spark, tmp_path, rows):
 
     changes = rows((SECOND, 10), (None, 20))
     table.merge(changes, lambda both: both.groupBy("day").agg(F.sum("n").alias("n")), None, [SECOND, None])
-    assert tuples(table.read()) == [(FIRST, 1), (SECOND, 12), (None, 23)]
+    assert tuples(table.read()) == plain_read(table) == [(FIRST, 1), (SECOND, 12), (None, 23)]
     assert tuples(table.read([None])) == [(None, 23)]
     assert untouched and untouched < set(table.folders())
 
@@ -94,10 +136,10 @@ def test_a_merge_rewrites_only_the_partitions_it_changes(spark, tmp_path, rows):
 def test_a_writer_that_was_overtaken_fails_and_overwrites_nothing(spark, table, rows, monkeypatch):
     publish = Files.publish_text
 
-    def overtake(files, *arguments):
+    def overtake(*arguments):
         monkeypatch.undo()
         Table(spark, table.path).replace(rows((SECOND, 2)))
-        publish(files, *arguments)
+        publish(*arguments)
 
     monkeypatch.setattr(Files, "publish_text", overtake)
     with pytest.raises(FileExistsError):
