@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 1024
+FILTER_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,6 +21,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling ``rows``, keep those whose ``key`` is in ``wanted``, and a few others by chance.
+
+    The wanted keys are broadcast as a Bloom filter: at most ``FILTER_WORDS`` words, with two bits of one word per key.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 12), FILTER_WORDS)
+    low, high = (F.pmod(F.shiftright(hashed, shift), 64).cast("int") for shift in (0, 6))
+    one = F.lit(1).cast("bigint")
+    bits = F.call_function("shiftleft", one, low).bitwiseOR(F.call_function("shiftleft", one, high))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group without gathering the group in one task, as a window would."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
@@ -32,20 +47,28 @@ def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
 
 def tiled_pairs(
-    members: DataFrame, keys: Sequence[str], size: str, side: int = TILE_SIDE, leading: Column | None = None
+    members: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    side: int = TILE_SIDE,
+    leading: Column | None = None,
+    unordered: bool = False,
 ) -> DataFrame:
-    """Match the members of each group, as structs ``a`` and ``b``. Given ``leading``, ``a`` must meet it.
+    """Match the members of each group, as structs ``a`` and ``b``.
 
-    Column ``size`` holds the size of the row's group. A group larger than ``side`` is joined as a
+    Given ``leading``, ``a`` must meet it. If ``unordered``, two different members are matched in one order only, and
+    none with itself. Column ``size`` holds the size of the row's group. A group larger than ``side`` is joined as a
     grid of tiles that go to different tasks. The output is still quadratic in the group's size, so
     callers first reduce their groups to the members that have to be compared.
     """
     member = F.struct(*(name for name in members.columns if name not in (*keys, size)))
-    strips = F.ceil(F.col(size) / side)
-    own_strip = F.pmod(F.xxhash64(member), strips)
-    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
+    first, last = F.lit(0), F.ceil(F.col(size) / side) - 1
+    own_strip = F.pmod(F.xxhash64(member), last + 1)
+    onward = F.explode(F.sequence(own_strip if unordered else first, last))
+    backward = F.explode(F.sequence(first, own_strip if unordered else last))
     leaders = members if leading is None else members.where(leading)
-    left = leaders.select(*keys, member.alias("a"), own_strip.alias("_x"), every_strip.alias("_y"))
-    right = members.select(*keys, member.alias("b"), every_strip.alias("_x"), own_strip.alias("_y"))
+    left = leaders.select(*keys, member.alias("a"), own_strip.alias("_x"), onward.alias("_y"))
+    right = members.select(*keys, member.alias("b"), backward.alias("_x"), own_strip.alias("_y"))
     # Size estimates ignore the copies that explode makes, so rule out a broadcast.
-    return left.join(right.hint("merge"), [*keys, "_x", "_y"]).select(*keys, "a", "b")
+    pairs = left.join(right.hint("merge"), [*keys, "_x", "_y"])
+    return (pairs.where("_x < _y OR a < b") if unordered else pairs).select(*keys, "a", "b")

@@ -2,37 +2,107 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shoptally.functions.utc import HOUR, WEEK, shifted, slot_number, slot_start
+from shoptally.operators.joins import probable_matches
 from shoptally.sinks.table import Load, Table
 
 BATCHES_PER_FOLD = 256
 OPEN_HOURS = 5
+KEY_BUCKETS_SETTING = "spark.shoptally.keyBuckets"
+
+_KEY_RANGES = 32
 
 
 class Journal:
-    """A table that only grows. Its latest batches are folded into large files whenever enough have piled up."""
+    """A table that only grows. Its latest batches are folded into large files whenever enough have piled up.
+
+    With a ``key``, a column without nulls, files are sorted by it and rows can be looked up by it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, batches_per_fold: int = BATCHES_PER_FOLD):
+    def __init__(
+        self, spark: SparkSession, path: str, batches_per_fold: int = BATCHES_PER_FOLD, key: str | None = None
+    ):
         self.table = Table(spark, path, partition_by="part", regroup=False)
-        self._batches_per_fold = batches_per_fold
+        self._batches_per_fold, self._key = batches_per_fold, key
 
     def read(self) -> DataFrame:
         return self.table.read().drop("part")
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The journal's rows that share their key with one of ``rows``, and a few others. They are not shuffled."""
+        known = self.read()
+        if isinstance(rows.schema[self._key].dataType, IntegralType):
+            known = known.where(_in_ranges_of(rows, F.col(self._key)))
+        return probable_matches(known, rows, self._key)
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the journal doesn't hold."""
+        if not self.table.exists():
+            return rows
+        return rows.join(self.read_near(rows).select(self._key), self._key, "left_anti").select(*rows.columns)
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. A row is rewritten once at most, when its batch is folded."""
         if self.table.layers(["recent"]) + 1 < self._batches_per_fold:
-            self.table.append(rows.withColumn("part", F.lit("recent")), load)
+            self.table.append(self._as_part(rows, "recent"), load)
         else:
             self.table.merge(rows, self._fold, load, ["recent"])
 
-    @staticmethod
-    def _fold(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance").withColumn("part", F.lit("folded"))
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return self._as_part(rows.repartitionByRange(self._key) if self._key else rows.hint("rebalance"), "folded")
+
+    def _as_part(self, rows: DataFrame, part: str) -> DataFrame:
+        rows = rows.withColumn("part", F.lit(part))
+        return rows.sortWithinPartitions("part", self._key) if self._key else rows
+
+
+def _in_ranges_of(rows: DataFrame, key: Column) -> Column:
+    """A few ranges that cover the rows' keys, so that Parquet's statistics skip the files between stragglers."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((highest - lowest) // _KEY_RANGES).bit_length())
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges))
+
+
+class Buckets:
+    """A table that is divided by the hash of a key, so that a change to some keys leaves the other files alone.
+
+    The number of buckets is ``spark.shoptally.keyBuckets`` when the table is created, by default a quarter of the
+    cores and at least four. The name of the partition column records it.
+    """
+
+    _PREFIX = "bucket_of_"
+
+    def __init__(self, spark: SparkSession, path: str):
+        wanted = spark.conf.get(KEY_BUCKETS_SETTING, None) or max(spark.sparkContext.defaultParallelism // 4, 4)
+        recorded = (name for name in Table(spark, path).columns() if name.startswith(self._PREFIX))
+        self.column = next(recorded, f"{self._PREFIX}{wanted}")
+        self.count = int(self.column.removeprefix(self._PREFIX))
+        self.table = Table(spark, path, partition_by=self.column)
+
+    def number(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), self.count)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(self.column)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
+        """Delete the rows that match one of ``keys`` and add ``rows``. The first key column decides the bucket."""
+        bucket = self.number(keys.columns[0])
+        touched = self.table.partitions_of(keys.withColumn(self.column, bucket))
+        rows = rows.withColumn(self.column, bucket)
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read(touched).join(keys, keys.columns, "left_anti"))
+        self.table.replace_partitions(touched, rows, load)
 
 
 def hours_of(rows: DataFrame, time: str, before: timedelta = timedelta()) -> range:
