@@ -1,13 +1,15 @@
 """Raw click events: text files with one JSON object per line."""
 
+import re
 import secrets
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shoptally.files import Files
+
 RANKING_FIELDS = ("event_type", "category_id", "product_id", "address_name")
 
 # Why a line is not an event.
@@ -18,17 +20,29 @@ NOT_OBJECT = "not_object"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 # A JSON key that no input contains, because it is drawn at random.
 _SEAL = f"seal_{secrets.token_hex(8)}"
+# A comma, unless it stands in a pattern's braces.
+_SEPARATOR = re.compile(r",(?![^{]*})")
+_STRING_OR_FRACTION = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]++[.eE][-+.eE0-9]++)'
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line in the given files, folders or patterns."""
-    try:
-        text = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"no input at {path}") from error
-        raise
-    return _as_lines(text)
+    """The ``file_name`` and ``line_text`` of every line in the files that ``input_paths`` finds."""
+    return _as_lines(spark.read.text(input_paths(spark, path), lineSep="\n", recursiveFileLookup=True))
+
+
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The ``file_name`` of every file that ``read_lines`` has lines from, without reading any."""
+    files = spark.read.load(input_paths(spark, path), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def input_paths(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """Files, folders of any depth and patterns, from a list or a comma-separated text. Each must hold a file."""
+    paths = _SEPARATOR.split(path) if isinstance(path, str) else list(path)
+    for single in paths or [""]:
+        if not single or not Files(spark, single).has_files(single):
+            raise FileNotFoundError(f"no input at {single or 'an empty path'}")
+    return paths
 
 
 def stream_lines(reader: DataStreamReader, folder: str) -> DataFrame:
@@ -45,7 +59,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> Dat
 
     A line is an event, with a null fault, if it holds exactly one JSON object. Field names match
     exactly and a repeated name has its last value. Absent fields and JSON nulls give null; other
-    values that are not strings give their compact JSON text.
+    values that are not strings give their compact JSON text, with every number as it was written.
     """
     text, parsed = F.col("line_text"), F.col("_parsed")
     members = ", ".join(f"{field}: string" for field in (*fields, _SEAL))
@@ -61,8 +75,21 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = RANKING_FIELDS) -> Dat
         .when(as_text["damage"].isNull() & F.get(as_text[_SEAL], 1).startswith(f'{{"{_SEAL}"'), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
-    found = (F.when(is_event, value[field]).alias(field) for field in fields)
-    return with_parse.select(*lines.columns, *found, fault.alias("fault"))
+    # Spark's parser passes numbers with a fraction or an exponent through a double, which always shows.
+    values = F.concat_ws(" ", *(value[field] for field in fields))
+    maybe_rounded = (values.contains(".") & values.rlike(r"[0-9]\.[0-9]")) | values.contains("Infinity")
+    event = F.when(maybe_rounded, _parse_exactly(text, fields)).otherwise(value.dropFields(_SEAL))
+    judged = with_parse.withColumn("_event", F.explode(F.array(F.when(is_event, event))))
+    return judged.select(*lines.columns, "_event.*", fault.alias("fault"))
+
+
+def _parse_exactly(event: Column, fields: Sequence[str]) -> Column:
+    """The fields of a valid object. Its fractions are disguised as sealed strings while it is parsed."""
+    marked = F.regexp_replace(event, _STRING_OR_FRACTION, f'$1"{_SEAL}$2{_SEAL}"')
+    disguised = F.replace(marked, F.lit(f'"{_SEAL}{_SEAL}"'))
+    parsed = F.from_json(disguised, ", ".join(f"{field} string" for field in fields))
+    sealed_number = f'"?{_SEAL}(.*?){_SEAL}"?'
+    return F.struct(*(F.regexp_replace(parsed[field], sealed_number, "$1").alias(field) for field in fields))
 
 
 def _parse_sealed(text: Column, element_type: str) -> Column:

@@ -38,6 +38,18 @@ def test_values_are_read_as_text(spark):
     assert parse(spark, expected) == {text: (value, None) for text, value in expected.items()}
 
 
+def test_numbers_keep_every_digit(spark):
+    numbers = ["12345678901234567890.5", "12345678901234567891.5", "12345678.5", "1e400", "-1.50", "2E-3"]
+    expected = {f'{{"a":{number}}}': number for number in numbers} | {
+        '{"a":1.10,"a":2.20}': "2.20",
+        '{"b":"\\"1.0\\\\", "a" : 3.30 }': "3.30",
+        '{"a":"price: 1.50, \\"2.50\\""}': 'price: 1.50, "2.50"',
+        '{"a":{"b": [1.10, "2.20", "", 3]}}': '{"b":[1.10,"2.20","",3]}',
+        json.dumps({"b": "\n" * 50_000, "a": 0.25}): "0.25",
+    }
+    assert parse(spark, expected) == {text: (value, None) for text, value in expected.items()}
+
+
 def test_lines_that_are_not_exactly_one_object_have_a_fault(spark):
     faults = {
         BLANK: ["", " \t\r"],
