@@ -1,12 +1,15 @@
 """Changing the keyed cell store in bulk."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptally.operators.counting import count_area_views
+from shoptally.plans.audits.store import area_views_cell_changes
 from shoptally.scratch import scratch_folder
-from shoptally.sinks.cells import COUNTS_FAMILY, keyed_pair_cells, with_pair_key
+from shoptally.sinks.cells import AREA_VIEWS_TABLE, COUNTS_FAMILY, keyed_pair_cells, with_pair_key
 from shoptally.sinks.store import ADDRESS, CellStore
 from shoptally.sinks.table import Table
+from shoptally.sinks.wide_column import StoreClient, apply_cell_changes, configured_client, delivery_status, has_row_key
 from shoptally.sources.tables import read_events, read_table, spread
 
 
@@ -41,3 +44,20 @@ def area_views_cell_export(spark: SparkSession, data_dir: str, output: str | Non
     table = Table(spark, output or scratch_folder(spark, "cell-export"))
     table.replace(keyed_pair_cells(pairs, COUNTS_FAMILY).sortWithinPartitions("row_key", "qualifier"))
     return table.read()
+
+
+def external_store_apply_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, client: StoreClient | None = None
+) -> DataFrame:
+    """Bring ``area_views`` in a live store up to date by putting and deleting only the cells that differ.
+
+    ``stored_cells`` says what the store holds. The changes are written to a table first, so that every retry sends
+    the same ones, and are returned with a ``status``. The store is ``client``, or else that at
+    ``spark.shoptally.storeUrl``. With neither this is a dry run, and the status says so.
+    """
+    client = client or configured_client(spark)
+    table = Table(spark, output or scratch_folder(spark, "cell-changes"))
+    table.replace(area_views_cell_changes(spark, data_dir))
+    cells = table.read().withColumns({"family": F.lit(COUNTS_FAMILY), "value": F.col("new_value")})
+    apply_cell_changes(cells.where(has_row_key()), client, AREA_VIEWS_TABLE)
+    return table.read().select("*", delivery_status(client))

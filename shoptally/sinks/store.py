@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators.ranking import first_per_group
-from shoptally.sinks.incremental import Journal
-from shoptally.sinks.table import Load, Table
+from shoptally.sinks.incremental import Buckets, Journal
+from shoptally.sinks.table import MAX_LAYERS, Load
 
 ADDRESS = ("store_table", "row_key", "column_family", "qualifier")
-MAX_LAYERS = 8
 
 _VERSION = ("issued_at", "put_id", "position")
 
@@ -53,18 +52,20 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 
 class CellStore:
-    """The store at ``path``. Each of its tables has its own files, which changes to others leave alone."""
+    """The store at ``path``. Each table is divided into buckets of row keys, and a put touches only its own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.cells = Table(spark, f"{path}/cells", partition_by="folder", regroup=False)
-        self.refused = Journal(spark, f"{path}/refused_puts")
+        self._buckets = Buckets(spark, f"{path}/cells")
+        self.cells = self._buckets.table
+        self.refused = Journal(spark, f"{path}/refused_puts", key="put_id")
 
     def read(self) -> DataFrame:
-        """All cells, with ``issued_at`` and ``put_id`` of the put that set them. Only layered tables are shuffled."""
-        folders = self.cells.partitions()
-        layered = {folder for folder in folders if self.cells.layers([folder]) > 1}
-        settled = self.cells.read(set(folders) - layered).drop("folder")
-        return settled.unionByName(latest_cells(self.cells.read(layered).drop("folder"))) if layered else settled
+        """All cells, with ``issued_at`` and ``put_id`` of the put that set them. Only layered buckets are shuffled."""
+        layered = self.cells.partitions(min_layers=2)
+        cells = self.cells.read(set(self.cells.partitions()).difference(layered))
+        if layered:
+            cells = cells.unionByName(latest_cells(self.cells.read(layered)))
+        return cells.drop(self._buckets.column)
 
     def initialize(self, cells: DataFrame) -> None:
         """Create the store from existing cells, unless it exists already."""
@@ -72,34 +73,32 @@ class CellStore:
             unversioned = (
                 F.lit(None).cast(kind).alias(name) for name, kind in zip(_VERSION, ("timestamp", "bigint", "int"))
             )
-            self.cells.replace(_with_folder(cells.select(*ADDRESS, *unversioned, "cell_value")))
+            self.cells.replace(self._placed(cells.select(*ADDRESS, *unversioned, "cell_value")))
 
     def replace_tables(self, puts: DataFrame) -> None:
         """Empty every table that a put names, valid or not, and fill it from the valid puts alone."""
-        self.refused.append(refused_puts(puts))
-        self.cells.replace_partitions(_folders_of(puts), _with_folder(latest_cells(put_cells(puts))))
+        self._set_aside(puts)
+        named = puts.select("store_table").distinct().select(_folder_name()).collect()
+        emptied = [f"{bucket}-{name}" for (name,) in named for bucket in range(self._buckets.count)]
+        self.cells.replace_partitions(emptied, self._placed(latest_cells(put_cells(puts))))
 
     def put(self, puts: DataFrame, load: Load | None = None, max_layers: int = MAX_LAYERS) -> None:
-        """Apply the valid puts and set the others aside.
+        """Apply the valid puts and set the others aside, each once however often it is offered.
 
         Puts are written as a layer that ``read`` lays over the older cells, so a small batch costs
-        little however large the store is. Tables are rewritten once they exceed ``max_layers``.
+        little however large the store is. A bucket is compacted when it would exceed ``max_layers``.
         """
-        self.refused.append(refused_puts(puts), load)
-        folders, changes = _folders_of(puts), put_cells(puts)
-        if self.cells.layers(folders) < max_layers:
-            self.cells.append(_with_folder(latest_cells(changes)), load)
-        else:
-            merged = latest_cells(self.cells.read(folders).drop("folder").unionByName(changes))
-            self.cells.replace_partitions(folders, _with_folder(merged), load)
+        self._set_aside(puts, load)
+        self.cells.add_layer(self._placed(put_cells(puts)), load, latest_cells, max_layers)
 
+    def _set_aside(self, puts: DataFrame, load: Load | None = None) -> None:
+        self.refused.append(self.refused.unknown(refused_puts(puts)).distinct(), load)
 
-def _with_folder(rows: DataFrame) -> DataFrame:
-    """A table's folder has the table's name, or a digest of it if the name isn't safe on every file system."""
-    name = F.col("store_table")
-    folder = F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), name).otherwise(F.concat(F.lit("x-"), F.sha2(name, 256)))
-    return rows.withColumn("folder", folder)
+    def _placed(self, cells: DataFrame) -> DataFrame:
+        return cells.withColumn(self._buckets.column, F.concat_ws("-", self._buckets.number("row_key"), _folder_name()))
 
 
-def _folders_of(puts: DataFrame) -> list[str]:
-    return [row.folder for row in _with_folder(puts.select("store_table").distinct()).collect()]
+def _folder_name() -> Column:
+    """The table's name, or a digest of it if the name isn't safe on every file system."""
+    name = F.col("store_table")
+    return F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), name).otherwise(F.concat(F.lit("x-"), F.sha2(name, 256)))

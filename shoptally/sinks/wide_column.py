@@ -3,7 +3,7 @@
 import base64
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.error import HTTPError
@@ -12,13 +12,14 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Send this module's clients along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_REQUEST = 500
+STORE_URL_SETTING = "spark.shoptally.storeUrl"
 
 
 class StoreClient(Protocol):
@@ -30,6 +31,9 @@ class StoreClient(Protocol):
     def put_rows(self, table: str, rows: Sequence[dict]) -> None:
         """Write rows, each a ``row_key`` and its ``cells`` of ``family``, ``qualifier`` and ``value``."""
 
+    def delete_cells(self, table: str, rows: Sequence[dict]) -> None:
+        """Delete the named cells of each row, and no others. A cell that is absent is no error."""
+
 
 @dataclass(frozen=True)
 class RestGateway:
@@ -39,11 +43,7 @@ class RestGateway:
     timeout_seconds: float = 120
 
     def recreate_table(self, table: str, families: Sequence[str]) -> None:
-        try:
-            self._send("DELETE", table, "schema")
-        except HTTPError as error:
-            if error.code != 404:
-                raise
+        self._delete(table, "schema")
         self._send("PUT", table, "schema", {"name": table, "ColumnSchema": [{"name": name} for name in families]})
 
     def put_rows(self, table: str, rows: Sequence[dict]) -> None:
@@ -60,6 +60,18 @@ class RestGateway:
         # The gateway takes the row keys from the body and ignores the one in the path.
         self._send("PUT", table, "batch", {"Row": encoded})
 
+    def delete_cells(self, table: str, rows: Sequence[dict]) -> None:
+        for row in rows:
+            columns = ",".join(quote(f"{cell['family']}:{cell['qualifier']}", safe=":") for cell in row["cells"])
+            self._delete(table, f"{quote(row['row_key'], safe='')}/{columns}")
+
+    def _delete(self, table: str, resource: str) -> None:
+        try:
+            self._send("DELETE", table, resource)
+        except HTTPError as error:
+            if error.code != 404:
+                raise
+
     def _send(self, method: str, table: str, resource: str, body: dict | None = None) -> None:
         request = Request(
             f"{self.url.rstrip('/')}/{quote(table, safe=':')}/{resource}",
@@ -79,6 +91,26 @@ class DryRun:
     def put_rows(self, table: str, rows: Sequence[dict]) -> None:
         pass
 
+    def delete_cells(self, table: str, rows: Sequence[dict]) -> None:
+        pass
+
+
+def configured_client(spark: SparkSession) -> StoreClient:
+    """The gateway at ``spark.shoptally.storeUrl``; without that setting, a dry run."""
+    url = spark.conf.get(STORE_URL_SETTING, None)
+    return RestGateway(url) if url else DryRun()
+
+
+def has_row_key() -> Column:
+    """A wide-column store has no row with an empty key."""
+    return F.col("row_key") != ""
+
+
+def delivery_status(client: StoreClient) -> Column:
+    """What has become of a cell that was offered to the client."""
+    sent = "dry_run" if isinstance(client, DryRun) else "published"
+    return F.when(has_row_key(), sent).otherwise("refused").alias("status")
+
 
 def _base64(text: str) -> str:
     return base64.b64encode(text.encode()).decode()
@@ -90,19 +122,33 @@ def publish_cells(
     table: str,
     families: Sequence[str],
     rows_per_request: int = ROWS_PER_REQUEST,
+    recreate: bool = True,
 ) -> int:
-    """Drop and recreate ``table``, put ``cells`` into it, and return the number of rows written.
+    """Put ``cells`` into ``table``, and return the number of rows written.
 
-    The old table is gone from the first step on, so pass cells that are already computed and stored.
-    A row's cells travel in one put, and a retried task only repeats its puts. Any error fails the call.
+    With ``recreate`` the table is first dropped and created anew, so pass cells that are already computed and
+    stored. Without it the table must exist, and its other cells stay. A row's cells travel in one put, and a
+    retried task only repeats its puts. Any error fails the call.
     """
+    if recreate:
+        client.recreate_table(table, families)
+    return _send_rows(cells, ["family", "qualifier", "value"], client.put_rows, table, rows_per_request)
+
+
+def apply_cell_changes(changes: DataFrame, client: StoreClient, table: str) -> None:
+    """Put each cell that has a ``value`` and delete each that has none. Applying them again does no harm."""
+    publish_cells(changes.where(F.isnotnull("value")), client, table, [], recreate=False)
+    _send_rows(changes.where(F.isnull("value")), ["family", "qualifier"], client.delete_cells, table, ROWS_PER_REQUEST)
 
-    def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _send_rows(
+    cells: DataFrame, fields: list[str], send: Callable[[str, list[dict]], None], table: str, rows_per_request: int
+) -> int:
+    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), rows_per_request):
-                client.put_rows(table, batch.slice(start, rows_per_request).to_pylist())
-            yield pa.record_batch({"written": [len(batch)]})
+                send(table, batch.slice(start, rows_per_request).to_pylist())
+            yield pa.record_batch({"sent": [len(batch)]})
 
-    rows = cells.groupBy("row_key").agg(F.collect_list(F.struct("family", "qualifier", "value")).alias("cells"))
-    client.recreate_table(table, families)
-    return rows.mapInArrow(put_batches, "written bigint").agg(F.sum("written")).first()[0] or 0
+    rows = cells.groupBy("row_key").agg(F.collect_list(F.struct(*fields)).alias("cells"))
+    return rows.mapInArrow(send_batches, "sent bigint").agg(F.sum("sent")).first()[0] or 0

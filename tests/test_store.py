@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptally.jobs.rankings import BOTH, external_store_publish, publish_rankings, run_rankings
-from shoptally.jobs.store import area_views_cell_export
+from shoptally.jobs.store import area_views_cell_export, external_store_apply_changes
 from shoptally.sinks import wide_column
 from shoptally.sinks.store import CellStore
 from shoptally.sinks.table import Table
@@ -22,7 +22,7 @@ from shoptally.sinks.wide_column import RestGateway, publish_cells
 from shoptally.sources.tables import SCHEMAS
 from shoptally.statements import sql_statement
 from tests.comparing import in_order, run_sql, tuples
-from tests.shops import at, frame, put, write_lines
+from tests.shops import at, event, frame, put, write_lines
 
 
 @pytest.fixture
@@ -62,6 +62,22 @@ def test_the_latest_put_wins_in_whatever_order_puts_arrive(store, puts, max_laye
     assert tuples(store.refused.read().select("put_id", "reason")) == [(3, "null_value")]
 
 
+@pytest.mark.parametrize("max_layers", [1, 8])
+def test_a_put_of_one_row_leaves_the_other_buckets_alone(store, puts, max_layers):
+    store.put(puts(*(put(number, f"k{number}", {"a": "1"}) for number in range(40))), max_layers=1)
+    before = set(store.cells.folders())
+    store.put(puts(put(99, "k7", {"a": "2"})), max_layers=max_layers)
+    after = set(store.cells.folders())
+    assert len(before) == 5 and len(after - before) == 1 and len(before - after) == (max_layers == 1)
+
+
+@pytest.mark.parametrize("change", [CellStore.put, CellStore.replace_tables])
+def test_a_rerun_sets_no_put_aside_again(store, puts, change):
+    for batch in ([1, 1], [1, 2]):
+        change(store, puts(*(put(put_id, None, {"a": "refused"}) for put_id in batch)))
+    assert tuples(store.refused.read().select("put_id")) == [(1,), (2,)]
+
+
 def test_replacing_a_table_leaves_nothing_stale_and_other_tables_alone(store, puts):
     others = {folder for folder in store.cells.folders() if folder.endswith("other")}
     store.replace_tables(puts(put(1, "n", {"a": "new"}), put(2, "k", {"a": "new"}, store_table="Created/1")))
@@ -86,7 +102,9 @@ def test_a_failed_change_leaves_the_old_store(store, puts, change, monkeypatch):
 
 
 def test_exported_files_are_sorted_and_their_key_ranges_do_not_overlap(spark, awkward_shop, as_if_large, tmp_path):
-    area_views_cell_export(spark, awkward_shop, str(tmp_path))
+    for _ in range(2):
+        exported = area_views_cell_export(spark, awkward_shop, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == exported.count()
     (folder,) = Table(spark, str(tmp_path)).folders()
     files = [pq.read_table(path, partitioning=None).to_pylist() for path in sorted(Path(folder).glob("*.parquet"))]
     assert len(files) > 1
@@ -108,6 +126,9 @@ class RecordingClient:
     def put_rows(self, table, rows):
         (self.folder / table / uuid.uuid4().hex).write_text(json.dumps(rows))
 
+    def delete_cells(self, table, rows):
+        self.put_rows(table, rows)
+
     def requests(self, table) -> list[list[dict]]:
         return [json.loads(path.read_text()) for path in (self.folder / table).iterdir()]
 
@@ -128,6 +149,24 @@ def test_rows_are_published_whole_and_in_bounded_requests(spark, tmp_path):
     assert all(len(row["cells"]) == 2 for request in client.requests("t") for row in request)
 
 
+def test_changes_are_put_and_deleted_without_dropping_the_table(spark, shop, tmp_path):
+    stored = [("Np", "counts", "area", "N"), ("Np", "counts", "viewCount", "9"), ("gone", "counts", "area", "G")]
+    data_dir = shop(
+        shop_events=[event(address_name="N", product_id="p"), event(address_name="", product_id="")],
+        stored_cells=[("area_views", *cell) for cell in (*stored, ("gone", "audit", "remark", "stays"))],
+    )
+    (tmp_path / "area_views").mkdir()
+    client = RecordingClient(tmp_path)
+    receipt = external_store_apply_changes(spark, data_dir, client=client)
+    assert client.cells("area_views") == [
+        ("Np", "counts", "product_id", "p"),
+        ("Np", "counts", "viewCount", "1"),
+        ("gone", "counts", "area"),
+    ]
+    assert not (tmp_path / "area_views.families").exists()
+    assert tuples(receipt.groupBy("status").count()) == [("published", 3), ("refused", 3)]
+
+
 def test_a_failed_put_fails_the_publication(spark, tmp_path):
     class Unreachable(RecordingClient):
         def put_rows(self, table, rows):
@@ -161,7 +200,7 @@ def test_without_a_store_the_publication_is_a_dry_run_of_both_tables(spark, smal
 
 
 @pytest.mark.parametrize("status_of_drop", [200, 404, 500])
-def test_the_rest_gateway_drops_creates_and_puts(monkeypatch, status_of_drop):
+def test_the_rest_gateway_drops_creates_puts_and_deletes(monkeypatch, status_of_drop):
     sent = []
 
     def urlopen(request, timeout):
@@ -184,3 +223,6 @@ def test_the_rest_gateway_drops_creates_and_puts(monkeypatch, status_of_drop):
         ("PUT", "http://store.invalid/top3/schema", {"name": "top3", "ColumnSchema": [{"name": "f"}]}),
         ("PUT", "http://store.invalid/top3/batch", {"Row": [{"key": key, "Cell": [{"column": column, "$": value}]}]}),
     ]
+    gateway.delete_cells("top3", [{"row_key": "a/é", "cells": [{"family": "f", "qualifier": name} for name in "ab"]}])
+    deleted = ("DELETE", "http://store.invalid/top3/a%2F%C3%A9/f:a,f:b", None)
+    assert (sent[-1] == deleted) == (status_of_drop == 200)
