@@ -3,13 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
-from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, VIEW, is_type, stage_counts
+from shoptally.functions.funnel import COUNT_COLUMNS, STAGES, VIEW, is_type, stage_counts, stage_sums
 from shoptally.operators.counting import of_type
+from shoptally.operators.joins import lookup
 from shoptally.plans.rankings.areas import leading_products
 from shoptally.plans.rankings.categories import leading_categories
 from shoptally.scratch import scratch_folder, stage
@@ -22,13 +24,12 @@ from shoptally.sinks.cells import (
     category_cells,
 )
 from shoptally.sinks.table import Load, Table
-from shoptally.sinks.wide_column import DryRun, RestGateway, StoreClient, publish_cells
+from shoptally.sinks.wide_column import StoreClient, configured_client, delivery_status, has_row_key, publish_cells
 from shoptally.sources.json_lines import BLANK, parse_lines, read_lines
-from shoptally.sources.replay import land_lines
-from shoptally.sources.tables import read_table
+from shoptally.sources.replay import land_archive
 
 SET_ASIDE_TABLE = "set_aside_lines"
-STORE_URL_SETTING = "spark.shoptally.storeUrl"
+MANIFEST_TABLE = "manifest"
 
 
 class BadLineError(ValueError):
@@ -78,17 +79,27 @@ AREAS = Ranking(
 BOTH = (CATEGORIES, AREAS)
 
 
-def tally_lines(lines: DataFrame, rankings: Sequence[Ranking]) -> tuple[dict[Ranking, DataFrame], DataFrame]:
+class Tally(NamedTuple):
+    """The ``counts`` of each ranking, the ``bad_lines``, and, if asked for, a ``manifest`` of the files."""
+
+    counts: dict[Ranking, DataFrame]
+    bad_lines: DataFrame
+    manifest: DataFrame | None
+
+
+def tally_lines(lines: DataFrame, rankings: Sequence[Ranking], manifest: bool = False) -> Tally:
     """The counts of each ranking, and the lines that are neither events nor blank.
 
     Parsing is nearly all of the work, so everything comes from one pass and one shuffle. A line is
     counted once for each table that it matters to, by that table's keys. Equal bad lines of a file
-    therefore appear once, with their number of ``copies``.
+    therefore appear once, with their number of ``copies``. For a ``manifest`` all is counted per file.
     """
     matters = {ranking.table: is_type(*ranking.event_types) for ranking in rankings}
     keys = {ranking.table: ranking.keys() for ranking in rankings}
     matters[SET_ASIDE_TABLE] = F.col("fault") != BLANK
-    keys[SET_ASIDE_TABLE] = {name: F.col(name) for name in ("file_name", "line_text", "fault")}
+    keys[SET_ASIDE_TABLE] = {name: F.col(name) for name in ("line_text", "fault")}
+    if manifest:
+        matters[MANIFEST_TABLE], keys[MANIFEST_TABLE] = F.lit(True), {"is_event": F.isnull("fault")}
 
     table = F.col("table")
     own_keys = (F.when(table == owner, key).alias(name) for owner in keys for name, key in keys[owner].items())
@@ -96,12 +107,30 @@ def tally_lines(lines: DataFrame, rankings: Sequence[Ranking]) -> tuple[dict[Ran
         parse_lines(lines, ["event_type", *(field for ranking in rankings for field in ranking.fields)])
         .withColumn("table", F.explode(F.array(*(F.when(condition, name) for name, condition in matters.items()))))
         .where(table.isNotNull())
-        .groupBy(table, *own_keys)
+        .groupBy(table, F.when((table == SET_ASIDE_TABLE) | manifest, F.col("file_name")).alias("file_name"), *own_keys)
         .agg(*stage_counts(), F.count("*").alias("copies")),
         "tally",
     )
     counts = {ranking: tally.where(table == ranking.table) for ranking in rankings}
-    return counts, tally.where(table == SET_ASIDE_TABLE).select(*keys[SET_ASIDE_TABLE], "copies")
+    bad_lines = tally.where(table == SET_ASIDE_TABLE).select("file_name", *keys[SET_ASIDE_TABLE], "copies")
+    if not manifest:
+        return Tally(counts, bad_lines, None)
+    totals = {
+        ranking: stage(by_file.groupBy(*ranking.keys()).agg(*stage_sums()), "counts")
+        for ranking, by_file in counts.items()
+    }
+    return Tally(totals, bad_lines, _contributions(tally.where(table == MANIFEST_TABLE), counts, totals))
+
+
+def _contributions(lines: DataFrame, by_file: dict[Ranking, DataFrame], totals: dict[Ranking, DataFrame]) -> DataFrame:
+    """Per file, its ``event_count`` and, for each ranking, its views of that ranking's leaders."""
+    parts = lines.select("file_name", F.when(F.col("is_event"), F.col("copies")).alias("event_count"))
+    for ranking, counts in by_file.items():
+        keys = list(ranking.keys())
+        of_leaders = lookup(counts, ranking.rows(totals[ranking], typed=True).select(*keys), keys, "left_semi")
+        views = of_leaders.select("file_name", F.col("view_count").alias(f"{ranking.table}_views"))
+        parts = parts.unionByName(views, allowMissingColumns=True)
+    return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:])).fillna(0)
 
 
 def run_rankings(
@@ -112,13 +141,17 @@ def run_rankings(
     *,
     typed: bool = False,
     strict: bool = False,
+    manifest: bool = False,
     run_id: str | None = None,
+    name_files: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[Ranking, Table]:
     """Rank the events at ``input_path`` and replace each ranking's table under ``output``.
 
-    The input is parsed once for all rankings. Blank lines are skipped; other lines that are no event
-    go to the table ``set_aside_lines``, or, if ``strict``, fail the run before any table is touched.
-    Tables hold keyed text cells, or one typed row per place if ``typed``.
+    The input is one or more files, folders or patterns, as a list or separated by commas; one without any file
+    fails the run before a table is touched. It is parsed once for all rankings. Blank lines are skipped; other
+    lines that are no event go to the table ``set_aside_lines``, or, if ``strict``, fail the run likewise.
+    Tables hold keyed text cells, or one typed row per place if ``typed``. With ``manifest``, a table of that name
+    records what each file with any line contributed. ``name_files`` may rewrite ``file_name`` in both records.
 
     Each table is replaced whole or not at all, so a stopped run can simply be started again. Under
     the same ``run_id`` it skips the tables that it had finished.
@@ -127,15 +160,18 @@ def run_rankings(
     load = Load(f"run {run_id}") if run_id else None
     tables = {ranking: Table(spark, f"{output}/{ranking.table}") for ranking in rankings}
     unfinished = [ranking for ranking in rankings if not tables[ranking].holds(load)]
-    if not unfinished:
+    if not unfinished and not manifest:
         return tables
 
-    counts, bad_lines = tally_lines(lines, unfinished)
+    tally = tally_lines(lines, rankings if manifest else unfinished, manifest)
+    bad_lines = name_files(tally.bad_lines)
     if strict and (bad := bad_lines.first()):
         raise BadLineError(f"{bad.file_name} has a line that is no event ({bad.fault}): {bad.line_text!r:.200}")
     Table(spark, f"{output}/{SET_ASIDE_TABLE}").replace(bad_lines, load)
     for ranking in unfinished:
-        tables[ranking].replace(ranking.rows(counts[ranking], typed), load)
+        tables[ranking].replace(ranking.rows(tally.counts[ranking], typed), load)
+    if manifest:
+        Table(spark, f"{output}/{MANIFEST_TABLE}").replace(name_files(tally.manifest), load)
     return tables
 
 
@@ -157,21 +193,19 @@ def publish_rankings(tables: dict[Ranking, Table], client: StoreClient) -> DataF
     A wide-column store has no row with an empty key. Such a row, an empty product in an empty area,
     is not sent and has the status ``refused``.
     """
-    accepted = F.col("row_key") != ""
-    status = F.when(accepted, "dry_run" if isinstance(client, DryRun) else "published").otherwise("refused")
     receipts = []
     for ranking, table in tables.items():
         cells = table.read()
-        publish_cells(cells.where(accepted), client, ranking.table, [ranking.family])
-        receipts.append(cells.select(F.lit(ranking.table).alias("store_table"), "*", status.alias("status")))
+        publish_cells(cells.where(has_row_key()), client, ranking.table, [ranking.family])
+        receipts.append(cells.select(F.lit(ranking.table).alias("store_table"), "*", delivery_status(client)))
     return reduce(DataFrame.unionByName, receipts)
 
 
 def _rank_archive(
-    spark: SparkSession, data_dir: str, output: str | None, rankings: Sequence[Ranking], typed: bool = False
+    spark: SparkSession, data_dir: str, output: str | None, rankings: Sequence[Ranking], **options: bool
 ) -> dict[Ranking, Table]:
-    files = land_lines(read_table(spark, data_dir, "event_lines"))
-    return run_rankings(spark, files, output or scratch_folder(spark, "rankings"), rankings, typed=typed)
+    landing, output = land_archive(spark, data_dir), output or scratch_folder(spark, "rankings")
+    return run_rankings(spark, landing.paths, output, rankings, name_files=landing.with_archived_names, **options)
 
 
 def top_categories_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -195,10 +229,16 @@ def both_rankings_run(spark: SparkSession, data_dir: str, output: str | None = N
     return both.select("report", "area", "rank", "item_id", *COUNT_COLUMNS)
 
 
+def multi_input_run_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make both rankings from the archived files, read through several paths, and return what each file added."""
+    output = output or scratch_folder(spark, "rankings")
+    _rank_archive(spark, data_dir, output, BOTH, manifest=True)
+    return Table(spark, f"{output}/{MANIFEST_TABLE}").read()
+
+
 def external_store_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make both rankings from the archived lines and publish them to the store at ``spark.shoptally.storeUrl``.
 
     Without that setting this is a dry run, and the returned cells say so.
     """
-    url = spark.conf.get(STORE_URL_SETTING, None)
-    return publish_rankings(_rank_archive(spark, data_dir, output, BOTH), RestGateway(url) if url else DryRun())
+    return publish_rankings(_rank_archive(spark, data_dir, output, BOTH), configured_client(spark))

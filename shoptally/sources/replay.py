@@ -1,13 +1,15 @@
 """Replaying an archived table as landing files, to rerun or backfill the jobs that read files."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.files import Files
 from shoptally.functions.funnel import one_if
-from shoptally.scratch import scratch_folder
+from shoptally.scratch import scratch_folder, stage
+from shoptally.sources.tables import CATALOG_PREFIX, read_table
 
 
 def single_line() -> Column:
@@ -15,11 +17,48 @@ def single_line() -> Column:
     return F.replace("line_text", F.lit("\n"), F.lit("\r")).alias("line_text")
 
 
-def land_lines(lines: DataFrame) -> str:
-    """Write the archived lines to a new scratch folder as JSON-lines files, and return the folder."""
-    folder = f"{scratch_folder(lines.sparkSession, 'landing')}/lines"
-    lines.select(single_line()).write.text(folder)
-    return folder
+class Landing(NamedTuple):
+    """Archived lines as files: ``paths`` that together hold each once, and the ``names`` of the archived files."""
+
+    paths: list[str]
+    names: DataFrame
+
+    def with_archived_names(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_name`` from the path of a landed file into the name that its lines have in the archive."""
+        keyed = rows.withColumn("file", F.regexp_extract("file_name", "/file=([^/]*)/[^/]*$", 1)).drop("file_name")
+        return keyed.join(self.names, "file").select(*rows.columns)
+
+
+_landings: dict[tuple, Landing] = {}
+
+
+def land_archive(spark: SparkSession, data_dir: str) -> Landing:
+    """The table ``event_lines`` as compressed JSON-lines files in the shared folder, a folder per archived file.
+
+    They are written once for each application, and again only if the table's files change.
+    """
+    lines = read_table(spark, data_dir, "event_lines")
+    sources = lines.inputFiles()
+    if str(data_dir).startswith(CATALOG_PREFIX) or not sources:
+        return _land(lines)
+    files = Files(spark, sources[0])
+    version = (spark.sparkContext.applicationId, *sorted((source, *files.stamp(source)) for source in sources))
+    if version not in _landings:
+        _landings[version] = _land(lines)
+    return _landings[version]
+
+
+def _land(lines: DataFrame) -> Landing:
+    spark = lines.sparkSession
+    folder = f"{scratch_folder(spark, 'landing')}/lines"
+    # An archived name can be any text, so folders are named by its digest.
+    digest = F.md5("file_name").alias("file")
+    shelved = lines.select(F.substring(digest, 1, 1).alias("shelf"), digest, single_line())
+    shelved.hint("rebalance", F.col("file")).write.partitionBy("shelf", "file").text(folder, compression="gzip")
+    paths = [f"{folder}/{shelf}" for shelf in Files(spark, folder).names_in(folder)]
+    if not paths:
+        Files(spark, folder).publish_text(folder, "empty.jsonl", "")
+    return Landing(paths or [folder], stage(lines.select("file_name").distinct().select("*", digest), "file-names"))
 
 
 def land_in_turn(

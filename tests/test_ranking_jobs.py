@@ -3,13 +3,23 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import COUNT_COLUMNS, STAGES
-from shoptally.jobs.rankings import AREAS, BOTH, CATEGORIES, SET_ASIDE_TABLE, BadLineError, Ranking, run_rankings
+from shoptally.jobs.rankings import (
+    AREAS,
+    BOTH,
+    CATEGORIES,
+    SET_ASIDE_TABLE,
+    BadLineError,
+    Ranking,
+    run_rankings,
+    top_categories_job,
+)
 from shoptally.operators.counting import count_funnel, of_type, viewed
 from shoptally.operators.joins import lookup
 from shoptally.plans.audits.legacy import legacy_top_area_products, legacy_top_categories
@@ -17,9 +27,10 @@ from shoptally.plans.rankings.areas import top_area_products
 from shoptally.plans.rankings.categories import top_categories
 from shoptally.sinks.table import Table
 from shoptally.sources.json_lines import parse_events, read_lines
-from shoptally.sources.tables import read_events
+from shoptally.sources.replay import land_archive
+from shoptally.sources.tables import SCHEMAS, read_events
 from tests.comparing import tuples
-from tests.shops import NBSP, write_lines
+from tests.shops import NBSP, arrow_table, at, write_lines
 
 
 def category_lines(counts: dict[tuple, int]) -> list[dict]:
@@ -119,6 +130,39 @@ def test_a_missing_input_or_a_bad_line_in_strict_mode_touches_no_table(spark, tm
     run_rankings(spark, write_lines(tmp_path / "blank.jsonl", [*FUNNEL, " "]), output, strict=True)
 
 
+def test_nested_folders_and_several_paths_are_read_in_full_and_each_file_once(spark, tmp_path, output):
+    for name in ("in/top", "in/2025-03-03/a", "in/day=4/deep/b", "x", "y", "z"):
+        write_lines(tmp_path / f"{name}.jsonl", FUNNEL[:1])
+    write_lines(tmp_path / "in/blank.jsonl", [""])
+    paths = f"{tmp_path}/in,{tmp_path}/{{x,y}}.jsonl,{tmp_path}/in/top.jsonl"
+    table = run_rankings(spark, paths, output, manifest=True)[CATEGORIES]
+    assert rows_of(table)["row_key_top1"]["viewCount"] == "5"
+    manifest = {Path(name).stem: counts for name, *counts in Table(spark, f"{output}/manifest").read().collect()}
+    assert manifest == dict.fromkeys(["top", "a", "b", "x", "y"], [1, 1]) | {"blank": [0, 0]}
+
+
+def test_an_input_without_files_is_refused_and_the_old_table_stays(spark, tmp_path, output):
+    good = write_lines(tmp_path / "good.jsonl", FUNNEL)
+    table = run_rankings(spark, good, output)[CATEGORIES]
+    folders = table.folders()
+    write_lines(tmp_path / "empty/day/_SUCCESS", [])
+    for paths in (f"{tmp_path}/empty", f"{good},{tmp_path}/empty", f"{tmp_path}/*.absent", "", []):
+        with pytest.raises(FileNotFoundError):
+            run_rankings(spark, paths, output)
+    assert table.folders() == folders and len(rows_of(table)) == 3
+
+
+def test_an_archive_is_landed_once_and_its_bad_lines_name_their_archived_file(spark, shop, output):
+    data_dir = shop(event_lines=[(1, "day 1/collector=é.json", at(), "cut {")])
+    top_categories_job(spark, data_dir, output)
+    assert Table(spark, f"{output}/{SET_ASIDE_TABLE}").read().first().file_name == "day 1/collector=é.json"
+    landing = land_archive(spark, data_dir)
+    assert land_archive(spark, data_dir) is landing
+    revised = arrow_table([(1, "other", at(), "{}")], SCHEMAS["event_lines"])
+    pq.write_table(revised, f"{data_dir}/event_lines.parquet/0.parquet")
+    assert land_archive(spark, data_dir) is not landing
+
+
 def test_a_run_that_fails_between_its_tables_is_completed_by_a_restart(spark, tmp_path, output):
     old = run_rankings(spark, write_lines(tmp_path / "old.jsonl", view_lines({("N", "old"): 1})), output, BOTH)
     new_input = write_lines(tmp_path / "new.jsonl", view_lines({("N", "new"): 2}))
