@@ -1,11 +1,16 @@
 """Looking events up in the product catalog and the area directory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
-from shoptally.operators.ordered import OrderedGroups, running_max
+from shoptally.operators.ordered import OrderedGroups, next_value, running_sum
 from shoptally.operators.ranking import first_per_group
+from shoptally.scratch import stage
+
+CHANGES_PER_ROW = 32
 
 
 def with_territory(rows: DataFrame, directory: DataFrame) -> DataFrame:
@@ -18,22 +23,41 @@ def current_catalog(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["product_id"], [F.desc("valid_from"), F.desc("version_id")])
 
 
-def with_catalog_value(events: DataFrame, versions: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the catalog's ``column`` as it stood for each event's product at its ``event_time``.
+def validity_periods(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each product's longest runs of edits that agree in ``columns``, numbered from 1 as ``period``.
 
-    Edits and events share one timeline per product, along which the latest edit is carried forward.
-    A join would compare every event of a product with every edit of it.
+    ``valid_from`` and ``version_id`` are those of the run's first edit. ``valid_to`` is exclusive, and null for the
+    last period. Of edits that take effect together, only the one recorded last counts.
     """
-    edits = versions.select(
-        "product_id",
-        F.col("valid_from").alias("event_time"),
-        F.struct("valid_from", "version_id", F.col(column).alias("value")).alias("_edit"),
-    )
-    timeline = events.unionByName(edits, allowMissingColumns=True)
-    is_event = F.col("_edit").isNull()
+    entry = F.struct(*columns)
+    edits = versions.select("product_id", "valid_from", "version_id", *columns)
+    edits = first_per_group(edits, ["product_id", "valid_from"], [F.desc("version_id")])
+    latest_first = OrderedGroups(edits, ["product_id"], [-F.unix_micros("valid_from")], sized_by=versions)
+    starts = latest_first.with_columns(before=next_value(entry)).where(~entry.eqNullSafe(F.col("before")))
     return (
-        OrderedGroups(timeline, ["product_id"], ["event_time", is_event], sized_by=timeline)
-        .with_columns(**{name: running_max(F.col("_edit"))})
-        .where(is_event)
-        .select(*events.columns, F.col(name)["value"].alias(name))
+        OrderedGroups(starts.drop("before"), ["product_id"], ["valid_from"], sized_by=versions)
+        .with_columns(valid_to=next_value(F.col("valid_from")), period=running_sum(F.lit(1)))
+        .select("product_id", "valid_from", "valid_to", "version_id", *columns, "period")
     )
+
+
+def with_catalog_value(events: DataFrame, versions: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the catalog's ``column`` as it stood for each event's product at its ``event_time``.
+
+    Edits are reduced to the changes of that column, and nearly every product's changes fit in one row, so the events
+    need a single look-up and no sort. A product with very many changes has its timeline cut into stretches of about
+    their square root, and its events first look up which stretch they fall in.
+    """
+    stretch = F.ceil(F.sqrt(F.greatest(F.col("period") - CHANGES_PER_ROW, F.lit(0)))).alias("_stretch")
+    changes = F.collect_list(F.struct("valid_from", F.col(column).alias("value"))).alias("_changes")
+    stretches = validity_periods(versions, [column]).groupBy("product_id", stretch)
+    stretches = stage(stretches.agg(F.min("valid_from").alias("_start"), changes), "catalog-changes")
+
+    now, later = F.col("event_time"), stretches.where("_stretch > 0")
+    placed = events.withColumn("_stretch", F.lit(0))
+    if not later.isEmpty():
+        starts = stage(later.groupBy("product_id").agg(F.collect_list("_start").alias("_starts")), "stretches")
+        begun = F.array_size(F.filter("_starts", lambda start: start <= now))
+        placed = lookup(events, starts, ["product_id"]).withColumn("_stretch", F.coalesce(begun, F.lit(0)))
+    in_force = F.array_max(F.filter("_changes", lambda change: change.valid_from <= now))
+    return lookup(placed, stretches, ["product_id", "_stretch"]).select(*events.columns, in_force.value.alias(name))
