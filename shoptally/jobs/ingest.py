@@ -1,35 +1,76 @@
 """Loading raw JSON lines into a typed event table that is divided by day."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
 from shoptally.functions.utc import DAY, parse_utc_time, utc_date
-from shoptally.operators.joins import lookup
 from shoptally.scratch import checkpoint, scratch_folder, stage
+from shoptally.sinks.incremental import Journal
 from shoptally.sinks.table import Load, Table
-from shoptally.sources.json_lines import BLANK, RANKING_FIELDS, parse_lines
+from shoptally.sources.json_lines import BLANK, RANKING_FIELDS, list_files, parse_lines, read_lines
 from shoptally.sources.tables import read_archived_lines
 
 EVENT_FIELDS = (*RANKING_FIELDS, "user_id", "session_id", "event_time")
 
+_RUNS = "ingest"
 
-def ingest_lines(lines: DataFrame, output: str, identity: str = "line_id") -> Table:
+
+def ingest_lines(
+    lines: DataFrame,
+    output: str,
+    identity: str = "line_id",
+    keep: Callable[[DataFrame], DataFrame] = partial(stage, label="ingest"),
+) -> Table:
     """Add the events among ``lines`` to the table ``events`` under ``output``, and return that table.
 
     Events without a readable time go to the null date. Lines that are neither blank nor events go to
-    ``unreadable_lines``. A line whose ``identity`` is already in its table is skipped, so loading the
-    same input again, or after a stop, adds nothing twice. For lines straight from files, which never
-    change once they have landed, the identity is ``file_name``.
+    ``unreadable_lines``. A ledger holds the ``identity`` of all loaded lines, and those are dropped before they are
+    parsed, so loading the same input again, or after a stop, adds nothing twice. For lines straight from files,
+    which never change once they have landed, the identity is ``file_name``. ``keep`` stores intermediate results.
     """
-    return _append_parsed(stage(_parse(lines), "parsed-lines"), output, identity)
-
-
-def ingest_batch(lines: DataFrame, output: str, load: Load) -> Table:
-    """``ingest_lines`` for one of a stream's many batches. Its parsed copy is a checkpoint, which Spark can free."""
-    return _append_parsed(checkpoint(_parse(lines)), output, "file_name", load)
+    spark = lines.sparkSession
+    events, ledger = event_table(spark, output), _ledger(spark, output, identity)
+    if ledger.table.exists():
+        new = keep(ledger.unknown(keep(lines.select(identity).distinct())))
+        if new.isEmpty():
+            return events
+        lines = lines.join(new, identity, "left_semi").select(*lines.columns)
+
+    parsed = keep(_parse(lines))
+    unreadable = Journal(spark, f"{output}/unreadable_lines", key=identity)
+    unreadable.append(unreadable.unknown(parsed.where(F.isnotnull("line_text")).drop(*EVENT_FIELDS)).hint("rebalance"))
+    run = Load(_RUNS, events.loads().get(_RUNS, 0) + 1)
+    events.add_layer(_typed_events(parsed, identity), run)
+    ledger.append(parsed.select(identity).distinct(), run)
+    return events
+
+
+def ingest_files(spark: SparkSession, path: str | list[str], output: str) -> Table:
+    """``ingest_lines`` for JSON-lines files. Those that are loaded already aren't even opened."""
+    lines, ledger = read_lines(spark, path), _ledger(spark, output, "file_name")
+    if ledger.table.exists():
+        new = ledger.unknown(list_files(spark, path)).collect()
+        lines = lines.where(F.col("file_name").isin([file.file_name for file in new]))
+    return ingest_lines(lines, output, "file_name")
+
+
+def ingest_batch(lines: DataFrame, output: str) -> Table:
+    """``ingest_lines`` for one of a stream's many batches. It keeps its steps as checkpoints, which Spark can free."""
+    return ingest_lines(lines, output, "file_name", checkpoint)
+
+
+def _ledger(spark: SparkSession, output: str, identity: str) -> Journal:
+    """The identities that are loaded. It is written last, so after a stop it has to catch up with the events."""
+    events, ledger = event_table(spark, output), Journal(spark, f"{output}/loaded", key=identity)
+    last_run = Load(_RUNS, events.loads().get(_RUNS, 0))
+    if events.exists() and not ledger.table.holds(last_run):
+        ledger.append(ledger.unknown(events.read().select(identity).distinct()), last_run)
+    return ledger
 
 
 def event_table(spark: SparkSession, ingested: str) -> Table:
@@ -39,16 +80,8 @@ def event_table(spark: SparkSession, ingested: str) -> Table:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """All that both tables need, from one pass over the text: the fields, and the text of bad lines only."""
-    parsed = parse_lines(lines, EVENT_FIELDS).where(~F.col("fault").eqNullSafe(BLANK))
-    return parsed.withColumn("line_text", F.when(F.col("fault").isNotNull(), F.col("line_text")))
-
-
-def _append_parsed(parsed: DataFrame, output: str, identity: str, load: Load | None = None) -> Table:
-    bad_lines = parsed.where(F.col("fault").isNotNull()).drop(*EVENT_FIELDS).hint("rebalance")
-    _append_new(Table(parsed.sparkSession, f"{output}/unreadable_lines"), bad_lines, identity, load)
-    table = event_table(parsed.sparkSession, output)
-    _append_new(table, _typed_events(parsed, identity), identity, load)
-    return table
+    parsed = parse_lines(lines, EVENT_FIELDS)
+    return parsed.withColumn("line_text", F.when(F.col("fault") != BLANK, F.col("line_text")))
 
 
 def _typed_events(parsed: DataFrame, identity: str) -> DataFrame:
@@ -60,13 +93,6 @@ def _typed_events(parsed: DataFrame, identity: str) -> DataFrame:
     )
 
 
-def _append_new(table: Table, rows: DataFrame, identity: str, load: Load | None) -> None:
-    if table.exists():
-        loaded = table.read(table.partitions_of(rows)).select(identity).distinct()
-        rows = lookup(rows, loaded, [identity], "left_anti")
-    table.append(rows, load)
-
-
 def read_days(spark: SparkSession, ingested: str, first: date, last: date) -> DataFrame:
     """The events of those UTC dates in the event table. The files of other days aren't even listed."""
     days = [first + DAY * offset for offset in range((last - first).days + 1)]

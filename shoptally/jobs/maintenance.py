@@ -1,6 +1,6 @@
 """Keeping derived event tables small and current."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,34 +36,50 @@ def event_dedup_compaction(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def merge_weekly_loads(events: DataFrame, output: str) -> Table:
-    """Add ``events`` to the daily category counts at ``output``, one load at a time, oldest first.
+    """Merge ``events`` into the daily category counts at ``output``, one load at a time, oldest first.
 
-    A load is everything received in one UTC week. It is recorded in the same commit as its counts,
-    with its latest ``received_at``. So a load offered again is filtered out at the scan, a week that
-    wasn't over yet gets its later events next time, and a stopped run goes on with the first load that
-    is missing. Only the months that a load has events for, late ones included, are rewritten.
+    A load is everything received in one UTC week. What each has contributed is kept apart, so a load that is offered
+    again changes nothing if its counts are the same, and otherwise takes the place of its earlier revision. The
+    revision in force is recorded in the same commit as the counts, so a stopped run goes on with the first load that
+    is missing. Only the months in which a load changes something are rewritten.
     """
     table = Table(events.sparkSession, output, partition_by="month", regroup=False)
-    received_at = F.col("received_at")
-    for week, until in table.loads().items():
-        monday = datetime.fromisoformat(f"{week}T00:00Z")
-        events = events.where((received_at < monday) | (received_at > F.timestamp_micros(F.lit(until))))
-
-    counts = checkpoint(
+    contributions = Table(events.sparkSession, f"{output}/_contributions", partition_by="revision")
+    offered = checkpoint(
         of_type(events, *STAGES)
-        .groupBy(utc_date("event_time").alias("event_date"), "category_id", utc_week(received_at).alias("last_load"))
-        .agg(*stage_counts(), F.unix_micros(F.max(received_at)).alias("until"))
+        .groupBy(utc_date("event_time").alias("event_date"), "category_id", utc_week("received_at").alias("last_load"))
+        .agg(*stage_counts())
         .withColumn("month", F.trunc("event_date", "month"))
     )
-    loads = counts.groupBy("last_load").agg(F.max("until"), F.collect_set(F.struct("month")))
-    for week, until, months in sorted(loads.collect()):
-        load = counts.where(F.col("last_load") == week)
-        table.merge(load, _add_up_days, Load(week.isoformat(), until), partitions=[row.month for row in months])
+    applied = contributions.read(_revisions(table.loads())).drop("revision") if table.loads() else offered.limit(0)
+    changed = _changed_months(offered, applied)
+    if changed:
+        number = max(table.loads().values(), default=0) + 1
+        revised = offered.where(F.col("last_load").cast("string").isin(list(changed)))
+        outdated = set(contributions.partitions()) - _revisions(table.loads())
+        revision = F.concat_ws("_", "last_load", F.lit(number))
+        contributions.replace_partitions(outdated, revised.withColumn("revision", revision))
+        for week, months in changed.items():
+            in_force = contributions.read(_revisions(table.loads() | {week: number}))
+            in_months = F.col("month").isin(months) | (F.isnull("month") & (None in months))
+            table.replace_partitions(months, _add_up_days(in_force.where(in_months)), Load(week, number))
     if not table.exists():
-        table.replace(_add_up_days(counts))
+        table.replace(_add_up_days(offered))
     return table
 
 
+def _revisions(loads: dict[str, int]) -> set[str]:
+    return {f"{week}_{number}" for week, number in loads.items()}
+
+
+def _changed_months(offered: DataFrame, applied: DataFrame) -> dict[str, list[date | None]]:
+    """For each offered week whose counts differ from the applied ones, oldest first, the months in which they do."""
+    both = offered.unionByName(applied.join(offered.select("last_load").distinct(), "last_load"))
+    differences = both.groupBy(*offered.columns).count().where("count = 1")
+    weeks = differences.groupBy("last_load").agg(F.collect_set(F.struct("month")))
+    return {week.isoformat(): [row.month for row in months] for week, months in sorted(weeks.collect())}
+
+
 def _add_up_days(counts: DataFrame) -> DataFrame:
     days = counts.groupBy("month", "event_date", "category_id")
     return days.agg(*stage_sums(), F.max("last_load").alias("last_load"))

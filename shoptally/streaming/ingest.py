@@ -10,8 +10,7 @@ from shoptally.streaming.base import Flow, LineStream
 class IngestStream(LineStream):
     """Keeps the tables of ``jobs.ingest`` current.
 
-    Spark remembers which files it has handed over, so unlike the batch job this doesn't parse the old
-    ones again. Files that the batch job has loaded are recognised, so the two can take turns.
+    Both share one ledger of loaded files, which also makes a repeated batch harmless, so the two can take turns.
     """
 
     def flows(self, source: DataFrame) -> list[Flow]:
@@ -21,7 +20,7 @@ class IngestStream(LineStream):
         return event_table(self.spark, self.output).read().drop("file_name")
 
     def _load(self, lines: DataFrame, load: Load) -> None:
-        ingest_batch(lines, self.output, load)
+        ingest_batch(lines, self.output)
 
 
 def stream_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Jobs that add to what earlier runs wrote. The damaged lines are made up for the tests."""
 
+import gzip
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptally.jobs.ingest import event_lines_ingest, ingest_lines
+from shoptally.jobs import ingest as ingest_module
+from shoptally.jobs.catalog_history import CatalogHistory
+from shoptally.jobs.ingest import event_lines_ingest, ingest_files, ingest_lines
 from shoptally.jobs.maintenance import daily_counts_merge, event_dedup_compaction, merge_weekly_loads
 from shoptally.sinks.table import Table
 from shoptally.sources.json_lines import read_lines
-from shoptally.sources.tables import read_events
+from shoptally.sources.tables import SCHEMAS, read_events
 from shoptally.streaming.ingest import IngestStream
 from tests.comparing import assert_matches_statement, tuples
-from tests.shops import at, event, write_lines
+from tests.shops import at, event, frame, write_lines
 
 
 def test_loading_the_same_lines_again_adds_no_rows(spark, awkward_shop, tmp_path):
@@ -37,6 +41,62 @@ def test_only_new_files_are_loaded_and_undated_events_are_kept(spark, tmp_path):
     assert tuples(Table(spark, f"{tmp_path}/out/unreadable_lines").read().select("line_text")) == [("cut {",)]
 
 
+def test_loaded_lines_are_not_parsed_again_and_loaded_files_not_opened(spark, tmp_path, monkeypatch):
+    packed = tmp_path / "in/old file.jsonl.gz"
+    write_lines(tmp_path / "in/blank.jsonl", [""])
+    packed.write_bytes(gzip.compress(b'{"event_type":"view"}'))
+    ingest_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_module, "parse_lines", lambda *arguments: pytest.fail("parsed again"))
+        ingest_lines(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out", identity="file_name")
+
+    packed.write_bytes(b"no longer readable")
+    write_lines(tmp_path / "in/later/new file.jsonl", [{"event_type": "cart"}])
+    table = ingest_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert tuples(table.read().select("event_type")) == [("cart",), ("view",)]
+
+
+@contextmanager
+def stopped_before_writing(table_name: str, monkeypatch):
+    write = Table._write
+
+    def write_or_stop(table, *arguments, **options):
+        if table.path.endswith(table_name):
+            raise KeyboardInterrupt
+        write(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield
+
+
+def test_a_backdated_edit_splits_a_period_even_after_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+    def load(*edits: tuple):
+        rows = [(number, "p", at(days=day), value) for number, day, value in edits]
+        return frame(spark, rows, SCHEMAS["product_versions"])
+
+    def periods() -> list[tuple]:
+        return tuples(history.periods.read().select("valid_from", "valid_to", "version_id", "category_id"))
+
+    history = CatalogHistory(spark, str(tmp_path))
+    history.merge(load((1, 0, None), (2, 9, None)))
+    backdated = load((3, 5, "wrong"), (4, 5, "corrected"))
+    with stopped_before_writing("periods", monkeypatch):
+        history.merge(backdated)
+    assert periods() == [(at(), None, 1, None)]
+    with stopped_before_writing("edits", monkeypatch):
+        history.merge(backdated)
+    history.merge(backdated)
+    folders = history.periods.table.folders()
+    history.merge(backdated)
+    assert history.periods.table.folders() == folders
+    assert periods() == [
+        (at(), at(days=5), 1, None),
+        (at(days=5), at(days=9), 4, "corrected"),
+        (at(days=9), None, 2, None),
+    ]
+
+
 def test_the_batch_job_and_the_stream_can_take_turns(spark, tmp_path):
     stream = IngestStream(spark, f"{tmp_path}/out")
     write_lines(tmp_path / "in/first file.jsonl", [{"event_type": "view"}])
@@ -57,7 +117,7 @@ def test_compaction_is_divided_by_day_of_first_arrival_and_replaces_the_old_resu
 
 
 def test_a_stopped_merge_goes_on_with_the_first_missing_load(spark, awkward_shop, tmp_path, monkeypatch):
-    merge = Table.merge
+    merge = Table.replace_partitions
 
     def stop_after_two_loads(table, *arguments, **options):
         if len(table.loads()) == 2:
@@ -65,7 +125,7 @@ def test_a_stopped_merge_goes_on_with_the_first_missing_load(spark, awkward_shop
         merge(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "merge", stop_after_two_loads)
+        patch.setattr(Table, "replace_partitions", stop_after_two_loads)
         daily_counts_merge(spark, awkward_shop, str(tmp_path))
     assert list(Table(spark, str(tmp_path)).loads()) == ["2025-02-24", "2025-03-03"]
     assert_matches_statement(daily_counts_merge(spark, awkward_shop, str(tmp_path)), "daily_counts_merge", awkward_shop)
@@ -85,3 +145,16 @@ def test_a_week_that_was_merged_before_its_end_gets_its_later_events(spark, shop
     merge_weekly_loads(events.where(F.col("received_at") == at()), str(tmp_path))
     table = merge_weekly_loads(events, str(tmp_path))
     assert tuples(table.read().select("view_count", "last_load")) == [(2, date(2025, 3, 3))]
+
+
+def test_a_revised_load_takes_the_place_of_what_it_contributed_before(spark, tmp_path):
+    def merge(*events: dict) -> Table:
+        return merge_weekly_loads(frame(spark, events, SCHEMAS["shop_events"]), str(tmp_path))
+
+    kept, withdrawn = event(received_at=at(hours=5)), event(time=None, received_at=at(hours=6))
+    merge(kept, withdrawn, event(received_at=at(days=7)))
+    added_earlier = event(received_at=at(hours=1))
+    folders = merge(kept, added_earlier).folders()
+    table = merge(added_earlier, kept)
+    assert table.folders() == folders
+    assert tuples(table.read().select("event_date", "view_count", "last_load")) == [(at().date(), 3, date(2025, 3, 10))]
