@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.catalog import all_queries, parse_arguments, summary, tunables, writes_tables
-from shoptally.jobs.ingest import ingest_lines, read_days
+from shoptally.jobs.ingest import ingest_files, read_days
 from shoptally.jobs.rankings import AREAS, BOTH, CATEGORIES, BadLineError, publish_rankings, rank_events, run_rankings
 from shoptally.plans.audits.lines import validate_files
 from shoptally.session import build_session
@@ -19,7 +19,7 @@ from shoptally.sinks.wide_column import RestGateway
 from shoptally.sources.json_lines import read_lines
 from shoptally.sources.tables import read_table
 from shoptally.streaming.activity import HourlyFunnelStream, VisitStream
-from shoptally.streaming.base import LateFileError
+from shoptally.streaming.blocklist import BlocklistStream
 from shoptally.streaming.carts import CartMatchStream, OpenCartStream
 from shoptally.streaming.exactly_once import EventDedupStream, PutStream
 from shoptally.streaming.ingest import IngestStream
@@ -37,6 +37,7 @@ STREAMS = {
     "cart-matches": CartMatchStream,
     "dedup": EventDedupStream,
     "puts": PutStream,
+    "blocklist": BlocklistStream,
 }
 
 
@@ -56,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         logging.getLogger("shoptally").setLevel(logging.INFO)
     try:
         return options.run(build_session(f"shoptally {options.command}"), options) or 0
-    except (FileNotFoundError, BadLineError, LateFileError) as error:
+    except (FileNotFoundError, BadLineError) as error:
         print(f"shoptally: {error}", file=sys.stderr)
         return 1
 
@@ -71,12 +72,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    lines_help = "JSON-lines files: a file, a folder or a pattern"
+    lines_help = "JSON-lines files, folders of any depth or patterns, separated by commas"
     rank = command("rank", _rank, "rank JSON-lines events and replace the tables top10 and top3")
     rank.add_argument("input", help=lines_help)
     rank.add_argument("output", help="the folder that holds the tables")
     rank.add_argument("--job", choices=JOBS, default="categories", help="which ranking to make (default: categories)")
     rank.add_argument("--strict", action="store_true", help="fail before writing if a line is no event")
+    rank.add_argument("--manifest", action="store_true", help="record what each file contributed in a table")
     rank.add_argument("--run-id", help="a restart under the same id skips the tables that are finished")
     rank.add_argument(
         "--days",
@@ -129,8 +131,8 @@ def _check(options: argparse.Namespace) -> None:
     if options.command == "stream" and options.name == "trending" and not options.data:
         raise ValueError("the trending stream needs --data, the folder that holds area_directory.parquet")
     if options.command == "rank" and options.days:
-        if options.strict or options.run_id:
-            raise ValueError("--strict and --run-id apply to JSON lines, not to --days")
+        if options.strict or options.manifest or options.run_id:
+            raise ValueError("--strict, --manifest and --run-id apply to JSON lines, not to --days")
         if options.days != sorted(options.days):
             raise ValueError("--days takes the first day before the last")
 
@@ -146,9 +148,8 @@ def _rank(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.days:
         tables = rank_events(read_days(spark, options.input, *options.days), options.output, rankings, typed=typed)
     else:
-        tables = run_rankings(
-            spark, options.input, options.output, rankings, typed=typed, strict=options.strict, run_id=options.run_id
-        )
+        choices = {"strict": options.strict, "manifest": options.manifest, "run_id": options.run_id}
+        tables = run_rankings(spark, options.input, options.output, rankings, typed=typed, **choices)
     if options.store_url:
         publish_rankings(tables, RestGateway(options.store_url)).groupBy("store_table", "status").count().show()
 
@@ -164,7 +165,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest_lines(read_lines(spark, options.input), options.output, identity="file_name")
+    ingest_files(spark, options.input, options.output)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,49 +1,46 @@
 """Hourly counts and visits on a stream. Both use timely events only, and count redeliveries."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.arrival import is_timely
-from shoptally.functions.funnel import COUNT_COLUMNS, PURCHASE, all_present, is_type, one_if
-from shoptally.functions.utc import WEEK
+from shoptally.functions.funnel import PURCHASE, all_present, is_type, one_if, stage_sums
+from shoptally.functions.utc import HOUR, slot_number, slot_start
 from shoptally.operators.counting import count_funnel
 from shoptally.operators.visits import VISIT_GAP, merge_spans
 from shoptally.sinks.incremental import Journal, Timeline, hours_of
 from shoptally.sinks.table import Load
-from shoptally.streaming.base import Flow, Stream, timely_with_watermark
+from shoptally.streaming.base import Flow, Stream
 
 
 class HourlyFunnelStream(Stream):
     """Keeps funnel counts per UTC hour and category. Late and misdated events go to a side table.
 
-    Files must land in order of ``received_at``, give or take ``landing_disorder``; else ``run`` raises.
+    Each batch adds its counts to the table, which is the only state. There is no watermark, so a timely event
+    is counted however late its file lands.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None = None, landing_disorder: timedelta = WEEK):
+    def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.landing_disorder = landing_disorder
         self.counts = Timeline(spark, f"{self.output}/hourly_funnel", F.col("hour_start"))
         self.untimely = Journal(spark, f"{self.output}/untimely_events")
 
     def flows(self, source: DataFrame) -> list[Flow]:
-        timely = timely_with_watermark(source, self.landing_disorder)
-        counts = count_funnel(timely, F.window("event_time", "1 hour"), "category_id")
-        hourly = counts.select(F.col("window.start").alias("hour_start"), "category_id", *COUNT_COLUMNS)
+        hour_start = slot_start(slot_number("event_time", HOUR), HOUR).alias("hour_start")
         return [
-            Flow("counts", hourly, self._update_hours, stateful=True),
+            Flow("timely", source.where(is_timely()).select(hour_start, "category_id", "event_type"), self._count),
             Flow("untimely", source.where(~is_timely()), self.untimely.append),
         ]
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _update_hours(self, changed: DataFrame, load: Load) -> None:
-        def latest(counts: DataFrame) -> DataFrame:
-            return counts.groupBy("hour_start", "category_id").agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
+    def _count(self, events: DataFrame, load: Load) -> None:
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("hour_start", "category_id").agg(*stage_sums())
 
-        self.counts.merge(hours_of(changed, "hour_start"), changed, latest, load)
+        counts = count_funnel(events, "hour_start", "category_id")
+        self.counts.merge(hours_of(events, "hour_start"), counts, add_up, load)
 
 
 class VisitStream(Stream):

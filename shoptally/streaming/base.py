@@ -2,14 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from shoptally.functions.arrival import MAX_CLOCK_LEAD, MAX_DELAY, is_timely
 from shoptally.scratch import checkpoint, scratch_folder
 from shoptally.session import session_defaults
 from shoptally.sinks.table import Load
@@ -29,24 +27,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for progress reports would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result waits for the watermark, so a batch without input would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-class LateFileError(RuntimeError):
-    """Events came after the watermark had freed the state that they belong to, so the result lacks them."""
-
-
-def timely_with_watermark(events: DataFrame, landing_disorder: timedelta) -> DataFrame:
-    """The timely events, with a watermark that frees old state but can never drop one of them.
-
-    That holds as long as files land in order of ``received_at``, give or take ``landing_disorder``.
-    """
-    delay = MAX_DELAY + MAX_CLOCK_LEAD + landing_disorder
-    return events.where(is_timely()).withWatermark("event_time", f"{delay.total_seconds():.0f} seconds")
-
-
 class Flow(NamedTuple):
     """One streaming query: its rows, and what to do with each batch of them.
 
@@ -103,7 +86,7 @@ class Stream(ABC):
         try:
             running = queries
             while running:
-                running = [query for query in running if not _has_ended(query)]
+                running = [query for query in running if not query.awaitTermination(_SECONDS_BETWEEN_CHECKS)]
         finally:
             for query in queries:
                 query.stop()
@@ -142,12 +125,3 @@ class LineStream(Stream):
 
     def _land(self, archive: DataFrame, deliveries: int) -> Iterator[str]:
         return land_in_turn(archive, F.unix_micros("landed_at"), [single_line()], "text", deliveries)
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a while for the query to end. Raise if it has failed or has dropped rows."""
-    ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise LateFileError(f"batch {progress.batchId} landed too far out of order and was not counted in full")
-    return ended

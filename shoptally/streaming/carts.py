@@ -1,15 +1,15 @@
 """Carts on a stream: what is in them now, and which of them convert."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.arrival import is_timely
 from shoptally.functions.funnel import CART, PURCHASE, REMOVAL, all_present, is_type, time_of
 from shoptally.functions.utc import HOUR, shifted, slot_number
 from shoptally.operators.counting import of_type
-from shoptally.sinks.incremental import Journal, Timeline, hours_of
-from shoptally.sinks.store import MAX_LAYERS
-from shoptally.sinks.table import Load, Table
+from shoptally.operators.joins import TILE_SIDE, lookup
+from shoptally.sinks.incremental import Buckets, Journal, Timeline, hours_of
+from shoptally.sinks.table import Load
 from shoptally.streaming.base import Flow, Stream
 from shoptally.streaming.exactly_once import unseen_events
 
@@ -20,46 +20,37 @@ class OpenCartStream(Stream):
     """Tracks the products in each device's cart: those carted after their last purchase or removal.
 
     The state is just those two latest times, so events may come in any order and any number of times.
-    Each batch writes only the rows that it opens, refreshes or closes, as a layer over the table;
-    closed rows disappear from the files whenever the layers are folded together.
+    Each batch upserts the rows that it opens or refreshes and deletes those that it closes, in the buckets
+    of their devices. So the table always holds exactly the open carts.
     """
 
     source_columns = ("event_time", "event_type", "device_id", "product_id")
 
-    def __init__(self, spark: SparkSession, output: str | None = None, max_layers: int = MAX_LAYERS):
+    def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.carts = Table(spark, f"{self.output}/open_carts")
-        self.max_layers = max_layers
+        self.carts = Buckets(spark, f"{self.output}/open_carts")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         events = of_type(source, CART, PURCHASE, REMOVAL).where(all_present("device_id", "product_id", "event_time"))
-        times = events.withColumns({"carted_at": time_of(CART), "closed_at": time_of(PURCHASE, REMOVAL)})
-        return [Flow("carts", _latest_times(times), self._apply_changes, stateful=True)]
+        latest_times = events.groupBy("device_id", "product_id").agg(
+            F.max(time_of(CART)).alias("carted_at"), F.max(time_of(PURCHASE, REMOVAL)).alias("closed_at")
+        )
+        return [Flow("carts", latest_times, self._apply_changes, stateful=True)]
 
     def result(self) -> DataFrame:
-        return _still_open(self.carts.read()).drop("closed_at")
+        return self.carts.read()
 
     def _apply_changes(self, changed: DataFrame, load: Load) -> None:
-        if 0 < self.carts.layers() < self.max_layers:
-            self.carts.append(changed, load)
-        else:
-            self.carts.merge(changed, _still_open, load)
-
-
-def _latest_times(rows: DataFrame) -> DataFrame:
-    latest = (F.max(name).alias(name) for name in ("carted_at", "closed_at"))
-    return rows.groupBy("device_id", "product_id").agg(*latest)
-
+        carted = changed.where(all_present("carted_at"))
+        still_open = carted.where("closed_at IS NULL OR carted_at > closed_at").drop("closed_at")
+        self.carts.replace_keys(carted.select("device_id", "product_id"), still_open, load)
 
-def _still_open(rows: DataFrame) -> DataFrame:
-    carted_at, closed_at = F.col("carted_at"), F.col("closed_at")
-    return _latest_times(rows).where(F.coalesce(carted_at > closed_at, carted_at.isNotNull()))
 
-
-def match_carts(events: DataFrame) -> DataFrame:
+def match_carts(events: DataFrame, carts_per_task: int = TILE_SIDE) -> DataFrame:
     """Each cart with every purchase of that session and product in the following hour, or with nulls.
 
-    The join key includes the hour, so a long session's carts meet only the purchases near them.
+    The join key includes the hour, so a long session's carts meet only the purchases near them. The carts of a
+    busy hour are dealt into strips, and each strip gets a copy of the purchases.
     """
     keys = ["session_id", "product_id"]
     slot = slot_number("event_time", CONVERSION_PERIOD)
@@ -69,13 +60,21 @@ def match_carts(events: DataFrame) -> DataFrame:
     purchases = of_type(events, PURCHASE).select(
         F.col("event_id").alias("purchase_event_id"),
         F.col("event_time").alias("purchased_at"),
-        *(F.col(key).alias(f"purchase_{key}") for key in keys),
-        F.explode(F.array(slot - 1, slot)).alias("purchase_slot"),
+        *keys,
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
     )
-    matches = [F.col(key) == F.col(f"purchase_{key}") for key in (*keys, "slot")]
+    busy = carts.groupBy(*keys, "slot").agg(F.ceil(F.count("*") / carts_per_task).alias("strips")).where("strips > 1")
+    strips = F.coalesce("strips", F.lit(1))
+
+    def dealt(rows: DataFrame, name: str, strip: Column) -> DataFrame:
+        stripped = lookup(rows, busy, [*keys, "slot"]).withColumn("strip", strip)
+        return stripped.withColumn(name, F.struct(*keys, "slot", "strip")).drop(*keys, "slot", "strip", "strips")
+
+    carts = dealt(carts, "cart", F.pmod(F.xxhash64("cart_event_id"), strips))
+    purchases = dealt(purchases, "purchase", F.explode(F.sequence(F.lit(0), strips - 1)))
     in_time = F.col("purchased_at").between(F.col("carted_at"), shifted("carted_at", CONVERSION_PERIOD))
-    return carts.join(purchases, [*matches, in_time], "left").select(
-        "cart_event_id", "purchase_event_id", *keys, "carted_at", "purchased_at"
+    return carts.join(purchases, [F.col("cart") == F.col("purchase"), in_time], "left").select(
+        "cart_event_id", "purchase_event_id", "cart.session_id", "cart.product_id", "carted_at", "purchased_at"
     )
 
 
@@ -90,7 +89,7 @@ class CartMatchStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.ledger = Journal(spark, f"{self.output}/ledger")
+        self.ledger = Journal(spark, f"{self.output}/ledger", key="event_id")
         self.matches = Timeline(spark, f"{self.output}/cart_matches", F.col("carted_at"))
 
     def flows(self, source: DataFrame) -> list[Flow]:

@@ -20,15 +20,12 @@ def unseen_events(batch: DataFrame, seen: Journal) -> DataFrame:
     """The earliest delivery in ``batch`` of every event that the table doesn't hold yet.
 
     The table is the memory, so a repeat is recognised however late it comes; state under a watermark
-    would forget. Only ids within the batch's range are read, and where ids rise with time Parquet's
-    statistics skip the older files.
+    would forget. It is reduced to about the batch's own ids before anything is shuffled.
     """
     events = first_deliveries(batch, [name for name in batch.columns if name != "event_id"])
     if not seen.table.exists():
         return events
-    lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
-    known = seen.read().select("event_id").where(F.col("event_id").between(lowest, highest))
-    return events.join(known, "event_id", "left_anti")
+    return events.join(seen.read_near(batch).select("event_id"), "event_id", "left_anti")
 
 
 class EventDedupStream(Stream):
@@ -38,7 +35,7 @@ class EventDedupStream(Stream):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.events = Journal(spark, f"{self.output}/events")
+        self.events = Journal(spark, f"{self.output}/events", key="event_id")
 
     def flows(self, source: DataFrame) -> list[Flow]:
         deliveries = source.withColumn("area", clean_area()).drop("address_name")

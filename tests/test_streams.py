@@ -12,13 +12,14 @@ from shoptally.sinks.table import Table
 from shoptally.sources.replay import land_in_turn
 from shoptally.sources.tables import SCHEMAS, read_table
 from shoptally.streaming.activity import HourlyFunnelStream, VisitStream
-from shoptally.streaming.base import LateFileError, Stream
-from shoptally.streaming.carts import CartMatchStream, OpenCartStream
+from shoptally.streaming.base import Stream
+from shoptally.streaming.blocklist import BlocklistStream
+from shoptally.streaming.carts import CartMatchStream, OpenCartStream, match_carts
 from shoptally.streaming.exactly_once import EventDedupStream, PutStream
 from shoptally.streaming.ingest import IngestStream
 from shoptally.streaming.rankings import AreaTopStream, CategoryTopStream, TrendingStream
 from tests.comparing import assert_matches_statement, tuples
-from tests.shops import arrow_table, at, event, write_lines
+from tests.shops import arrow_table, at, event, frame, write_lines
 
 
 def trending_stream(spark, data_dir: str) -> Stream:
@@ -40,8 +41,9 @@ STREAMS = {
     "stream_event_dedup": lambda spark, _: EventDedupStream(spark),
     "stream_cart_purchase_match": lambda spark, _: CartMatchStream(spark),
     "stream_device_visits": lambda spark, _: VisitStream(spark),
-    "stream_open_carts": lambda spark, _: OpenCartStream(spark, max_layers=1),
+    "stream_open_carts": lambda spark, _: OpenCartStream(spark),
     "stream_put_upsert": put_stream,
+    "stream_device_blocklist": lambda spark, _: BlocklistStream(spark),
 }
 
 
@@ -118,10 +120,10 @@ def test_a_cart_is_unmatched_until_its_purchase_arrives_on_the_next_day(spark, d
 
 
 def test_an_old_cart_event_does_not_reopen_a_closed_cart(spark, deliver):
-    stream, same = OpenCartStream(spark, max_layers=1), {"device_id": 1, "product_id": "p"}
+    stream, same = OpenCartStream(spark), {"device_id": 1, "product_id": "p"}
     assert deliver(stream, event("cart", at(hours=1), **same)) == [(1, "p", at(hours=1))]
     assert deliver(stream, event("remove_from_cart", at(hours=3), **same)) == []
-    assert stream.carts.read().isEmpty()
+    assert Table(spark, f"{stream.output}/open_carts").read().isEmpty()
     assert deliver(stream, event("cart", at(hours=2), **same)) == []
 
 
@@ -133,13 +135,40 @@ def test_untimely_events_go_to_the_side_table(spark, deliver):
     assert tuples(stream.untimely.read().select("event_id")) == [(row["event_id"],) for row in untimely]
 
 
-def test_a_file_that_lands_days_late_is_counted_and_one_beyond_the_watermark_is_reported(spark, deliver):
+def test_a_timely_event_is_counted_however_late_its_file_lands(spark, deliver):
     stream = HourlyFunnelStream(spark)
-    for day in (20, 20, 15):
+    for day in (22, 22, 15, 1):
         counts = deliver(stream, event(time=at(days=day)))
-    assert counts == [(at(days=15), None, 1, 0, 0), (at(days=20), None, 2, 0, 0)]
-    with pytest.raises(LateFileError):
-        deliver(stream, event(time=at(days=1)))
+    assert counts == [(at(days=1), None, 1, 0, 0), (at(days=15), None, 1, 0, 0), (at(days=22), None, 2, 0, 0)]
+
+
+def test_a_batch_of_one_cart_deletes_its_row_and_leaves_the_other_buckets_alone(spark, deliver):
+    stream = OpenCartStream(spark)
+    deliver(stream, *(event("cart", device_id=device, product_id="p") for device in range(40)))
+    before = set(stream.carts.table.folders())
+    result = deliver(stream, event("purchase", device_id=0, product_id="p"))
+    written = spark.read.parquet(stream.carts.table.path).select("device_id", "product_id", "carted_at")
+    assert tuples(written) == result == [(device, "p", at()) for device in range(1, 40)]
+    assert len(before) == 4 and len(before - set(stream.carts.table.folders())) == 1
+
+
+def test_the_carts_of_a_busy_hour_meet_every_purchase_once(spark):
+    same = {"session_id": "s", "product_id": "p"}
+    carts = [event("cart", at(minutes=minute), **same) for minute in range(12)]
+    purchases = [event("purchase", at(minutes=minute), **same) for minute in (3, 70)]
+    matches = match_carts(frame(spark, carts + purchases, SCHEMAS["shop_events"]), carts_per_task=3)
+    expected = [at(minutes=3)] * 4 + [None] * 6 + [at(minutes=70)] * 2
+    assert [row[1] for row in tuples(matches.select("carted_at", "purchased_at"))] == expected
+
+
+def test_a_view_that_is_days_late_completes_a_burst_and_a_repeat_does_not(spark, deliver):
+    stream, burst = BlocklistStream(spark), [event(time=at(seconds=second), device_id=1) for second in range(19)]
+    repeat, next_minute = burst[0] | {"received_at": at(hours=1)}, event(time=at(seconds=60), device_id=1)
+    assert deliver(stream, *burst, repeat, next_minute) == [(1, None, 21, 0)]
+    twentieth = event(time=at(seconds=59), device_id=1, received_at=at(days=4))
+    others = [event("cart", None, device_id=1, received_at=at(days=4, microseconds=later)) for later in (0, 1)]
+    assert deliver(stream, twentieth, *others, event(time=at(days=5))) == [(1, at(days=4), 23, 1), (None, None, 1, 0)]
+    assert tuples(stream.held.read().select("event_id")) == [(others[1]["event_id"],)]
 
 
 def test_a_backlog_is_worked_off_in_batches(spark, tmp_path):
