@@ -1,25 +1,32 @@
 """The chance that a random walk ends well, with no limit on its steps.
 
-The chances solve a linear system with one unknown per state. Following the walk step by step converges
-as slowly as walks are long, so the system is solved by block Jacobi iteration instead: states are
-divided into blocks of bounded size, and in each pass a task solves its block exactly, given the last
-values of the other blocks. States that fit in one block need a single pass.
+The chances solve a linear system with one unknown per state. States are divided into blocks of bounded size, and in a
+pass each task solves its block exactly, given values for the other blocks. Merely repeating that converges as slowly
+as walks are long, so the passes are combined by GMRES (Saad and Schultz, 1986), which finds the best mixture of all
+earlier ones. Its vectors stay in Spark, one row per state; only their inner products are collected.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import best_first
 from shoptally.operators.joins import lookup
-from shoptally.operators.ranking import rank_all, top_n
+from shoptally.operators.ranking import rank_all
 from shoptally.scratch import checkpoint, stage
 
-STATES_PER_BLOCK = 2048
-TOLERANCE = 1e-12
+STATES_PER_BLOCK = 1024
+FEWEST_BLOCKS = 4
+PASSES_PER_CYCLE = 60
+# The root mean square of the change that one more pass may still make.
+TOLERANCE = 1e-13
+
+_ROUNDING = 1e-14
+_VECTORS = "number bigint, chance double, basis array<double>, image double"
 
 
 def winning_chances(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK) -> DataFrame:
@@ -30,62 +37,113 @@ def winning_chances(moves: DataFrame, states_per_block: int = STATES_PER_BLOCK)
     where no win can be reached.
     """
     moves = checkpoint(moves)
-    weights = checkpoint(moves.groupBy("state").agg(F.sum("weight").alias("weight")))
-    single_block = weights.count() <= states_per_block
+    weights = moves.groupBy("state").agg(F.sum("weight").alias("weight"))
     # The busiest states share a block, so most moves are resolved within a pass.
-    order = best_first("weight", then="state")
-    ranked = top_n(weights, order, states_per_block) if single_block else rank_all(weights, [], order)
-    block = F.floor((F.col("rank") - 1) / states_per_block)
-    states = stage(ranked.withColumn("block", block).withColumnRenamed("rank", "number"), "states")
-
-    places = states.select("state", "number", "block")
-    next_places = places.toDF("next_state", "next_number", "next_block")
-    placed = lookup(lookup(moves, places, ["state"]), next_places, ["next_state"])
-    if not single_block:
-        placed = checkpoint(placed)
-
-    values = states.select("number", F.lit(0.0).alias("chance"), F.lit(1.0).alias("undecided"))
-    while True:
-        values = stage(_solve_blocks(placed, values), "chances")
-        if single_block or values.agg(F.max("undecided")).first()[0] <= TOLERANCE:
-            return states.join(values, "number").select("state", "weight", "chance")
-
-
-def _solve_blocks(moves: DataFrame, values: DataFrame) -> DataFrame:
-    """One pass. ``undecided`` is the share of walks not yet followed to their end: the error bound."""
-    stays = F.col("next_block").eqNullSafe(F.col("block"))
-    ends = F.col("next_state").isNull()
-    chance = F.when(ends, F.col("wins").cast("double")).when(stays, 0.0).otherwise(F.col("chance"))
-    undecided = F.when(ends | stays, 0.0).otherwise(F.col("undecided"))
-    weight = F.col("weight")
-    # All moves out of the block fold into one row per state, with the number 0 as their target.
-    return (
-        lookup(moves, values.withColumnRenamed("number", "next_number"), ["next_number"])
-        .groupBy("block", "number", F.when(stays, F.col("next_number")).otherwise(0).alias("target"))
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * chance).alias("chance"),
-            F.sum(weight * undecided).alias("undecided"),
+    states = stage(rank_all(weights, [], best_first("weight", then="state"), "number"), "states")
+    count = states.count()
+    numbers = states.select("state", "number")
+    numbered = lookup(lookup(moves, numbers, ["state"]), numbers.toDF("next_state", "next_number"), ["next_state"])
+    blocks = _Blocks(numbered, min(states_per_block, max(math.ceil(count / FEWEST_BLOCKS), 1)))
+
+    chances = _solve(blocks, states.select("number", F.lit(0.0).alias("chance")), TOLERANCE * math.sqrt(count))
+    chance = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0))
+    return states.join(chances, "number").select("state", "weight", F.abs(chance).alias("chance"))
+
+
+class _Blocks:
+    def __init__(self, moves: DataFrame, size: int):
+        self._size = size
+        # Moves out of the block get the number 0 as their target, so that they fold into one row per state.
+        target = F.when(self._block("next_number") == self._block("number"), F.col("next_number")).otherwise(0)
+        self._moves = stage(moves.select("number", "next_number", target.alias("target"), "weight", "wins"), "moves")
+
+    def solve_each(self, vectors: DataFrame, reward: float) -> DataFrame:
+        """One pass. ``image`` is what a walk can expect when it leaves its block.
+
+        That is the last vector of ``basis`` at the state where it arrives, or ``reward`` if it ends in a win.
+        """
+        values = vectors.select(F.col("number").alias("next_number"), F.element_at("basis", -1).alias("value"))
+        value = F.when(F.isnull("next_number"), F.col("wins").cast("double") * reward).otherwise(F.col("value"))
+        weight = F.col("weight")
+        exits = (
+            lookup(self._moves.where("target = 0"), values, ["next_number"])
+            .groupBy("number", "target")
+            .agg(F.sum(weight).alias("weight"), F.sum(weight * value).alias("gain"))
+        )
+        inner = self._moves.where("target > 0").select("number", "target", weight, F.lit(0.0).alias("gain"))
+        own, moves = (
+            rows.withColumn("block", self._block("number")).groupBy("block") for rows in (vectors, exits.union(inner))
         )
-        .groupBy("block")
-        .applyInPandas(_block_solver(), "number bigint, chance double, undecided double")
-    )
+        return stage(own.cogroup(moves).applyInPandas(_block_solver(), _VECTORS), "chances")
 
+    def _block(self, number: str) -> Column:
+        return F.floor((F.col(number) - 1) / self._size)
 
-def _block_solver() -> Callable[[pd.DataFrame], pd.DataFrame]:
+
+def _solve(blocks: _Blocks, chances: DataFrame, tolerance: float) -> DataFrame:
+    """Improve the chances cycle by cycle, until a pass no longer changes them or only rounding errors are left."""
+    passes, converged, previous = PASSES_PER_CYCLE, False, math.inf
+    while True:
+        vectors = blocks.solve_each(chances.withColumn("basis", F.array("chance")), reward=1.0)
+        residual = F.col("image") - F.col("chance")
+        length = math.sqrt(vectors.agg(F.sum(residual * residual)).first()[0] or 0.0)
+        stalled = length > previous / 2
+        if length <= tolerance or (stalled and converged):
+            return vectors.select("number", F.col("image").alias("chance"))
+        passes, previous = passes * (2 if stalled else 1), length
+        start = vectors.withColumn("basis", F.array(residual / length))
+        chances, converged = _cycle(blocks, start, length, passes, tolerance / 2)
+
+
+def _cycle(blocks: _Blocks, vectors: DataFrame, length: float, passes: int, tolerance: float) -> tuple[DataFrame, bool]:
+    """Up to ``passes`` steps of GMRES from a residual of that ``length``: better chances, and whether they will do."""
+    gram, images = np.zeros((passes, passes)), np.zeros((passes + 1, passes))
+    for size in range(1, passes + 1):
+        solved = blocks.solve_each(vectors, reward=0.0)
+        with_last, with_image = _inner_products(solved)
+        gram[size - 1, :size] = gram[:size, size - 1] = with_last[:-1]
+        # Projecting with the measured inner products makes up for the basis being orthogonal only up to rounding.
+        projection = np.linalg.lstsq(gram[:size, :size], with_image[:-1])[0]
+        square = with_image[-1] - projection @ with_image[:-1]
+        remainder = math.sqrt(square) if square > _ROUNDING * with_image[-1] else 0.0
+        images[: size + 1, size - 1] = *projection, remainder
+
+        system, residual = np.eye(size + 1, size) - images[: size + 1, :size], length * np.eye(size + 1)[0]
+        mixture = np.linalg.lstsq(system, residual)[0]
+        converged = not remainder or np.linalg.norm(system @ mixture - residual) <= tolerance
+        if converged:
+            break
+        vectors = solved.withColumn("basis", F.array_append("basis", (F.col("image") - _mixed(projection)) / remainder))
+    return solved.select("number", (F.col("chance") + _mixed(mixture)).alias("chance")), converged
+
+
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    """Of each basis vector and then the image: the products with the last basis vector, and those with the image."""
+    last = F.element_at("basis", -1).alias("last")
+    entries = vectors.select(last, "image", F.posexplode(F.array_append("basis", F.col("image"))))
+    products = entries.groupBy("pos").agg(*(F.sum(F.col("col") * F.col(other)) for other in ("last", "image")))
+    return np.array(sorted(map(tuple, products.collect())))[:, 1:].T
+
+
+def _mixed(factors: np.ndarray) -> Column:
+    terms = F.zip_with("basis", F.lit(factors.tolist()), lambda entry, factor: entry * factor)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _block_solver() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The task's side of a pass. It is a closure so that executors need not have this package."""
 
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        totals = block.groupby("number")[["weight", "chance", "undecided"]].sum()
-        inner = block[block["target"] > 0]
+    def solve(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        totals = moves.groupby("number")[["weight", "gain"]].sum().loc[states["number"]]
+        inner = moves[moves["target"] > 0]
         source, target = totals.index.get_indexer(inner["number"]), totals.index.get_indexer(inner["target"])
         system = np.diag(totals["weight"].to_numpy(float))
-        system[source, target] -= inner["weight"].to_numpy(float)
-        chance, undecided = np.linalg.solve(system, totals[["chance", "undecided"]].to_numpy()).clip(0, 1).T
+        np.subtract.at(system, (source, target), inner["weight"].to_numpy(float))
+        image = np.linalg.solve(system, totals["gain"].to_numpy())
 
-        can_win = totals["chance"].to_numpy() > 0
-        while (newly := can_win[target] & ~can_win[source]).any():
-            can_win[source[newly]] = True
-        return pd.DataFrame({"number": totals.index, "chance": np.where(can_win, chance, 0.0), "undecided": undecided})
+        can_gain = totals["gain"].to_numpy() != 0
+        while (newly := can_gain[target] & ~can_gain[source]).any():
+            can_gain[source[newly]] = True
+        return states[["number", "chance", "basis"]].assign(image=np.where(can_gain, image, 0.0))
 
     return solve

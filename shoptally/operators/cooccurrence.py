@@ -1,12 +1,13 @@
 """Each item's most frequent partners, exactly, even if some groups hold most of the items.
 
-Only small groups have their members paired. A larger group offers each member a few candidates, and
+Small groups have their members paired. A larger group offers each member a few candidates, and
 adds to the count of pairs that are found one way or the other:
 
 - The very largest groups are the giants. An item carries a bit mask of those it is in, so the giants
   that a pair shares are one bitwise AND away.
 - In any further large groups, items that lie in exactly the same large groups count as one family.
-  Many copies of a long crawl therefore cost as little as a single item would.
+  Many copies of a long crawl therefore cost as little as a single item would. Families are paired, so
+  many large groups that overlap at random still cost quadratic work, spread over tiles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,10 @@ def _common_bits(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseAND(F.col(right)))
 
 
+def _both_ways(pairs: DataFrame, *columns: Column | str) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), *columns)
+
+
 def _small_meetings(members: DataFrame) -> DataFrame:
     a, b = (members.select("group", F.struct("item", "mask").alias(side)) for side in "ab")
     return a.join(b, "group").where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
@@ -96,8 +101,11 @@ def _giant_candidates(members: DataFrame, n: int) -> DataFrame:
         .groupBy("bit", "kind")
         .agg(F.sort_array(F.collect_list(member)).alias("smallest"))
     )
-    sized = with_group_totals(checkpoint(kinds), ["bit"], F.count("*").alias("size"))
-    offers = tiled_pairs(sized, ["bit"], "size").select(
+    kinds = checkpoint(kinds)
+    sized = with_group_totals(kinds, ["bit"], F.count("*").alias("size"))
+    kind = F.struct("kind", "smallest")
+    compared = _both_ways(tiled_pairs(sized, ["bit"], "size", unordered=True), "bit")
+    offers = compared.unionByName(kinds.select("bit", kind.alias("a"), kind.alias("b"))).select(
         "bit", "a.kind", _common_bits("a.kind", "b.kind").alias("score"), F.explode("b.smallest").alias("b")
     )
     best = (
@@ -116,28 +124,56 @@ def _giant_candidates(members: DataFrame, n: int) -> DataFrame:
 def _count_with_families(meetings: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """Count the ``meetings`` together with the large groups that aren't giants, given their ``members``.
 
-    A family is named by its mask and a 128-bit digest of those groups. Its items differ by id alone,
-    so only its ``n + 1`` smallest can rank as partners without a small group.
+    A family's items share a mask and a 128-bit digest of those groups, and the smallest stands for it. They differ
+    by id alone, so only the ``n + 1`` smallest can rank as partners without a small group.
     """
-    digest = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("upper", "lower"))
-    families = members.groupBy("item", "mask").agg(F.struct("mask", *digest).alias("family"))
-    families = stage(families, "families")
-
-    present = checkpoint(lookup(members.drop("mask"), families, ["item"]).select("group", "family").distinct())
-    together = checkpoint(
-        tiled_pairs(with_group_totals(present, ["group"], F.count("*").alias("size")), ["group"], "size")
-        .groupBy("a.family", F.col("b.family").alias("other"))
-        .agg(F.count("*").alias("large_groups"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("upper", "lower")]
+    items = checkpoint(members.groupBy("item", "mask").agg(*digest, F.count("*").alias("large_groups")))
+    families = with_group_totals(items, ["mask", "upper", "lower"], F.min("item").alias("family"))
+    families = stage(families.drop("upper", "lower"), "families")
+
+    def with_families(pairs: DataFrame) -> DataFrame:
+        for end, name in (("low", "family"), ("high", "other")):
+            pairs = lookup(pairs, families.select("item", "family").toDF(end, name), [end])
+        return pairs
+
+    meetings = stage(with_families(_count_meetings(meetings)), "meetings")
+    together = stage(_family_counts(members, families.where("item = family"), meetings, n), "family-counts")
+
+    smallest = top_n_per_group(families, ["family"], ["item"], n + 1).select("family", "item").toDF("other", "partner")
+    best = top_n_per_group(together.join(smallest, "other"), ["family"], best_first("score", then="partner"), n + 1)
+    offers = (
+        families.select("family", "item")
+        .join(best, "family")
+        .where("item != partner")
+        .select(F.least("item", "partner"), F.greatest("item", "partner"), "score")
     )
-
-    member = F.struct("item", "mask")
-    smallest = top_n_per_group(families, ["family"], ["item"], n + 1).select("family", member).toDF("other", "b")
-    score = F.col("large_groups") + _common_bits("family.mask", "other.mask")
-    best = top_n_per_group(together.join(smallest, "other"), ["family"], [score.desc(), "b.item"], n + 1)
-    offers = families.select("family", member.alias("a")).join(best, "family").where(F.col("a.item") != F.col("b.item"))
-
-    pairs = _count_meetings(meetings.unionByName(offers.select(*_meeting(groups=0))))
-    for end, name in (("low", "family"), ("high", "other")):
-        pairs = lookup(pairs, families.select("item", "family").toDF(end, name), [end])
     shared = F.col("shared") + F.coalesce("large_groups", F.lit(0))
-    return lookup(pairs, together, ["family", "other"]).select("low", "high", shared.alias("shared"))
+    met = lookup(meetings, together, ["family", "other"]).select("low", "high", shared.alias("shared"))
+    return met.union(offers).groupBy("low", "high").agg(F.max("shared").alias("shared"))
+
+
+def _family_counts(members: DataFrame, heads: DataFrame, meetings: DataFrame, n: int) -> DataFrame:
+    """For a ``family`` and an ``other``: the ``large_groups`` that they share, and their ``score`` with the giants.
+
+    A pair is formed in one order only. Its count is kept if it is among a family's best or belongs to a meeting.
+    """
+    present = members.join(heads.select("item"), "item").select("group", "item", "mask")
+    sized = checkpoint(with_group_totals(present, ["group"], F.count("*").alias("size")))
+    pairs = tiled_pairs(sized, ["group"], "size", unordered=True).select(*_meeting(groups=1))
+    asked = meetings.where("family != other").select(
+        F.least("family", "other").alias("low"), F.greatest("family", "other").alias("high"), F.lit(True).alias("met")
+    )
+    large_groups = F.col("large_groups")
+    counted = (
+        pairs.unionByName(asked, allowMissingColumns=True)
+        .groupBy(F.col("low").alias("a"), F.col("high").alias("b"))
+        .agg(F.sum("groups").alias("large_groups"), F.max("giants").alias("giants"), F.max("met").alias("met"))
+        .where(large_groups > 0)
+    )
+    scored = _both_ways(counted, large_groups, (large_groups + F.col("giants")).alias("score"), "met")
+    # A pair that has met is ranked on its own, so it survives the cut.
+    ranked = scored.withColumn("apart", F.when(F.col("met"), F.col("b")))
+    kept = top_n_per_group(ranked, ["a", "apart"], best_first("score", then="b"), n + 1)
+    own = heads.select("family", "family", large_groups, large_groups + F.bit_count("mask"))
+    return kept.select("a", "b", large_groups, "score").union(own).toDF("family", "other", "large_groups", "score")

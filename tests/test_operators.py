@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptally.operators import similarity
+from shoptally.operators import absorption, similarity
 from shoptally.operators.absorption import winning_chances
 from shoptally.operators.components import connected_components
 from shoptally.operators.cooccurrence import top_partners
 from shoptally.operators.counting import trailing_views
+from shoptally.operators.dimensions import with_catalog_value
 from shoptally.operators.hierarchy import ancestors
 from shoptally.operators.itemsets import frequent_sets
 from shoptally.operators.joins import lookup, tiled_pairs
@@ -31,7 +32,7 @@ from shoptally.operators.similarity import similar_sets
 from shoptally.operators.sketches import sketch_groups
 from tests import brute_force
 from tests.comparing import assert_same_rows, in_order, tuples
-from tests.shops import frame
+from tests.shops import at, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -92,6 +93,30 @@ def test_tiles_cover_every_pair_once(spark):
     assert tuples(pairs.select("key", "a.n", "b.n")) == expected
 
 
+def test_unordered_tiles_cover_every_two_members_once(spark):
+    members = frame(spark, [("large", n, 11) for n in range(11)], "key string, n int, size int")
+    pairs = tiled_pairs(members, ["key"], "size", side=3, unordered=True).select("a.n", "b.n")
+    assert in_order(map(sorted, pairs.collect())) == list(itertools.combinations(range(11), 2))
+
+
+def test_catalog_values_of_a_product_that_is_hot_in_both_events_and_edits(spark):
+    rng = random.Random(6)
+    products = ["hot"] * 9 + ["quiet"]
+    edits = [(n, rng.choice(products), at(hours=rng.randrange(900)), rng.choice([None, *"abc"])) for n in range(600)]
+    events = [(n, rng.choice([*products, "unlisted", None]), at(hours=rng.randrange(-9, 909))) for n in range(3000)]
+    events.append((3000, "hot", None))
+
+    def value(product, time):
+        earlier = [(start, n, value) for n, owner, start, value in edits if owner == product and time and start <= time]
+        return max(earlier, default=[None])[-1]
+
+    versions = frame(spark, edits, "version_id bigint, product_id string, valid_from timestamp, category_id string")
+    found = with_catalog_value(
+        frame(spark, events, "n int, product_id string, event_time timestamp"), versions, "category_id", "listed"
+    )
+    assert tuples(found) == [(n, product, time, value(product, time)) for n, product, time in events]
+
+
 def test_trailing_views(spark):
     counts = [("a", 1, 1), ("a", 2, 10), ("a", 4, 100), ("a", 9, 1000), (None, -1, 7)]
     expected = Counter()
@@ -220,3 +245,19 @@ def test_winning_chances(spark, states_per_block):
     chances = {row.state: row.chance for row in winning_chances(table, states_per_block).collect()}
     expected = {"a": 0.25, "b": 0.25, "c": 0.125, "d": 1, "e": 0, "f": 0, "g": 0.5625}
     assert np.allclose([chances[state] for state in expected], list(expected.values()), rtol=1e-8, atol=0)
+
+
+def test_long_walks_across_blocks_are_solved_in_tens_of_passes(spark, monkeypatch):
+    rng, states = np.random.default_rng(7), 4096
+    targets, wins = rng.integers(states, size=(states, 33)), rng.random(states) < 0.3
+    moves = [(state, target, 3, False) for state in range(states) for target in targets[state].tolist()]
+    moves += [(state, None, 1, bool(wins[state])) for state in range(states)]
+    expected = np.zeros(states)
+    for _ in range(3500):
+        expected = 0.99 * expected[targets].mean(axis=1) + 0.01 * wins
+
+    passes, solver = [], absorption._block_solver
+    monkeypatch.setattr(absorption, "_block_solver", lambda: passes.append(1) or solver())
+    result = winning_chances(frame(spark, moves, "state int, next_state int, weight bigint, wins boolean"))
+    assert np.allclose([row[2] for row in tuples(result)], expected, rtol=1e-9, atol=0)
+    assert len(passes) < 30
