@@ -3,6 +3,7 @@
 Every word votes for categories in the proportions in which it appears in filed products, so a word
 that is particular to one category decides and a common word hardly counts. A category's votes are then
 discounted by how unusual the price is for it. The model is two tables and has no size limit.
+Every vote counts, however small, and products with the same words are polled once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +13,11 @@ from shoptally.functions.funnel import best_first
 from shoptally.operators.dimensions import current_catalog
 from shoptally.operators.joins import lookup, with_group_totals
 from shoptally.operators.ranking import first_per_group
-from shoptally.scratch import checkpoint
+from shoptally.scratch import checkpoint, stage
 from shoptally.sources.tables import read_table
 
 # Added to each word's number of products, so that a word seen once has only part of a vote.
 WORD_DOUBT = 2
-# Smaller votes are noise. Leaving them out of the model also means that no word, however common, brings
-# more than 1 / MIN_VOTE categories into a product's count.
-MIN_VOTE = 0.02
 # The distance in log price from a category's typical product at which its votes are halved.
 PRICE_TOLERANCE = 0.7
 # One in this many filed products is held out of training, to measure the model.
@@ -32,16 +30,23 @@ def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
     categories = filed.groupBy("category_id").agg(F.count("*").alias("size"), F.avg(log_price).alias("usual_price"))
     largest = categories.orderBy(*best_first("size", then="category_id")).first()
 
-    mentions = checkpoint(filed.select("category_id", _words()).groupBy("word", "category_id").count())
-    votes = with_group_totals(mentions, ["word"], F.sum("count").alias("total")).select(
+    mentions = filed.select("category_id", F.explode(_words()).alias("word")).groupBy("word", "category_id").count()
+    votes = with_group_totals(checkpoint(mentions), ["word"], F.sum("count").alias("total")).select(
         "word", "category_id", (F.col("count") / (F.col("total") + WORD_DOUBT)).alias("vote")
     )
+    described = products.select("product_id", log_price.alias("log_price"), _words().alias("words"))
+    described = described.withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
+    polls = (
+        described.select("wording", "words")
+        .distinct()
+        .select("wording", F.explode("words").alias("word"))
+        .join(stage(votes, "votes"), "word")
+        .groupBy("wording", "category_id")
+        .agg(F.sum("vote").alias("votes"))
+    )
     oddness = F.coalesce((F.col("log_price") - F.col("usual_price")) / PRICE_TOLERANCE, F.lit(0.0))
     scores = (
-        products.select("product_id", log_price.alias("log_price"), _words())
-        .join(votes.where(F.col("vote") >= MIN_VOTE), "word")
-        .groupBy("product_id", "log_price", "category_id")
-        .agg(F.sum("vote").alias("votes"))
+        described.join(polls, "wording")
         .transform(lookup, categories, ["category_id"])
         # Dropping the last digits keeps the order of summation from deciding a tie.
         .withColumn("score", (F.col("votes") / (1 + oddness * oddness)).cast("float"))
@@ -55,7 +60,7 @@ def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
 
 def _words() -> Column:
     text = F.lower(F.concat_ws(" ", "title", "brand"))
-    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))).alias("word")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

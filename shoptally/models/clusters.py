@@ -1,21 +1,19 @@
 """Grouping areas with a similar mix of viewed categories into merchandising segments."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptally.functions.areas import clean_area
-from shoptally.functions.funnel import all_present, best_first
+from shoptally.functions.funnel import all_present
 from shoptally.operators.counting import count_views
 from shoptally.operators.joins import lookup
-from shoptally.operators.ranking import top_n
+from shoptally.operators.ranking import rank_all
 from shoptally.scratch import checkpoint, stage
 from shoptally.sources.tables import read_events
 
-# Bounds the centres that k-means sends to every task. Further categories, the rarest, share dimensions.
-MAX_DIMENSIONS = 2**15
-
 _SAME_PROFILE = 1e-7
 
 
@@ -44,23 +42,17 @@ def area_taste_clusters(
 
 def _k_means(counts: DataFrame, k: int, min_views: int, seed: int) -> DataFrame:
     """The ``view_count`` and ``cluster`` of each ``area`` that has enough views."""
-    categories = counts.groupBy("category_id").count()
-    numbered = checkpoint(top_n(categories, best_first("count", then="category_id"), MAX_DIMENSIONS))
-    dimensions = max(numbered.count(), 1)
-    index = F.coalesce(F.col("rank") - 1, F.pmod(F.xxhash64("category_id"), dimensions)).cast("int")
-    shares = F.transform(_dense(F.col("entries"), dimensions), lambda views: views / F.col("view_count"))
+    numbered = stage(rank_all(counts.select("category_id").distinct(), [], ["category_id"]), "dimensions")
+    entry = F.struct((F.col("rank") - 1).cast("int").alias("index"), "views")
+    shares = F.transform("entries.views", lambda views: views / F.col("view_count"))
+    features = _sparse_vector(numbered.count(), F.col("entries.index"), shares)
     profiles = checkpoint(
-        counts.join(F.broadcast(numbered), "category_id", "left")
-        .groupBy("area", index.alias("index"))
-        .agg(F.sum("views").alias("views"))
+        counts.join(numbered, "category_id")
         .groupBy("area")
-        .agg(
-            F.sum("views").alias("view_count"),
-            F.sort_array(F.collect_list(F.struct("index", "views"))).alias("entries"),
-        )
+        .agg(F.sum("views").alias("view_count"), F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.col("view_count") >= min_views)
         .sortWithinPartitions("area")
-        .select("area", "view_count", array_to_vector(shares).alias("features"))
+        .select("area", "view_count", features.alias("features"))
     )
     if profiles.isEmpty():
         return profiles.select("area", "view_count", F.lit(0).alias("cluster"))
@@ -68,12 +60,11 @@ def _k_means(counts: DataFrame, k: int, min_views: int, seed: int) -> DataFrame:
     return model.transform(profiles).drop("features")
 
 
-def _dense(entries: Column, dimensions: int) -> Column:
-    """Spread sorted entries of ``index`` and ``views`` over an array by filling the gaps with zeros."""
-    ends = F.array_append(entries["index"], dimensions)
-    starts = F.array_prepend(entries["index"], -1)
-    gaps = F.zip_with(starts, ends, lambda start, end: F.array_repeat(F.lit(0).cast("bigint"), end - start - 1))
-    return F.slice(F.flatten(F.zip_with(gaps, entries["views"], F.array_append)), 1, dimensions)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from the JSON form of its fields."""
+    sparse = F.lit(0).alias("type")
+    fields = F.struct(sparse, F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT())).vector
 
 
 def _with_distances(counts: DataFrame, areas: DataFrame) -> DataFrame:

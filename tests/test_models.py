@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from shoptally.models import DEFAULT_CUTOFF
-from shoptally.models.categorizer import product_category_prediction
+from shoptally.models.categorizer import predict_categories, product_category_prediction
 from shoptally.models.clusters import area_taste_clusters
 from shoptally.models.embeddings import product_embeddings
 from shoptally.models.forecast import category_views_forecast
@@ -147,6 +148,14 @@ def test_six_different_tastes_make_six_clusters(spark, shop):
     assert clustering_gain(result, read_rows(data_dir, "shop_events")) == pytest.approx(1)
 
 
+def test_every_category_is_a_dimension_of_its_own(spark, shop, monkeypatch):
+    fit, profiles = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda means, rows: profiles.extend(rows.collect()) or fit(means, rows))
+    events = [event(address_name=f"{category % 2}", category_id=f"{category}") for category in range(40_000)]
+    area_taste_clusters(spark, shop(shop_events=events), k=2)
+    assert sorted(index for row in profiles for index in row.features.indices) == list(range(40_000))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_sample, sample_events):
     views = Counter(
         (row["category_id"], row["event_time"].date())
@@ -195,6 +204,12 @@ def test_filing_ignores_case_and_spaces_and_falls_back_to_the_largest_category(s
     ]
 
 
+def test_titles_of_two_widely_shared_words_are_filed_correctly(spark):
+    rows = [(f"{a}/{b}", f"{a}/{b}", f"a{a} b{b}") for a in range(60) for b in range(60)]
+    products = frame(spark, rows, "product_id string, category_id string, title string, brand string, list_price int")
+    assert all(row.predicted_category == row.category_id for row in predict_categories(products, products).collect())
+
+
 def test_embeddings_put_products_of_one_browsing_theme_together(spark, shop):
     rng = random.Random(0)
     events = [event(product_id="alone", session_id="s"), event(session_id="s"), event(time=None, product_id="undated")]
