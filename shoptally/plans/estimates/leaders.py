@@ -6,7 +6,7 @@ by at most 2.7 / m of all views, and every product with more than twice that sha
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.areas import clean_area
@@ -15,10 +15,12 @@ from shoptally.operators.counting import of_type
 from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import top_n_per_group
 from shoptally.operators.sketches import sketch_groups
-from shoptally.scratch import checkpoint
+from shoptally.scratch import stage
 from shoptally.sources.tables import read_events
 
 TRACKED_PRODUCTS = 6144
+DRAWS_PER_AREA = 20_000
+CANDIDATES_PER_PLACE = 10
 
 
 def _most_viewed(views: DataFrame, key: str, n: int, tracked: int) -> DataFrame:
@@ -47,29 +49,29 @@ def approx_heavy_products(
     )
 
 
-def approx_area_top3(spark: SparkSession, data_dir: str, n: int = 3, tracked: int = TRACKED_PRODUCTS // 4) -> DataFrame:
-    """Each area's most viewed products by estimate, from one sketch per area."""
-    views = of_type(read_events(spark, data_dir), VIEW).select(clean_area().alias("area"), "product_id")
-    areas = checkpoint(_most_viewed(views, "area", n, tracked).withColumnRenamed("views", "area_views"))
-    candidates = areas.select("area", "area_views", F.inline("leaders"))
-
-    # A sketch that overflowed names only the products that stand out, which may be fewer than n.
-    flat_areas = areas.where((F.size("leaders") < n) & (F.col("area_views") > tracked))
-    if not flat_areas.isEmpty():
-        candidates = candidates.unionByName(_stand_ins(views, flat_areas, n))
+def approx_area_top3(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 3,
+    tracked: int = TRACKED_PRODUCTS // 4,
+    draws: int = DRAWS_PER_AREA,
+    seed: int = 0,
+) -> DataFrame:
+    """Each area's most viewed products, among a bounded number of candidates that are then counted exactly.
 
-    leaders = top_n_per_group(candidates, ["area"], best_first("estimated_views", then="product_id"), n)
-    return leaders.select("area", "rank", "product_id", "estimated_views", "area_views")
+    The area's sketch names every product that stands out. Below its resolution, about ``draws`` of the area's views
+    are drawn at random, so that further products become candidates in proportion to their views.
+    """
+    pair = ["area", "product_id"]
+    views = of_type(read_events(spark, data_dir), VIEW).select(clean_area().alias("area"), "product_id")
+    areas = stage(_most_viewed(views, "area", n, tracked).withColumnRenamed("views", "area_views"), "area-sketches")
+    sizes = areas.select("area", "area_views")
 
+    drawn = lookup(views, sizes, ["area"]).where(F.rand(seed) * F.col("area_views") < draws).groupBy(*pair).count()
+    often_drawn = top_n_per_group(drawn, ["area"], best_first("count", then="product_id"), CANDIDATES_PER_PLACE * n)
+    named = areas.select("area", F.explode("leaders.product_id").alias("product_id"))
+    candidates = stage(named.union(often_drawn.select(*pair)).distinct(), "candidates")
 
-def _stand_ins(views: DataFrame, flat_areas: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` unnamed products of each area by id. All of them tie within the sketch's error."""
-    named = F.exists("leaders.product_id", lambda leader: leader.eqNullSafe(F.col("product_id")))
-    return (
-        lookup(views, flat_areas, ["area"], "inner")
-        .where(~named)
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("area").orderBy("product_id")))
-        .where(F.col("place") <= n)
-        .groupBy("area", "area_views", "product_id")
-        .agg(F.count("*").alias("estimated_views"))
-    )
+    counts = lookup(views, candidates, pair, "left_semi").groupBy(*pair).agg(F.count("*").alias("estimated_views"))
+    leaders = top_n_per_group(counts, ["area"], best_first("estimated_views", then="product_id"), n)
+    return lookup(leaders, sizes, ["area"]).select("area", "rank", "product_id", "estimated_views", "area_views")

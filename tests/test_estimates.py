@@ -7,6 +7,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.plans.estimates.audiences import (
     approx_product_viewers,
@@ -136,6 +137,13 @@ def test_area_leaders(spark, data_dir, views):
         assert best_left_out <= min(counts[product] for product in products) + 2 * error
 
 
+def test_a_leader_below_the_resolution_of_the_sketch_is_found_whatever_its_id(spark, tmp_path):
+    product = F.when(F.col("id") % 2000 == 0, "zz").otherwise(F.col("id").cast("string")).alias("product_id")
+    views = spark.range(200_000).select(product, F.lit("view").alias("event_type"), F.lit("N").alias("address_name"))
+    views.write.parquet(f"{tmp_path}/shop_events.parquet")
+    assert tuples(approx_area_top3(spark, str(tmp_path)))[0] == ("N", 1, "zz", 100, 200_000)
+
+
 def test_time_to_purchase(spark, data_dir, events):
     times = defaultdict(lambda: defaultdict(list))
     for row in events:
