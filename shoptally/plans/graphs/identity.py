@@ -16,13 +16,15 @@ def shopper_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per device. A group is named after its smallest device id, so that reach can be counted
     in households and not in browsers.
     """
-    uses = read_events(spark, data_dir).where(all_present("device_id")).select("device_id", "user_id").distinct()
+    events = read_events(spark, data_dir).where(all_present("device_id"))
+    uses = checkpoint(events.select("device_id", "user_id").distinct())
     # An account is represented by its smallest device, so the graph has devices only and no edge at
     # all for the many accounts that use a single device.
-    home = F.min(F.when(all_present("user_id"), F.col("device_id"))).alias("home")
-    uses = checkpoint(with_group_totals(uses, ["user_id"], home))
-    components = connected_components(uses.where(all_present("home")).select("device_id", "home").toDF("a", "b"))
+    signed_in = with_group_totals(uses.where(all_present("user_id")), ["user_id"], F.min("device_id").alias("home"))
+    links = checkpoint(signed_in.select("device_id", "home"))
+    components = connected_components(links.toDF("a", "b"))
 
+    uses = links.unionByName(uses.where(F.isnull("user_id")), allowMissingColumns=True)
     devices = uses.groupBy("device_id").agg(F.count_if(F.col("home") == F.col("device_id")).alias("accounts"))
     grouped = lookup(devices, components.withColumnRenamed("node", "device_id"), ["device_id"]).withColumn(
         "component", F.coalesce("component", "device_id")
