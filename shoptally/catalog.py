@@ -6,6 +6,7 @@ import pkgutil
 from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,19 @@ def all_queries() -> dict[str, Query]:
     queries = {}
     for package in map(importlib.import_module, QUERY_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_query(member):
-                    queries[name] = member
+            queries |= queries_of(importlib.import_module(found.name))
     return queries
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that the module itself defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_query(member)
+    }
+
+
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     return (
