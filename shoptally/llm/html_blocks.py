@@ -63,11 +63,14 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
+    """``parent`` numbers the element around the block's own. ``shared_depth`` elements also hold the block before."""
+
     text: str
     link_density: float
     region: Region
     tag: str
     parent: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -84,7 +87,7 @@ class _Element(NamedTuple):
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible text in page order, with references decoded and white space collapsed. Any markup is accepted."""
+    """The visible text that isn't marked as furniture, with references decoded and white space collapsed."""
     reader = _BlockReader()
     reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
@@ -96,6 +99,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
+        self._shared_depth = 0
         self._parts, self._linked_parts, self._after_break = [], [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -157,6 +161,7 @@ class _BlockReader(HTMLParser):
             if self._open[-1].tag in _BLOCK_TAGS:
                 self._end_block()
             self._open_tags[self._open.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open))
 
     def _end_block(self) -> None:
         element = self._open[-1]
@@ -166,8 +171,10 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked_parts, self._after_break = [], [], False
         if element.block_tag in HEADING_TAGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
             self._give_up(element.parent)
-        elif text:
-            self.blocks.append(Block(text, len(linked) / len(text), element.region, element.block_tag, element.parent))
+        elif text and element.region is not Region.FURNITURE:
+            place = element.region, element.block_tag, element.parent, self._shared_depth
+            self.blocks.append(Block(text, len(linked) / len(text), *place))
+            self._shared_depth = len(self._open)
 
     def _give_up(self, number: int) -> None:
         """Count the rest of that open element as furniture."""

@@ -2,9 +2,10 @@
 
 The first pass judges each block alone, by stop-word density, length and link density. The second gives the blocks
 that this leaves undecided the label of their nearest decided neighbours. Markup narrows the field and shifts the
-rules: marked menus, adverts and comments are out, and inside a marked article only links speak against a block.
+rules: marked menus, adverts and comments are out, and inside the article's element only links speak against a block.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from enum import Enum
 from typing import NamedTuple
@@ -62,12 +63,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = [block for block in split_blocks(html) if block.region is not Region.FURNITURE]
+    blocks = split_blocks(html)
     labels = [_label_alone(block, rules) for block in blocks]
-    article = _marked_article(blocks, labels)
-    if article:
-        blocks, labels = [blocks[at] for at in article], [_in_article(blocks[at], labels[at], rules) for at in article]
-    kept = _follow_neighbours(blocks, labels, edge=Label.GOOD if article else Label.BAD)
+    marked = _marked_article(blocks, labels)
+    chosen, is_article = (marked, True) if marked else _around_the_prose(blocks, labels)
+    labels = [_in_article(blocks[at], labels[at], rules) if is_article else labels[at] for at in chosen]
+    kept = _follow_neighbours([blocks[at] for at in chosen], labels, edge=Label.GOOD if is_article else Label.BAD)
     return "\n".join(block.text for block in kept)
 
 
@@ -94,16 +95,41 @@ def _in_article(block: Block, label: Label, rules: BlockRules) -> Label:
 
 def _marked_article(blocks: list[Block], labels: list[Label]) -> list[int]:
     """The blocks that markup names as the article, unless the title and the prose are both elsewhere."""
-    titles = [at for at, block in enumerate(blocks) if block.tag == "h1" and labels[at] is not Label.BAD]
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [at for at, block in enumerate(blocks) if block.region >= region]
         if any(blocks[at].tag == "h1" for at in inside):
             return inside
         if inside and (Label.GOOD not in labels or any(labels[at] is Label.GOOD for at in inside)):
-            return [at for at in titles if at < inside[0]][-1:] + inside
+            return _title_before(inside[0], blocks, labels) + inside
     return []
 
 
+def _around_the_prose(blocks: list[Block], labels: list[Label]) -> tuple[range, bool]:
+    """The blocks of the smallest element that holds the title and the main runs of prose.
+
+    It counts as the article if it holds those directly and isn't the whole page.
+    """
+    runs = defaultdict(list)
+    for at, block in enumerate(blocks):
+        if labels[at] in (Label.GOOD, Label.NEAR_GOOD):
+            runs[block.parent].append(at)
+    weights = {parent: sum(len(blocks[at].text) for at in run) for parent, run in runs.items()}
+    heaviest = max(weights.values(), default=0)
+    core = [at for parent, run in runs.items() if weights[parent] * min(len(run), 3) >= heaviest for at in run]
+    core += _title_before(min(core, default=0), blocks, labels)
+    if len(core) < 2:
+        return range(len(blocks)), False
+
+    depth = min(block.shared_depth for block in blocks[min(core) + 1 : max(core) + 1])
+    cuts = [at for at, block in enumerate(blocks) if block.shared_depth < depth] + [len(blocks)]
+    inside = range(max(at for at in cuts if at <= min(core)), min(at for at in cuts if at > max(core)))
+    return inside, len(inside) < len(blocks) and len({blocks[at].parent for at in core}) == 1
+
+
+def _title_before(end: int, blocks: list[Block], labels: list[Label]) -> list[int]:
+    return [at for at in range(end) if blocks[at].tag == "h1" and labels[at] is not Label.BAD][-1:]
+
+
 def _nearest_decided(labels: list[Label], order: Iterable[int]) -> dict[int, int | None]:
     nearest, last = {}, None
     for at in order:
