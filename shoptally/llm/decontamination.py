@@ -105,8 +105,8 @@ def _with_contamination(
 
 def _add_overlaps(found: DataFrame, docs: DataFrame, overlaps: list[Column]) -> DataFrame:
     """Scan for one block at a time, so that no task holds two, and join the few documents with hits back."""
-    scans = (docs.select(document_key(), overlap.alias("overlap")).where("size(overlap.spans) > 0") for overlap in overlaps)
-    hits = reduce(DataFrame.union, (settle(scan.distinct(), "overlaps") for scan in scans))
+    scans = (docs.select(document_key(), overlap.alias("overlap")) for overlap in overlaps)
+    hits = reduce(DataFrame.union, (settle(scan.where("size(overlap.spans) > 0").distinct(), "hits") for scan in scans))
     more = hits.groupBy("document_key").agg(F.collect_list("overlap").alias("more"))
 
     def both(field: str) -> Column:

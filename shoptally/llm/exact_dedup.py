@@ -47,8 +47,8 @@ def find_exact_copies(docs: DataFrame, sentences_per_chunk: int = 16, identifier
     )
     first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row"))
     groups = recipes.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("copies"))
-    grouped = salted_join(recipes, settle(groups.where("copies > 1"), "copies"), "recipe", "copies", F.col("row"), "left")
-    return grouped.select(
+    copied = settle(groups.where("copies > 1"), "copies")
+    return salted_join(recipes, copied, "recipe", "copies", F.col("row"), "left").select(
         "doc_id",
         F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),

@@ -22,7 +22,10 @@ def running_totals(numbers: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
 
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier))
+    def add_up(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, add_earlier)
+
+    return let(numbers, add_up)
 
 
 def located_matches(text: Column, pattern: str) -> Column:

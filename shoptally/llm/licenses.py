@@ -136,4 +136,5 @@ def _best_notices(spans: DataFrame) -> DataFrame:
     placed = spans.withColumn("begins", F.when(F.col("start") < reach, 0).otherwise(1))
     placed = placed.withColumn("place", F.sum("begins").over(in_order))
     rivals = Window.partitionBy("row", "kind", "place").orderBy(F.desc("score"), "start", "template")
-    return placed.withColumn("rank", F.row_number().over(rivals)).where((F.col("kind") != NOTICE) | (F.col("rank") == 1))
+    ranked = placed.withColumn("rank", F.row_number().over(rivals))
+    return ranked.where((F.col("kind") != NOTICE) | (F.col("rank") == 1))

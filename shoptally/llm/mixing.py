@@ -68,8 +68,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     drawn = sizes.withColumn("draw", F.xxhash64(F.lit(mix.seed), "document_key"))
     ring = OrderedGroups(drawn, ["source"], ["draw", "document_key"]).with_columns(ring_end=running_sum(F.col("size")))
-    keyed = ring.withColumn("source_key", F.struct("source"))
-    placed = salted_join(keyed, settle(sources, "quotas"), "source_key", "documents", F.struct("draw", "ring_end"), "inner")
+    keyed, quotas = ring.withColumn("source_key", F.struct("source")), settle(sources, "quotas")
+    placed = salted_join(keyed, quotas, "source_key", "documents", F.struct("draw", "ring_end"), "inner")
     taken = covered_length(F.col("pieces")).alias("taken")
     return placed.withColumn("pieces", _pieces(mix)).select(
         "doc_id", "source", "size", "source_size", "target", taken, "document_key", "pieces"

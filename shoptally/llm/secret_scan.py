@@ -125,8 +125,9 @@ def _encoding_of(token: Column) -> Column:
             F.lit(sum(share**3 for share in shares)).alias("three_alike"),
         )
 
-    fits = (F.when(token.rlike(f"^{shape}$"), described(name, alphabet)) for name, (shape, alphabet) in ENCODINGS.items())
-    return F.coalesce(*fits)
+    return F.coalesce(
+        *(F.when(token.rlike(f"^{shape}$"), described(name, alphabet)) for name, (shape, alphabet) in ENCODINGS.items())
+    )
 
 
 def _battery(token: Column, encoding: Column) -> Column:
@@ -151,7 +152,8 @@ def _uniformity_score(values: Column, symbols: Column) -> Column:
         def excess(index: Column) -> Column:
             low, high = (F.ceil(edge * symbols / bins) for edge in (index, index + 1))
             expected = F.size(values) * ((high - low) / symbols)
-            return F.pow(F.size(F.filter(values, lambda value: (value >= low) & (value < high))) - expected, 2) / expected
+            observed = F.size(F.filter(values, lambda value: (value >= low) & (value < high)))
+            return F.pow(observed - expected, 2) / expected
 
         chi_squared = total(F.transform(F.sequence(F.lit(0), bins - 1), excess))
         variance = 2 / (9 * (bins - 1))

@@ -99,11 +99,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowded_cell: int =
 
 def _indexed_positions(max_distance: int) -> list[tuple[int, ...]]:
     """For each route, the positions that it leaves to the index. Any ``max_distance`` positions lie within one."""
+    covers = {
+        indexed: set(combinations(indexed, max_distance)) for indexed in combinations(_POSITIONS, max_distance + 1)
+    }
     uncovered, routes = set(combinations(_POSITIONS, max_distance)), []
     while uncovered:
-        choices = combinations(_POSITIONS, max_distance + 1)
-        routes.append(max(choices, key=lambda indexed: len(uncovered.intersection(combinations(indexed, max_distance)))))
-        uncovered.difference_update(combinations(routes[-1], max_distance))
+        routes.append(max(covers, key=lambda indexed: len(covers[indexed] & uncovered)))
+        uncovered -= covers[routes[-1]]
     return routes
 
 

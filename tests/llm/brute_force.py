@@ -110,12 +110,11 @@ def contamination(docs: list[dict], items: list[dict], window: int = 13) -> Iter
 
 
 def license_phrases(docs: list[dict]) -> Iterator[tuple]:
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     for doc in docs:
         words = plain_words(doc["text"])
-        places = {
-            at: label for label, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase
-        }
+        runs = ((at, " ".join(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+        places = {at: labels[run] for at, run in runs if run in labels}
         ends = min(places, default=None), max(places, default=None)
         yield doc["doc_id"], len(words), len(places), *ends, ",".join(sorted(set(places.values())))
 

@@ -18,8 +18,8 @@ def test_no_shared_span_is_missed_among_few_different_words(spark, window, block
     items = [{"item_id": n % 20, "text": " ".join(rng.choices("ab", k=length))} for n, length in enumerate(lengths)]
     texts = [" ".join(rng.choices("abc", [9, 9, 1], k=rng.randrange(150))) for _ in range(150)]
 
-    result = find_contamination(documents(spark, texts), frame(spark, items, SCHEMAS["benchmark"]), window, block_bytes=block_bytes)
-    rows = sorted(result.collect())
+    benchmark = frame(spark, items, SCHEMAS["benchmark"])
+    rows = sorted(find_contamination(documents(spark, texts), benchmark, window, block_bytes=block_bytes).collect())
     found = [(row.doc_id, row.n_words, {at for span in row.spans for at in range(*span)}, row.item_ids) for row in rows]
     docs = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
     assert found == list(brute_force.contamination(docs, items, window))

@@ -32,7 +32,8 @@ def test_the_order_and_number_of_chunks_matter(spark):
 
 
 def test_one_row_of_a_group_stays_even_if_ids_repeat(spark):
-    docs = documents(spark, ["a b", "a b", "a\nb", "other", "c", "c"], doc_id=[1, 1, 2, 1, None, None], source=[*"yxzzzz"])
+    texts = ["a b", "a b", "a\nb", "other", "c", "c"]
+    docs = documents(spark, texts, doc_id=[1, 1, 2, 1, None, None], source=[*"yxzzzz"])
     assert tuples(drop_exact_copies(docs).select("doc_id", "text", "source")) == [
         (1, "a b", "x"),
         (1, "other", "z"),

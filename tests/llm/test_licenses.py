@@ -46,7 +46,8 @@ def test_names_must_stand_word_for_word(spark):
 
 
 def test_own_templates_may_be_as_short_as_one_word(spark):
-    found = scan(spark, ["Kopyleft, \N{KELVIN SIGN}opyleft, kopyleft"], NAME, templates=[Template("own", "kopyleft", NAME)])
+    templates = [Template("own", "kopyleft", NAME)]
+    found = scan(spark, ["Kopyleft, \N{KELVIN SIGN}opyleft, kopyleft"], NAME, templates=templates)
     assert [span.start for span in found[0]] == [0, 2]
     with pytest.raises(ValueError, match="need a word"):
         find_licenses(documents(spark, []), [Template("empty", "...")])

@@ -21,7 +21,7 @@ from tests.shops import frame
 
 # The address and the password are made up for the test.
 TEXT = f"{prose(random.Random(0), 58)} someone@mail.example password=invented. All rights reserved, always."
-ROWS = [(7, TEXT, "en", "a", 1), (7, TEXT, "en", "a", 1), (None, TEXT, None, None, None), (8, "", "en", "a", 0), (None,) * 5]
+ROWS = [(7, TEXT, "en", "a", 1)] * 2 + [(None, TEXT, None, None, None), (8, "", "en", "a", 0), (None,) * 5]
 
 
 def benchmark(docs):

@@ -29,7 +29,9 @@ def test_validators_confirm_what_patterns_propose(kind, valid, invalid):
     assert found(f"é {valid}, or {invalid}.") == [(kind, valid)]
 
 
-@pytest.mark.parametrize(("kind", "word", "value"), [("ssn", "SSN", "123-45-6789"), ("local_phone", "Tel", "(202) 555-0100")])
+@pytest.mark.parametrize(
+    ("kind", "word", "value"), [("ssn", "SSN", "123-45-6789"), ("local_phone", "Tel", "(202) 555-0100")]
+)
 def test_a_weak_pattern_needs_a_context_word_nearby(kind, word, value):
     assert found(f"{word}: {value}") == found(f"{value} is the {word}") == [(kind, value)]
     assert found(value) == found(f"{word}{' far' * 20} {value}") == found(f"{word} order {value}") == []

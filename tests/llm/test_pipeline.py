@@ -55,7 +55,8 @@ def test_a_filter_drops_what_it_is_for_and_changes_nothing_else(spark, docs, dat
 def test_mixing_takes_any_text_with_words(spark, docs, data_dir):
     mix = corpus_pipeline.source_mixing(spark, docs, data_dir).collect()
     assert all(row.taken == len(row.text.split()) > 0 for row in mix)
-    assert sum(row.taken for row in mix) == pytest.approx(sum(len((row[1] or "").split()) for row in ROWS.values()), abs=32)
+    words = sum(len((row[1] or "").split()) for row in ROWS.values())
+    assert sum(row.taken for row in mix) == pytest.approx(words, abs=32)
 
 
 def test_each_stage_works_on_what_its_predecessor_kept(spark, data_dir):
