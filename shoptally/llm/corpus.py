@@ -3,14 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptally.sources.tables import spread
+from shoptally.files import Files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_SMALL_FILE_BYTES = 8 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder.
+
+    A text costs far more to process than to move, so a few small files are shared out among all cores.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    is_small = Files(spark, path).size(path) < cores * _SMALL_FILE_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_small else table
 
 
 def text_or_empty(column: str = "text") -> Column:
