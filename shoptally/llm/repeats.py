@@ -38,6 +38,7 @@ CROWDED_ANCHOR = 2048
 
 _WINDOWS_AT_ONCE = 32_768
 _TEXTS_AT_ONCE = 512
+_SEGMENTS_AT_ONCE = 16_384
 _SEGMENTS_PER_INDEX = 2048
 
 _ANCHORS = "key binary, copies bigint, start bigint, end bigint, anchor bigint, recurs boolean"
@@ -162,13 +163,15 @@ def _find_anchors(min_length: int, anchor_length: int) -> Callable[[Batches], Ba
 
 def _cut_segments(batches: Batches) -> Batches:
     for texts in _slices(batches):
-        owners = np.repeat(np.arange(len(texts)), texts["places"].value_lengths())
-        start, end, anchor = texts["places"].flatten().flatten()
-        data = texts["data"].to_pylist()
-        bounds = zip(owners.tolist(), start.to_numpy().tolist(), end.to_numpy().tolist())
-        cut = pa.array([data[row][low:high] for row, low, high in bounds], pa.binary())
-        columns = [*texts.select(["key", "copies"]).take(owners).columns, start, anchor, cut]
-        yield pa.record_batch(columns, names=["key", "copies", "start", "anchor", "data"])
+        data, places = texts["data"].to_pylist(), texts["places"].flatten()
+        all_owners = np.repeat(np.arange(len(texts)), texts["places"].value_lengths())
+        for at in range(0, len(places), _SEGMENTS_AT_ONCE):
+            owners = all_owners[at : at + _SEGMENTS_AT_ONCE]
+            start, end, anchor = places.slice(at, _SEGMENTS_AT_ONCE).flatten()
+            bounds = zip(owners.tolist(), start.to_numpy().tolist(), end.to_numpy().tolist())
+            cut = pa.array([data[row][low:high] for row, low, high in bounds], pa.binary())
+            columns = [*texts.select(["key", "copies"]).take(owners).columns, start, anchor, cut]
+            yield pa.record_batch(columns, names=["key", "copies", "start", "anchor", "data"])
 
 
 def _mark_matches(min_length: int) -> Callable[[Batches], Batches]:
