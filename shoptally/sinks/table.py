@@ -211,7 +211,8 @@ class Table:
                 self._files.remove_if_own(f"{self.path}/{unused}")
             raise
         _log.info("%s is now at version %d, with %s", self.path, commit["version"], write)
-        self._retire(before["writes"])
+        # A write without rows has no partition, and so is unused from the start.
+        self._retire(before["writes"] | {_WHOLE_TABLE: [*before["writes"].get(_WHOLE_TABLE, ()), write]})
 
     def _retire(self, candidates: Writes) -> None:
         """Take what the table no longer uses out of it. The first call also finds what a stopped run left behind."""

@@ -54,6 +54,7 @@ def test_replace_and_append_while_replaced_writes_are_kept(spark, table, rows):
 def test_replaced_writes_of_the_same_run_are_freed(table, rows):
     for number in range(6):
         table.replace(rows((FIRST, number)))
+    table.append(rows())
     assert plain_read(table) == [(FIRST, 5)]
     assert table.obsolete_folders() == [] and len(list(Path(table.path).rglob("*.json"))) == 3
 
