@@ -45,12 +45,12 @@ def find_exact_copies(docs: DataFrame, sentences_per_chunk: int = 16, identifier
         ),
         "recipes",
     )
-    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "document_key", "row"))
     groups = recipes.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("copies"))
     copied = settle(groups.where("copies > 1"), "copies")
     return salted_join(recipes, copied, "recipe", "copies", F.col("row"), "left").select(
         "doc_id",
-        F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
+        F.coalesce("first.document_key.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         (F.coalesce("first.row", "row") == F.col("row")).alias("kept"),
         "text_sha256",
