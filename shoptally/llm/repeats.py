@@ -42,7 +42,7 @@ _SEGMENTS_AT_ONCE = 16_384
 _SEGMENTS_PER_INDEX = 2048
 
 _ANCHORS = "key binary, copies bigint, start bigint, end bigint, anchor bigint, recurs boolean"
-_SEGMENTS = "key binary, copies bigint, start bigint, anchor bigint, data binary"
+_SEGMENTS = "key binary, copies bigint, start bigint, anchor bigint, crowded boolean, data binary"
 _MARKS = "key binary, copies bigint, start bigint, end bigint"
 
 
@@ -91,17 +91,14 @@ def _repeated_spans(texts: DataFrame, min_length: int, anchor_lengths: Sequence[
     shared = settle(counted.where("segments > 1 OR recurs").drop("recurs"), "shared-anchors")
     places = anchors.select("key", "start", "end", "anchor")
     wanted = salted_join(places, shared, "anchor", "segments", F.struct("key", "start"), "inner")
+    place = F.struct("start", "end", "anchor", (F.col("segments") > crowded_anchor).alias("crowded"))
+    by_text = wanted.groupBy("key").agg(F.collect_set(place).alias("places"))
+    segments = settle(_distinct(texts).join(by_text, "key").mapInArrow(_cut_segments, _SEGMENTS), "segments")
 
-    def segments(condition: Column) -> DataFrame:
-        place = F.struct("start", "end", "anchor")
-        by_text = wanted.where(condition).groupBy("key").agg(F.collect_set(place).alias("places"))
-        return _distinct(texts).join(by_text, "key").mapInArrow(_cut_segments, _SEGMENTS)
-
-    crowded = F.col("segments") > crowded_anchor
-    blocks = segments(~crowded).repartition("anchor").sortWithinPartitions("anchor")
+    blocks = segments.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     marks = blocks.mapInArrow(_mark_matches(min_length), _MARKS)
-    if not shared.where(crowded).isEmpty():
-        pieces = settle(segments(crowded).withColumns({"parent": F.col("key"), "key": _content_key()}), "crowded")
+    if not shared.where(F.col("segments") > crowded_anchor).isEmpty():
+        pieces = segments.where("crowded").withColumns({"parent": F.col("key"), "key": _content_key()})
         inner = _repeated_spans(settle(_distinct(pieces), "pieces"), min_length, anchor_lengths[1:], crowded_anchor)
         marks = marks.unionByName(_in_parents(pieces, inner))
 
@@ -167,11 +164,11 @@ def _cut_segments(batches: Batches) -> Batches:
         all_owners = np.repeat(np.arange(len(texts)), texts["places"].value_lengths())
         for at in range(0, len(places), _SEGMENTS_AT_ONCE):
             owners = all_owners[at : at + _SEGMENTS_AT_ONCE]
-            start, end, anchor = places.slice(at, _SEGMENTS_AT_ONCE).flatten()
+            start, end, anchor, crowded = places.slice(at, _SEGMENTS_AT_ONCE).flatten()
             bounds = zip(owners.tolist(), start.to_numpy().tolist(), end.to_numpy().tolist())
             cut = pa.array([data[row][low:high] for row, low, high in bounds], pa.binary())
-            columns = [*texts.select(["key", "copies"]).take(owners).columns, start, anchor, cut]
-            yield pa.record_batch(columns, names=["key", "copies", "start", "anchor", "data"])
+            columns = [*texts.select(["key", "copies"]).take(owners).columns, start, anchor, crowded, cut]
+            yield pa.record_batch(columns, names=["key", "copies", "start", "anchor", "crowded", "data"])
 
 
 def _mark_matches(min_length: int) -> Callable[[Batches], Batches]:
