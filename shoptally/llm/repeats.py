@@ -34,12 +34,12 @@ from shoptally.llm.tasks import (
     window_minima,
 )
 
-CROWDED_ANCHOR = 2048
+CROWDED_ANCHOR = 1024
 
 _WINDOWS_AT_ONCE = 32_768
 _TEXTS_AT_ONCE = 512
 _SEGMENTS_AT_ONCE = 16_384
-_SEGMENTS_PER_INDEX = 2048
+_SEGMENTS_PER_INDEX = 1024
 
 _ANCHORS = "key binary, copies bigint, start bigint, end bigint, anchor bigint, recurs boolean"
 _SEGMENTS = "key binary, copies bigint, start bigint, anchor bigint, crowded boolean, data binary"
