@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -23,14 +23,15 @@ class Files:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._visible(self._path(folder)))
+        return sorted(entry.getPath().getName() for entry in _visible(self._system.listStatus(self._path(folder))))
 
     def has_files(self, pattern: str) -> bool:
-        """Whether the pattern names a file, or a folder with a file that isn't hidden at any depth."""
+        """Whether the pattern names a file that isn't hidden, or a folder with one at any depth."""
 
-        def any_file(entries) -> bool:
-            return any(entry.isFile() or any_file(self._visible(entry.getPath())) for entry in entries)
+        def any_file(entries: Iterable) -> bool:
+            return any(entry.isFile() or any_file(below(entry.getPath())) for entry in _visible(entries))
 
+        below = self._system.listStatus
         return any_file(self._system.globStatus(self._path(pattern)) or [])
 
     def size(self, folder: str) -> int:
@@ -88,6 +89,6 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    def _visible(self, folder) -> Iterator:
-        entries = self._system.listStatus(folder)
-        return (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))
+
+def _visible(entries: Iterable) -> Iterator:
+    return (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))

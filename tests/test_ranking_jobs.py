@@ -146,7 +146,7 @@ def test_an_input_without_files_is_refused_and_the_old_table_stays(spark, tmp_pa
     table = run_rankings(spark, good, output)[CATEGORIES]
     folders = table.folders()
     write_lines(tmp_path / "empty/day/_SUCCESS", [])
-    for paths in (f"{tmp_path}/empty", f"{good},{tmp_path}/empty", f"{tmp_path}/*.absent", "", []):
+    for paths in (f"{tmp_path}/empty", f"{good},{tmp_path}/empty", f"{tmp_path}/empty/day/*", "", []):
         with pytest.raises(FileNotFoundError):
             run_rankings(spark, paths, output)
     assert table.folders() == folders and len(rows_of(table)) == 3
