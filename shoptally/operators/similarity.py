@@ -32,7 +32,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     placed = OrderedGroups(described, ["set_id"], ["frequency", "member"], sized_by=members).with_columns(
         position=running_sum(F.lit(1))
     )
-    return _measure(_candidates(placed, threshold, min_size), members, threshold)
+    return checkpoint(_measure(_candidates(placed, threshold, min_size), members, threshold))
 
 
 def _witnesses(size: Column) -> Column:

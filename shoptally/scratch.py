@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.files import Files
+from shoptally.session import SPLIT_SKEWED_JOINS, session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,9 +32,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
+    """Compute ``rows`` once and cut their lineage. Hot join keys are split on any session that doesn't forbid it."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_defaults(rows.sparkSession, SPLIT_SKEWED_JOINS):
+        return rows.checkpoint()
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
