@@ -105,7 +105,8 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            self._leave("p")
+            if self._open[-1].tag not in _UNREAD_TAGS:
+                self._leave("p")
             while self._open[-1].block_tag in _ENDS.get(tag, ()):
                 self._leave(self._open[-1].block_tag)
         elif tag == "br":

@@ -78,8 +78,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     they are, except that an existing ``lang_pred`` or ``score`` is replaced.
     """
     scorer = _Scorer(model.languages, docs.sparkSession.sparkContext.broadcast(model.features))
-    verdict = per_text(scorer.identify, text_or_empty(), "struct<language: string, score: double>")
-    judged = docs.drop("lang_pred", "score").withColumn("lang_pred", verdict)
+    prediction = per_text(scorer.identify, text_or_empty(), "struct<language: string, score: double>")
+    judged = docs.drop("lang_pred", "score").withColumn("lang_pred", prediction)
     return judged.withColumns({"lang_pred": F.col("lang_pred").language, "score": F.col("lang_pred").score})
 
 
