@@ -27,7 +27,9 @@ def text_or_empty(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """Names a document in decisions about it. Ids may be null or repeated, so the text's hash is part of it."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("document_key")
+    key = F.struct("doc_id", F.xxhash64(text_or_empty()))
+    # With the very type that it has after a round trip through Parquet, a join on it needs no cast and no new shuffle.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("document_key")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shoptally.llm.shuffles import salted_join
+from shoptally.llm.corpus import document_key, keep_documents
+from shoptally.llm.shuffles import salted_join, settle
 from shoptally.llm.tasks import whole_groups
 
 
@@ -25,6 +26,13 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark, settings)
     assert max(Counter(row[2] for row in found).values()) < 3500
 
 
+def test_texts_are_shuffled_once_to_apply_decisions(spark, small_sample, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{small_sample}/documents.parquet")
+    keep_documents(docs, settle(docs.select(document_key()), "kept")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_group_is_split_between_tables():
     keys = sorted(random.Random(0).choices([*range(40), *[7] * 20], k=300))
     batches = [pa.record_batch({"key": pa.array(keys[at : at + 17], pa.int64())}) for at in range(0, 330, 17)]
