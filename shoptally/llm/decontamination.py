@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoptally.llm.corpus import DOCUMENT_COLUMNS, document_key, text_or_empty
 from shoptally.llm.expressions import covered_length
-from shoptally.llm.shuffles import settle
+from shoptally.llm.shuffles import salted_join, settle
 from shoptally.llm.tasks import (
     SPANS,
     expand_ranges,
@@ -107,12 +107,18 @@ def _add_overlaps(found: DataFrame, docs: DataFrame, overlaps: list[Column]) ->
     """Scan for one block at a time, so that no task holds two, and join the few documents with hits back."""
     scans = (docs.select(document_key(), overlap.alias("overlap")) for overlap in overlaps)
     hits = reduce(DataFrame.union, (settle(scan.where("size(overlap.spans) > 0").distinct(), "hits") for scan in scans))
-    more = hits.groupBy("document_key").agg(F.collect_list("overlap").alias("more"))
+    repeated = docs.groupBy(document_key()).count().where("count > 1")
+    more = settle(
+        hits.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("document_key")
+        .agg(F.collect_list("overlap").alias("more"), F.max("count").alias("copies")),
+        "overlaps",
+    )
 
     def both(field: str) -> Column:
         return F.concat(field, F.coalesce(F.flatten(F.col("more")[field]), F.array()))
 
-    joined = found.withColumn("document_key", document_key()).join(more, "document_key", "left")
+    joined = salted_join(found.select("*", document_key()), more, "document_key", "copies", F.col("doc_id"), "left")
     merged = {"spans": merged_spans(both("spans")), "item_ids": F.sort_array(F.array_distinct(both("item_ids")))}
     return joined.withColumns(merged).select(*found.columns)
 

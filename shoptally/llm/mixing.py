@@ -17,7 +17,7 @@ from shoptally.llm.corpus import distinct_documents, document_key, text_or_empty
 from shoptally.llm.expressions import covered_length
 from shoptally.llm.shuffles import salted_join, settle
 from shoptally.operators.joins import with_group_totals
-from shoptally.operators.ordered import OrderedGroups, running_sum
+from shoptally.operators.ordered import OrderedGroups, has_hot_group, running_sum
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = _WORD + r"[\x20\x09-\x0D]*"
@@ -82,7 +82,7 @@ def mixed_corpus(docs: DataFrame, mix: Mix) -> DataFrame:
     A document comes as often as it is taken. Where a piece is a part of it, ``text`` and ``n_chars`` are that part's.
     """
     pieces = plan_mix(docs, mix).select("document_key", "source", "size", F.inline("pieces"))
-    joined = distinct_documents(docs).drop("source").join(settle(pieces, "pieces"), "document_key")
+    joined = _with_texts(settle(pieces, "pieces"), distinct_documents(docs).drop("source"))
     taken = F.col("end") - F.col("start")
     words = F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0)
     part = F.concat_ws("", F.slice(words, (F.col("start") + 1).cast("int"), taken.cast("int")))
@@ -122,6 +122,14 @@ def shard_quotas(targets: DataFrame, block_words: int, shards: int) -> DataFrame
     )
 
 
+def _with_texts(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Salting moves the texts a second time, which pays only if one row of the input is repeated very often."""
+    if not has_hot_group(pieces, ["document_key"]):
+        return texts.join(pieces, "document_key")
+    counted = settle(texts.join(pieces.groupBy("document_key").count(), "document_key"), "texts")
+    return salted_join(pieces, counted, "document_key", "count", F.col("shard"), "inner")
+
+
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

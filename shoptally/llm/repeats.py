@@ -58,9 +58,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowded_anchor: int =
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    rows = docs.select("doc_id", text_or_empty().cast("binary").alias("data")).withColumn("key", _content_key())
+    # A text too short to hold a repeat gets no key, so that its copies need not meet.
+    key = F.when(F.length("data") >= min_length, _content_key())
+    rows = docs.select("doc_id", text_or_empty().cast("binary").alias("data")).withColumn("key", key)
     anchor_lengths = sorted({max(min_length * percent // 100, 1) for percent in (16, 80, 100)})
-    texts = rows.select("key", "data", F.lit(1).cast("bigint").alias("copies"))
+    texts = rows.where(F.length("data") >= min_length).select("key", "data", F.lit(1).cast("bigint").alias("copies"))
     found = _repeated_spans(texts, min_length, anchor_lengths, crowded_anchor)
     marked = salted_join(rows, found, "key", "copies", F.col("doc_id"), "left")
     removed = F.coalesce("spans", F.array().cast(SPANS))

@@ -19,8 +19,9 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 def salted_join(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column, how: str) -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and the key's number of rows in column ``size``.
 
-    The rows of a large group are dealt over many tasks by ``spread_by``. Only hashes of the ``HOT_KEYS`` largest
-    keys are broadcast, and no other key can hold more than one part in ``HOT_KEYS`` of the rows.
+    The rows of a large group are dealt over many tasks by ``spread_by`` and by the partition that they come from,
+    which parts even identical rows. Rows with a null key match nothing and go to all tasks. Only hashes of the
+    ``HOT_KEYS`` largest keys are broadcast, and no other key can hold more than one part in ``HOT_KEYS`` of the rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = groups.where(F.col(size) > ROWS_PER_SALT).select(F.xxhash64(key).alias("_hot"), size)
@@ -36,6 +37,7 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
         marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    lot = F.xxhash64(spread_by, F.spark_partition_id())
+    dealt = salted(rows, F.pmod(lot, F.when(F.isnull(key), partitions).otherwise(salts)))
     copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
