@@ -17,6 +17,7 @@ _UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
     "title video".split()
 )
+_PAGE_TAGS = frozenset(("html", "body"))
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends.
 _ENDS = {
@@ -51,6 +52,9 @@ _COMMENTS_HEADING = re.compile(
 )
 # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# An element with the title and this share of the text wraps the page, even if it is a form or named like furniture.
+_WRAPPER_SHARE = 0.8
+_WRAPPERS = frozenset("article div form section table td".split())
 
 
 class Region(IntEnum):
@@ -63,13 +67,17 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
-    """``parent`` numbers the element around the block's own. ``shared_depth`` elements also hold the block before."""
+    """``parent`` numbers the element around the block's own, and ``article`` the tag of that name around it.
+
+    Either is 0 if there is none but the page. ``shared_depth`` elements also hold the block before.
+    """
 
     text: str
     link_density: float
     region: Region
     tag: str
     parent: int
+    article: int
     shared_depth: int
 
 
@@ -84,23 +92,43 @@ class _Element(NamedTuple):
     linked: bool = False
     unread: bool = False
     in_article_header: bool = False
+    article: int = 0
+    characters_before: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
     """The visible text that isn't marked as furniture, with references decoded and white space collapsed."""
+    markup = _DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff"))
     reader = _BlockReader()
-    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    reader.close()
-    return reader.blocks
+    blocks = reader.read(markup)
+    wrappers = reader.wrappers()
+    if wrappers and not any(block.tag == "h1" for block in blocks):
+        return _BlockReader(wrappers).read(markup)
+    return blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__()
-        self.blocks: list[Block] = []
+        self._blocks: list[Block] = []
+        self._wrappers, self._titled_furniture = wrappers, {}
+        self._characters, self._last_title = 0, 0
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._shared_depth = 0
-        self._parts, self._linked_parts, self._after_break = [], [], False
+        self._begin_block()
+
+    def read(self, markup: str) -> list[Block]:
+        self.feed(markup)
+        self.close()
+        self._end_block()
+        while len(self._open) > 1:
+            self._leave(self._open[-1].tag)
+        return self._blocks
+
+    def wrappers(self) -> frozenset[int]:
+        """The numbers of the elements that were read as furniture, but hold a title and nearly all text."""
+        least = _WRAPPER_SHARE * self._characters
+        return frozenset(number for number, characters in self._titled_furniture.items() if characters >= least)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -126,32 +154,42 @@ class _BlockReader(HTMLParser):
         element = self._open[-1]
         if not element.unread:
             self._parts.append(data)
-            self._after_break &= data.isspace()
+            if data.strip():
+                self._after_break = False
+                self._characters += len(data)
+                self._region = max(self._region, element.region)
             if element.linked:
                 self._linked_parts.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
         linked = outer.linked or (tag == "a" and "href" in attributes)
         unread = outer.unread or tag in _UNREAD_TAGS or (bool(attributes) and _is_hidden(attributes))
         if tag in _BLOCK_TAGS:
             self._elements += 1
+            if tag == "h1":
+                self._last_title = self._elements
             # Of an article's own header, only the title belongs to its text.
             is_title = outer.in_article_header and tag in HEADING_TAGS
             region = Region.ARTICLE if is_title else _region(tag, attributes, outer.region)
+            if self._elements in self._wrappers:
+                region = Region.ARTICLE if tag == "article" else max(region, outer.region)
             in_header = outer.in_article_header or (tag == "header" and outer.region is Region.ARTICLE)
             if tag == "article" and self._open_tags["article"]:
                 region, in_header = Region.FURNITURE, False
-            element = _Element(tag, region, tag, self._elements, outer.number, linked, unread, in_header)
+            article = self._elements if tag == "article" else outer.article
+            number = 0 if tag in _PAGE_TAGS else self._elements
+            element = _Element(
+                tag, region, tag, number, outer.number, linked, unread, in_header, article, self._characters
+            )
         else:
-            element = outer._replace(tag=tag, linked=linked, unread=unread)
+            # In headings and listings, classes such as header or comment only give the text its colour.
+            is_styled = outer.block_tag in HEADING_TAGS or self._open_tags["pre"] or self._open_tags["code"]
+            region = Region.FURNITURE if not is_styled and _is_inline_furniture(tag, attributes) else outer.region
+            element = outer._replace(tag=tag, region=region, linked=linked, unread=unread)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -159,23 +197,30 @@ class _BlockReader(HTMLParser):
         """Close the innermost open element of this kind, if there is one, and whatever was left open inside it."""
         depth = self._open_tags[tag]
         while depth and self._open_tags[tag] == depth:
-            if self._open[-1].tag in _BLOCK_TAGS:
+            element = self._open[-1]
+            if element.tag in _BLOCK_TAGS:
                 self._end_block()
+            if element.region is Region.FURNITURE and element.tag in _WRAPPERS and element.number < self._last_title:
+                self._titled_furniture[element.number] = self._characters - element.characters_before
             self._open_tags[self._open.pop().tag] -= 1
             self._shared_depth = min(self._shared_depth, len(self._open))
 
+    def _begin_block(self) -> None:
+        """A block is furniture only if all of its text is."""
+        self._parts, self._linked_parts, self._after_break, self._region = [], [], False, Region.FURNITURE
+
     def _end_block(self) -> None:
         element = self._open[-1]
         if not self._parts:
             return
         text, linked = (" ".join("".join(parts).split()) for parts in (self._parts, self._linked_parts))
-        self._parts, self._linked_parts, self._after_break = [], [], False
         if element.block_tag in HEADING_TAGS - {"h1"} and _COMMENTS_HEADING.fullmatch(text):
             self._give_up(element.parent)
-        elif text and element.region is not Region.FURNITURE:
-            place = element.region, element.block_tag, element.parent, self._shared_depth
-            self.blocks.append(Block(text, len(linked) / len(text), *place))
+        elif self._region is not Region.FURNITURE:
+            place = self._region, element.block_tag, element.parent, element.article, self._shared_depth
+            self._blocks.append(Block(text, len(linked) / len(text), *place))
             self._shared_depth = len(self._open)
+        self._begin_block()
 
     def _give_up(self, number: int) -> None:
         """Count the rest of that open element as furniture."""
@@ -193,6 +238,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
+def _is_inline_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """By its class, or by the name of a custom element such as cookie-banner."""
+    names = attributes.get("class", "") + (f" {tag}" if "-" in tag else "")
+    return bool(names) and _region("span", {"class": names}, Region.UNMARKED) is Region.FURNITURE
+
+
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     # A page has one main part, even if a form or a misnamed wrapper encloses it.
     if tag == "main" or attributes.get("role") == "main":
@@ -200,7 +251,7 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     if outer is Region.FURNITURE or tag in _FURNITURE_TAGS:
         return Region.FURNITURE
     region = Region.ARTICLE if tag == "article" else outer
-    if not attributes or tag in ("html", "body"):
+    if not attributes or tag in _PAGE_TAGS:
         return region
     # A heading's id repeats its words.
     naming = ("class",) if tag in HEADING_TAGS else ("class", "id", "role", "itemprop")

@@ -3,6 +3,7 @@
 The first pass judges each block alone, by stop-word density, length and link density. The second gives the blocks
 that this leaves undecided the label of their nearest decided neighbours. Markup narrows the field and shifts the
 rules: marked menus, adverts and comments are out, and inside the article's element only links speak against a block.
+Where no name marks that element, it is the one that holds the title together with the text.
 """
 
 from collections import defaultdict
@@ -31,6 +32,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Paragraphs side by side count up to this many times as much as a lone one, which may be a comment or a notice.
+_RUN_BONUS = 3
+
 
 class BlockRules(NamedTuple):
     """Lengths are in characters. Densities are shares of a block's words, or for links of its characters."""
@@ -65,7 +69,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(html)
     labels = [_label_alone(block, rules) for block in blocks]
-    marked = _marked_article(blocks, labels)
+    marked = _marked_article(blocks, labels, rules) or _under_the_title(blocks, labels, rules)
     chosen, is_article = (marked, True) if marked else _around_the_prose(blocks, labels)
     labels = [_in_article(blocks[at], labels[at], rules) if is_article else labels[at] for at in chosen]
     kept = _follow_neighbours([blocks[at] for at in chosen], labels, edge=Label.GOOD if is_article else Label.BAD)
@@ -93,36 +97,83 @@ def _in_article(block: Block, label: Label, rules: BlockRules) -> Label:
     return Label.GOOD if label is Label.GOOD else Label.NEAR_GOOD
 
 
-def _marked_article(blocks: list[Block], labels: list[Label]) -> list[int]:
+def _marked_article(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[int]:
     """The blocks that markup names as the article, unless the title and the prose are both elsewhere."""
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [at for at, block in enumerate(blocks) if block.region >= region]
         if any(blocks[at].tag == "h1" for at in inside):
-            return inside
+            if region is Region.ARTICLE:
+                return _without_teasers(inside, blocks)
+            titled = _under_the_title([blocks[at] for at in inside], [labels[at] for at in inside], rules)
+            return [inside[at] for at in titled] or inside
         if inside and (Label.GOOD not in labels or any(labels[at] is Label.GOOD for at in inside)):
             return _title_before(inside[0], blocks, labels) + inside
     return []
 
 
-def _around_the_prose(blocks: list[Block], labels: list[Label]) -> tuple[range, bool]:
-    """The blocks of the smallest element that holds the title and the main runs of prose.
+def _without_teasers(inside: list[int], blocks: list[Block]) -> list[int]:
+    """Beside an article that has the title and some text, other articles are teasers or comments."""
+    titled = {blocks[at].article for at in inside if blocks[at].tag == "h1"}
+    whole = titled & {blocks[at].article for at in inside if blocks[at].tag != "h1"} - {0}
+    return [at for at in inside if not whole or not blocks[at].article or blocks[at].article in whole]
 
-    It counts as the article if it holds those directly and isn't the whole page.
+
+def _under_the_title(blocks: list[Block], labels: list[Label], rules: BlockRules) -> range:
+    """The blocks of the smallest element that holds the title and more.
+
+    There are none if it mixes menus with nested text, or if the prose goes on outside it. An element that holds every
+    block may be the page's frame, so it counts only if it has nothing but a title and paragraphs.
     """
+    is_text = [block.link_density <= rules.max_link_density for block in blocks]
+    weights = [len(block.text) if plain and block.tag != "h1" else 0 for block, plain in zip(blocks, is_text)]
+    longest = max(range(len(blocks)), key=weights.__getitem__, default=0)
+    titles = _title_before(longest, blocks, labels) or _title_before(len(blocks) - 1, blocks, labels)
+    if not titles or not blocks[titles[0]].parent:
+        return range(0)
+    (title,) = titles
+    inside = _enclosing(blocks, title, title + 1)
+    own = sum(weights[at] for at in inside)
+
+    def rivals(run: list[int]) -> bool:
+        weight = sum(weights[at] for at in run if at not in inside)
+        return weight > _RUN_BONUS * own if len(run) == 1 else weight * min(len(run), _RUN_BONUS) >= own
+
+    is_flat = all(blocks[at].parent == blocks[title].parent for at in inside if is_text[at])
+    has_no_menu = all(is_text[at] for at in inside)
+    is_apart = (is_flat or has_no_menu) if len(inside) < len(blocks) else (is_flat and has_no_menu and title == 0)
+    return inside if own and is_apart and not any(map(rivals, _prose_runs(blocks, labels))) else range(0)
+
+
+def _prose_runs(blocks: list[Block], labels: list[Label]) -> list[list[int]]:
+    """The blocks that look like prose, grouped by the element around them."""
     runs = defaultdict(list)
     for at, block in enumerate(blocks):
         if labels[at] in (Label.GOOD, Label.NEAR_GOOD):
             runs[block.parent].append(at)
-    weights = {parent: sum(len(blocks[at].text) for at in run) for parent, run in runs.items()}
-    heaviest = max(weights.values(), default=0)
-    core = [at for parent, run in runs.items() if weights[parent] * min(len(run), 3) >= heaviest for at in run]
+    return list(runs.values())
+
+
+def _enclosing(blocks: list[Block], first: int, last: int) -> range:
+    """The blocks of the smallest element that holds two different ones."""
+    depth = min(block.shared_depth for block in blocks[first + 1 : last + 1])
+    cuts = [at for at, block in enumerate(blocks) if block.shared_depth < depth] + [len(blocks)]
+    return range(max((at for at in cuts if at <= first), default=0), min(at for at in cuts if at > last))
+
+
+def _around_the_prose(blocks: list[Block], labels: list[Label]) -> tuple[range, bool]:
+    """The blocks of the smallest element that holds the title and the main runs of prose.
+
+    It counts as the article if it holds those directly and isn't the whole page.
+    """
+    runs = _prose_runs(blocks, labels)
+    weights = [sum(len(blocks[at].text) for at in run) for run in runs]
+    heaviest = max(weights, default=0)
+    core = [at for run, weight in zip(runs, weights) if weight * min(len(run), _RUN_BONUS) >= heaviest for at in run]
     core += _title_before(min(core, default=0), blocks, labels)
     if len(core) < 2:
         return range(len(blocks)), False
 
-    depth = min(block.shared_depth for block in blocks[min(core) + 1 : max(core) + 1])
-    cuts = [at for at, block in enumerate(blocks) if block.shared_depth < depth] + [len(blocks)]
-    inside = range(max(at for at in cuts if at <= min(core)), min(at for at in cuts if at > max(core)))
+    inside = _enclosing(blocks, min(core), max(core))
     return inside, len(inside) < len(blocks) and len({blocks[at].parent for at in core}) == 1
 
 
