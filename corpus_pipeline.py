@@ -20,7 +20,7 @@ from shoptally.llm.simhash import drop_near_copies
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop those that are null, have no letter or fit no learned language.
 
-    Rows without a label are judged like the others, and repeated rows stay.
+    Gibberish fits none. Rows without a label are judged like the others, and repeated rows stay.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 

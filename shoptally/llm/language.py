@@ -2,10 +2,14 @@
 
 A word that any language is known to have scores its log frequency in each. Any other word scores the mean log frequency
 of its longest character n-grams of which some are known. The language with the highest total wins.
+
+Some language wins even for gibberish or for a language that was never learned. Such a text is told by its fit: it has
+far fewer familiar words than new text in the winning language would have. A language learned from little text expects
+few familiar words, and so rejects little.
 """
 
 from array import array
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -29,18 +33,25 @@ _WORD = r"\p{L}[\p{L}\p{M}]{0,39}"
 _WHOLE_WORD = 0
 # A feature that a language lacks counts as this many times rarer than the rarest that any language could show.
 _UNSEEN_PENALTY = 10
+# Every text is credited with this many familiar words, so that a few rare ones can't condemn a short text.
+_CREDITED_WORDS = 4
 _CACHED_SCORES = 2_000_000
 _WORDS_AT_ONCE = 8192
 
+Gains = tuple[tuple[int, float], ...]
+
 
 class LanguageModel(NamedTuple):
     """``features[0]`` holds the words and ``features[n]`` the n-grams.
 
     Each maps to pairs of a position in ``languages`` and the log frequency there, less that of an unseen feature.
+    ``coverage`` is, for each language, the share of known words to expect in new text. It is the share of the sample's
+    words that occur in it more than once (Good, 1953).
     """
 
     languages: list[str]
-    features: list[dict[str, tuple[tuple[int, float], ...]]]
+    features: list[dict[str, Gains]]
+    coverage: Sequence[float] = ()
 
 
 def fit_language_model(
@@ -60,7 +71,7 @@ def fit_language_model(
     gain = F.log(F.col("count") / F.col("total") * F.col("largest") * _UNSEEN_PENALTY)
     table = counts.join(F.broadcast(scales), ["lang", "n"]).select("n", "feature", "lang", gain.alias("gain")).toArrow()
 
-    model = LanguageModel(languages, [{} for _ in range(longest_gram + 1)])
+    model = LanguageModel(languages, [{} for _ in range(longest_gram + 1)], _coverage(counts, languages))
     numbers, alike = {language: number for number, language in enumerate(languages)}, {}
     for batch in table.to_batches():
         for n, feature, language, gain in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch)):
@@ -70,23 +81,31 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, from the whole ``text`` and nothing else. Nothing is shuffled.
+    """Add ``lang_pred``, ``score`` and ``fit``, from the whole ``text`` and nothing else. Nothing is shuffled.
 
     The score is the language's posterior probability times the share of words that the model can say anything about.
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
-    Ties go to the first language in code point order. Every row stays, repeated ones too, with its other columns as
-    they are, except that an existing ``lang_pred`` or ``score`` is replaced.
+    The fit, also from 0 to 1, is the number of familiar words over the number expected in that language; an unseen
+    word is as familiar as the known share of its longest n-grams.
+
+    A text that is null or has no letter is ``und`` with score and fit 0, as is every text if the model knows no
+    language. Ties go to the first language in code point order. Every row stays, repeated ones too, with its other
+    columns as they are, except that those named like the three results are replaced.
     """
-    scorer = _Scorer(model.languages, docs.sparkSession.sparkContext.broadcast(model.features))
-    prediction = per_text(scorer.identify, text_or_empty(), "struct<language: string, score: double>")
-    judged = docs.drop("lang_pred", "score").withColumn("lang_pred", prediction)
-    return judged.withColumns({"lang_pred": F.col("lang_pred").language, "score": F.col("lang_pred").score})
+    scorer = _Scorer(model.languages, model.coverage, docs.sparkSession.sparkContext.broadcast(model.features))
+    prediction = per_text(scorer.identify, text_or_empty(), "struct<lang_pred: string, score: double, fit: double>")
+    results = ("lang_pred", "score", "fit")
+    judged = docs.drop(*results).withColumn("lang_pred", prediction)
+    return judged.withColumns({name: F.col("lang_pred")[name] for name in results})
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
+    min_fit: float = 0.5,
 ) -> DataFrame:
-    """``DOCUMENT_COLUMNS`` of the rows identified with ``min_score`` as one of ``languages``, by default as any.
+    """``DOCUMENT_COLUMNS`` of the rows that reach ``min_score`` and ``min_fit`` in one of ``languages``, or in any.
 
     A model that knows no language has no grounds to reject a text, so then only texts without a letter go.
     """
@@ -94,7 +113,8 @@ def drop_unidentified(
     if not model.languages:
         return docs.where(F.col("text").rlike(_WORD))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    return identify_language(docs, model).where(wanted & (F.col("score") >= min_score)).select(*DOCUMENT_COLUMNS)
+    identified = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+    return identify_language(docs, model).where(wanted & identified).select(*DOCUMENT_COLUMNS)
 
 
 def _sample(labelled: DataFrame, sample_bytes: int, seed: int) -> tuple[DataFrame, list[str]]:
@@ -112,6 +132,12 @@ def _sample(labelled: DataFrame, sample_bytes: int, seed: int) -> tuple[DataFram
     return sample.select("lang", "text").distinct(), languages
 
 
+def _coverage(counts: DataFrame, languages: list[str]) -> list[float]:
+    seen_again = 1 - F.count_if(F.col("count") == 1) / F.sum("count")
+    shares = dict(counts.where(F.col("n") == _WHOLE_WORD).groupBy("lang").agg(seen_again).collect())
+    return [shares.get(language, 0.0) for language in languages]
+
+
 def _features(longest_gram: int) -> Column:
     """The ``word`` itself and its n-grams. A space marks each of its ends."""
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
@@ -127,27 +153,29 @@ def _features(longest_gram: int) -> Column:
 
 
 class _Scorer(dict):
-    """A task's bounded memory of scored words: packed doubles, one per language and a last one that counts evidence."""
+    """A task's bounded memory of scored words: packed doubles, one per language, then evidence and familiarity."""
 
-    def __init__(self, languages: list[str], features: Broadcast):
+    def __init__(self, languages: list[str], coverage: Sequence[float], features: Broadcast):
         super().__init__()
-        self._languages, self._features = languages, features
+        self._languages, self._coverage, self._features = languages, coverage, features
         self._words = regex.compile(_WORD)
 
-    def identify(self, text: bytes) -> tuple[str, float]:
+    def identify(self, text: bytes) -> tuple[str, float, float]:
         words = self._words.findall(text.decode(errors="replace").lower())
         if not words or not self._languages:
-            return UNDETERMINED, 0.0
-        scores, totals = map(self.__getitem__, words), np.zeros(len(self._languages) + 1)
+            return UNDETERMINED, 0.0, 0.0
+        scores, totals = map(self.__getitem__, words), np.zeros(len(self._languages) + 2)
         while packed := b"".join(islice(scores, _WORDS_AT_ONCE)):
             totals += np.frombuffer(packed).reshape(-1, len(totals)).sum(axis=0)
-        best = totals[:-1].argmax()
-        posterior = 1 / np.exp(totals[:-1] - totals[best]).sum()
-        return self._languages[best], posterior * totals[-1] / len(words)
+        by_language, (evidence, familiar) = totals[:-2], totals[-2:].tolist()
+        best = by_language.argmax()
+        posterior = 1 / np.exp(by_language - by_language[best]).sum()
+        fit = (familiar + _CREDITED_WORDS) / (self._coverage[best] * len(words) + _CREDITED_WORDS)
+        return self._languages[best], posterior * evidence / len(words), min(fit, 1.0)
 
     def __missing__(self, word: str) -> bytes:
-        known = self._longest_known(word)
-        scores = [0.0] * len(self._languages) + [bool(known)]
+        known, familiarity = self._longest_known(word)
+        scores = [0.0] * len(self._languages) + [bool(known), familiarity]
         for gains in known:
             for language, gain in gains:
                 scores[language] += gain / len(known)
@@ -156,12 +184,14 @@ class _Scorer(dict):
         self[word] = packed = array("d", scores).tobytes()
         return packed
 
-    def _longest_known(self, word: str) -> list[tuple[tuple[int, float], ...]]:
+    def _longest_known(self, word: str) -> tuple[list[Gains], float]:
+        """The features that score the word, and how familiar it is."""
         features, padded = self._features.value, f" {word} "
         if gains := features[_WHOLE_WORD].get(word):
-            return [gains]
-        for n in range(len(features) - 1, 0, -1):
-            look_up = features[n].get
-            if known := [gains for at in range(len(padded) - n + 1) if (gains := look_up(padded[at : at + n]))]:
-                return known
-        return []
+            return [gains], 1.0
+        longest = len(features) - 1
+        for n in range(longest, 0, -1):
+            look_up, grams = features[n].get, len(padded) - n + 1
+            if known := [gains for at in range(grams) if (gains := look_up(padded[at : at + n]))]:
+                return known, len(known) / grams if n == longest else 0.0
+        return [], 0.0

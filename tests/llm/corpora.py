@@ -35,7 +35,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: list)
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns that are named like the operators' results and intermediate values, some of them twice."""
     names = """
-        _salt _slice component_id contaminated copies count data document_key draw end fingerprint keep_id kept key
+        _salt _slice component_id contaminated copies count data document_key draw end fingerprint fit keep_id kept key
         lang_pred licenses n_hit n_words overlap personal_data recipe repeat row score SCORE secrets shard size spans
         start taken target words words odd.name
     """
