@@ -3,15 +3,21 @@
 Every word votes for categories in the proportions in which it appears in filed products, so a word
 that is particular to one category decides and a common word hardly counts. A category's votes are then
 discounted by how unusual the price is for it. The model is two tables and has no size limit.
-Every vote counts, however small, and products with the same words are polled once.
+
+Every vote counts, however small. Products are polled in batches: a batch fetches the votes of each of its
+words once and adds them up in its task, so no row for a product and a category is ever shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptally.functions.funnel import best_first
 from shoptally.operators.dimensions import current_catalog
-from shoptally.operators.joins import lookup, with_group_totals
+from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import first_per_group
 from shoptally.scratch import checkpoint, stage
 from shoptally.sources.tables import read_table
@@ -23,6 +29,8 @@ PRICE_TOLERANCE = 0.7
 # One in this many filed products is held out of training, to measure the model.
 HOLD_OUT_EVERY = 5
 
+PRODUCTS_PER_BATCH = 16_384
+
 
 def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
     """Add a ``predicted_category`` to ``products``; the largest one if no word of theirs is known."""
@@ -31,26 +39,10 @@ def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
     largest = categories.orderBy(*best_first("size", then="category_id")).first()
 
     mentions = filed.select("category_id", F.explode(_words()).alias("word")).groupBy("word", "category_id").count()
-    votes = with_group_totals(checkpoint(mentions), ["word"], F.sum("count").alias("total")).select(
-        "word", "category_id", (F.col("count") / (F.col("total") + WORD_DOUBT)).alias("vote")
-    )
+    entries = F.collect_list(F.struct("category_id", "usual_price", "count")).alias("entries")
+    ballots = lookup(mentions, categories, ["category_id"]).groupBy("word").agg(entries)
     described = products.select("product_id", log_price.alias("log_price"), _words().alias("words"))
-    described = described.withColumn("wording", F.unhex(F.md5(F.array_join("words", " "))))
-    polls = (
-        described.select("wording", "words")
-        .distinct()
-        .select("wording", F.explode("words").alias("word"))
-        .join(stage(votes, "votes"), "word")
-        .groupBy("wording", "category_id")
-        .agg(F.sum("vote").alias("votes"))
-    )
-    oddness = F.coalesce((F.col("log_price") - F.col("usual_price")) / PRICE_TOLERANCE, F.lit(0.0))
-    scores = (
-        described.join(polls, "wording")
-        .transform(lookup, categories, ["category_id"])
-        # Dropping the last digits keeps the order of summation from deciding a tie.
-        .withColumn("score", (F.col("votes") / (1 + oddness * oddness)).cast("float"))
-    )
+    scores = _poll(checkpoint(described), stage(ballots, "ballots"))
     best = first_per_group(scores, ["product_id"], best_first("score", then="category_id"))
     fallback = F.lit(largest.category_id if largest else None)
     return products.join(
@@ -58,6 +50,52 @@ def predict_categories(filed: DataFrame, products: DataFrame) -> DataFrame:
     ).withColumn("predicted_category", F.coalesce("predicted_category", fallback))
 
 
+def _poll(described: DataFrame, ballots: DataFrame) -> DataFrame:
+    """The best ``category_id`` and its ``score`` for each product that has a word with a ballot."""
+
+    # Nested, so that it reaches executors on which the library isn't installed.
+    def poll_batch(products: pa.Table, ballots: pa.Table) -> pa.Table:
+        ids, prices, counts = pc.list_flatten(ballots["entries"]).flatten()
+        categories = pc.unique(ids).sort()
+        places, counts = pc.index_in(ids, categories).to_numpy().astype(np.intp), counts.to_numpy()
+        usual_prices, votes = np.zeros((2, len(categories)))
+        usual_prices[places] = prices.to_numpy()
+        ends = np.cumsum(pc.list_value_length(ballots["entries"]).to_numpy())
+        known = {
+            word: (named, count / (count.sum() + WORD_DOUBT))
+            for word, named, count in zip(ballots["word"].to_pylist(), np.split(places, ends), np.split(counts, ends))
+        }
+
+        winners, scores = np.full(len(products), -1), np.zeros(len(products), np.float32)
+        for row, (words, log_price) in enumerate(zip(products["words"].to_pylist(), products["log_price"].to_numpy())):
+            if cast := [known[word] for word in words if word in known]:
+                polled = np.concatenate([named for named, _ in cast])
+                votes[polled] = 0
+                for named, vote in cast:
+                    votes[named] += vote
+                oddness = (log_price - usual_prices[polled]) / PRICE_TOLERANCE
+                oddness[np.isnan(oddness)] = 0
+                # Dropping the last digits keeps the order of summation from deciding a tie.
+                score = (votes[polled] / (1 + oddness * oddness)).astype(np.float32)
+                scores[row] = score.max()
+                winners[row] = polled[score == scores[row]].min()
+        found = np.flatnonzero(winners >= 0)
+        columns = [products["product_id"].take(found), categories.take(winners[found]), scores[found]]
+        return pa.table(columns, ["product_id", "category_id", "score"])
+
+    cores = described.sparkSession.sparkContext.defaultParallelism
+    batches = max(cores, described.count() // PRODUCTS_PER_BATCH + 1)
+    batch = F.pmod(F.xxhash64(*described.columns), batches).cast("int")
+    wanted = described.select(batch.alias("batch"), F.explode("words").alias("word")).distinct()
+    products, fetched = (
+        rows.repartitionById(batches, "batch").groupBy("batch")
+        for rows in (described.withColumn("batch", batch), wanted.join(ballots, "word"))
+    )
+    category = ballots.select(F.inline("entries")).schema["category_id"].dataType
+    schema = StructType([described.schema["product_id"]]).add("category_id", category).add("score", "float")
+    return products.cogroup(fetched).applyInArrow(poll_batch, schema)
+
+
 def _words() -> Column:
     text = F.lower(F.concat_ws(" ", "title", "brand"))
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
