@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.funnel import VIEW, all_present
 from shoptally.operators.counting import of_type
-from shoptally.operators.joins import lookup, with_group_totals
+from shoptally.operators.joins import lookup
 from shoptally.operators.propagation import propagate
 from shoptally.plans.journeys.browsing import view_moves
 from shoptally.scratch import checkpoint, stage
@@ -40,31 +40,39 @@ def embed_products(events: DataFrame, dimensions: int = 32, steps: int = 4, seed
 
     def mix(neighbours: GroupedData) -> DataFrame:
         sums = ", ".join(f"sum(influence * get(embedding, {index}))" for index in range(dimensions))
-        return _unit_vectors(neighbours.agg(F.expr(f"array({sums}) AS vector")))
+        return neighbours.agg(F.expr(f"array({sums}) AS vector")).select("node", _embedding(F.col("vector")))
 
     noise = ", ".join(f"double(xxhash64({seed}, {index}, node))" for index in range(dimensions))
-    start = _unit_vectors(products.selectExpr("node", f"array({noise}) AS vector"))
+    start = _embedding(F.expr(f"array({noise})"))
     vectors = propagate(start, _influences(links, products), steps, mix)
     return products.join(vectors, "node").withColumnRenamed("node", "product_id")
 
 
 def _influences(links: DataFrame, products: DataFrame) -> DataFrame:
-    """The share of a target's next vector that comes from each neighbouring node, itself included."""
-    damped = lookup(links, products, ["node"]).select(
-        "node", "target", (F.col("weight") / F.pow("move_count", POPULARITY_DAMPING)).alias("weight")
-    )
-    others = with_group_totals(damped, ["target"], F.sum("weight").alias("total")).select(
-        "node", "target", ((1 - INERTIA) * F.col("weight") / F.col("total")).alias("influence")
+    """The weight in a target's next vector of each neighbouring node, itself included.
+
+    Only the proportions within a target matter, since its vector is scaled to unit length.
+    """
+    others = lookup(links, products, ["node"]).select(
+        "node", "target", (F.col("weight") / F.pow("move_count", POPULARITY_DAMPING)).alias("influence")
     )
-    return others.unionByName(products.select("node", F.col("node").alias("target"), F.lit(INERTIA).alias("influence")))
+    totals = others.groupBy("target").agg(F.sum("influence").alias("total"))
+    own = totals.select("target", "target", F.col("total") * INERTIA / (1 - INERTIA))
+    alone = products.where(F.col("move_count") == 0).select("node", "node", F.lit(INERTIA))
+    return others.union(own).union(alone)
+
+
+def _embedding(vector: Column) -> Column:
+    """The ``vector`` scaled to unit length."""
 
+    def unit(entries: Column) -> Column:
+        def scaled(square: Column) -> Column:
+            return F.transform(entries, lambda x: (x / F.sqrt(square)).cast("float"))
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    def scaled(square: Column) -> Column:
-        return F.transform("vector", lambda x: (x / F.sqrt(square)).cast("float"))
+        return F.aggregate(entries, F.lit(0.0), lambda square, x: square + x * x, finish=scaled)
 
-    embedding = F.aggregate("vector", F.lit(0.0), lambda square, x: square + x * x, finish=scaled)
-    return vectors.select("node", embedding.alias("embedding"))
+    # As the argument of a function, the vector is computed once for both of its uses.
+    return F.transform(F.array(vector), unit)[0].alias("embedding")
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,36 @@
 """Passing values along the links of a graph, again and again.
 
-The links are partitioned once and stay in place; only partial sums of the values move. A hub, a node with
-very many outgoing links, is divided into pieces that each get a copy of its value.
+The links are divided into blocks once and stay in place (a hybrid cut; Chen et al., 2015). A link lies in the
+block of its target, which gets one copy of a value however many of its links need it, and adds up the target's
+whole sum. The links into a hub, a target with very many of them, lie in the blocks of their nodes instead,
+and each block adds up a part. Few values and few sums therefore move, and no block holds a whole hub.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptally.scratch import checkpoint, stage
 from shoptally.session import session_defaults
 
+LINKS_PER_BLOCK = 2_000_000
 LINKS_PER_PIECE = 250_000
 
+# With this many links into a target for each block, a sum from every block costs less than fetching the values.
+_HUB_LINKS_PER_BLOCK = 4
 _STEPS_PER_CHECKPOINT = 5
-# Lets all steps run the same generated class, which is then compiled once.
-_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+_STEP_SETTINGS = {
+    # Lets all steps run the same generated class, which is then compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Lets rows that are partitioned by block be joined on block and node where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 
 
 def propagate(
-    values: DataFrame,
+    values: DataFrame | Column,
     links: DataFrame,
     steps: int,
     gather: Callable[[GroupedData], DataFrame],
@@ -30,51 +40,42 @@ def propagate(
 
     In a step every link is joined with the value of its node. ``gather`` gets those rows grouped by
     target and aggregates them into the next values. Nodes must not be null.
+
+    First values that follow from ``node`` alone can be given as a named column, and are then computed where they
+    are needed. A target with more than ``links_per_piece`` links is always a hub.
     """
     links = checkpoint(links)
-    partitions = _fewer_partitions(links)
-    pieces = F.ceil(F.count("*") / links_per_piece).alias("_pieces")
-    hubs = stage(links.groupBy("node").agg(pieces).where(F.col("_pieces") > 1), "hubs")
-    # Without hubs, values are gathered in the very task that sends them on, which saves a shuffle per step.
-    has_hubs = not hubs.isEmpty()
-    keys = ["node", "_piece"] if has_hubs else ["node"]
-    if has_hubs:
-        links = _with_pieces(links, hubs).withColumn("_piece", F.pmod(F.xxhash64("target"), "_pieces"))
-
-    def step(values: DataFrame) -> DataFrame:
-        if has_hubs:
-            every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-            values = _with_pieces(values, hubs).withColumn("_piece", every_piece)
-        if partitions:
-            values = values.repartition(partitions, *keys)
-        # Hashing the values spares the links a sort in every step.
-        sent = placed.join(values.hint("shuffle_hash"), keys)
-        return gather(sent.groupBy(F.col("target").alias("node")))
-
-    placed = (links.repartition(partitions, *keys) if partitions else links.repartition(*keys)).persist()
+    blocks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / LINKS_PER_BLOCK))
+    placed = _in_blocks(links, blocks, min(links_per_piece, _HUB_LINKS_PER_BLOCK * blocks)).persist()
     try:
-        with session_defaults(links.sparkSession, _SHARED_CODE):
+        needed = placed.select("_block", "node").distinct()
+        routes = stage(needed.groupBy("node").agg(F.collect_list("_block").alias("_block")), "routes")
+
+        def step(values: DataFrame | Column) -> DataFrame:
+            is_formula = isinstance(values, Column)
+            routed = routes if is_formula else values.join(routes.hint("shuffle_hash"), "node")
+            copies = routed.withColumn("_block", F.explode("_block")).repartitionById(blocks, "_block")
+            if is_formula:
+                copies = copies.select("*", values)
+            # Hashing the values spares the links a sort in every step.
+            sent = placed.join(copies.hint("shuffle_hash"), ["_block", "node"])
+            return gather(sent.groupBy(F.col("target").alias("node")))
+
+        with session_defaults(links.sparkSession, _STEP_SETTINGS):
             for done in range(1, steps + 1):
                 values = step(values)
                 if done % _STEPS_PER_CHECKPOINT == 0 or done == steps:
                     values = checkpoint(values)
     finally:
         placed.unpersist()
-    return values
-
-
-def _fewer_partitions(links: DataFrame) -> int | None:
-    """The partitions that the links need, if the session's number, meant for whole tables, is far more.
-
-    Adaptive execution cannot merge the partitions of cached rows, so every step would pay for them all.
-    """
-    spark = links.sparkSession
-    cores, usual = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if usual <= 2 * cores:
-        return None
-    needed = max(cores, links.count() // LINKS_PER_PIECE)
-    return needed if usual > 2 * needed else None
+    return routes.select("node", values) if isinstance(values, Column) else values
 
 
-def _with_pieces(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return rows.join(hubs, "node", "left").fillna({"_pieces": 1})
+def _in_blocks(links: DataFrame, blocks: int, hub_links: int) -> DataFrame:
+    """The links with their ``_block``, in one partition for each."""
+    # The bar rises with the number of blocks, so the hubs stay few enough to broadcast.
+    hubs = links.groupBy("target").agg((F.count("*") > hub_links).alias("_hub")).where("_hub")
+    owner = F.when(F.col("_hub"), F.col("node")).otherwise(F.col("target"))
+    block = F.pmod(F.xxhash64(owner), blocks).cast("int").alias("_block")
+    marked = links.join(F.broadcast(hubs), "target", "left")
+    return marked.select(*links.columns, block).repartitionById(blocks, "_block")
