@@ -7,6 +7,9 @@ No account is scored against the whole catalog. Products stand on shelves in ord
 shelf per category and one for the whole shop. An account that touched k products of a shelf finds its
 n best new ones among the first k + n, and the shop's shelf covers the categories it never touched.
 Those candidates hold the model's exact top n.
+
+Every account reads the first page of the shop's shelf, and most touch the best sellers. Such busy rows are
+copied, and each copy serves a share of the accounts, so that no task has to work for them all.
 """
 
 from datetime import datetime
@@ -19,7 +22,8 @@ from shoptally.models import DEFAULT_CUTOFF
 from shoptally.operators.counting import of_type
 from shoptally.operators.joins import lookup, with_group_totals
 from shoptally.operators.ranking import first_per_group, rank_all, top_n_per_group
-from shoptally.scratch import scratch_folder, stage
+from shoptally.scratch import checkpoint, scratch_folder, stage
+from shoptally.session import shuffles_sized_for
 from shoptally.sinks.table import Table
 from shoptally.sources.tables import read_events
 
@@ -27,6 +31,7 @@ from shoptally.sources.tables import read_events
 SHOP_WEIGHT = 15.0
 
 _PAGE_SIZE = 16
+_READERS_PER_COPY = 1024
 
 
 def recommend(touches: DataFrame, n: int = 10, shop_weight: float = SHOP_WEIGHT) -> DataFrame:
@@ -34,11 +39,18 @@ def recommend(touches: DataFrame, n: int = 10, shop_weight: float = SHOP_WEIGHT)
 
     Within an account, ``score`` is proportional to the modelled chance of the product.
     """
-    touched = stage(touches.select("user_id", "product_id").distinct(), "touched")
-    products = stage(_products(touches, touched), "products")
+    spark = touches.sparkSession
+    with shuffles_sized_for(spark, touches.count()):
+        touched = checkpoint(touches.select("user_id", "product_id").distinct())
+        products = stage(_products(touches, touched), "products")
+    # A touched product is a row itself, deepens two shelves by one, and may open a shelf of n more.
+    with shuffles_sized_for(spark, touched.count() * (n + 3)):
+        return stage(_best_new_products(touched, products, n, shop_weight), "best-products")
+
 
+def _best_new_products(touched: DataFrame, products: DataFrame, n: int, shop_weight: float) -> DataFrame:
     tastes = (
-        lookup(touched, products.drop("users"), ["product_id"])
+        _fetch(touched, products.drop("users"), ["product_id"], "left")
         .select("user_id", _shelves())
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("own"))
@@ -48,7 +60,7 @@ def recommend(touches: DataFrame, n: int = 10, shop_weight: float = SHOP_WEIGHT)
     score = F.col("users") * (own_part + shop_weight / max(touched.count(), 1))
     wanted_pages = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth))))
     candidates = (
-        lookup(wanted_pages, _shelf_pages(products), ["shelf", "page"], "inner")
+        _fetch(checkpoint(wanted_pages), _shelf_pages(products), ["shelf", "page"], "inner")
         .select("*", F.inline("entries"))
         .where(F.col("place") <= depth)
         .select("user_id", "product_id", score.alias("score"))
@@ -96,6 +108,16 @@ def _shelf_pages(products: DataFrame) -> DataFrame:
     return with_group_totals(stage(pages, "shelves"), ["shelf"], F.sum("page_users").alias("shelf_users"))
 
 
+def _fetch(wanted: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Look the accounts' ``wanted`` rows up in ``table``, whose busy rows are copied to many tasks."""
+    demand = wanted.groupBy(*keys).agg(F.ceil(F.count("*") / _READERS_PER_COPY).alias("copies"))
+    busy, copies = stage(demand.where(F.col("copies") > 1), "busy-keys"), F.coalesce("copies", F.lit(1))
+    readers = lookup(wanted, busy, keys).withColumn("copy", F.pmod(F.xxhash64("user_id"), copies))
+    copied = lookup(table, busy, keys).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    # A broadcast would leave the work to the few tasks that hold the other side.
+    return lookup(readers.drop("copies"), copied.drop("copies").hint("merge"), [*keys, "copy"], how).drop("copy")
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

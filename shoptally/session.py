@@ -1,5 +1,6 @@
 """The Spark session of the command line, and settings for single steps on any session."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +9,12 @@ from pyspark.sql import SparkSession
 # Split a skewed join partition even where that costs the next step a shuffle of its own.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+ROWS_PER_TASK_SETTING = "spark.shoptally.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,3 +51,26 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the queries that run within the block enough tasks to share this many ``rows``.
+
+    Spark sizes a task by the compressed bytes that it reads, and never makes more tasks than the session's shuffle
+    partitions. A step that multiplies its rows would then hold ever more of them in each task's memory.
+    """
+    tasks = math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+    cores = str(spark.sparkContext.defaultParallelism)
+    usual = {_PARTITIONS: spark.conf.get(_PARTITIONS), _MERGED_PARTITIONS: spark.conf.get(_MERGED_PARTITIONS, cores)}
+    before = {name: spark.conf.get(name, None) for name, count in usual.items() if tasks > int(count)}
+    for name in before:
+        spark.conf.set(name, str(tasks))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
