@@ -17,6 +17,7 @@ from shoptally.functions.funnel import best_first
 from shoptally.operators.joins import lookup, tiled_pairs, with_group_totals
 from shoptally.operators.ranking import top_n, top_n_per_group
 from shoptally.scratch import checkpoint, stage
+from shoptally.session import shuffles_sized_for
 
 GIANT_SIZE = 128
 _MASK_BITS = 63
@@ -28,16 +29,26 @@ def top_partners(memberships: DataFrame, n: int, giant_size: int = GIANT_SIZE) -
     Returns ``item``, ``partner``, ``shared`` and ``rank``; ties go to the smaller partner. A group is
     small if it has at most ``giant_size`` items. Neither column may be null.
     """
-    members = checkpoint(memberships.select("group", "item").distinct())
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large = stage(sizes.where(F.col("size") > giant_size), "large-groups")
-    if large.isEmpty():
-        pairs = _count_meetings(_small_meetings(members.withColumn("mask", F.lit(0))))
-    else:
-        pairs = _contending_pairs(members, large, n)
+    spark, size = memberships.sparkSession, F.col("size")
+    with shuffles_sized_for(spark, memberships.count()):
+        members = checkpoint(memberships.select("group", "item").distinct())
+        sizes = checkpoint(members.groupBy("group").agg(F.count("*").alias("size")))
+    large = stage(sizes.where(size > giant_size), "large-groups")
 
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "partner")
-    return top_n_per_group(pairs.select(both_ways, "shared"), ["item"], best_first("shared", then="partner"), n)
+    rows_per_member = F.when(size > giant_size, n + 1).otherwise((size + 1) / 2)
+    with shuffles_sized_for(spark, _total(sizes, size * rows_per_member)):
+        if large.isEmpty():
+            pairs = _count_meetings(_small_meetings(members.withColumn("mask", F.lit(0))))
+        else:
+            pairs = _contending_pairs(members, large, n)
+
+        both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "partner")
+        best = top_n_per_group(pairs.select(both_ways, "shared"), ["item"], best_first("shared", then="partner"), n)
+        return stage(best, "partners")
+
+
+def _total(rows: DataFrame, value: Column) -> int:
+    return int(rows.agg(F.sum(value)).first()[0] or 0)
 
 
 def _contending_pairs(members: DataFrame, large: DataFrame, n: int) -> DataFrame:
@@ -79,7 +90,8 @@ def _both_ways(pairs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def _small_meetings(members: DataFrame) -> DataFrame:
     a, b = (members.select("group", F.struct("item", "mask").alias(side)) for side in "ab")
-    return a.join(b, "group").where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
+    # A broadcast would form the pairs in tasks that were sized for the members.
+    return a.join(b.hint("merge"), "group").where(F.col("a.item") < F.col("b.item")).select(*_meeting(groups=1))
 
 
 def _count_meetings(meetings: DataFrame) -> DataFrame:
@@ -138,7 +150,7 @@ def _count_with_families(meetings: DataFrame, members: DataFrame, n: int) -> Dat
         return pairs
 
     meetings = stage(with_families(_count_meetings(meetings)), "meetings")
-    together = stage(_family_counts(members, families.where("item = family"), meetings, n), "family-counts")
+    together = _family_counts(members, families.where("item = family"), meetings, n)
 
     smallest = top_n_per_group(families, ["family"], ["item"], n + 1).select("family", "item").toDF("other", "partner")
     best = top_n_per_group(together.join(smallest, "other"), ["family"], best_first("score", then="partner"), n + 1)
@@ -176,4 +188,6 @@ def _family_counts(members: DataFrame, heads: DataFrame, meetings: DataFrame, n:
     ranked = scored.withColumn("apart", F.when(F.col("met"), F.col("b")))
     kept = top_n_per_group(ranked, ["a", "apart"], best_first("score", then="b"), n + 1)
     own = heads.select("family", "family", large_groups, large_groups + F.bit_count("mask"))
-    return kept.select("a", "b", large_groups, "score").union(own).toDF("family", "other", "large_groups", "score")
+    counts = kept.select("a", "b", large_groups, "score").union(own).toDF("family", "other", "large_groups", "score")
+    with shuffles_sized_for(members.sparkSession, _total(sized, F.col("size") / 2)):
+        return stage(counts, "family-counts")

@@ -3,6 +3,7 @@
 import pytest
 
 from shoptally.models.recommendations import recommend
+from shoptally.operators.cooccurrence import top_partners
 from tests.workload import recorded_tasks
 
 ROWS_PER_TASK = 10_000
@@ -29,3 +30,11 @@ def test_no_task_makes_the_candidates_of_all_accounts(spark, settings, tmp_path,
     with recorded_tasks(spark, tmp_path) as tasks:
         assert recommend(touches).count() == 10 * users
     assert max(max(task.rows_read, task.rows_written) for task in tasks) < 7 * ROWS_PER_TASK
+
+
+def test_the_pairs_of_small_groups_are_shared_among_enough_tasks(spark, tmp_path):
+    members = spark.range(20_000).selectExpr("id div 20 AS group", "id AS item")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        result = top_partners(members, 1).select("item", "partner", "shared").collect()
+    assert sorted(result) == [(item, item - item % 20 + (item % 20 == 0), 1) for item in range(20_000)]
+    assert max(max(task.rows_read, task.rows_written) for task in tasks) < 3 * ROWS_PER_TASK
